@@ -1,0 +1,53 @@
+"""Changing rows of a stored table by rewriting only the partitions that hold them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcart.functions.clock import WEEK, period_number
+from starcart.operators.frames import distinct_values, union_all
+from starcart.operators.joins import lookup
+from starcart.sources.scratch import materialize
+from starcart.sources.store import TableStore
+
+IDS_PER_PARTITION = 1_000_000
+
+
+def week_of(micros: Column | str) -> Column:
+    """The partition for an instant. Late events and purchase links reach about a week back."""
+    return period_number(F.col(micros) if isinstance(micros, str) else micros, WEEK)
+
+
+def id_range() -> Column:
+    """The partition for a dimension row; new rows all go to the last ones."""
+    return period_number(F.col("id"), IDS_PER_PARTITION)
+
+
+def weeks_since(store: TableStore, table: str, instant: int | None) -> list[str]:
+    """The partitions of a table divided by `week_of` from the given instant on; none without one."""
+    return [week for week in store.partitions(table) if instant is not None and int(week) >= instant // WEEK]
+
+
+def upsert(
+    store: TableStore,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    partition: Column,
+    retired: DataFrame | None = None,
+) -> None:
+    """Put `rows` in place of the stored rows with their keys, and remove the stored rows `retired`.
+
+    Null keys count as equal. A row that moves to another partition must be among the retired.
+    """
+    if table not in store:
+        store.replace(table, rows, partition)
+        return
+    rows = materialize(rows)
+    outgoing = rows if retired is None else union_all([rows, retired])
+    if touched := distinct_values(outgoing, partition):
+        kept = lookup(store.read(table, touched), outgoing.select(*key), key, "left_anti", nulls_match=True)
+        store.replace_partitions(table, kept.unionByName(rows), partition, touched)
