@@ -106,8 +106,17 @@ def param_key_usage(events: DataFrame) -> DataFrame:
     )
 
 
+def table_report(flat: DataFrame) -> DataFrame:
+    """One row with a table's numbers of rows and columns and its sorted column names."""
+    return flat.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(flat.columns)).alias("column_count"),
+        F.lit(",".join(sorted(flat.columns))).alias("column_names"),
+    )
+
+
 def load_report(events: DataFrame) -> DataFrame:
-    """One row with the size and the sorted column names of the flat table that has every parameter."""
+    """The `table_report` that the events would give with a column for every parameter, however many."""
     kept = keep_events(events)
     built_in = F.lit(flatten(events, param_keys=()).columns)
     found = _distinct_keys(kept).agg(F.collect_set(F.translate("key", *_TO_UNDERSCORE)).alias("names"))

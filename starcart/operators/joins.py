@@ -46,9 +46,11 @@ def join_many(
     lanes = F.coalesce("_lanes", F.lit(1))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     own_lane = F.pmod(F.xxhash64(*right.columns), lanes)
-    left = lookup(left, crowded, keys).withColumn("_lane", every_lane).drop("_lanes")
-    right = lookup(right, crowded, keys).withColumn("_lane", own_lane).drop("_lanes")
-    return lookup(left, right, [*keys, "_lane"], how).drop("_lane")
+    left = lookup(left, crowded, keys).withColumn("_lane", every_lane)
+    right = lookup(right, crowded, keys).withColumns({"_lane": own_lane, "_matched": F.lit(True)}).drop("_lanes")
+    # A crowded key has partners even if one of its lanes happens to stay empty.
+    joined = lookup(left, right, [*keys, "_lane"], how).where("_matched OR _lanes IS NULL")
+    return joined.drop("_lanes", "_lane", "_matched")
 
 
 def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcart.operators.frames import conform, fingerprint, row_counts
+from starcart.operators.frames import fingerprint, row_counts
 from starcart.operators.numbering import next_id
 from starcart.quality.checks import validate
-from starcart.schemas import FLAT_EVENT, STAR
+from starcart.schemas import STAR
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import materialize
@@ -24,7 +24,6 @@ from starcart.warehouse.staging import stage_events
 def build(flat: DataFrame, store: TableStore, batch_id: str | None = None) -> None:
     """Build the star schema from flat events, in place of any that the store has."""
     loading.start_afresh(store)
-    flat = conform(flat, FLAT_EVENT)
     batch_id, events = concurrently(
         store.spark, lambda: batch_id or fingerprint(flat), lambda: materialize(stage_events(flat))
     )
@@ -43,7 +42,6 @@ def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None)
     A batch is recognised by `batch_id` or, without one, by a digest of its rows. Stored ids and facts
     never change: the facts are appended, and the batch's events link only to its own sales.
     """
-    flat = conform(flat, FLAT_EVENT)
     batch_id = batch_id or fingerprint(flat)
     loaded = store.notes.get(loading.LOADED_BATCHES, [])
     if batch_id in loaded:

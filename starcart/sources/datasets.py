@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.schemas import EVENT_LINE, FLAT_EVENT, STAR
+from starcart.operators.frames import conform
+from starcart.schemas import EVENT_KEY, EVENT_LINE, FLAT_EVENT, STAR
 from starcart.sources.store import TableStore
 
 
@@ -56,6 +57,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return store.read(name) if name in store else spark.read.parquet(str(path))
 
 
+def read_flat(spark: SparkSession, path: str) -> DataFrame:
+    """A flat table with the standard columns. Optional ones that its export never had are null."""
+    rows = read_table(spark, path)
+    if missing := [name for name in ("event_date", *EVENT_KEY) if name not in rows.columns]:
+        raise ValueError(f"{path} is no flat event table: it lacks {', '.join(missing)}")
+    if "event_params" in rows.columns:
+        raise ValueError(f"{path} holds raw events, which must be flattened first")
+    return conform(rows, FLAT_EVENT)
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested export, with whatever columns its files have."""
     return spark.read.parquet(table_path(data_dir, "raw_events"))

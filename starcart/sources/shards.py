@@ -1,4 +1,7 @@
-"""The raw export as one plain Parquet folder per day: `events_20210301`, `events_20210302`, ..."""
+"""The raw export as one plain Parquet folder per day: `events_20210301`, `events_20210302` and so on.
+
+Single files such as `events_20210301.parquet`, which other exporters deliver, are read as shards too.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.aggregates import sum_or_zero
-from starcart.operators.frames import no_rows
 from starcart.schemas import RAW_EVENT
 from starcart.sources.files import Location
 
@@ -22,7 +24,7 @@ def list_shards(
     """The paths of the folder's shards by event date, from day `first` to day `last` if given."""
     location = Location(spark, folder)
     shards = {
-        unquote(name.removeprefix(SHARD_PREFIX)): f"{location.path}/{name}"
+        unquote(name.removeprefix(SHARD_PREFIX).removesuffix(".parquet")): f"{location.path}/{name}"
         for name in location.names()
         if name.startswith(SHARD_PREFIX)
     }
@@ -54,9 +56,8 @@ def export_shards(events: DataFrame, folder: str) -> list[str]:
 
 def read_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The shards as one table. Columns match by name, and one that a shard lacks is null in its rows."""
-    if not paths:
-        return no_rows(spark, RAW_EVENT)
-    return spark.read.option("mergeSchema", True).parquet(*sorted(paths))
+    reader = spark.read.option("mergeSchema", True) if paths else spark.read.schema(RAW_EVENT)
+    return reader.parquet(*sorted(paths))
 
 
 def read_days(

@@ -15,6 +15,7 @@ from starcart.operators.frames import conform, union_all
 from starcart.operators.joins import lookup
 from starcart.schemas import GEOGRAPHY, LONG, STAR, STRING, record
 from starcart.session import concurrently
+from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
 from starcart.streaming.runner import into_store
@@ -37,11 +38,11 @@ def read_dimension(store: TableStore, table: str) -> DataFrame:
     return store.read(table, default=_layout(table))
 
 
-def pages_writer(flat: DataFrame, stored_pages: DataFrame, root: str) -> DataStreamWriter:
-    """Keep a copy of the stored page dimension up to date with the most frequent title so far."""
+def pages_writer(flat: DataFrame, root: str, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep a copy of the warehouse's page dimension up to date with the most frequent title so far."""
     store = TableStore(flat.sparkSession, root)
     if "dim_pagina" not in store:
-        unseen = conform(stored_pages.withColumn("event_count", F.lit(0)), _layout("dim_pagina"))
+        unseen = conform(warehouse.pagina.withColumn("event_count", F.lit(0)), _layout("dim_pagina"))
         store.replace("dim_pagina", unseen, id_range())
         store.commit()
     return into_store(stage_events(flat).select("url", "page_title"), root, update_pages)

@@ -24,7 +24,7 @@ def flat_writer(raw: DataFrame, root: str) -> DataStreamWriter:
     return flatten(raw).writeStream.format("parquet").options(**options)
 
 
-def read_flat(spark: SparkSession, root: str) -> DataFrame:
+def committed_flat(spark: SparkSession, root: str) -> DataFrame:
     """The rows that `flat_writer` has committed."""
     return spark.read.schema(FLAT_EVENT).parquet(f"{root}/events_flat")
 

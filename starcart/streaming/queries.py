@@ -10,91 +10,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcart.ingest.late_events import EVENTS_BY_DAY
 from starcart.quality import checks
-from starcart.schemas import EVENT_KEY, EVENT_LINE, FLAT_EVENT, RAW_EVENT, STAR
+from starcart.schemas import EVENT_KEY, RAW_EVENT
 from starcart.sources.datasets import Warehouse, open_warehouse, table_path
 from starcart.sources.scratch import new_output
 from starcart.sources.store import TableStore
 from starcart.streaming import carts, dimensions, events, refresh, sessions, totals
-from starcart.streaming.runner import read_stream, run
-
-_SCHEMAS = {
-    "raw_events": RAW_EVENT,
-    "event_lines": EVENT_LINE,
-    "events_flat": FLAT_EVENT,
-    "dw_ventas": STAR["fact_ventas"],
-}
+from starcart.streaming.jobs import run_job
 
 
 def stream_flatten_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the arriving raw events to the flat table; returns its events by day and name."""
-    output = output or new_output(spark, "flat-stream")
-    run(events.flat_writer(_arriving(spark, data_dir, "raw_events"), output))
-    return events.flat_summary(events.read_flat(spark, output))
+    store = _catch_up(spark, "flatten", data_dir, "raw_events", output)
+    return events.flat_summary(events.committed_flat(spark, store.root.path))
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each event of the arriving JSON lines once; returns the stored keys."""
-    output = output or new_output(spark, "unique-stream")
-    run(events.unique_writer(_arriving(spark, data_dir, "event_lines"), output))
-    return TableStore(spark, output).read(EVENTS_BY_DAY, default=RAW_EVENT).select(*EVENT_KEY)
+    store = _catch_up(spark, "unique-events", data_dir, "event_lines", output)
+    return store.read(EVENTS_BY_DAY, default=RAW_EVENT).select(*EVENT_KEY)
 
 
 def stream_hourly_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The funnel per hour and device type, from the arriving raw events."""
-    output = output or new_output(spark, "hourly-funnel")
-    run(totals.hourly_funnel_writer(_arriving(spark, data_dir, "raw_events"), output))
-    return TableStore(spark, output).read(totals.HOURLY_FUNNEL, default=totals.HOURLY_FUNNEL_SCHEMA)
+    store = _catch_up(spark, "hourly-funnel", data_dir, "raw_events", output)
+    return store.read(totals.HOURLY_FUNNEL, default=totals.HOURLY_FUNNEL_SCHEMA)
 
 
 def stream_category_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Units and revenue per day and category, from the arriving sales."""
-    output = output or new_output(spark, "category-sales")
-    sales = _arriving(spark, data_dir, "dw_ventas")
-    run(totals.category_sales_writer(sales, open_warehouse(spark, data_dir), output))
-    return TableStore(spark, output).read(totals.CATEGORY_SALES, default=totals.CATEGORY_SALES_SCHEMA)
+    store = _catch_up(spark, "category-sales", data_dir, "dw_ventas", output)
+    return store.read(totals.CATEGORY_SALES, default=totals.CATEGORY_SALES_SCHEMA)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sessions of the arriving raw events."""
-    output = output or new_output(spark, "sessions")
-    run(sessions.sessions_writer(_arriving(spark, data_dir, "raw_events"), output))
-    return TableStore(spark, output).read(sessions.SESSIONS, default=sessions.SCHEMA)
+    store = _catch_up(spark, "sessions", data_dir, "raw_events", output)
+    return store.read(sessions.SESSIONS, default=sessions.SCHEMA)
 
 
 def stream_cart_abandonment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cart additions of the arriving raw events and what became of each."""
-    output = output or new_output(spark, "carts")
-    run(carts.carts_writer(_arriving(spark, data_dir, "raw_events"), output))
-    return TableStore(spark, output).read(carts.ADDITIONS, default=carts.SCHEMA)
+    store = _catch_up(spark, "carts", data_dir, "raw_events", output)
+    return store.read(carts.ADDITIONS, default=carts.SCHEMA)
 
 
 def stream_upsert_pagina(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored page dimension as the arriving flat events leave it."""
-    output = output or new_output(spark, "pages")
-    stored = open_warehouse(spark, data_dir).pagina
-    run(dimensions.pages_writer(_arriving(spark, data_dir, "events_flat"), stored, output))
-    pages = dimensions.read_dimension(TableStore(spark, output), "dim_pagina")
-    pages = pages.join(stored.selectExpr("id", "id AS stored_id"), "id", "left")
-    return pages.select("url", "nombre", "event_count", "stored_id")
+    pages = dimensions.read_dimension(_catch_up(spark, "pages", data_dir, "events_flat", output), "dim_pagina")
+    stored_ids = open_warehouse(spark, data_dir).pagina.selectExpr("id", "id AS stored_id")
+    return pages.join(stored_ids, "id", "left").select("url", "nombre", "event_count", "stored_id")
 
 
 def stream_price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The price history of the arriving raw events."""
-    output = output or new_output(spark, "price-history")
-    run(dimensions.price_history_writer(_arriving(spark, data_dir, "raw_events"), output))
-    return dimensions.read_dimension(TableStore(spark, output), "dim_producto").select(
+    store = _catch_up(spark, "price-history", data_dir, "raw_events", output)
+    return dimensions.read_dimension(store, "dim_producto").select(
         "sku", "precio", "producto_activo_desde", "producto_activo_hasta", "is_current", "flag_cambio_precio"
     )
 
 
 def stream_warehouse_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the star schema current with the arriving flat events; returns its rows and links."""
-    output = output or new_output(spark, "live-warehouse")
-    run(refresh.warehouse_writer(_arriving(spark, data_dir, "events_flat"), output))
-    warehouse = Warehouse.in_store(TableStore(spark, output))
+    warehouse = Warehouse.in_store(_catch_up(spark, "warehouse", data_dir, "events_flat", output))
     checks.require_passed("foreign keys that point nowhere", checks.foreign_keys(warehouse))
     return refresh.summary(warehouse)
 
 
-def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table), _SCHEMAS[table])
+def _catch_up(spark: SparkSession, job: str, data_dir: str, table: str, output: str | None) -> TableStore:
+    root = output or new_output(spark, job)
+    run_job(spark, job, table_path(data_dir, table), root, warehouse=data_dir)
+    return TableStore(spark, root)

@@ -48,7 +48,7 @@ def hourly_funnel_writer(raw: DataFrame, root: str) -> DataStreamWriter:
     return into_store(totals, root, apply).outputMode("update")
 
 
-def category_sales_writer(sales: DataFrame, warehouse: Warehouse, root: str) -> DataStreamWriter:
+def category_sales_writer(sales: DataFrame, root: str, warehouse: Warehouse) -> DataStreamWriter:
     """Keep lines, units and revenue per day and category up to date from a stream of sales.
 
     Each micro-batch is summed by product before it meets the dimensions. A stream-static join
