@@ -20,19 +20,32 @@ ACTIVITY_WINDOWS = (1, 7, 28)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def weekly_country_conversion(warehouse: Warehouse) -> DataFrame:
-    """Estimated visitors and buyers per week and country, with the exact number of events."""
+def weekly_country_sketches(warehouse: Warehouse) -> DataFrame:
+    """Per week and country: the events, and sketches of the `visitors` and `buyers`.
+
+    A dashboard can store them and merge any weeks and countries with `hll_union_agg`. Events are
+    summed by user and week before they meet the user dimension, which is too large to broadcast.
+    """
     countries = warehouse.usuario.where("pais IS NOT NULL").selectExpr("id AS usuario_id", "pais")
-    buyer = F.when(F.col("tipo") == "purchase", F.col("usuario_id"))
     return (
         with_period(warehouse.eventos, warehouse, DAY)
+        .groupBy(monday(F.col("fecha")).alias("week_start"), "usuario_id")
+        .agg(F.count("*").alias("events"), F.bool_or(F.col("tipo") == "purchase").alias("bought"))
         .join(countries, "usuario_id")
-        .groupBy(monday(F.col("fecha")).alias("week_start"), "pais")
+        .groupBy("week_start", "pais")
         .agg(
-            F.count("*").alias("event_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("usuario_id", SKETCH_BITS)).alias("visitors"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(buyer, SKETCH_BITS)).alias("buyers"),
+            F.sum("events").alias("event_count"),
+            F.hll_sketch_agg("usuario_id", SKETCH_BITS).alias("visitors"),
+            F.hll_sketch_agg(F.when(F.col("bought"), F.col("usuario_id")), SKETCH_BITS).alias("buyers"),
         )
+    )
+
+
+def weekly_country_conversion(warehouse: Warehouse) -> DataFrame:
+    """Estimated visitors and buyers per week and country, with the exact number of events."""
+    return (
+        weekly_country_sketches(warehouse)
+        .withColumns({name: F.hll_sketch_estimate(name) for name in ("visitors", "buyers")})
         .withColumn("conversion_rate_pct", 100 * F.col("buyers") / F.col("visitors"))
     )
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.analytics.periods import WEEK, with_period
 from starcart.functions.aggregates import sum_or_zero
 from starcart.functions.numbers import percent, rounded_ratio
+from starcart.operators.frames import union_all
 from starcart.operators.joins import lookup
 from starcart.schemas import MONEY_TOTAL
 from starcart.sources.datasets import Warehouse
+from starcart.sources.scratch import materialize
 from starcart.warehouse import staging
 
 CUBE_ATTRIBUTES = ("month_start", "categoria", "pais", "dispositivo")
@@ -92,41 +92,34 @@ def sales_cube(warehouse: Warehouse) -> DataFrame:
     """Sales by month, category, country and device type, with the subtotals of all sixteen groupings.
 
     `rolled_up` has a bit for each attribute that a row leaves out, month first, which tells a
-    subtotal from a real null. Orders and buyers do not add up across cells, so the sales are first
-    reduced to one row per cell and order and one per cell and buyer, and those are rolled up.
+    subtotal from a real null.
+
+    Sums are rolled up from the finest cells. Orders and buyers do not add up across cells, and a plain
+    cube would shuffle every sale 48 times to count them. Instead the distinct cells of each order and
+    buyer, which are at most as many as the cube has, are brought together and rolled up in place.
     """
-    months = warehouse.fecha.select(F.col("id").alias("fecha_id"), F.trunc("fecha", "month").alias("month_start"))
-    sales = (
+    months = warehouse.fecha.selectExpr("id AS fecha_id", "trunc(fecha, 'month') AS month_start")
+    members = ["orden_id", "usuario_id"]
+    sales = materialize(
         warehouse.ventas.join(months, "fecha_id", "left")
         .join(device_types(warehouse), "dispositivo_id", "left")
         .join(product_categories(warehouse), "producto_id", "left")
         .join(warehouse.usuario.selectExpr("id AS usuario_id", "pais"), "usuario_id", "left")
+        .selectExpr(*CUBE_ATTRIBUTES, *members, "1 AS line_count", "bigint(cantidad) AS units", "monto AS revenue")
     )
-    member = ["orden_id", "usuario_id"]
-    as_order = F.isnotnull("orden_id")
-    members = sales.groupingSets([[*CUBE_ATTRIBUTES, name] for name in member], *CUBE_ATTRIBUTES, *member).agg(
-        F.count("*").alias("lines"),
-        F.sum(F.col("cantidad").cast("bigint")).alias("units"),
-        F.sum("monto").alias("revenue"),
-    )
-    groupings = [
-        [*kept, *member]
-        for size in range(len(CUBE_ATTRIBUTES) + 1)
-        for kept in itertools.combinations(CUBE_ATTRIBUTES, size)
+    sums = sales.groupBy(*CUBE_ATTRIBUTES).agg(*(F.sum(name).alias(name) for name in ("line_count", "units", "revenue")))
+    memberships = [
+        _roll_up(sales.select(*CUBE_ATTRIBUTES, member).distinct().repartition(member)).distinct() for member in members
     ]
     return (
-        members.groupingSets(groupings, *member, *CUBE_ATTRIBUTES)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(F.sum(name).alias(name) for name in ("lines", "units", "revenue")),
-        )
+        union_all([_roll_up(sums), *memberships])
         .groupBy("rolled_up", *CUBE_ATTRIBUTES)
         .agg(
-            F.sum(F.when(as_order, F.col("lines"))).alias("line_count"),
+            F.sum("line_count").alias("line_count"),
             F.count("orden_id").alias("order_count"),
             F.count("usuario_id").alias("buyer_count"),
-            sum_or_zero(F.when(as_order, F.col("units"))).alias("units"),
-            sum_or_zero(F.when(as_order, F.col("revenue"))).cast(MONEY_TOTAL).alias("revenue"),
+            sum_or_zero("units").alias("units"),
+            sum_or_zero("revenue").cast(MONEY_TOTAL).alias("revenue"),
         )
     )
 
@@ -142,5 +135,15 @@ def product_categories(warehouse: Warehouse) -> DataFrame:
     return warehouse.producto.join(names, "categoria_id").selectExpr("id AS producto_id", "categoria")
 
 
+def _roll_up(cells: DataFrame) -> DataFrame:
+    """Each row once per grouping. Unlike `cube`, exploding keeps the rows' partitioning."""
+    groupings = cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_ATTRIBUTES))))))
+    kept = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_ATTRIBUTES))
+    }
+    return groupings.withColumns(kept)
+
+
 def _rounded_mean(amounts: str) -> Column:
     return rounded_ratio(F.sum(amounts), F.count(amounts))

@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart import catalog
-from starcart.ingest import flatten, json_lines, late_events
+from starcart.analytics.views import register_views
+from starcart.ingest import flat_table, flatten, json_lines, late_events
 from starcart.operators.frames import row_counts
 from starcart.plans import end_to_end, reports, warehouse_jobs
 from starcart.quality import checks, listings
@@ -46,9 +47,7 @@ def flatten_command(
         raise ValueError(f"days can only be chosen from a folder of shards, and {raw} has none")
     else:
         events = read_table(spark, raw)
-    tables = TableStore(spark, store)
-    end_to_end.write_flat(events, tables, all_params)
-    return flatten.table_report(tables.read(end_to_end.FLAT))
+    return flatten.table_report(flat_table.write_flat(events, TableStore(spark, store), all_params))
 
 
 def ingest_command(spark: SparkSession, lines: str, store: str) -> DataFrame:
@@ -131,6 +130,12 @@ def query_command(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return catalog.queries()[name](spark, data_dir)
 
 
+def sql_command(spark: SparkSession, warehouse: str, statement: str, flat: str | None = None) -> DataFrame:
+    """Run Spark SQL on the views fecha, usuario, ..., ventas, eventos and, with --flat, the staged events."""
+    register_views(open_warehouse(spark, warehouse), read_flat(spark, flat) if flat else None)
+    return spark.sql(statement)
+
+
 def show_command(spark: SparkSession, table: str) -> DataFrame:
     """Show the first rows of a table."""
     return read_table(spark, table)
@@ -157,6 +162,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "publish": publish_command,
     "stream": stream_command,
     "query": query_command,
+    "sql": sql_command,
     "show": show_command,
     "unused": unused_command,
 }

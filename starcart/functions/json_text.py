@@ -23,7 +23,10 @@ _STRICT = {
 
 # A member's value that is a bare number with a fraction or an exponent. A quote that follows a word
 # character can only close a string, so this never matches inside one.
-_BARE_DECIMAL = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
+_BARE_DECIMAL = (
+    r':(?=\s*+[-\d])(?<=\w"\s{0,32}:)\s*+'
+    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+)
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
@@ -34,7 +37,8 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
 def parse_objects(text: Column, fields: Iterable[str]) -> Column:
     """Like `parse_object` for each element; null unless the text is exactly one array of objects."""
     parsed = _parse(text, T.ArrayType(_text_record(fields)))
-    return _using(parsed, lambda objects: F.when(~F.exists(objects, F.isnull), objects))
+    objects = _using(parsed, lambda elements: F.when(~F.exists(elements, F.isnull), elements))
+    return F.when(text == "[]", F.array()).otherwise(objects)
 
 
 def list_member(text: Column, name: str) -> Column:
@@ -67,7 +71,7 @@ def _text_record(fields: Iterable[str]) -> T.StructType:
 
 def _parse(text: Column, kind: T.DataType) -> Column:
     """Parse the text inside an envelope, which only closes properly around one complete value."""
-    as_written = F.regexp_replace(text, _BARE_DECIMAL, '$1"$2"')
+    as_written = F.regexp_replace(text, _BARE_DECIMAL, ':"$1"')
     envelope = F.concat(F.lit('{"body":['), as_written, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, record(body=T.ArrayType(kind), closed=STRING, broken=STRING), _STRICT)
 

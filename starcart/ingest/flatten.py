@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,29 +45,30 @@ def column_name(key: str) -> str:
 
 
 def flatten(
-    events: DataFrame, param_keys: Iterable[str] = PARAM_KEYS, names: Sequence[str] = KEPT_EVENTS
+    events: DataFrame,
+    param_keys: Iterable[str] = PARAM_KEYS,
+    names: Sequence[str] = KEPT_EVENTS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One wide row per kept event: its scalars, a text column per parameter and one per nested field.
 
     Nested objects may also come as JSON text. Lists, such as `items`, become JSON text. Optional
     columns that the export lacks are left out, and a parameter never displaces a built-in column.
+    The columns named in `carry` are passed through.
     """
     require_event_columns(events)
     events = _with_parsed_objects(keep_events(events, names))
     base, nested = _base_columns(events), _nested_columns(events)
-
-    keys_by_column: dict[str, list[str]] = {}
-    for key in param_keys:
-        if column_name(key) not in base | nested:
-            keys_by_column.setdefault(column_name(key), []).append(key)
+    keys_by_column = _param_columns(param_keys, built_in=[*base, *nested, *carry])
 
     # Reversed, so that the first match is the last entry: the one that counts if a key is repeated.
     entries = F.reverse("event_params")
-    events = events.withColumns(
-        {"_keys": entries["key"], "_values": F.transform(entries["value"], _param_text)}
-    )
-    params = {name: F.get("_values", _first_position(keys) - 1) for name, keys in keys_by_column.items()}
-    return events.select(*(value.alias(name) for name, value in (base | params | nested).items()))
+    # With this lambda in it Spark compiles the wide projection as many small methods. As one
+    # whole-stage method it is too long for the JVM to optimise, and several times slower.
+    values = F.transform(entries["value"], _param_text)
+    params = {name: F.get(values, _first_position(keys) - 1) for name, keys in keys_by_column.items()}
+    columns = [value.alias(name) for name, value in (base | params | nested).items()]
+    return events.withColumn("_keys", entries["key"]).select(*columns, *carry)
 
 
 def flatten_objects(events: DataFrame, *keep: str) -> DataFrame:
@@ -76,11 +78,11 @@ def flatten_objects(events: DataFrame, *keep: str) -> DataFrame:
 
 
 def find_param_keys(events: DataFrame, limit: int = MAX_PARAM_COLUMNS) -> list[str]:
-    """Every parameter key of the kept events, for `flatten`. Raises ValueError if there are too many."""
+    """Every parameter key of the kept events, the standard ones first. Raises ValueError if there are too many."""
     keys = [row.key for row in _distinct_keys(keep_events(events)).take(limit + 1)]
     if len(keys) > limit:
         raise ValueError(f"the events have over {limit} parameter keys; name those that should be columns")
-    return sorted(keys)
+    return sorted(keys, key=lambda key: (key not in PARAM_KEYS, key))
 
 
 def param_key_usage(events: DataFrame) -> DataFrame:
@@ -132,6 +134,24 @@ def _distinct_keys(events: DataFrame) -> DataFrame:
     return events.select(F.explode("event_params.key").alias("key")).where("key IS NOT NULL").distinct()
 
 
+def _param_columns(param_keys: Iterable[str], built_in: Sequence[str]) -> dict[str, list[str]]:
+    """The keys that feed each parameter column.
+
+    Spark cannot store columns whose names differ only in case, so a later one gets an underscore added.
+    """
+    by_name = defaultdict(list)
+    for key in param_keys:
+        if column_name(key) not in built_in:
+            by_name[column_name(key)].append(key)
+    columns, taken = {}, {name.lower() for name in ["", *built_in]}
+    for name, keys in by_name.items():
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns[name] = keys
+    return columns
+
+
 def _param_text(value: Column) -> Column:
     filled = [value[name].cast("string") for name in PARAM_VALUE.names]
     return F.when(value.isNotNull(), F.coalesce(*filled, F.lit(EMPTY_VALUE)))

@@ -13,7 +13,8 @@ from starcart.functions.numbers import to_long
 from starcart.operators.frames import union_all, with_costly_column
 from starcart.schemas import PARAM, RAW_EVENT
 from starcart.session import concurrently
-from starcart.sources.scratch import materialize
+from starcart.sources.datasets import spread
+from starcart.sources.scratch import materialize, scratch_scope
 from starcart.sources.store import TableStore
 
 EVENTS = "raw_events"
@@ -73,13 +74,14 @@ def ingest_lines(lines: DataFrame, root: str) -> TableStore:
         lines = lines.join(loaded, "line_id", "left_anti")
 
     accepted = F.col("status") == "ok"
-    parsed = materialize(parse_lines(lines).withColumn("payload", F.when(~accepted, F.col("payload"))))
-    events = parsed.where(accepted).select("line_id", "event.*")
-    concurrently(
-        spark,
-        lambda: store.append(EVENTS, events, partition=F.col("event_date").cast("int")),
-        lambda: store.append(QUARANTINE, parsed.where(~accepted).drop("event").hint("rebalance")),
-    )
+    with scratch_scope(spark):
+        parsed = materialize(parse_lines(spread(lines)).withColumn("payload", F.when(~accepted, F.col("payload"))))
+        events = parsed.where(accepted).select("line_id", "event.*")
+        concurrently(
+            spark,
+            lambda: store.append(EVENTS, events, partition=F.col("event_date").cast("int")),
+            lambda: store.append(QUARANTINE, parsed.where(~accepted).drop("event").hint("rebalance")),
+        )
     store.commit()
     return store
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.ingest import flatten, json_lines, late_events, repeats
+from starcart.ingest import flat_table, flatten, json_lines, late_events, repeats
 from starcart.schemas import EVENT_KEY, EVENT_OBJECTS
 from starcart.sources.datasets import event_lines, raw_events
 from starcart.sources.scratch import new_output
+from starcart.sources.store import TableStore
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,12 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.flatten(raw_events(spark, data_dir))
 
 
+def write_flat_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the flat table with unique event keys and a column for every parameter; reports its size."""
+    store = TableStore(spark, output or new_output(spark, "flat"))
+    return flatten.table_report(flat_table.write_flat(raw_events(spark, data_dir), store, all_params=True))
+
+
 def flat_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns that the raw events give when every parameter gets a column."""
     return flatten.load_report(raw_events(spark, data_dir))

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.aggregates import lowest
 from starcart.operators.joins import lookup, without_nulls
 from starcart.schemas import EVENT_KEY
-from starcart.session import concurrently
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
 
@@ -18,13 +15,8 @@ UNIQUE = "unique_events"
 SET_ASIDE = "set_aside"
 
 
-class Split(NamedTuple):
-    kept: DataFrame
-    surplus: DataFrame
-
-
-def split_repeats(events: DataFrame) -> Split:
-    """Divide the events into one kept row per key, with its number of `copies`, and the surplus rows.
+def mark_repeats(events: DataFrame) -> DataFrame:
+    """Add `copies`, the number of rows with the event's key, and `kept`, which is true for one of them.
 
     The copy from the earliest upload is kept. As in a unique index a null user equals nothing, so
     all anonymous rows stay.
@@ -33,30 +25,24 @@ def split_repeats(events: DataFrame) -> Split:
     place in the files. That way only keys are aggregated, only repeated keys are joined back, and
     no window has to hold all copies of an event.
     """
-    placed = events.withColumns(
-        {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    )
+    placed = events.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     repeated = materialize(
         without_nulls(placed, EVENT_KEY)
         .groupBy(*EVENT_KEY)
         .agg(F.count("*").alias("_copies"), lowest("event_bundle_sequence_id", "_file", "_row").alias("_best"))
         .where(F.col("_copies") > 1)
     )
-    marked = lookup(placed, repeated, EVENT_KEY)
     is_best = (F.col("_file") == F.col("_best._file")) & (F.col("_row") == F.col("_best._row"))
-    helpers = ["_file", "_row", "_copies", "_best"]
-    kept = marked.where(F.isnull("_best") | is_best).withColumn("copies", F.coalesce("_copies", F.lit(1)))
-    return Split(kept.drop(*helpers), marked.where(~is_best).drop(*helpers))
+    return (
+        lookup(placed, repeated, EVENT_KEY)
+        .withColumns({"copies": F.coalesce("_copies", F.lit(1)), "kept": F.isnull("_best") | is_best})
+        .drop("_file", "_row", "_copies", "_best")
+    )
 
 
 def store_without_repeats(events: DataFrame, root: str) -> TableStore:
     """Write the kept and the surplus events as two tables of the store at `root`, replacing both."""
     store = TableStore(events.sparkSession, root)
-    kept, surplus = split_repeats(events)
-    concurrently(
-        store.spark,
-        lambda: store.replace(UNIQUE, kept),
-        lambda: store.replace(SET_ASIDE, surplus.hint("rebalance")),
-    )
+    store.replace_both(mark_repeats(events), "kept", UNIQUE, SET_ASIDE)
     store.commit()
     return store

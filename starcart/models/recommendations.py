@@ -40,16 +40,18 @@ def recommend(warehouse: Warehouse, top: int = 10, holdout_days: int = 56, prior
     shelves = _rank_shelves(owned)
     owned = materialize(lookup(owned, shelves, ["sku"], "inner").select("usuario_id", "shelf", "place"))
 
-    bought = owned.groupBy("usuario_id", "shelf").count()
-    in_total = bought.where(F.col("shelf") == _WHOLE_SHOP).selectExpr("usuario_id", "count AS in_total")
-    candidates = lookup(_free_places(owned, top), shelves, ["shelf", "place"], "inner")
-    candidates = lookup(candidates, bought.toDF("usuario_id", "category", "in_category"), ["usuario_id", "category"])
-    candidates = lookup(candidates, in_total, ["usuario_id"])
-    affinity = F.coalesce("in_category", F.lit(0)) * F.col("category_share") + prior * F.col("shop_share")
-    scored = candidates.select("usuario_id", "sku", (affinity / (F.col("in_total") + prior)).alias("score"))
-
+    # A SKU of one of the user's categories that is found on the shop's shelf is found on that
+    # category's shelf too, where it gets its full score.
+    in_category = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("on_shelf"))
+    score = (in_category * F.col("category_share") + prior * F.col("shop_share")) / (F.col("in_total") + prior)
     rank = F.row_number().over(Window.partitionBy("usuario_id").orderBy(F.desc("score"), "sku"))
-    return scored.distinct().select("usuario_id", rank.alias("rank_num"), "sku", "score").where(F.col("rank_num") <= top)
+    return (
+        lookup(_free_places(owned, top), shelves, ["shelf", "place"], "inner")
+        .groupBy("usuario_id", "sku")
+        .agg(F.max(score).alias("score"))
+        .select("usuario_id", rank.alias("rank_num"), "sku", "score")
+        .where(F.col("rank_num") <= top)
+    )
 
 
 def _rank_shelves(owned: DataFrame) -> DataFrame:
@@ -74,20 +76,23 @@ def _rank_shelves(owned: DataFrame) -> DataFrame:
 
 
 def _free_places(owned: DataFrame, top: int) -> DataFrame:
-    """The first `top` places that a user does not own, on each shelf they bought from.
+    """On each shelf that a user bought from, a few places they do not own, among them the first `top`.
 
-    Such a place is at most `top` after the shelf's start or after a place that the user owns, so a
-    user with very many purchases gets proportionally many candidates, spread over all tasks.
+    With them come the user's numbers of SKUs `on_shelf` and `in_total`. One of the first free places is
+    at most `top` after the shelf's start or after an owned place, so even a user with very many purchases
+    gets their candidates a few at a time, in all tasks.
     """
-    place = F.col("place")
-    nearby = F.concat(F.sequence(F.lit(1), F.lit(top)), F.sequence(place, place + top))
-    order = F.row_number().over(Window.partitionBy("usuario_id", "shelf").orderBy("place"))
+    keys = ["usuario_id", "shelf"]
+    counts = owned.groupBy(*keys).agg(F.count("*").alias("on_shelf"))
+    counts = counts.withColumn("in_total", F.max("on_shelf").over(Window.partitionBy("usuario_id")))
+    last_needed = F.col("on_shelf") + top
+    anchors = lookup(owned, counts, keys).unionByName(counts.withColumn("place", F.lit(0)))
+    onwards = F.sequence(F.greatest("anchor", F.lit(1)), F.least(F.col("anchor") + top, last_needed))
     return (
-        owned.select("usuario_id", "shelf", place.alias("owned_place"), F.explode(nearby).alias("place"))
-        .groupBy("usuario_id", "shelf", "place")
-        .agg(F.bool_or(place == F.col("owned_place")).alias("owned"))
-        .where(~F.col("owned"))
-        .withColumn("order", order)
-        .where(F.col("order") <= top)
-        .select("usuario_id", "shelf", "place")
+        anchors.withColumnRenamed("place", "anchor")
+        .where(F.col("anchor") <= last_needed)
+        .withColumn("place", F.explode(onwards))
+        .groupBy(*counts.columns, "place")
+        .agg(F.bool_and(F.col("place") != F.col("anchor")).alias("free"))
+        .where("free")
     )

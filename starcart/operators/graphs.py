@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcart.functions.aggregates import sum_or_zero
 from starcart.operators.frames import union_all
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
 
-_STEPS_PER_WRITE = 6
+_STEPS_PER_WRITE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,14 +51,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
         edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
     ]
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("weight_in", "weight_out")]
+    totals = [sum_or_zero(name).alias(name) for name in ("weight_in", "weight_out")]
     nodes = materialize(union_all(ends).groupBy("node").agg(*totals))
     node_count = nodes.count()
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
     # An empty loop on every node keeps it in the result of each step and hands on its previous score.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    loops = nodes.selectExpr("node", "node AS target", "0D AS share", "weight_out = 0 AS dead_end")
     flows = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner").select(
         "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
@@ -65,16 +66,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     # Jumps give every node the same amount, and that amount only scales the solution. It can stay
     # fixed for several steps, which therefore run as one job without a total in between.
-    scores, jump = nodes.select("node", F.lit(1 / node_count).alias("score")), (1 - damping) / node_count
+    scores, stranded = nodes.select("node", F.lit(1 / node_count).alias("score")), 0.0
+    score = F.col("score")
     while True:
         for _ in range(_STEPS_PER_WRITE):
-            scores = _page_rank_step(flows, scores, jump)
+            scores = _page_rank_step(flows, scores, jump=(1 - damping + damping * stranded) / node_count)
         scores = materialize(scores)
-        total, change = scores.agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("previous")))).first()
-        scores = scores.select("node", (F.col("score") / total).alias("score"))
+        total, at_dead_ends, change = scores.agg(
+            F.sum(score), sum_or_zero(F.when(F.col("dead_end"), score)), F.sum(F.abs(score - F.col("previous")))
+        ).first()
+        scores, stranded = scores.select("node", (score / total).alias("score")), at_dead_ends / total
         if 2 * change / total * damping / (1 - damping) <= tolerance:
             return nodes.join(scores, "node")
-        jump /= total
 
 
 def _page_rank_step(flows: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
@@ -84,6 +87,7 @@ def _page_rank_step(flows: DataFrame, scores: DataFrame, jump: float) -> DataFra
         .agg(
             (F.sum(F.col("score") * F.col("share")) + jump).alias("score"),
             F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("previous"),
+            F.bool_or("dead_end").alias("dead_end"),
         )
         .withColumnRenamed("target", "node")
     )

@@ -29,13 +29,12 @@ def frequent_itemsets(
     `members` has one row per distinct `basket` and `item`, without nulls, and is read several times.
     Baskets of more than `large` items get the special treatment; the result does not depend on it.
     """
-    popular = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     sizes = members.groupBy("basket").count().where(F.col("count") > large)
     room = min(min_baskets - 1, _GIANT_BITS)
     largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(room + 1)]
     others_are_small = len(largest) <= room
 
-    rows = _set_giants_aside(lookup(members, popular, ["item"], "left_semi"), largest[:room])
+    rows = _frequent_members(members, min_baskets, giants=largest[:room])
     rows = rows.withColumn("prefix", F.array().cast(f"array<{dict(members.dtypes)['item']}>"))
     found = []
     for size in range(2, max_size + 1):
@@ -52,15 +51,15 @@ def frequent_itemsets(
     return union_all(found)
 
 
-def _set_giants_aside(members: DataFrame, giants: list) -> DataFrame:
-    """The members of the other baskets, each with `giants`: a bit for every giant that has its item."""
-    no_bits = F.lit(0).cast("bigint")
-    if not giants:
-        return members.withColumn("giants", no_bits)
-    in_giant = F.col("basket").isin(giants)
-    bit = F.coalesce(*(F.when(F.col("basket") == giant, 1 << n) for n, giant in enumerate(giants)), no_bits)
-    bits = members.where(in_giant).groupBy("item").agg(F.bit_or(bit).alias("giants"))
-    return lookup(members.where(~in_giant), bits, ["item"]).withColumn("giants", F.coalesce("giants", no_bits))
+def _frequent_members(members: DataFrame, min_baskets: int, giants: list) -> DataFrame:
+    """The frequent items of all baskets but the giants, each with a bit for every giant that has it."""
+    bits = [F.when(F.col("basket") == giant, 1 << place) for place, giant in enumerate(giants)]
+    items = (
+        members.groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint")).alias("giants"))
+        .where(F.col("baskets") >= min_baskets)
+    )
+    return lookup(members.where(~F.col("basket").isin(giants)), items.drop("baskets"), ["item"], "inner")
 
 
 def _extend(rows: DataFrame, lane_rows: int | None) -> DataFrame:

@@ -44,8 +44,8 @@ def _solve(moves: DataFrame) -> DataFrame:
         elif row.success:
             success[index[row.state]] += row.chance
     visits = np.linalg.inv(np.eye(len(index)) - onward)
-    chances = pa.table({"state": pa.array(index, pa.string()), "chance": visits @ success / visits.diagonal()})
-    return moves.sparkSession.createDataFrame(chances)
+    chances = (visits @ success / visits.diagonal()).clip(0, 1)
+    return moves.sparkSession.createDataFrame(pa.table({"state": pa.array(index, pa.string()), "chance": chances}))
 
 
 def _walk(moves: DataFrame, tolerance: float) -> DataFrame:

@@ -13,14 +13,17 @@ from starcart.sources.scratch import materialize
 
 
 def with_row_numbers(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Put a column `name` in front that numbers the rows from `start`, in their order if sorted.
+    """Put a column `name` in front that numbers the rows from `start`, in their order if sorted."""
+    return number_as_written(materialize(rows), name, start)
 
-    The rows are written first, and a row's number is its place in its file plus the rows of all
-    earlier files. It is thus a property of the files: a task that is run again after losing its
-    executor hands out the same numbers, which partition-based ids do not promise. No row is
-    shuffled, and only one count per file is collected.
+
+def number_as_written(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """`with_row_numbers` for rows that are read from the Parquet files of one write.
+
+    A row's number is its place in its file plus the rows of all earlier files. It is thus a property
+    of the files: a task that is run again after losing its executor hands out the same numbers, which
+    partition-based ids do not promise. No row is shuffled, and only one count per file is collected.
     """
-    stored = materialize(rows)
     number = F.col("_metadata.row_index") + start
     if len(stored.inputFiles()) <= 1:
         return stored.select(number.alias(name), "*")
@@ -29,7 +32,7 @@ def with_row_numbers(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     sizes = dict(placed.groupBy("_file").count().collect())
     files = sorted(sizes, key=_written_order)
     rows_before = [0, *itertools.accumulate(sizes[file] for file in files)][:-1]
-    offsets = rows.sparkSession.createDataFrame(
+    offsets = stored.sparkSession.createDataFrame(
         pa.table({"_file": pa.array(files, pa.string()), "_offset": pa.array(rows_before, pa.int64())})
     )
     numbered = placed.join(offsets, "_file").withColumn(name, F.col(name) + F.col("_offset"))

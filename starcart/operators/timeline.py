@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starcart.functions.clock import HOUR, period_number
@@ -74,39 +74,28 @@ def nearest(
     probe rows, and any number of copies of one, then never pass through a window.
     """
     details = [column for column in marks.columns if column not in (*keys, time)]
-    # Looking forward is looking backward on a mirrored clock, and the nearest mark is the lowest.
+    # Looking forward is looking backward on a mirrored clock.
     clock = F.bitwise_not(time) if forward else F.col(time)
-    mark = F.struct(F.bitwise_not(clock).alias("age"), F.struct(time, *details).alias("match"))
-    points = union_all(
-        [
-            probes.select(*keys, time, F.lit(True).alias("_probed")),
-            marks.select(*keys, time, mark.alias("_mark")),
-        ]
+    in_slice = period_number(clock, slice_length).alias("_slice")
+    asked = without_nulls(probes, keys).select(*keys, in_slice, time, F.lit(True).alias("_probe"))
+    offered = without_nulls(marks, keys).select(*keys, in_slice, time, F.struct(time, *details).alias("match"))
+
+    def answer(probes_and_marks: list[DataFrame], window: WindowSpec) -> DataFrame:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = union_all(probes_and_marks).withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+        return rows.where("_probe AND match IS NOT NULL").drop("_probe")
+
+    # Each probed slice is handed the last mark of the slices before it.
+    last_mark = F.min(F.struct(F.bitwise_not(clock), "match"))["match"].alias("match")
+    handovers = answer(
+        [asked.drop(time).distinct(), offered.groupBy(*keys, "_slice").agg(last_mark)],
+        Window.partitionBy(*keys).orderBy("_slice", F.asc_nulls_last("_probe")),
     )
-    points = without_nulls(points, keys).withColumn("_slice", period_number(clock, slice_length))
-    summary = [F.min("_mark").alias("_mark"), F.max("_probed").alias("_probed")]
-
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    handovers = (
-        points.groupBy(*keys, "_slice")
-        .agg(*summary)
-        .withColumn("_mark", F.last("_mark", ignorenulls=True).over(earlier_slices))
-        .where(F.col("_probed") & F.col("_mark").isNotNull())
-        .drop("_probed")
-    )
-
     # A handover has no time of its own, so it sorts before everything else in its slice.
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(clock.asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    found = (
-        union_all([points.groupBy(*keys, "_slice", time).agg(*summary), handovers])
-        .withColumn("match", F.last("_mark", ignorenulls=True).over(so_far)["match"])
-        .where(F.col("_probed") & F.col("match").isNotNull())
-        .select(*keys, time, "match")
-    )
+    found = answer(
+        [asked.distinct(), offered.groupBy(*keys, "_slice", time).agg(F.min("match").alias("match")), handovers],
+        Window.partitionBy(*keys, "_slice").orderBy(clock.asc_nulls_first(), F.asc_nulls_first("_probe")),
+    ).drop("_slice")
     if within is None:
         return found
     return found.where(F.try_subtract(F.col("match")[time], F.col(time)).between(-within, within))

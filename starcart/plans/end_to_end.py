@@ -13,16 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starcart.ingest import flatten, repeats
+from starcart.ingest.flat_table import FLAT, write_flat
 from starcart.operators.frames import row_counts
 from starcart.plans import warehouse_jobs
-from starcart.schemas import PARAM_KEYS
-from starcart.session import concurrently
 from starcart.sources import shards
 from starcart.sources.store import TableStore
 from starcart.warehouse.loading import LOADED_BATCHES
 
-FLAT = "events_flat"
-
 
 def run(raw: DataFrame, root: str) -> DataFrame:
     """Export, flatten and build; returns the number of rows in every table that was written."""
@@ -44,19 +41,3 @@ def run(raw: DataFrame, root: str) -> DataFrame:
 
     staged = {"shards": exported, FLAT: flat.read(FLAT), repeats.SET_ASIDE: flat.read(repeats.SET_ASIDE)}
     return row_counts(staged).unionByName(warehouse_jobs.table_counts(warehouse))
-
-
-def write_flat(raw: DataFrame, store: TableStore, all_params: bool = False) -> None:
-    """Replace the store's flat table, with one row per event key; further copies are set aside.
-
-    With `all_params` every parameter in the data gets a column, rather than the standard ones.
-    """
-    flatten.require_event_columns(raw)
-    keys = flatten.find_param_keys(raw) if all_params else PARAM_KEYS
-    kept, surplus = repeats.split_repeats(flatten.keep_events(raw))
-    concurrently(
-        store.spark,
-        lambda: store.replace(FLAT, flatten.flatten(kept, keys)),
-        lambda: store.replace(repeats.SET_ASIDE, surplus.hint("rebalance")),
-    )
-    store.commit()

@@ -6,32 +6,30 @@ the warehouse as it was or the complete new one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starcart.operators.frames import fingerprint, row_counts
-from starcart.operators.numbering import next_id
 from starcart.quality.checks import validate
-from starcart.schemas import STAR
+from starcart.schemas import DIMENSIONS, STAR
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
-from starcart.sources.scratch import materialize
+from starcart.sources.scratch import scratch_scope
 from starcart.sources.store import TableStore
 from starcart.warehouse import loading, price_history
-from starcart.warehouse.staging import stage_events
 
 
 def build(flat: DataFrame, store: TableStore, batch_id: str | None = None) -> None:
     """Build the star schema from flat events, in place of any that the store has."""
+    spark, warehouse = store.spark, Warehouse.in_store(store)
     loading.start_afresh(store)
-    batch_id, events = concurrently(
-        store.spark, lambda: batch_id or fingerprint(flat), lambda: materialize(stage_events(flat))
-    )
-    warehouse = Warehouse.in_store(store)
-    loading.load_dimensions(store, events)
-    sold = loading.add_sales(store, events)
-    loading.add_events(store, events, sold, price_history.periods(warehouse.producto, "id"))
-    validate(warehouse)
+    with scratch_scope(spark):
+        events, batch_id = concurrently(spark, partial(loading.stage, flat), lambda: batch_id or fingerprint(flat))
+        loading.load_dimensions(store, events)
+        sold = loading.add_sales(store, events)
+        loading.add_events(store, events, sold, price_history.periods(warehouse.producto, "id"))
+        validate(warehouse)
     store.notes[loading.LOADED_BATCHES] = [batch_id]
     store.commit()
 
@@ -47,21 +45,17 @@ def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None)
     if batch_id in loaded:
         return False
 
-    warehouse = Warehouse.in_store(store)
-    events = materialize(stage_events(flat))
-    first_new_version = next_id(warehouse.producto)
-    loading.load_dimensions(store, events)
-    sold, spans = concurrently(
-        store.spark,
-        lambda: loading.add_sales(store, events),
-        lambda: price_history.disjoint_periods(warehouse.producto),
-    )
-    added = {
-        "dim_producto": warehouse.producto.where(F.col("id") >= first_new_version),
-        "fact_ventas": sold,
-        "fact_eventos": loading.add_events(store, events, sold, spans),
-    }
-    validate(warehouse, added)
+    spark, warehouse = store.spark, Warehouse.in_store(store)
+    before = {table: warehouse[table] for table in DIMENSIONS}
+    with scratch_scope(spark):
+        events = loading.stage(flat)
+        loading.load_dimensions(store, events)
+        sold, spans = concurrently(
+            spark, partial(loading.add_sales, store, events), partial(price_history.disjoint_periods, warehouse.producto)
+        )
+        added = {table: warehouse[table].join(rows, "id", "left_anti") for table, rows in before.items()}
+        added |= {"fact_ventas": sold, "fact_eventos": loading.add_events(store, events, sold, spans)}
+        validate(warehouse, Warehouse(added.__getitem__))
     store.notes[loading.LOADED_BATCHES] = [*loaded, batch_id]
     store.commit()
     return True

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -82,10 +82,20 @@ def natural_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def primary_keys(warehouse: Warehouse) -> DataFrame:
-    """`uniqueness` of the id of every table."""
-    return union_all(
-        uniqueness(exported_name(table), warehouse[table], [primary_key(table)]) for table in STAR
+def repeated_ids(warehouse: Warehouse) -> DataFrame:
+    """The blocks of 64 ids, by table and `first_id`, in which an id is used more than once.
+
+    Each id sets one bit of its block. Ids are written in runs, so a task sends one row per block
+    rather than one per id, and a block with fewer bits than rows has a repeat.
+    """
+    ids = union_all(
+        warehouse[table].selectExpr(f"'{exported_name(table)}' AS tabla", f"{primary_key(table)} AS id")
+        for table in STAR
+    )
+    return (
+        ids.groupBy("tabla", F.expr("id & ~63").alias("first_id"))
+        .agg(F.expr("count(id) - bit_count(bit_or(shiftleft(1L, int(id & 63))))").alias("surplus_rows"))
+        .where(F.col("surplus_rows") > 0)
     )
 
 
@@ -112,10 +122,10 @@ def required_columns(warehouse: Warehouse, only_required: bool = False) -> DataF
     return union_all(map(nulls, STAR)).withColumn("passed", ~F.col("required") | (F.col("null_count") == 0))
 
 
-def foreign_keys(warehouse: Warehouse, only: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def foreign_keys(warehouse: Warehouse, only: Warehouse | None = None) -> DataFrame:
     """Per foreign key: the rows where it is null, which is allowed, and those where it points nowhere.
 
-    `only` narrows tables down to some of their rows, such as those a load added. Each table is read
+    `only` narrows the check down to some of the rows, such as those a load added. Each table is read
     once for all its foreign keys and reduced to their distinct values before anything is joined.
     """
     pointers, targets = [], []
@@ -126,8 +136,7 @@ def foreign_keys(warehouse: Warehouse, only: Mapping[str, DataFrame] | None = No
             if key.table == table
         ]
         if outgoing:
-            rows = only[table] if only and table in only else warehouse[table]
-            pointers.append(rows.select(F.inline(F.array(*outgoing))))
+            pointers.append((only or warehouse)[table].select(F.inline(F.array(*outgoing))))
         if incoming := [rule for rule, key in enumerate(FOREIGN_KEYS) if key.target == table]:
             ids = F.col(primary_key(table)).alias("id")
             targets.append(warehouse[table].select(F.explode(F.lit(incoming)).alias("rule"), ids))
@@ -187,23 +196,21 @@ def unreconciled_orders(flat: DataFrame) -> DataFrame:
     )
 
 
-def validate(warehouse: Warehouse, added: Mapping[str, DataFrame] | None = None) -> None:
+def validate(warehouse: Warehouse, added: Warehouse | None = None) -> None:
     """Raise ConstraintViolation unless the warehouse keeps all its rules.
 
-    After an incremental load pass the `added` rows by table. Faults that earlier loads left behind
-    are then not held against it: ids must be unique throughout, but only new foreign keys are checked.
+    After an incremental load pass the rows that it `added`. Faults that earlier loads left behind are
+    then not held against it: ids must be unique throughout, but the other rules apply to the new rows.
     """
-    rules = [
-        lambda: require_passed("repeated ids", primary_keys(warehouse)),
-        lambda: require_passed("nulls in required columns", required_columns(warehouse, only_required=True)),
-        lambda: require_passed("foreign keys that point nowhere", foreign_keys(warehouse, added)),
-    ]
-    if added is None:
-        rules += [
-            lambda: require_passed("repeated natural keys", natural_keys(warehouse)),
-            lambda: require_none("broken price histories", broken_histories(warehouse.producto)),
-        ]
-    concurrently(warehouse.fecha.sparkSession, *rules)
+    checked = added or warehouse
+    concurrently(
+        warehouse.fecha.sparkSession,
+        lambda: require_none("repeated ids", repeated_ids(warehouse)),
+        lambda: require_passed("nulls in required columns", required_columns(checked, only_required=True)),
+        lambda: require_passed("foreign keys that point nowhere", foreign_keys(warehouse, checked)),
+        lambda: require_passed("repeated natural keys", natural_keys(checked)),
+        lambda: require_none("broken price histories", broken_histories(checked.producto)),
+    )
 
 
 def require_passed(fault: str, check: DataFrame) -> None:

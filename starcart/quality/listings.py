@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcart.operators.numbering import with_row_numbers
+from starcart.operators.numbering import number_as_written
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.store import TableStore
@@ -15,13 +15,18 @@ from starcart.sources.store import TableStore
 DEFAULT_USER = 502
 
 
-def event_listing(events: DataFrame) -> DataFrame:
-    """The event fact by user, descending and anonymous rows first, with line numbers.
+def events_by_user(events: DataFrame) -> DataFrame:
+    """The event fact sorted by user, descending and anonymous rows first.
 
     The event id in the sort key lets the range partitioning divide a busy user over many tasks.
     """
     rows = events.select("evento_id", "venta_id", "usuario_id", "tipo")
-    return with_row_numbers(rows.orderBy(F.desc_nulls_first("usuario_id"), "evento_id"), "line_number")
+    return rows.orderBy(F.desc_nulls_first("usuario_id"), "evento_id")
+
+
+def read_listing(store: TableStore, name: str) -> DataFrame:
+    """A written listing with the `line_number` of each row."""
+    return number_as_written(store.read(name), "line_number")
 
 
 def events_of_user(events: DataFrame, usuario_id: int = DEFAULT_USER) -> DataFrame:
@@ -32,18 +37,13 @@ def events_of_user(events: DataFrame, usuario_id: int = DEFAULT_USER) -> DataFra
 def write_listings(warehouse: Warehouse, store: TableStore, usuario_id: int = DEFAULT_USER) -> None:
     """Write and commit the listings: events, pages, products, sales, devices, dates, one user's events."""
     listings = {
-        # Numbered rows are read back in no particular order, so they are sorted once more.
-        "events": lambda: event_listing(warehouse.eventos).orderBy("line_number"),
-        "pages": lambda: warehouse.pagina.orderBy(F.desc_nulls_first("nombre"), "id"),
-        "products": lambda: warehouse.producto,
-        "sales": lambda: warehouse.ventas,
-        "devices": lambda: warehouse.dispositivo,
-        "dates": lambda: warehouse.fecha,
-        "user_events": lambda: events_of_user(warehouse.eventos, usuario_id),
+        "events": events_by_user(warehouse.eventos),
+        "pages": warehouse.pagina.orderBy(F.desc_nulls_first("nombre"), "id"),
+        "products": warehouse.producto,
+        "sales": warehouse.ventas,
+        "devices": warehouse.dispositivo,
+        "dates": warehouse.fecha,
+        "user_events": events_of_user(warehouse.eventos, usuario_id),
     }
-
-    def write(name: str) -> None:
-        store.replace(name, listings[name]())
-
-    concurrently(store.spark, *(partial(write, name) for name in listings))
+    concurrently(store.spark, *(partial(store.replace, name, rows) for name, rows in listings.items()))
     store.commit()

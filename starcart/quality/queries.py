@@ -48,4 +48,4 @@ def inspect_tables(spark: SparkSession, data_dir: str, output: str | None = None
     """Write the listings of the warehouse; returns the numbered listing of its events."""
     store = TableStore(spark, output or new_output(spark, "listings"))
     listings.write_listings(open_warehouse(spark, data_dir), store)
-    return store.read("events")
+    return listings.read_listing(store, "events")

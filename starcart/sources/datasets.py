@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.operators.frames import conform
 from starcart.schemas import EVENT_KEY, EVENT_LINE, FLAT_EVENT, STAR
+from starcart.sources.files import Location
 from starcart.sources.store import TableStore
 
 
@@ -67,6 +69,18 @@ def read_flat(spark: SparkSession, path: str) -> DataFrame:
     return conform(rows, FLAT_EVENT)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores before costly parsing; larger inputs stay put.
+
+    JSON text compresses so well that a file which Spark reads as one task can hold seconds of work.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) <= cores // 4 and sum(Location(spark, unquote(file)).size() for file in files) <= cores * 2**20:
+        return rows.repartition(cores)
+    return rows
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested export, with whatever columns its files have."""
     return spark.read.parquet(table_path(data_dir, "raw_events"))

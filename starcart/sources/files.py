@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -39,6 +45,16 @@ class Location:
         folder._fs.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def work_folder(self, prefix: str) -> Iterator[Location]:
+        """A `new_work_folder` that is already removed at the end of the block."""
+        folder = self.new_work_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._hadoop_path, True)
+            folder._fs.cancelDeleteOnExit(folder._hadoop_path)
+
     def rename_to(self, target: Location) -> None:
         """Give this file or folder a name that is not yet taken."""
         if target.exists():

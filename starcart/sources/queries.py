@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.sources import dump, shards
-from starcart.sources.datasets import raw_events, read_table, table_path
+from starcart.sources.datasets import raw_events, read_table, spread, table_path
 from starcart.sources.scratch import new_output
 
 
@@ -19,5 +19,5 @@ def export_daily_shards(spark: SparkSession, data_dir: str, output: str | None =
 def dump_and_restore_flat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dump the flat table as compressed text, load it again and profile the restored columns."""
     output = output or new_output(spark, "handover")
-    dump.dump_table(read_table(spark, table_path(data_dir, "events_flat")), f"{output}/dump")
+    dump.dump_table(spread(read_table(spark, table_path(data_dir, "events_flat"))), f"{output}/dump")
     return dump.column_profile(dump.restore_table(spark, f"{output}/dump", output, "events_flat"))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.sources.files import Location
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -34,14 +38,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and outlives any executor. Unlike a cache or an RDD checkpoint, the files
     also give later steps column pruning, filter pushdown and a true size for choosing joins. They
-    are removed when the application ends.
+    last until the end of the enclosing `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
-    path = f"{_work_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@functools.cache
-def _work_folder(context: SparkContext, parent: str) -> str:
-    return Location(SparkSession(context), parent).new_work_folder("work").path
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block at its end, so that long-running jobs do not pile it up."""
+    with Location(spark, shared_folder(spark)).work_folder("work") as folder:
+        outer = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _application_folders:
+        _application_folders[owner] = Location(spark, owner[1]).new_work_folder("work").path
+    return _application_folders[owner]

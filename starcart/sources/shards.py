@@ -41,16 +41,13 @@ def export_shards(events: DataFrame, folder: str) -> list[str]:
     spark = events.sparkSession
     target = Location(spark, folder)
     pending = events.where(~F.col("event_date").isin(*list_shards(spark, folder)))
-    draft = target.new_work_folder("_export") / "shards"
-    (
-        pending.withColumn("shard", F.concat(F.lit(SHARD_PREFIX), "event_date"))
-        .hint("rebalance", "shard")
-        .write.partitionBy("shard")
-        .parquet(draft.path)
-    )
-    written = [name.removeprefix("shard=") for name in draft.names() if name.startswith("shard=")]
-    for name in written:
-        (draft / f"shard={name}").rename_to(target / name)
+    named = pending.withColumn("shard", F.concat(F.lit(SHARD_PREFIX), "event_date"))
+    with target.work_folder("_export") as work:
+        draft = work / "shards"
+        named.hint("rebalance", "shard").write.partitionBy("shard").parquet(draft.path)
+        written = [name.removeprefix("shard=") for name in draft.names() if name.startswith("shard=")]
+        for name in written:
+            (draft / f"shard={name}").rename_to(target / name)
     return written
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import Any
 
@@ -57,11 +58,7 @@ class TableStore:
 
     def paths(self, table: str, partitions: Iterable[Any] | None = None) -> list[str]:
         """The plain Parquet folders that make up the table, or the given partitions of it."""
-        folders = self._folders(table)
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return [f"{self.root.path}/{folder}" for folder in folders]
+        return [f"{self.root.path}/{folder}" for folder in self._folders(table, partitions)]
 
     def read(
         self, table: str, partitions: Iterable[Any] | None = None, default: T.StructType | None = None
@@ -69,9 +66,7 @@ class TableStore:
         """The table's rows. One that was never written is empty if a `default` schema is given."""
         if table not in self and default is None:
             raise FileNotFoundError(f"no table {table} in {self.root.path}")
-        schema = T.StructType.fromJson(self._tables[table]["schema"]) if table in self else default
-        paths = self.paths(table, partitions)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return self._read(self._schema(table) if table in self else default, self._folders(table, partitions))
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Make `rows` the whole table. `partition` is an integer or a date to divide it by."""
@@ -89,6 +84,27 @@ class TableStore:
         keep = [folder for folder in self._folders(table) if _partition_of(folder) not in outgoing]
         self._write(table, rows, partition, keep)
 
+    def replace_both(self, rows: DataFrame, flag: str, if_true: str, if_false: str) -> None:
+        """Divide `rows` between two tables in one pass, by a boolean column that is itself not stored."""
+        self._write(if_true, rows.withColumnRenamed(flag, _PART), F.col(_PART), keep=[], rebalance=False)
+        written = self._tables[if_true]
+        for table, side in ((if_true, "true"), (if_false, "false")):
+            folders = [folder for folder in written["folders"] if _partition_of(folder) == side]
+            self._tables[table] = written | {"folders": folders}
+
+    def compact(self, max_appends: int = 32, small_bytes: int = 128 * 2**20) -> None:
+        """Merge the small folders of each table or partition to which many appends were made."""
+        for table in self.tables():
+            by_partition = defaultdict(list)
+            for folder in self._folders(table):
+                by_partition[_partition_of(folder)].append(folder)
+            for value, folders in by_partition.items():
+                recent = folders[-max_appends:]
+                if len(recent) == max_appends and all((self.root / name).size() < small_bytes for name in recent):
+                    keep = [folder for folder in self._folders(table) if folder not in recent]
+                    rows = self._read(self._schema(table), recent).hint("rebalance")
+                    self._write(table, rows, F.lit(value) if value else None, keep, rebalance=False)
+
     def drop(self, *tables: str) -> None:
         """Leave these tables out of the next commit. Their files stay where they are."""
         for table in tables:
@@ -106,11 +122,25 @@ class TableStore:
         written = [f"{table}/{name}" for table in self.tables() for name in (self.root / table).names()]
         return [f"{self.root.path}/{folder}" for folder in written if folder not in used]
 
-    def _folders(self, table: str) -> list[str]:
-        return self._tables[table]["folders"] if table in self else []
+    def _schema(self, table: str) -> T.StructType:
+        return T.StructType.fromJson(self._tables[table]["schema"])
+
+    def _folders(self, table: str, partitions: Iterable[Any] | None = None) -> list[str]:
+        folders = self._tables[table]["folders"] if table in self else []
+        if partitions is None:
+            return folders
+        wanted = set(map(str, partitions))
+        return [folder for folder in folders if _partition_of(folder) in wanted]
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None, keep: list[str]) -> None:
-        if keep and dict(rows.dtypes) != dict(self.read(table, partitions=[]).dtypes):
+    def _read(self, schema: T.StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
+
+    def _write(
+        self, table: str, rows: DataFrame, partition: Column | None, keep: list[str], rebalance: bool = True
+    ) -> None:
+        if keep and dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in self._schema(table)}:
             raise ValueError(f"the new rows of {table} do not have the columns of the stored ones")
         folder = f"{table}/{uuid.uuid4().hex}"
         target = self.root / folder
@@ -119,10 +149,10 @@ class TableStore:
             written = [folder]
         else:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            divided = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-            divided.write.partitionBy(_PART).parquet(target.path)
+            divided = rows.withColumn(_PART, partition)
+            (divided.hint("rebalance", _PART) if rebalance else divided).write.partitionBy(_PART).parquet(target.path)
             written = [f"{folder}/{name}" for name in target.names() if name.startswith(f"{_PART}=")]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": keep + written}
+        self._tables[table] = {"schema": rows.drop(_PART).schema.jsonValue(), "folders": keep + written}
 
 
 def _partition_of(folder: str) -> str:

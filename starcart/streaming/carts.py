@@ -15,7 +15,7 @@ from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
 from starcart.streaming.runner import into_store
 from starcart.streaming.upserts import week_of
-from starcart.warehouse.facts import TOUCH
+from starcart.warehouse.facts import TOUCH, USER_AND_SKU
 
 ADDITIONS = "cart_additions"
 SCHEMA = record(
@@ -51,7 +51,7 @@ def _settle_carts(store: TableStore, touches: DataFrame) -> None:
     bought = arrived("purchase")
     bought_before = store.read(_PURCHASES, weeks | {week + 1 for week in weeks}, default=bought.schema)
     purchases = nearest(
-        additions, bought.unionByName(bought_before), TOUCH[:2], "event_timestamp", forward=True, within=WEEK
+        additions, bought.unionByName(bought_before), USER_AND_SKU, "event_timestamp", forward=True, within=WEEK
     )
     status = (
         F.when(F.isnotnull("match"), "bought")

@@ -63,16 +63,19 @@ def update_pages(store: TableStore, events: DataFrame) -> None:
     """Count the events' titles, and give each of their pages the most frequent one of all batches."""
     arrived = materialize(dimensions.title_counts(events))
     urls = arrived.select("url").distinct()
-    earlier = lookup(store.read(_TITLE_COUNTS, default=arrived.schema), urls, ["url"], "left_semi")
-    pages = dimensions.most_frequent_titles(
-        arrived.unionByName(earlier).groupBy("url", "page_title").agg(F.sum("event_count").alias("event_count"))
+    counted = store.read(_TITLE_COUNTS, default=arrived.schema)
+    counts = (
+        arrived.unionByName(lookup(counted, urls, ["url"], "left_semi"))
+        .groupBy("url", "page_title")
+        .agg(F.sum("event_count").alias("event_count"))
     )
     stored = read_dimension(store, "dim_pagina").drop("event_count").withColumnRenamed("nombre", "stored_title")
-    pages = pages.join(stored, "url", "left").withColumn("nombre", F.coalesce("nombre", "stored_title"))
+    pages = dimensions.most_frequent_titles(counts).join(stored, "url", "left")
+    pages = pages.withColumn("nombre", F.coalesce("nombre", "stored_title"))
     concurrently(
         store.spark,
         lambda: _save(store, "dim_pagina", materialize(pages)),
-        lambda: store.append(_TITLE_COUNTS, arrived),
+        lambda: store.replace(_TITLE_COUNTS, counts.unionByName(lookup(counted, urls, ["url"], "left_anti"))),
     )
 
 

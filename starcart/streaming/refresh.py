@@ -28,10 +28,10 @@ from starcart.streaming.dimensions import update_pages, update_products, update_
 from starcart.streaming.runner import into_store
 from starcart.streaming.upserts import upsert, week_of, weeks_since
 from starcart.warehouse import facts, loading, price_history
+from starcart.warehouse.facts import ORDER_LINE, TOUCH, USER_AND_SKU
 from starcart.warehouse.staging import explode_items, stage_events
 
-_ORDER_LINE = ["orden_id", "item_id"]
-_ORIGIN = ["item_key", "orden_id", *facts.TOUCH]
+_ORIGIN = ["orden_id", *TOUCH]
 _FIXED_IDS = ["dispositivo_id", "fecha_id", "pagina_id", "usuario_id"]
 
 # When each order line was named by an event, since that may be any time before its sale arrives.
@@ -50,16 +50,15 @@ def refresh(store: TableStore, staged: DataFrame) -> None:
     repriced, *_ = concurrently(store.spark, *(partial(step, store, events) for step in steps))
 
     warehouse = Warehouse.in_store(store)
-    items = facts.with_dimension_ids(explode_items(events), warehouse)
-    items = facts.with_id(items, warehouse.pagina, ["url"], "pagina_id")
+    items = facts.with_page_ids(facts.with_dimension_ids(explode_items(events), warehouse), warehouse)
     measures = ["event_name", "price", "quantity", "item_revenue"]
-    items = _numbered(store, items.select(*_ORIGIN[1:], *_FIXED_IDS, *measures), "item_key")
+    items = _numbered(store, items.select(*_ORIGIN, *_FIXED_IDS, *measures), "item_key")
 
     linkable = _refresh_sales(store, items, repriced)
-    pending = items.select(*_ORIGIN, *_FIXED_IDS, "event_name")
+    pending = items.select("item_key", *_ORIGIN, *_FIXED_IDS, "event_name")
     if "fact_eventos" in store:
         pending = materialize(pending.unionByName(_outdated_items(store, repriced, linkable)))
-    mentions = without_nulls(items, _ORDER_LINE).groupBy(*_ORDER_LINE).agg(F.min("event_timestamp").alias("since"))
+    mentions = without_nulls(items, ORDER_LINE).groupBy(*ORDER_LINE).agg(F.min("event_timestamp").alias("since"))
     concurrently(store.spark, partial(_link_events, store, pending), partial(store.append, _ORDER_MENTIONS, mentions))
 
 
@@ -93,7 +92,7 @@ def _refresh_sales(store: TableStore, items: DataFrame, repriced: DataFrame) ->
     """
     history = Warehouse.in_store(store).producto
     added = facts.sales(items, history).withColumn("venta_id", F.col("item_key"))
-    added = conform(added, STAR["fact_ventas"], *facts.TOUCH)
+    added = conform(added, STAR["fact_ventas"], *TOUCH)
     stored = lookup(store.read("fact_ventas", default=added.schema), repriced, ["item_id"], "left_semi")
     moved = facts.with_current_product(stored.withColumnRenamed("producto_id", "old_product"), history)
     changed = materialize(union_all([added, moved.where("NOT producto_id <=> old_product")]))
@@ -103,20 +102,19 @@ def _refresh_sales(store: TableStore, items: DataFrame, repriced: DataFrame) ->
 
 def _outdated_items(store: TableStore, repriced: DataFrame, linkable: DataFrame) -> DataFrame:
     """The stored event items whose product version or sale may have changed."""
-    buyer_and_sku = facts.TOUCH[:2]
-    lead_ups = linkable.groupBy(*buyer_and_sku).agg(
+    lead_ups = linkable.groupBy(*USER_AND_SKU).agg(
         (F.min("event_timestamp") - facts.LINK_WINDOW).alias("lead_up"), F.max("event_timestamp").alias("sold")
     )
-    lines = linkable.select(*_ORDER_LINE, F.lit(True).alias("ordered")).distinct()
-    mentions = lookup(store.read(_ORDER_MENTIONS), lines, _ORDER_LINE, "left_semi")
+    lines = linkable.select(*ORDER_LINE, F.lit(True).alias("ordered")).distinct()
+    mentions = lookup(store.read(_ORDER_MENTIONS), lines, ORDER_LINE, "left_semi")
     starts = union_all([repriced, mentions, lead_ups.withColumnRenamed("lead_up", "since")])
 
     rows = store.read("fact_eventos", weeks_since(store, "fact_eventos", starts.agg(F.min("since")).first()[0]))
-    for changes, key in ((repriced, ["item_id"]), (lead_ups, buyer_and_sku), (lines, _ORDER_LINE)):
+    for changes, key in ((repriced, ["item_id"]), (lead_ups, USER_AND_SKU), (lines, ORDER_LINE)):
         rows = lookup(rows, changes, key)
     return (
         rows.where("event_timestamp >= since OR event_timestamp BETWEEN lead_up AND sold OR ordered")
-        .select(*_ORIGIN, *_FIXED_IDS, F.col("tipo").alias("event_name"))
+        .select("item_key", *_ORIGIN, *_FIXED_IDS, F.col("tipo").alias("event_name"))
         .distinct()
     )
 
@@ -124,11 +122,11 @@ def _outdated_items(store: TableStore, repriced: DataFrame, linkable: DataFrame)
 def _link_events(store: TableStore, items: DataFrame) -> None:
     """Write the items' rows of the event fact, in place of any that they had."""
     sold = store.read("fact_ventas")
-    for flag, key in (("same_buyer", facts.TOUCH[:2]), ("same_order", _ORDER_LINE)):
+    for flag, key in (("same_buyer", USER_AND_SKU), ("same_order", ORDER_LINE)):
         sold = lookup(sold, items.select(*key, F.lit(True).alias(flag)).distinct(), key)
-    sold = materialize(sold.where("same_buyer OR same_order").select("venta_id", "producto_id", *_ORIGIN[1:]))
+    sold = materialize(sold.where("same_buyer OR same_order").select("venta_id", "producto_id", *_ORIGIN))
 
     spans = price_history.periods(Warehouse.in_store(store).producto, "id")
-    rows = conform(facts.as_event_fact(facts.events(items, spans, sold)), STAR["fact_eventos"], *_ORIGIN)
-    rows = _numbered(store, rows.drop("evento_id"), "evento_id")
+    rows = facts.events(facts.with_exact_sales(items, sold), items, spans, sold)
+    rows = _numbered(store, conform(rows, STAR["fact_eventos"], "item_key", *_ORIGIN).drop("evento_id"), "evento_id")
     upsert(store, "fact_eventos", rows, ["item_key"], week_of("event_timestamp"))

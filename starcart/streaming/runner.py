@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from starcart.sources.files import Location
+from starcart.sources.scratch import scratch_scope
 from starcart.sources.store import TableStore
 
 _LAST_BATCH = "last_micro_batch"
@@ -42,7 +43,9 @@ def into_store(stream: DataFrame, root: str, apply: Callable[[TableStore, DataFr
             # Stateful operators upstream only save their state once the batch has been read.
             batch.write.format("noop").mode("append").save()
             return
-        apply(store, batch)
+        with scratch_scope(store.spark):
+            apply(store, batch)
+        store.compact()
         store.notes[_LAST_BATCH] = number
         store.commit()
 

@@ -18,8 +18,10 @@ from starcart.warehouse.staging import is_sale, line_amount
 
 LINK_WINDOW = WEEK
 
+ORDER_LINE = ["orden_id", "item_id"]
+USER_AND_SKU = ["user_pseudo_id", "item_id"]
 # Which user had to do with which SKU, and when.
-TOUCH = ["user_pseudo_id", "item_id", "event_timestamp"]
+TOUCH = [*USER_AND_SKU, "event_timestamp"]
 
 
 def with_id(
@@ -40,6 +42,11 @@ def with_dimension_ids(items: DataFrame, warehouse: Warehouse, partial_devices:
     return with_id(items, users, ["user_pseudo_id"], "usuario_id")
 
 
+def with_page_ids(items: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the id of each item's page."""
+    return with_id(items, warehouse.pagina, ["url"], "pagina_id")
+
+
 def with_current_product(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add `producto_id`: the version of the `item_id` that is current now, whenever the row happened."""
     current = history.where("is_current").withColumnRenamed("sku", "item_id")
@@ -64,34 +71,42 @@ def next_sales(items: DataFrame, sold: DataFrame, *columns: str, window: int = L
     It holds the sale's `event_timestamp`, `orden_id` and `columns`; of simultaneous sales the lowest
     in that order is taken. Sales more than `window` microseconds later do not count.
     """
+    # Most items are never bought by their user; leaving those out first spares them every later shuffle.
+    probes = lookup(items.select(*TOUCH), sold.select(*USER_AND_SKU).distinct(), USER_AND_SKU, "left_semi")
     marks = sold.select(*TOUCH, "orden_id", *columns)
-    found = nearest(items, marks, TOUCH[:2], "event_timestamp", forward=True, within=window)
+    found = nearest(probes, marks, USER_AND_SKU, "event_timestamp", forward=True, within=window)
     return found.withColumnRenamed("match", "next_sale")
 
 
-def events(items: DataFrame, spans: DataFrame, sold: DataFrame, window: int = LINK_WINDOW) -> DataFrame:
-    """Every item with the product version valid at its time, from `spans`, and the sale it led to.
+def with_exact_sales(items: DataFrame, sold: DataFrame) -> DataFrame:
+    """Add `exact_sale` to items that name an order: one row for each sale of their SKU in that order."""
+    lines = _linkable(sold).select(*ORDER_LINE, F.col("venta_id").alias("exact_sale"))
+    with_order = join_many(items.where("orden_id IS NOT NULL"), lines, ORDER_LINE, "left")
+    return union_all([with_order, items.where("orden_id IS NULL")])
 
-    An item that names an order is linked to each sale of its SKU in that order, one row per sale
-    (`link_kind` exact). Any other is linked to the user's next sale of the SKU (`link_kind` next),
-    if there is one within `window`. Sales without a product are never linked.
-    """
-    sold = sold.where("producto_id IS NOT NULL")
-    order_lines = sold.select("orden_id", "item_id", F.col("venta_id").alias("exact_sale"))
-    with_order = join_many(items.where("orden_id IS NOT NULL"), order_lines, ["orden_id", "item_id"], "left")
 
-    rows = union_all([with_order, items.where("orden_id IS NULL")])
+def events(
+    rows: DataFrame, items: DataFrame, spans: DataFrame, sold: DataFrame, window: int = LINK_WINDOW
+) -> DataFrame:
+    """The event fact: `rows` with the product version of their time, from `spans`, and the sale they led to.
+
+    That is their exact sale (`link_kind` exact), or else the user's next sale of the SKU within `window`
+    (`link_kind` next). `rows` come from `with_exact_sales` and may have gained other columns since; the
+    searches run on the plain `items` behind them, so that none of that work is repeated.
+    """
     rows = lookup(rows, version_matches(items, spans), ["item_id", "event_timestamp"])
-    rows = lookup(rows, next_sales(items, sold, "venta_id", window=window), TOUCH)
+    rows = lookup(rows, next_sales(items, _linkable(sold), "venta_id", window=window), TOUCH)
     return rows.withColumns(
         {
             "producto_id": F.col("version.id"),
             "venta_id": F.coalesce("exact_sale", "next_sale.venta_id"),
             "link_kind": F.when(F.isnotnull("exact_sale"), "exact").when(F.isnotnull("next_sale"), "next"),
+            "tipo": F.col("event_name"),
+            "cantidad": F.lit(1),
         }
     ).drop("version", "exact_sale", "next_sale")
 
 
-def as_event_fact(rows: DataFrame) -> DataFrame:
-    """Give linked items the event fact's own columns, once `tipo` is no longer needed to find the device."""
-    return rows.withColumns({"tipo": F.col("event_name"), "cantidad": F.lit(1)})
+def _linkable(sold: DataFrame) -> DataFrame:
+    """Events are only linked to sales that have a product."""
+    return sold.where("producto_id IS NOT NULL")

@@ -17,11 +17,11 @@ from starcart.operators.joins import lookup
 from starcart.operators.numbering import next_id, with_row_numbers
 from starcart.schemas import DEVICE_PROFILE, STAR, primary_key
 from starcart.session import concurrently
-from starcart.sources.datasets import Warehouse
+from starcart.sources.datasets import Warehouse, spread
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
 from starcart.warehouse import dimensions, facts, price_history
-from starcart.warehouse.staging import explode_items
+from starcart.warehouse.staging import explode_items, stage_events
 
 # The store's note that lists the batches its star schema contains.
 LOADED_BATCHES = "loaded_batches"
@@ -41,6 +41,11 @@ def start_afresh(store: TableStore) -> None:
     store.notes.pop(LOADED_BATCHES, None)
 
 
+def stage(flat: DataFrame) -> DataFrame:
+    """The staged events, written once so that the steps that follow need not parse them again."""
+    return materialize(stage_events(spread(flat)))
+
+
 def with_new_ids(store: TableStore, table: str, rows: DataFrame, *extra: str) -> DataFrame:
     """The rows in the layout of `table`, followed by `extra` columns, numbered above its stored ids."""
     key = primary_key(table)
@@ -125,9 +130,10 @@ def add_events(
     `extra` names columns of the linked items to return, but not store, along with each row.
     """
     warehouse = Warehouse.in_store(store)
-    rows = facts.with_dimension_ids(facts.events(explode_items(events), spans, sold), warehouse)
-    rows = facts.with_id(rows, warehouse.pagina, ["url"], "pagina_id")
-    added = with_new_ids(store, "fact_eventos", facts.as_event_fact(rows), *extra)
+    items = explode_items(events)
+    # Ids replace the long device and page texts first, so that the later joins shuffle narrow rows.
+    rows = facts.with_page_ids(facts.with_dimension_ids(facts.with_exact_sales(items, sold), warehouse), warehouse)
+    added = with_new_ids(store, "fact_eventos", facts.events(rows, items, spans, sold), *extra)
     store.append("fact_eventos", added.select(*STAR["fact_eventos"].names))
     return added
 

@@ -19,6 +19,9 @@ from starcart.operators.joins import lookup
 from starcart.operators.timeline import nearest, with_neighbour
 from starcart.sources.scratch import materialize
 
+# In the order in which they decide between items of one SKU and instant.
+SIGHTING_DETAILS = ["price", "item_name", "item_category", "item_brand"]
+
 
 class Continuation(NamedTuple):
     stored: DataFrame
@@ -41,7 +44,7 @@ def sightings(items: DataFrame) -> DataFrame:
     return (
         items.where("price IS NOT NULL")
         .groupBy("item_id", "event_timestamp")
-        .agg(lowest("price", "item_name", "item_category", "item_brand").alias("item"))
+        .agg(lowest(*SIGHTING_DETAILS).alias("item"))
         .select("item_id", "event_timestamp", "item.*")
     )
 

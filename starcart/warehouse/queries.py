@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcart.operators.joins import lookup
 from starcart.operators.numbering import with_row_numbers
 from starcart.schemas import EVENT_KEY, GEOGRAPHY
-from starcart.sources.datasets import Warehouse, flat_events, open_warehouse
+from starcart.sources.datasets import Warehouse, flat_events, open_warehouse, spread
 from starcart.sources.scratch import materialize, new_output
 from starcart.sources.store import TableStore
 from starcart.warehouse import dimensions, facts, loading, price_history, staging
@@ -55,12 +55,12 @@ def dim_dispositivo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_categoria(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dimension of the flat events."""
-    return with_row_numbers(dimensions.categories(stg_items(spark, data_dir)), "id")
+    return with_row_numbers(dimensions.categories(_items(spark, data_dir)), "id")
 
 
 def dim_producto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history of the flat events, with each version's category by name."""
-    seen = materialize(price_history.sightings(stg_items(spark, data_dir)))
+    seen = materialize(price_history.sightings(_items(spark, data_dir)))
     return with_row_numbers(price_history.versions(seen), "id")
 
 
@@ -76,7 +76,7 @@ def device_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_version_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with the price version of its SKU that was valid when the event happened."""
-    items = materialize(stg_items(spark, data_dir))
+    items = materialize(_items(spark, data_dir).select(*_ITEM_KEY, *price_history.SIGHTING_DETAILS))
     shown = ["precio", "producto_activo_desde", "producto_activo_hasta"]
     history = price_history.versions(price_history.sightings(items))
     matches = price_history.version_matches(items, materialize(price_history.periods(history, *shown)))
@@ -87,8 +87,7 @@ def product_version_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_purchase_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with its user's next purchase of the SKU within seven days."""
-    items = staging.explode_items(_staged(spark, data_dir))
-    items = materialize(items.select(*_ITEM_KEY, "orden_id", "price"))
+    items = materialize(_items(spark, data_dir).select(*_ITEM_KEY, "orden_id", "price"))
     products = items.where("price IS NOT NULL").select("item_id").distinct()
     sold = lookup(items.where(staging.is_sale()), products, ["item_id"], "left_semi")
     return lookup(items.select(*_ITEM_KEY), facts.next_sales(items, sold), facts.TOUCH).select(
@@ -205,10 +204,14 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_events(flat_events(spark, data_dir))
 
 
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.explode_items(staging.stage_events(spread(flat_events(spark, data_dir))))
+
+
 def _with_dimensions(spark: SparkSession, data_dir: str, output: str | None) -> tuple[TableStore, DataFrame]:
     store = TableStore(spark, output or new_output(spark, "facts"))
     loading.start_afresh(store)
-    events = materialize(_staged(spark, data_dir))
+    events = loading.stage(flat_events(spark, data_dir))
     loading.load_dimensions(store, events)
     return store, events
 
@@ -229,7 +232,7 @@ def _merge(
     source = open_warehouse(spark, data_dir)
     store = TableStore(spark, output or new_output(spark, table))
     loading.copy_tables(source, store, [table, *others])
-    step(store, _staged(spark, data_dir))
+    step(store, staging.stage_events(spread(flat_events(spark, data_dir))))
     store.commit()
     before = source[table].select(F.col("id").alias("stored_id"), F.struct("*").alias("before"))
     return store.read(table).join(before, F.col("id") == F.col("stored_id"), "left")

@@ -39,6 +39,14 @@ def test_deliveries_and_streams(run, spark, awkward_dir, tmp_path):
     assert_matches_definition(totals.toArrow(), "stream_category_sales", awkward_dir)
 
 
+def test_questions_in_sql(run, awkward_dir):
+    statement = """
+        SELECT count(DISTINCT user_pseudo_id) AS known_users
+        FROM stg_items JOIN usuario ON user_key = user_pseudo_id
+    """
+    assert "|2 " in run("sql", awkward_dir, statement, "--flat", table_path(awkward_dir, "events_flat"))
+
+
 def test_a_failed_check_sets_the_exit_code(spark, awkward_dir, capsys):
     assert main(["check", awkward_dir]) == 1
     assert "point nowhere" in capsys.readouterr().err

@@ -45,6 +45,11 @@ def test_discovered_parameters_get_safe_columns(spark):
         flatten.find_param_keys(events, limit=3)
 
 
+def test_a_parameter_that_differs_only_in_case_gets_a_column_of_its_own(spark):
+    events = frame(spark, [purchase_with(("Source", {"int_value": 1}), ("source", {"int_value": 2}))], RAW_EVENT)
+    assert_same_rows(flatten.flatten(events, flatten.find_param_keys(events)).select("source", "Source_"), [("2", "1")])
+
+
 def test_objects_sent_as_json_text_flatten_alike(spark, awkward_dir):
     events = raw_events(spark, awkward_dir)
     as_text = events.withColumns({name: F.to_json(name) for name in EVENT_OBJECTS.names})
@@ -91,8 +96,8 @@ def test_kept_and_surplus_rows_make_up_the_input(spark, awkward_dir, tmp_path):
     events = raw_events(spark, awkward_dir)
     store = repeats.store_without_repeats(events, tmp_path)
     kept = store.read(repeats.UNIQUE).drop("copies")
-    assert_same_rows(kept.unionByName(store.read(repeats.SET_ASIDE)), events)
-    assert repeats.split_repeats(kept).surplus.isEmpty()
+    assert_same_rows(kept.unionByName(store.read(repeats.SET_ASIDE).drop("copies")), events)
+    assert repeats.mark_repeats(kept).where("NOT kept").isEmpty()
 
 
 def test_a_merge_adds_files_only_to_days_that_gain_events(spark, awkward_dir, tmp_path):

@@ -112,9 +112,10 @@ def test_listings_are_written_in_order(spark, awkward_dir, tmp_path):
     def as_written(table, column):
         return [row[column] for row in store.read(table).orderBy("_metadata.file_name", "_metadata.row_index").collect()]
 
-    assert as_written("events", "line_number") == list(range(1, warehouse.eventos.count() + 1))
-    titles = as_written("pages", "nombre")
-    assert titles == sorted(titles, key=lambda title: (title is None, title), reverse=True)
+    for values in (as_written("events", "usuario_id"), as_written("pages", "nombre")):
+        assert values == sorted(values, key=lambda value: (value is None, value), reverse=True)
+    numbered = listings.read_listing(store, "events").orderBy("line_number").collect()
+    assert as_written("events", "evento_id") == [row.evento_id for row in numbered]
     assert_same_rows(store.read("user_events"), warehouse.eventos.where("usuario_id = 1"))
     assert_same_rows(store.read("sales"), warehouse.ventas)
 

@@ -2,16 +2,18 @@
 
 import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starcart.schemas import RAW_EVENT
+from starcart.session import concurrently
 from starcart.sources import dump, shards
 from starcart.sources.datasets import flat_events, raw_events, read_table
 from starcart.sources.files import Location
-from starcart.sources.scratch import materialize, shared_folder
+from starcart.sources.scratch import materialize, scratch_scope, shared_folder
 from starcart.sources.store import TableStore
 from tests.support import Stopped, arrow_table, assert_same_rows, frame
 
@@ -48,6 +50,16 @@ def test_replacing_partitions_leaves_the_others_and_deletes_nothing(spark, tmp_p
     assert Path(superseded[0]).exists()
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_many_small_appends_are_merged(spark, tmp_path, partitioned):
+    store = TableStore(spark, tmp_path)
+    for start in range(0, 8, 2):
+        store.append("numbers", spark.range(start, start + 2), F.col("id") % 2 if partitioned else None)
+        store.compact(max_appends=3)
+    assert len(store.paths("numbers")) == (4 if partitioned else 2)
+    assert_same_rows(store.read("numbers", [0, 1] if partitioned else None), spark.range(8))
+
+
 def test_appended_rows_need_the_stored_columns(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.replace("numbers", spark.range(1))
@@ -60,6 +72,20 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_frees_only_its_own_results(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (files,) = concurrently(spark, lambda: materialize(outside).inputFiles())
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert outside.count() == 3
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_stopped_export_resumes_without_touching_finished_shards(spark, awkward_dir, tmp_path, monkeypatch):
     events, rename = raw_events(spark, awkward_dir), Location.rename_to
 
