@@ -107,7 +107,8 @@ def sales_cube(warehouse: Warehouse) -> DataFrame:
         .join(warehouse.usuario.selectExpr("id AS usuario_id", "pais"), "usuario_id", "left")
         .selectExpr(*CUBE_ATTRIBUTES, *members, "1 AS line_count", "bigint(cantidad) AS units", "monto AS revenue")
     )
-    sums = sales.groupBy(*CUBE_ATTRIBUTES).agg(*(F.sum(name).alias(name) for name in ("line_count", "units", "revenue")))
+    additive = ["line_count", "units", "revenue"]
+    sums = sales.groupBy(*CUBE_ATTRIBUTES).agg(*(F.sum(name).alias(name) for name in additive))
     memberships = [
         _roll_up(sales.select(*CUBE_ATTRIBUTES, member).distinct().repartition(member)).distinct() for member in members
     ]

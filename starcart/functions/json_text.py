@@ -6,7 +6,7 @@ a lone object for a list, returns parts of broken documents and respells `16.00`
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from starcart.functions.numbers import to_double, to_long
 from starcart.schemas import DOUBLE, LONG, STRING, record
 
+_TEXT_LIST = T.ArrayType(STRING)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,28 +42,60 @@ def parse_objects(text: Column, fields: Iterable[str]) -> Column:
     return F.when(text == "[]", F.array()).otherwise(objects)
 
 
-def list_member(text: Column, name: str) -> Column:
-    """The elements, each as JSON text, of an object's member; null unless that member is a list."""
-    return F.from_json(text, record(**{name: T.ArrayType(STRING)}), _STRICT)[name]
+def read_as(text: Column, kind: T.StructType, real_lists: Collection[str] = ()) -> Column:
+    """A JSON object as a value of the declared type; null unless the text is exactly one object.
+
+    Numbers, lists and nested objects are read alike whether they were sent bare or inside a string,
+    except for the members named in `real_lists`. What cannot be read becomes null without affecting
+    its neighbours.
+    """
+    return _using(_read_texts(text, kind, real_lists), lambda texts: _typed(texts, kind))
 
 
-def read_as(text: Column, kind: T.DataType) -> Column:
-    """Turn a member that `parse_object` gave as text into a value of the declared type.
+def _read_texts(text: Column, kind: T.DataType, real_lists: Collection[str] = ()) -> Column:
+    """The value in the shape of `kind`, with every leaf still text.
 
-    Nested objects and numbers are read alike whether they were sent bare or inside a string. What
-    cannot be read becomes null without affecting its neighbours.
+    Most documents have that shape and are parsed once. The others are taken apart level by level.
     """
+
+    def elements(texts: Column, element: T.DataType) -> Column:
+        return F.transform(texts, lambda item: _read_texts(item, element))
+
+    def member(members: Column, field: T.StructField) -> Column:
+        if field.name not in real_lists:
+            return _read_texts(members[field.name], field.dataType)
+        listed = F.from_json(text, record(**{field.name: _TEXT_LIST}), _STRICT)[field.name]
+        return elements(listed, field.dataType.elementType)
+
+    if isinstance(kind, T.ArrayType):
+        stepwise = elements(_parse(text, _TEXT_LIST), kind.elementType)
+    elif not isinstance(kind, T.StructType):
+        return text
+    elif _with_text_leaves(kind) == _text_record(kind.names):
+        return parse_object(text, kind.names)
+    else:
+        stepwise = _using(parse_object(text, kind.names), lambda members: _rebuilt(members, kind, member))
+    return F.coalesce(_parse(text, _with_text_leaves(kind)), stepwise)
+
+
+def _typed(texts: Column, kind: T.DataType) -> Column:
+    if _with_text_leaves(kind) == kind:
+        return texts
     if isinstance(kind, T.StructType):
-        return _using(parse_object(text, kind.names), lambda members: _typed(members, kind))
+        return _rebuilt(texts, kind, lambda members, field: _typed(members[field.name], field.dataType))
     if isinstance(kind, T.ArrayType):
-        element = kind.elementType
-        return F.transform(parse_objects(text, element.names), lambda members: _typed(members, element))
-    return {LONG: to_long, DOUBLE: to_double}[kind](text) if kind != STRING else text
+        return F.transform(texts, lambda element: _typed(element, kind.elementType))
+    return {LONG: to_long, DOUBLE: to_double}[kind](texts)
+
 
+def _rebuilt(members: Column, kind: T.StructType, value: Callable[[Column, T.StructField], Column]) -> Column:
+    return F.when(members.isNotNull(), F.struct(*(value(members, field).alias(field.name) for field in kind)))
 
-def _typed(members: Column, kind: T.StructType) -> Column:
-    values = [read_as(members[field.name], field.dataType).alias(field.name) for field in kind]
-    return F.when(members.isNotNull(), F.struct(*values))
+
+def _with_text_leaves(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.StructType):
+        return record(**{field.name: _with_text_leaves(field.dataType) for field in kind})
+    return T.ArrayType(_with_text_leaves(kind.elementType)) if isinstance(kind, T.ArrayType) else STRING
 
 
 def _text_record(fields: Iterable[str]) -> T.StructType:

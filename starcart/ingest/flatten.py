@@ -88,12 +88,13 @@ def find_param_keys(events: DataFrame, limit: int = MAX_PARAM_COLUMNS) -> list[s
 def param_key_usage(events: DataFrame) -> DataFrame:
     """Per parameter key: its column, the events that have or repeat it, and the value fields it uses."""
     kinds = [name.removesuffix("_value") for name in PARAM_VALUE.names]
-    entries = events.select(F.reverse("event_params").alias("entries")).select(
-        F.col("entries.key").alias("keys"), F.posexplode("entries").alias("index", "entry")
+    keys = F.col("event_params.key")
+    entries = events.select("event_params", keys.alias("keys"), F.reverse(keys).alias("backwards")).select(
+        "keys", "backwards", F.posexplode("event_params").alias("index", "entry")
     )
     key, value = F.col("entry.key"), F.col("entry.value")
-    is_last = F.array_position("keys", key) == F.col("index") + 1
-    is_first = F.array_position(F.reverse("keys"), key) == F.size("keys") - F.col("index")
+    is_first = F.array_position("keys", key) == F.col("index") + 1
+    is_last = F.array_position("backwards", key) == F.size("keys") - F.col("index")
     kind = F.coalesce(*(F.when(value[f"{name}_value"].isNotNull(), name) for name in kinds), F.lit("empty"))
     return (
         entries.where(is_last)

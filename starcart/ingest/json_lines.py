@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starcart.functions.clock import parse_day
-from starcart.functions.json_text import list_member, parse_object, read_as
-from starcart.functions.numbers import to_long
+from starcart.functions.json_text import read_as
 from starcart.operators.frames import union_all, with_costly_column
-from starcart.schemas import PARAM, RAW_EVENT
+from starcart.schemas import RAW_EVENT
 from starcart.session import concurrently
 from starcart.sources.datasets import spread
 from starcart.sources.scratch import materialize, scratch_scope
@@ -20,43 +18,30 @@ from starcart.sources.store import TableStore
 EVENTS = "raw_events"
 QUARANTINE = "quarantine"
 
-_PLAIN_FIELDS = [field for field in RAW_EVENT if field.name != "event_params"]
-
 
-def with_members(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add `members`: these fields of the payload as text, or null unless it is one complete object."""
-    return with_costly_column(lines, "members", parse_object(F.col("payload"), fields))
+def with_event(lines: DataFrame, fields: T.StructType = RAW_EVENT) -> DataFrame:
+    """Add `event`: these fields of the payload with their types, or null unless it is one complete object."""
+    return with_costly_column(lines, "event", read_as(F.col("payload"), fields, real_lists=["event_params"]))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add a `status` to each line, and for those that are `ok` the typed `event`.
+    """Add the typed `event` and a `status` to each line.
 
     A line is `malformed` unless it is one JSON object, has `missing_params` without a list of
-    parameters, and a `bad_field` without a name, an integer timestamp and a real date. Any other
-    field that cannot be read is just null.
+    parameters, and a `bad_field` without a name, an integer timestamp and a real date. Otherwise it
+    is `ok`: any other field that cannot be read is just null.
     """
-    lines = with_members(lines, (field.name for field in _PLAIN_FIELDS))
-    lines = with_costly_column(lines, "params", list_member(F.col("payload"), "event_params"))
-    members = F.col("members")
+    event = F.col("event")
     identified = (
-        (members["event_name"] != "")
-        & to_long(members["event_timestamp"]).isNotNull()
-        & parse_day(members["event_date"]).isNotNull()
+        (event["event_name"] != "") & event["event_timestamp"].isNotNull() & parse_day(event["event_date"]).isNotNull()
     )
     status = (
-        F.when(members.isNull(), "malformed")
-        .when(F.isnull("params"), "missing_params")
+        F.when(event.isNull(), "malformed")
+        .when(event["event_params"].isNull(), "missing_params")
         .when(identified, "ok")
         .otherwise("bad_field")
     )
-    values = {field.name: read_as(members[field.name], field.dataType) for field in _PLAIN_FIELDS}
-    values["event_params"] = F.transform("params", lambda entry: read_as(entry, PARAM))
-    event = F.struct(*(values[name].alias(name) for name in RAW_EVENT.names))
-    return (
-        lines.withColumn("status", status)
-        .withColumn("event", F.when(F.col("status") == "ok", event))
-        .drop("members", "params")
-    )
+    return with_event(lines).withColumn("status", status)
 
 
 def ingest_lines(lines: DataFrame, root: str) -> TableStore:

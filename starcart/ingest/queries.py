@@ -34,9 +34,8 @@ def discover_param_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_json_text_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested objects of every well-formed JSON line as prefixed columns."""
-    lines = json_lines.with_members(event_lines(spark, data_dir), EVENT_OBJECTS.names)
-    objects = lines.where("members IS NOT NULL").select("line_id", "members.*")
-    return flatten.flatten_objects(objects, "line_id")
+    lines = json_lines.with_event(event_lines(spark, data_dir), EVENT_OBJECTS)
+    return flatten.flatten_objects(lines.where("event IS NOT NULL").select("line_id", "event.*"), "line_id")
 
 
 def ingest_json_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

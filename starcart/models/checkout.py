@@ -21,9 +21,9 @@ _PRIOR_CASES = {"dispositivo": 20, "pais": 20, "usuario_id": 3}
 
 def checkout_cases(warehouse: Warehouse) -> DataFrame:
     """One row per known user and day with a checkout; it is `abandoned` if none of its items sold."""
-    items = checkouts(warehouse).join(warehouse.producto.selectExpr("id AS producto_id", "precio"), "producto_id", "left")
     return (
-        with_period(items, warehouse, DAY)
+        with_period(checkouts(warehouse), warehouse, DAY)
+        .join(warehouse.producto.selectExpr("id AS producto_id", "precio"), "producto_id", "left")
         .join(device_types(warehouse), "dispositivo_id", "left")
         .groupBy("usuario_id", "fecha")
         .agg(

@@ -54,10 +54,10 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "tabla") -> DataFra
 def fingerprint(rows: DataFrame) -> str:
     """A digest of the rows and how often each occurs, whatever their order or division into files.
 
-    It takes one scan and no shuffle: the row count and the sums of two independent row hashes.
+    It takes one scan and no shuffle: the row count and the exact sum of the rows' 64-bit hashes.
     """
-    values = [rows[f"`{name}`"] for name in sorted(rows.columns)]
+    values = [F.col(f"`{name}`") for name in sorted(rows.columns)]
     # Hash functions skip nulls, so (null, "a") and ("a", null) need the flags to tell them apart.
-    content = [*values, F.array(*map(F.isnull, values))]
-    sums = [F.sum(digest(*content).cast("decimal(38,0)")) for digest in (F.xxhash64, F.hash)]
-    return ":".join(str(figure or 0) for figure in rows.agg(F.count("*"), *sums).first())
+    digests = rows.select(F.xxhash64(*values, F.array(*map(F.isnull, values))).cast("decimal(38,0)").alias("digest"))
+    count, total = digests.agg(F.count("*"), F.sum("digest")).first()
+    return f"{count}:{total or 0}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.operators.joins import lookup
@@ -26,7 +26,7 @@ def highest_cover(intervals: DataFrame, keys: Sequence[str], start: str, end: st
     levels = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS))).alias("_level")
     after = F.coalesce(F.col(end) + 1, F.lit(2**_LEVELS))
 
-    def block(instant):
+    def block(instant: Column) -> Column:
         return F.call_function("shiftright", instant, F.col("_level"))
 
     first_inside, last_inside = block(F.col(start) - 1) + 1, block(after) - 1
@@ -43,5 +43,6 @@ def highest_cover(intervals: DataFrame, keys: Sequence[str], start: str, end: st
         .select("*", levels)
         .withColumn("_block", block(F.col(start)))
     )
-    covered = lookup(steps, blocks, [*keys, "_level", "_block"])
+    # Spark's size estimates ignore explode, so it could take the blocks for small enough to broadcast.
+    covered = lookup(steps, blocks.hint("merge"), [*keys, "_level", "_block"])
     return covered.groupBy(*keys, start).agg(F.max(value).alias(value))

@@ -6,8 +6,6 @@ the warehouse as it was or the complete new one.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from starcart.operators.frames import fingerprint, row_counts
@@ -25,7 +23,7 @@ def build(flat: DataFrame, store: TableStore, batch_id: str | None = None) -> No
     spark, warehouse = store.spark, Warehouse.in_store(store)
     loading.start_afresh(store)
     with scratch_scope(spark):
-        events, batch_id = concurrently(spark, partial(loading.stage, flat), lambda: batch_id or fingerprint(flat))
+        events, batch_id = concurrently(spark, lambda: loading.stage(flat), lambda: batch_id or fingerprint(flat))
         loading.load_dimensions(store, events)
         sold = loading.add_sales(store, events)
         loading.add_events(store, events, sold, price_history.periods(warehouse.producto, "id"))
@@ -51,7 +49,7 @@ def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None)
         events = loading.stage(flat)
         loading.load_dimensions(store, events)
         sold, spans = concurrently(
-            spark, partial(loading.add_sales, store, events), partial(price_history.disjoint_periods, warehouse.producto)
+            spark, lambda: loading.add_sales(store, events), lambda: price_history.disjoint_periods(warehouse.producto)
         )
         added = {table: warehouse[table].join(rows, "id", "left_anti") for table, rows in before.items()}
         added |= {"fact_ventas": sold, "fact_eventos": loading.add_events(store, events, sold, spans)}

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from starcart.functions.numbers import to_long
 from starcart.ingest.flatten import flatten
-from starcart.ingest.json_lines import QUARANTINE, with_members
+from starcart.ingest.json_lines import QUARANTINE, with_event
 from starcart.ingest.late_events import add_unknown_events
 from starcart.operators.joins import without_nulls
-from starcart.schemas import EVENT_KEY, FLAT_EVENT
+from starcart.schemas import EVENT_KEY, FLAT_EVENT, RAW_EVENT
 from starcart.session import concurrently
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
@@ -41,8 +41,8 @@ def flat_summary(flat: DataFrame) -> DataFrame:
 
 def unique_writer(lines: DataFrame, root: str) -> DataStreamWriter:
     """Store one JSON line per event key, however late it is sent again; quarantine lines without a key."""
-    keyed = with_members(lines, EVENT_KEY).select(*lines.columns, "members.*")
-    return into_store(keyed.withColumn("event_timestamp", to_long(F.col("event_timestamp"))), root, _add_lines)
+    key_fields = T.StructType([RAW_EVENT[name] for name in EVENT_KEY])
+    return into_store(with_event(lines, key_fields).select(*lines.columns, "event.*"), root, _add_lines)
 
 
 def _add_lines(store: TableStore, lines: DataFrame) -> None:

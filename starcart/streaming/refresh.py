@@ -127,6 +127,7 @@ def _link_events(store: TableStore, items: DataFrame) -> None:
     sold = materialize(sold.where("same_buyer OR same_order").select("venta_id", "producto_id", *_ORIGIN))
 
     spans = price_history.periods(Warehouse.in_store(store).producto, "id")
+    spans = lookup(spans, items.select("item_id").distinct(), ["item_id"], "left_semi")
     rows = facts.events(facts.with_exact_sales(items, sold), items, spans, sold)
     rows = _numbered(store, conform(rows, STAR["fact_eventos"], "item_key", *_ORIGIN).drop("evento_id"), "evento_id")
     upsert(store, "fact_eventos", rows, ["item_key"], week_of("event_timestamp"))

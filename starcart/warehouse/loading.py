@@ -133,7 +133,9 @@ def add_events(
     items = explode_items(events)
     # Ids replace the long device and page texts first, so that the later joins shuffle narrow rows.
     rows = facts.with_page_ids(facts.with_dimension_ids(facts.with_exact_sales(items, sold), warehouse), warehouse)
-    added = with_new_ids(store, "fact_eventos", facts.events(rows, items, spans, sold), *extra)
+    # Sorting within each task needs no shuffle and lets reports skip most of a file by type or date.
+    rows = facts.events(rows, items, spans, sold).sortWithinPartitions("tipo", "fecha_id")
+    added = with_new_ids(store, "fact_eventos", rows, *extra)
     store.append("fact_eventos", added.select(*STAR["fact_eventos"].names))
     return added
 

@@ -1,5 +1,7 @@
 """The column expressions, on hand-picked values. The broken JSON is made up for the tests."""
 
+import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcart.functions import clock, json_text, numbers, text
 from starcart.functions.aggregates import lowest
-from starcart.schemas import EVENT_OBJECTS
+from starcart.schemas import EVENT_OBJECTS, RAW_EVENT
 from tests.support import frame
 
 
@@ -112,6 +114,40 @@ def test_an_unreadable_field_leaves_its_neighbours_alone(check):
     check(lambda value: json_text.read_as(value, EVENT_OBJECTS["user_ltv"].dataType), cases)
 
 
+def damaged_copies(document, count):
+    """The text with one or two characters replaced, inserted or removed."""
+    rng = random.Random(count)
+    for _ in range(count):
+        copy = document
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(copy) + 1)
+            copy = copy[:place] + rng.choice(["", *'{}[]",:\\ \n.0e-n']) + copy[place + rng.randrange(2) :]
+        yield copy
+
+
+def strictly_parsed(document):
+    try:
+        return json.loads(document, parse_float=str, parse_int=str)
+    except ValueError:
+        return None
+
+
+def test_damaged_lists_are_read_as_a_strict_parser_reads_them(check):
+    def expected(document):
+        value = strictly_parsed(document)
+        valid = isinstance(value, list) and all(isinstance(element, dict) for element in value)
+        return [{"a": element.get("a")} for element in value] if valid else None
+
+    copies = damaged_copies('[{"a": 1.50, "b": {"c": [1, "x\\n"]}}, {"b": null, "a": "y\\":2.0}"}, {}]', 4_000)
+    check(lambda value: json_text.parse_objects(value, ["a"]), {copy: expected(copy) for copy in copies})
+
+
+def test_damaged_events_are_rejected_as_a_strict_parser_rejects_them(check):
+    event = '{"geo": {"city": "x"}, "device": "{\\"category\\": 1.5}", "event_params": [{"key": "k"}, 2], "z": [{}]}'
+    cases = {copy: isinstance(strictly_parsed(copy), dict) for copy in damaged_copies(event, 4_000)}
+    check(lambda value: json_text.read_as(value, RAW_EVENT, ["event_params"]).isNotNull(), cases)
+
+
 def test_lowest_takes_one_whole_row_with_nulls_last(spark):
     rows = frame(spark, [(None, "a"), ("\U0001f600", "b"), ("Ａ", None), ("Ａ", "z")], "x string, y string")
     assert tuple(rows.agg(lowest("x", "y")).first()[0]) == ("Ａ", "z")

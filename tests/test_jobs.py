@@ -71,7 +71,8 @@ def test_a_load_keeps_stored_facts_and_takes_the_highest_valid_version(spark, aw
 
 
 @pytest.mark.parametrize(
-    "name", ["insert_new_fechas", "insert_new_usuarios", "insert_new_categorias", "upsert_pagina", "merge_producto_history"]
+    "name",
+    ["insert_new_fechas", "insert_new_usuarios", "insert_new_categorias", "upsert_pagina", "merge_producto_history"],
 )
 def test_merging_a_batch_again_changes_nothing(spark, awkward_dir, tmp_path, name):
     merge = queries()[name]
@@ -110,7 +111,7 @@ def test_listings_are_written_in_order(spark, awkward_dir, tmp_path):
     listings.write_listings(warehouse, store, usuario_id=1)
 
     def as_written(table, column):
-        return [row[column] for row in store.read(table).orderBy("_metadata.file_name", "_metadata.row_index").collect()]
+        return store.read(table).orderBy("_metadata.file_name", "_metadata.row_index").toArrow()[column].to_pylist()
 
     for values in (as_written("events", "usuario_id"), as_written("pages", "nombre")):
         assert values == sorted(values, key=lambda value: (value is None, value), reverse=True)

@@ -61,11 +61,12 @@ def test_highest_cover_resolves_overlaps(spark):
         (rng.choice("ab"), start, None if number % 29 == 0 else start + rng.choice([0, 1, 30, 300]), number)
         for number, start in enumerate(starts)
     ]
-    steps = {(key, start) for key, start, _, _ in spans} | {(key, end + 1) for key, _, end, _ in spans if end is not None}
+    steps = {(key, start) for key, start, _, _ in spans}
+    steps |= {(key, end + 1) for key, _, end, _ in spans if end is not None}
 
     def highest(key, time):
-        covering = (n for other, start, end, n in spans if other == key and start <= time and (end is None or time <= end))
-        return max(covering, default=None)
+        begun = [(end, number) for other, start, end, number in spans if other == key and start <= time]
+        return max((number for end, number in begun if end is None or time <= end), default=None)
 
     intervals = frame(spark, spans, "key string, start bigint, end bigint, id int")
     expected = [(key, time, highest(key, time)) for key, time in steps]

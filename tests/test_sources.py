@@ -119,7 +119,10 @@ def test_a_dump_brings_back_every_value(spark, awkward_dir, tmp_path):
     doubles = [None, float("nan"), float("inf"), float("-inf"), -0.0, 0.1 + 0.2, 5e-324]
     moment = datetime.datetime(2021, 1, 1, 0, 0, 0, 123456, datetime.UTC)
     unusual = [(text, double, moment) for text, double in zip(texts, doubles, strict=True)] * 2
-    tables = {"unusual": frame(spark, unusual, "t string, d double, at timestamp"), "flat": flat_events(spark, awkward_dir)}
+    tables = {
+        "unusual": frame(spark, unusual, "text string, number double, moment timestamp"),
+        "flat": flat_events(spark, awkward_dir),
+    }
     for name, rows in tables.items():
         dump.dump_table(rows, f"{tmp_path}/{name}-dump")
         assert list(tmp_path.glob(f"{name}-dump/*.json.gz"))
