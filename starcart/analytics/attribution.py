@@ -10,6 +10,7 @@ from starcart.functions.clock import WEEK
 from starcart.operators.joins import lookup
 from starcart.operators.markov import success_without_return
 from starcart.operators.timeline import nearest, with_neighbour
+from starcart.schemas import EVENT_KEY
 from starcart.sources.scratch import materialize
 
 DIRECT = "(direct)"
@@ -19,11 +20,9 @@ _USER = ["user_pseudo_id"]
 
 def last_touch(flat: DataFrame, window: int = WEEK) -> DataFrame:
     """Purchases, buyers and revenue by the last source other than direct within `window` before each."""
-    events = flat.where("user_pseudo_id IS NOT NULL")
+    events = _arrivals_and_purchases(flat)
     bought = events.where(F.col("event_name") == "purchase")
-    purchases = bought.groupBy(*_USER, "event_timestamp").agg(
-        F.max("ecommerce_purchase_revenue").alias("revenue")
-    )
+    purchases = bought.groupBy(*_USER, "event_timestamp").agg(F.max("ecommerce_purchase_revenue").alias("revenue"))
     touches = _touches(events).where(F.col("source") != DIRECT)
     credits = nearest(bought, touches, _USER, "event_timestamp", within=window)
     return (
@@ -44,7 +43,7 @@ def removal_effects(flat: DataFrame) -> DataFrame:
     exactly the conversions that pass through it, and each of those leaves it for a last time. So the
     loss is the source's touches times the chance of going on to a purchase without coming back.
     """
-    steps = materialize(_path_steps(flat.where("user_pseudo_id IS NOT NULL")))
+    steps = materialize(_path_steps(_arrivals_and_purchases(flat)))
     conversions = steps.select(F.sum(F.when(F.col("success"), F.col("weight")))).scalar()
     effects = materialize(
         steps.groupBy("state")
@@ -60,6 +59,12 @@ def removal_effects(flat: DataFrame) -> DataFrame:
     return effects.withColumn("share", F.try_divide("removal_effect", total))
 
 
+def _arrivals_and_purchases(flat: DataFrame) -> DataFrame:
+    """The little that attribution needs of the flat table, taken from it in one scan."""
+    events = flat.where(F.isnotnull("user_pseudo_id") & F.col("event_name").isin("session_start", "purchase"))
+    return materialize(events.select(*EVENT_KEY, "source", "ecommerce_purchase_revenue"))
+
+
 def _touches(events: DataFrame) -> DataFrame:
     arrivals = events.where((F.col("event_name") == "session_start") & (F.col("source") != ""))
     return arrivals.select(*_USER, "event_timestamp", "source")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.aggregates import sum_or_zero
@@ -11,6 +11,7 @@ from starcart.functions.text import canonical_url
 from starcart.operators.frames import union_all
 from starcart.operators.graphs import page_rank
 from starcart.operators.joins import lookup
+from starcart.sources.scratch import materialize
 
 SESSION = ["user_pseudo_id", "ga_session_id"]
 FUNNEL_STEPS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
@@ -41,28 +42,41 @@ def session_summary(flat: DataFrame) -> DataFrame:
     )
 
 
-def purchase_funnel(flat: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
-    """The visits that pass through the steps in order, and the share that is left at each.
+def purchase_funnel(flat: DataFrame) -> DataFrame:
+    """The visits that pass through the four steps in order, and the share that is left at each.
 
-    Each step joins its events to the single moment at which a visit reached the step before, so no
-    visit's events are ever gathered or sorted, however many it has.
+    The steps are matched from both ends: a visit gets through if its first cart after its first view
+    comes no later than its last checkout before its last purchase. That takes two aggregations and
+    one join, and no visit's events are ever gathered or sorted, however many it has.
     """
-    events = _in_sessions(flat)
-    reached, counts = None, []
-    for number, step in enumerate(steps, start=1):
-        candidates = events.where(F.col("event_name") == step).select(*SESSION, "event_timestamp")
-        if reached is not None:
-            candidates = lookup(candidates, reached, SESSION, "inner").where("event_timestamp >= reached_at")
-        reached = candidates.groupBy(*SESSION).agg(F.min("event_timestamp").alias("reached_at"))
-        label = [F.lit(number).alias("step"), F.lit(step).alias("event_name")]
-        counts.append(reached.agg(*label, F.count("reached_at").alias("sessions")))
-
-    sessions, by_step = F.col("sessions"), Window.orderBy("step")
-    return union_all(counts).withColumns(
-        {
-            "pct_of_first": percent(sessions, F.first(sessions).over(by_step)),
-            "pct_of_previous": percent(sessions, F.lag(sessions).over(by_step)),
-        }
+    view, cart, checkout, purchase = FUNNEL_STEPS
+    name, time = F.col("event_name"), F.col("event_timestamp")
+    events = _in_sessions(flat).select(*SESSION, name, time)
+    ends = materialize(
+        events.where(name.isin(view, purchase))
+        .groupBy(*SESSION)
+        .agg(F.min(F.when(name == view, time)).alias("viewed"), F.max(F.when(name == purchase, time)).alias("bought"))
+        .where("viewed IS NOT NULL")
+    )
+    middles = (
+        lookup(events.where(name.isin(cart, checkout)), ends, SESSION, "inner")
+        .groupBy(*SESSION)
+        .agg(
+            F.min(F.when((name == cart) & (time >= F.col("viewed")), time)).alias("carted"),
+            F.max(F.when(name == checkout, time)).alias("last_checkout"),
+            F.max(F.when((name == checkout) & (time <= F.col("bought")), time)).alias("paid_checkout"),
+        )
+    )
+    reached = ["viewed IS NOT NULL", "carted IS NOT NULL", "carted <= last_checkout", "carted <= paid_checkout"]
+    counts = union_all([ends, middles]).agg(F.array(*(F.count_if(F.expr(test)) for test in reached)).alias("counts"))
+
+    index, sessions = F.col("index"), F.col("sessions")
+    return counts.select("counts", F.posexplode("counts").alias("index", "sessions")).select(
+        (index + 1).alias("step"),
+        F.get(F.lit(list(FUNNEL_STEPS)), index).alias("event_name"),
+        sessions,
+        percent(sessions, F.get("counts", 0)).alias("pct_of_first"),
+        percent(sessions, F.get("counts", index - 1)).alias("pct_of_previous"),
     )
 
 

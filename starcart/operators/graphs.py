@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcart.functions.aggregates import sum_or_zero
 from starcart.operators.frames import union_all
 from starcart.operators.joins import lookup
+from starcart.operators.numbering import with_row_numbers
 from starcart.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 4
@@ -48,25 +49,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     edges = materialize(edges)
     ends = [
-        edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
-        edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
+        edges.selectExpr("target AS node", "weight AS weight_in"),
+        edges.selectExpr("source AS node", "weight AS weight_out"),
     ]
     totals = [sum_or_zero(name).alias(name) for name in ("weight_in", "weight_out")]
-    nodes = materialize(union_all(ends).groupBy("node").agg(*totals))
+    nodes = with_row_numbers(union_all(ends).groupBy("node").agg(*totals), "id")
     node_count = nodes.count()
     if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    # An empty loop on every node keeps it in the result of each step and hands on its previous score.
-    loops = nodes.selectExpr("node", "node AS target", "0D AS share", "weight_out = 0 AS dead_end")
-    flows = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner").select(
-        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    )
-    flows = materialize(union_all([flows, loops]))
+        return nodes.drop("id").withColumn("score", F.lit(0.0))
+    flows = _flows(edges, nodes, damping)
 
     # Jumps give every node the same amount, and that amount only scales the solution. It can stay
     # fixed for several steps, which therefore run as one job without a total in between.
-    scores, stranded = nodes.select("node", F.lit(1 / node_count).alias("score")), 0.0
+    scores, stranded = nodes.select("id", F.lit(1 / node_count).alias("score")), 0.0
     score = F.col("score")
     while True:
         for _ in range(_STEPS_PER_WRITE):
@@ -75,19 +70,31 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         total, at_dead_ends, change = scores.agg(
             F.sum(score), sum_or_zero(F.when(F.col("dead_end"), score)), F.sum(F.abs(score - F.col("previous")))
         ).first()
-        scores, stranded = scores.select("node", (score / total).alias("score")), at_dead_ends / total
+        scores, stranded = scores.select("id", (score / total).alias("score")), at_dead_ends / total
         if 2 * change / total * damping / (1 - damping) <= tolerance:
-            return nodes.join(scores, "node")
+            return nodes.join(scores, "id").drop("id")
+
+
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that node `id` passes to node `to`, by number so that steps shuffle little.
+
+    An empty loop on every node keeps it in the result of each step and hands on its previous score.
+    """
+    edges = lookup(edges, nodes.selectExpr("node AS source", "id", "weight_out"), ["source"], "inner")
+    edges = lookup(edges, nodes.selectExpr("node AS target", "id AS to"), ["target"], "inner")
+    moves = edges.select("id", "to", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
+    loops = nodes.selectExpr("id", "id AS to", "0D AS share", "weight_out = 0 AS dead_end")
+    return materialize(union_all([moves, loops]))
 
 
 def _page_rank_step(flows: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    passed = lookup(flows, scores.select("node", "score"), ["node"], "inner")
     return (
-        passed.groupBy("target")
+        lookup(flows, scores.select("id", "score"), ["id"], "inner")
+        .groupBy("to")
         .agg(
             (F.sum(F.col("score") * F.col("share")) + jump).alias("score"),
-            F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("previous"),
+            F.max(F.when(F.col("id") == F.col("to"), F.col("score"))).alias("previous"),
             F.bool_or("dead_end").alias("dead_end"),
         )
-        .withColumnRenamed("target", "node")
+        .withColumnRenamed("to", "id")
     )

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcart.sources.files import file_count
 from starcart.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def number_as_written(stored: DataFrame, name: str, start: int = 1) -> DataFrame
     partition-based ids do not promise. No row is shuffled, and only one count per file is collected.
     """
     number = F.col("_metadata.row_index") + start
-    if len(stored.inputFiles()) <= 1:
+    if file_count(stored) <= 1:
         return stored.select(number.alias(name), "*")
 
     placed = stored.select(number.alias(name), "*", F.col("_metadata.file_name").alias("_file"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starcart.operators.frames import fingerprint, row_counts
 from starcart.quality.checks import validate
-from starcart.schemas import DIMENSIONS, STAR
+from starcart.schemas import DIMENSIONS, EVENT_KEY, STAR
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import scratch_scope
@@ -23,7 +23,7 @@ def build(flat: DataFrame, store: TableStore, batch_id: str | None = None) -> No
     spark, warehouse = store.spark, Warehouse.in_store(store)
     loading.start_afresh(store)
     with scratch_scope(spark):
-        events, batch_id = concurrently(spark, lambda: loading.stage(flat), lambda: batch_id or fingerprint(flat))
+        events, batch_id = concurrently(spark, lambda: loading.stage(flat), lambda: batch_id or _digest(flat))
         loading.load_dimensions(store, events)
         sold = loading.add_sales(store, events)
         loading.add_events(store, events, sold, price_history.periods(warehouse.producto, "id"))
@@ -35,10 +35,10 @@ def build(flat: DataFrame, store: TableStore, batch_id: str | None = None) -> No
 def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None) -> bool:
     """Merge a batch of flat events into the store's warehouse; returns False if it is already in.
 
-    A batch is recognised by `batch_id` or, without one, by a digest of its rows. Stored ids and facts
-    never change: the facts are appended, and the batch's events link only to its own sales.
+    A batch is recognised by `batch_id` or, without one, by a digest of its events' keys. Stored ids and
+    facts never change: the facts are appended, and the batch's events link only to its own sales.
     """
-    batch_id = batch_id or fingerprint(flat)
+    batch_id = batch_id or _digest(flat)
     loaded = store.notes.get(loading.LOADED_BATCHES, [])
     if batch_id in loaded:
         return False
@@ -63,3 +63,7 @@ def table_counts(store: TableStore) -> DataFrame:
     """The rows of the eight tables as they are now; later commits do not change the result."""
     warehouse = Warehouse.in_store(store)
     return row_counts({table: warehouse[table] for table in STAR})
+
+
+def _digest(flat: DataFrame) -> str:
+    return fingerprint(flat.select(*EVENT_KEY))

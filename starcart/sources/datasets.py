@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcart.operators.frames import conform
 from starcart.schemas import EVENT_KEY, EVENT_LINE, FLAT_EVENT, STAR
-from starcart.sources.files import Location
+from starcart.sources.files import Location, file_count
 from starcart.sources.store import TableStore
 
+_BYTES_PER_TASK = 128 * 1024
+
 
 class Warehouse:
     """The eight tables of the star schema, each opened when it is asked for."""
@@ -74,11 +76,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
     JSON text compresses so well that a file which Spark reads as one task can hold seconds of work.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if 0 < len(files) <= cores // 4 and sum(Location(spark, unquote(file)).size() for file in files) <= cores * 2**20:
-        return rows.repartition(cores)
-    return rows
+    if not 0 < file_count(rows) <= cores // 4:
+        return rows
+    tasks = sum(Location(spark, unquote(file)).size() for file in rows.inputFiles()) // _BYTES_PER_TASK
+    return rows.repartition(min(tasks, cores)) if 1 < tasks <= 8 * cores else rows
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

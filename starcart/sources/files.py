@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -79,3 +79,8 @@ class Location:
         finally:
             stream.close()
         draft.rename_to(self)
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows are read from. Unlike `inputFiles`, this does not fetch a million names."""
+    return len(rows._jdf.inputFiles())

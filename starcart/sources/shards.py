@@ -17,6 +17,9 @@ from starcart.sources.files import Location
 
 SHARD_PREFIX = "events_"
 
+# Each task writes a file for every day that it reads; beyond this many on average, shuffling is cheaper.
+_MAX_DAYS_PER_TASK = 12
+
 
 def list_shards(
     spark: SparkSession, folder: str, first: str | None = None, last: str | None = None
@@ -44,7 +47,7 @@ def export_shards(events: DataFrame, folder: str) -> list[str]:
     named = pending.withColumn("shard", F.concat(F.lit(SHARD_PREFIX), "event_date"))
     with target.work_folder("_export") as work:
         draft = work / "shards"
-        named.hint("rebalance", "shard").write.partitionBy("shard").parquet(draft.path)
+        _gathered_by_shard(named).write.partitionBy("shard").parquet(draft.path)
         written = [name.removeprefix("shard=") for name in draft.names() if name.startswith("shard=")]
         for name in written:
             (draft / f"shard={name}").rename_to(target / name)
@@ -83,3 +86,10 @@ def shard_coverage(events: DataFrame) -> DataFrame:
         F.count("platform").alias("platform_rows"),
         F.count_distinct("user_pseudo_id").alias("user_count"),
     )
+
+
+def _gathered_by_shard(events: DataFrame) -> DataFrame:
+    """Shuffle the events by day, unless a look at that one column shows them roughly in order already."""
+    pieces = events.select(F.spark_partition_id().alias("task"), "shard").distinct()
+    files, tasks = pieces.agg(F.count("*"), F.count_distinct("task")).first()
+    return events if files <= _MAX_DAYS_PER_TASK * tasks else events.hint("rebalance", "shard")

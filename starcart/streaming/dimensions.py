@@ -50,12 +50,9 @@ def pages_writer(flat: DataFrame, root: str, warehouse: Warehouse) -> DataStream
 
 def price_history_writer(raw: DataFrame, root: str) -> DataStreamWriter:
     """Keep the price history of every SKU in the raw events up to date."""
-
-    def narrow(item):
-        return F.struct(*(item[name].alias(name) for name in ITEM_TEXTS + ITEM_NUMBERS))
-
-    items = F.transform(F.filter("items", lambda item: item["item_id"].isNotNull()), narrow)
-    events = raw.where(F.size("items") > 0).select("event_timestamp", items.alias("j_items"))
+    # Picking the fields out one by one lets Parquet skip the items' other nineteen.
+    items = F.arrays_zip(*(F.col("items")[name].alias(name) for name in ITEM_TEXTS + ITEM_NUMBERS))
+    events = raw.select("event_timestamp", F.filter(items, lambda item: item["item_id"].isNotNull()).alias("j_items"))
     return into_store(events, root, lambda store, batch: update_products(store, materialize(batch)))
 
 

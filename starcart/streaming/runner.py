@@ -36,9 +36,12 @@ def into_store(stream: DataFrame, root: str, apply: Callable[[TableStore, DataFr
     The batch's number is part of the commit. If a stop falls between that commit and Spark's own,
     the batch comes again, is recognised and changes nothing.
     """
+    committed: TableStore | None = None
 
     def handle(batch: DataFrame, number: int) -> None:
-        store = TableStore(batch.sparkSession, root)
+        # The store stays open from one batch to the next, but not after one that failed halfway.
+        nonlocal committed
+        store, committed = committed or TableStore(batch.sparkSession, root), None
         if number <= store.notes.get(_LAST_BATCH, -1):
             # Stateful operators upstream only save their state once the batch has been read.
             batch.write.format("noop").mode("append").save()
@@ -48,6 +51,7 @@ def into_store(stream: DataFrame, root: str, apply: Callable[[TableStore, DataFr
         store.compact()
         store.notes[_LAST_BATCH] = number
         store.commit()
+        committed = store
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_of(root))
 

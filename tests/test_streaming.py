@@ -5,9 +5,10 @@ from pyspark.errors import StreamingQueryException
 
 from starcart.catalog import queries
 from starcart.functions.clock import MINUTE, WEEK
-from starcart.sources.datasets import open_warehouse
+from starcart.sources.datasets import open_warehouse, table_path
 from starcart.sources.store import TableStore
 from starcart.streaming import sessions
+from starcart.streaming.jobs import run_job
 from starcart.streaming.queries import stream_cart_abandonment, stream_price_history, stream_sessions
 from tests import star
 from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, write_tables
@@ -68,6 +69,15 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     assert_matches_definition(feed.deliver(third).toArrow(), name, awkward_dir)
 
 
+def test_one_run_works_through_a_backlog_in_several_micro_batches(spark, awkward_rows, awkward_dir, tmp_path):
+    for part, rows in enumerate(thirds(awkward_rows["raw_events"])):
+        write_tables(tmp_path, {"raw_events": rows}, part)
+    run_job(spark, "sessions", table_path(tmp_path, "raw_events"), f"{tmp_path}/live", files_per_batch=1)
+    store = TableStore(spark, f"{tmp_path}/live")
+    assert store.version == 3
+    assert_matches_definition(store.read(sessions.SESSIONS).toArrow(), "stream_sessions", awkward_dir)
+
+
 def test_the_flat_stream_resumes_where_it_stopped(spark, awkward_rows, awkward_dir, tmp_path):
     feed = Feed(spark, tmp_path, queries()["stream_flatten_events"], "raw_events")
     for rows in thirds(awkward_rows["raw_events"]):
