@@ -5,7 +5,7 @@ A user with both a completed and an abandoned checkout item counts on both sides
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.analytics.periods import WEEK, with_period
@@ -44,7 +44,7 @@ def by_device_and_week(warehouse: Warehouse) -> DataFrame:
 def week_on_week(warehouse: Warehouse) -> DataFrame:
     """How each weekly figure differs from the previous week that had checkouts."""
 
-    def change(name: str):
+    def change(name: str) -> Column:
         return F.col(name) - F.lag(name).over(Window.orderBy(*WEEK))
 
     return (

@@ -9,7 +9,7 @@ from starcart.functions.aggregates import sum_or_zero
 from starcart.functions.clock import WEEK
 from starcart.operators.joins import lookup
 from starcart.operators.markov import success_without_return
-from starcart.operators.timeline import nearest, with_neighbour
+from starcart.operators.timeline import nearest, with_sorted_neighbour
 from starcart.schemas import EVENT_KEY
 from starcart.sources.scratch import materialize
 
@@ -77,12 +77,9 @@ def _path_steps(events: DataFrame) -> DataFrame:
         .groupBy(*_USER)
         .agg(F.min("event_timestamp").alias("bought_at"))
     )
-    touches = materialize(
-        lookup(_touches(events).distinct(), first_purchases, _USER).where(
-            "bought_at IS NULL OR event_timestamp <= bought_at"
-        )
-    )
-    steps = with_neighbour(touches, _USER, ["event_timestamp", "source"], "next", F.col("source"), forward=True)
+    touches = lookup(_touches(events).distinct(), first_purchases, _USER)
+    touches = touches.where("bought_at IS NULL OR event_timestamp <= bought_at")
+    steps = with_sorted_neighbour(touches, _USER, ["event_timestamp", "source"], "next", F.col("source"), forward=True)
     success = F.isnull("next") & F.isnotnull("bought_at")
     return steps.groupBy(F.col("source").alias("state"), "next", success.alias("success")).agg(
         F.count("*").alias("weight")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.numbers import percent
-from starcart.operators.timeline import with_neighbour
+from starcart.operators.timeline import with_sorted_neighbour
 from starcart.sources.datasets import Warehouse
-from starcart.sources.scratch import materialize
 from starcart.warehouse.price_history import valid_from
 
 
@@ -21,8 +20,8 @@ def price_change_effect(warehouse: Warehouse) -> DataFrame:
         .agg(*(F.count_if(F.col("tipo") == kind).alias(name) for name, kind in kinds.items()))
     )
     versions = warehouse.producto.where("sku IS NOT NULL").select("id", "sku", "precio", valid_from().alias("start"))
-    versions = materialize(versions.join(demand, "id", "left").fillna(0, list(kinds)))
-    versions = with_neighbour(versions, ["sku"], ["start", "id"], "before", F.struct("precio", *kinds))
+    versions = versions.join(demand, "id", "left").fillna(0, list(kinds))
+    versions = with_sorted_neighbour(versions, ["sku"], ["start", "id"], "before", F.struct("precio", *kinds))
 
     price, old_price = F.col("precio"), F.col("before.precio")
     return versions.where(price != old_price).select(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcart import catalog
 from starcart.analytics.views import register_views
+from starcart.functions.clock import DAY
 from starcart.ingest import flat_table, flatten, json_lines, late_events
 from starcart.operators.frames import row_counts
 from starcart.plans import end_to_end, reports, warehouse_jobs
@@ -23,6 +25,7 @@ from starcart.sources import dump, shards
 from starcart.sources.datasets import open_warehouse, read_flat, read_table
 from starcart.sources.store import TableStore
 from starcart.streaming import jobs as streams
+from starcart.warehouse.facts import STANDARD, Matching
 from starcart.warehouse.loading import copy_tables
 
 
@@ -71,21 +74,35 @@ def restore_command(spark: SparkSession, folder: str, store: str, table: str = "
     return dump.column_profile(dump.restore_table(spark, folder, store, table))
 
 
-def build_command(spark: SparkSession, flat: str, warehouse: str, batch_id: str | None = None) -> DataFrame:
+def build_command(
+    spark: SparkSession,
+    flat: str,
+    warehouse: str,
+    batch_id: str | None = None,
+    link_days: int = STANDARD.link_window // DAY,
+    partial_devices: bool = False,
+) -> DataFrame:
     """Build the star schema from flat events, replacing an earlier build."""
     store = TableStore(spark, warehouse)
-    warehouse_jobs.build(read_flat(spark, flat), store, batch_id)
+    warehouse_jobs.build(read_flat(spark, flat), store, batch_id, Matching(link_days * DAY, partial_devices))
     return warehouse_jobs.table_counts(store)
 
 
 def load_command(
-    spark: SparkSession, flat: str, warehouse: str, batch_id: str | None = None, start_from: str | None = None
+    spark: SparkSession,
+    flat: str,
+    warehouse: str,
+    batch_id: str | None = None,
+    start_from: str | None = None,
+    link_days: int = STANDARD.link_window // DAY,
+    partial_devices: bool = False,
 ) -> DataFrame:
     """Load a batch of flat events once. A new warehouse can start from a copy of existing tables."""
     store = TableStore(spark, warehouse)
     if start_from:
         copy_tables(open_warehouse(spark, start_from), store)
-    if not warehouse_jobs.load_batch(read_flat(spark, flat), store, batch_id):
+    matching = Matching(link_days * DAY, partial_devices)
+    if not warehouse_jobs.load_batch(read_flat(spark, flat), store, batch_id, matching):
         print("This batch is already in the warehouse.")
     return warehouse_jobs.table_counts(store)
 
@@ -187,17 +204,24 @@ def build_parser() -> argparse.ArgumentParser:
                 kind = int if isinstance(parameter.default, int) else str
                 subcommand.add_argument(option, type=kind, default=parameter.default)
         subcommand.add_argument("--rows", type=int, default=30, help="how many rows of the result to show")
+        subcommand.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
-    command, rows = COMMANDS[options.pop("command")], options.pop("rows")
+    command, rows, save = COMMANDS[options.pop("command")], options.pop("rows"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starcart").setLevel(logging.INFO)
+    spark = get_session()
     try:
-        result = command(get_session(), **options)
+        result = command(spark, **options)
     except checks.ConstraintViolation as violation:
         print(violation, file=sys.stderr)
         return 1
     if result is not None:
+        if save:
+            result.write.parquet(save)
+            result = spark.read.parquet(save)
         result.show(rows, truncate=False)
     return 0

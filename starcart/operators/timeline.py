@@ -1,10 +1,10 @@
 """Looking backwards and forwards along each key's timeline without sorting a key in one task.
 
 A window partitioned by user or SKU hands a popular key to a single task. The operators here cut
-every timeline into slices of one hour instead. A first window works inside each slice; a second
-one sees a single summary row per slice and carries values across the boundaries. Neither grows
-with a key's share of the table: one holds the distinct instants of an hour, the other one row per
-hour of history.
+every timeline into slices of ten minutes instead. A first window works inside each slice; a second
+one sees a single summary row per slice and carries values across the boundaries. Neither is larger
+than the clock allows, whatever a key's share of the table: one holds the distinct instants of ten
+minutes, the other 53,000 rows per year of history.
 
 Times are epoch microseconds. Inputs are read twice, so pass stored rows rather than a costly plan.
 """
@@ -16,37 +16,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starcart.functions.clock import HOUR, period_number
+from starcart.functions.clock import MINUTE, period_number
 from starcart.operators.frames import union_all
 from starcart.operators.joins import without_nulls
+from starcart.operators.numbering import with_row_numbers
+
+SLICE_LENGTH = 10 * MINUTE
+SLICE_ROWS = 50_000
 
 
 def with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    time: str,
     name: str,
     value: Column,
     forward: bool = False,
-    slice_length: int = HOUR,
+    slice_length: int = SLICE_LENGTH,
 ) -> DataFrame:
     """Add `name`: the `value` of the key's previous row, or of its next one if `forward`.
 
-    This is `lag` or `lead`. `order` is a time column followed by tie-breakers and must be unique
-    within a key. Rows with a null key form a timeline of their own.
+    This is `lag` or `lead` for one row per key and `time`. Rows with a null key form a timeline of their own.
     """
     step, outermost = (F.lead, F.min_by) if forward else (F.lag, F.max_by)
-    sliced = rows.withColumns({"_slice": period_number(F.col(order[0]), slice_length), "_value": value})
+    sliced = rows.withColumns({"_slice": period_number(F.col(time), slice_length), "_value": value})
 
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
     handovers = (
         sliced.groupBy(*keys, "_slice")
-        .agg(outermost("_value", F.struct(*order) if len(order) > 1 else order[0]).alias("_value"))
+        .agg(outermost("_value", time).alias("_value"))
         .withColumns({"_value": step("_value").over(across_slices), "_side": F.lit(1 if forward else -1)})
+        .where("_value IS NOT NULL")
     )
 
     # Each slice gets one stand-in row at its edge, holding the value from the adjoining slice.
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy("_side", *order)
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy("_side", time)
     return (
         union_all([sliced.withColumn("_side", F.lit(0)), handovers])
         .withColumn(name, step("_value").over(within_slice))
@@ -55,6 +59,23 @@ def with_neighbour(
     )
 
 
+def with_sorted_neighbour(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    value: Column,
+    forward: bool = False,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """`with_neighbour` for any unique `order`, such as a time that any number of rows may share and an id.
+
+    It costs one more shuffle: the rows are sorted and numbered, and the numbers serve as the clock.
+    """
+    numbered = with_row_numbers(rows.orderBy(*keys, *order), "_place")
+    return with_neighbour(numbered, keys, "_place", name, value, forward, slice_rows).drop("_place")
+
+
 def nearest(
     probes: DataFrame,
     marks: DataFrame,
@@ -62,7 +83,7 @@ def nearest(
     time: str,
     forward: bool = False,
     within: int | None = None,
-    slice_length: int = HOUR,
+    slice_length: int = SLICE_LENGTH,
 ) -> DataFrame:
     """For each distinct key and time of `probes`, the key's latest mark at or before that time.
 

@@ -16,23 +16,24 @@ from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import scratch_scope
 from starcart.sources.store import TableStore
 from starcart.warehouse import loading, price_history
+from starcart.warehouse.facts import STANDARD, Matching
 
 
-def build(flat: DataFrame, store: TableStore, batch_id: str | None = None) -> None:
+def build(flat: DataFrame, store: TableStore, batch_id: str | None = None, matching: Matching = STANDARD) -> None:
     """Build the star schema from flat events, in place of any that the store has."""
     spark, warehouse = store.spark, Warehouse.in_store(store)
     loading.start_afresh(store)
     with scratch_scope(spark):
         events, batch_id = concurrently(spark, lambda: loading.stage(flat), lambda: batch_id or _digest(flat))
         loading.load_dimensions(store, events)
-        sold = loading.add_sales(store, events)
-        loading.add_events(store, events, sold, price_history.periods(warehouse.producto, "id"))
+        sold = loading.add_sales(store, events, matching)
+        loading.add_events(store, events, sold, price_history.periods(warehouse.producto, "id"), matching=matching)
         validate(warehouse)
     store.notes[loading.LOADED_BATCHES] = [batch_id]
     store.commit()
 
 
-def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None) -> bool:
+def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None, matching: Matching = STANDARD) -> bool:
     """Merge a batch of flat events into the store's warehouse; returns False if it is already in.
 
     A batch is recognised by `batch_id` or, without one, by a digest of its events' keys. Stored ids and
@@ -49,10 +50,13 @@ def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None)
         events = loading.stage(flat)
         loading.load_dimensions(store, events)
         sold, spans = concurrently(
-            spark, lambda: loading.add_sales(store, events), lambda: price_history.disjoint_periods(warehouse.producto)
+            spark,
+            lambda: loading.add_sales(store, events, matching),
+            lambda: price_history.disjoint_periods(warehouse.producto),
         )
         added = {table: warehouse[table].join(rows, "id", "left_anti") for table, rows in before.items()}
-        added |= {"fact_ventas": sold, "fact_eventos": loading.add_events(store, events, sold, spans)}
+        added["fact_ventas"] = sold
+        added["fact_eventos"] = loading.add_events(store, events, sold, spans, matching=matching)
         validate(warehouse, Warehouse(added.__getitem__))
     store.notes[loading.LOADED_BATCHES] = [*loaded, batch_id]
     store.commit()

@@ -7,8 +7,9 @@ breaks, so every value comes back as it went in.
 from __future__ import annotations
 
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,21 +30,33 @@ _FORMATS = {
 }
 
 
+def has_dump(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a complete dump."""
+    return (Location(spark, folder) / _DESCRIPTION).exists()
+
+
 def dump_table(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the dump into a new folder. The schema and the rows' digest go last and mark it complete."""
+    """Write a dump to a folder that has no complete one.
+
+    The description, with the schema and a digest of the rows, goes last and names the files that count.
+    A dump that was stopped can therefore be made again in the same folder.
+    """
     spark = rows.sparkSession
+    if has_dump(spark, folder):
+        raise FileExistsError(f"{folder} already holds a dump")
+    files = f"rows-{uuid.uuid4().hex}"
     writer = rows.write.options(compression="gzip", maxRecordsPerFile=rows_per_file, **_FORMATS)
-    digest, _ = concurrently(spark, lambda: fingerprint(rows), lambda: writer.json(folder))
-    description = {"schema": rows.schema.jsonValue(), "fingerprint": digest}
+    digest, _ = concurrently(spark, lambda: fingerprint(rows), lambda: writer.json(f"{folder}/{files}"))
+    description = {"files": files, "schema": rows.schema.jsonValue(), "fingerprint": digest}
     (Location(spark, folder) / _DESCRIPTION).create_with_text(json.dumps(description))
 
 
 def restore_table(spark: SparkSession, folder: str, root: str, table: str) -> DataFrame:
     """Load a dump as `table` of the store at `root`, committing only if it equals what was dumped."""
     description = json.loads((Location(spark, folder) / _DESCRIPTION).read_text())
-    schema = T.StructType.fromJson(description["schema"])
+    reader = spark.read.schema(T.StructType.fromJson(description["schema"])).options(mode="FAILFAST", **_FORMATS)
     store = TableStore(spark, root)
-    store.replace(table, spark.read.schema(schema).options(mode="FAILFAST", **_FORMATS).json(folder))
+    store.replace(table, reader.json(f"{folder}/{description['files']}"))
     restored = store.read(table)
     if fingerprint(restored) != description["fingerprint"]:
         raise ValueError(f"the rows in {folder} differ from the table that was dumped")
@@ -54,7 +67,7 @@ def restore_table(spark: SparkSession, folder: str, root: str, table: str) -> Da
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, from one scan: the numbers of rows, nulls, empty texts and characters."""
 
-    def profile(field: T.StructField):
+    def profile(field: T.StructField) -> Column:
         text = F.col(field.name) if field.dataType == STRING else F.lit(None).cast(STRING)
         return F.struct(
             F.lit(field.name).alias("column_name"),

@@ -19,5 +19,6 @@ def export_daily_shards(spark: SparkSession, data_dir: str, output: str | None =
 def dump_and_restore_flat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dump the flat table as compressed text, load it again and profile the restored columns."""
     output = output or new_output(spark, "handover")
-    dump.dump_table(spread(read_table(spark, table_path(data_dir, "events_flat"))), f"{output}/dump")
+    if not dump.has_dump(spark, f"{output}/dump"):
+        dump.dump_table(spread(read_table(spark, table_path(data_dir, "events_flat"))), f"{output}/dump")
     return dump.column_profile(dump.restore_table(spark, f"{output}/dump", output, "events_flat"))

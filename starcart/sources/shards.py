@@ -5,6 +5,7 @@ Single files such as `events_20210301.parquet`, which other exporters deliver, a
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -15,6 +16,8 @@ from starcart.functions.aggregates import sum_or_zero
 from starcart.schemas import RAW_EVENT
 from starcart.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 SHARD_PREFIX = "events_"
 
 # Each task writes a file for every day that it reads; beyond this many on average, shuffling is cheaper.
@@ -51,6 +54,7 @@ def export_shards(events: DataFrame, folder: str) -> list[str]:
         written = [name.removeprefix("shard=") for name in draft.names() if name.startswith("shard=")]
         for name in written:
             (draft / f"shard={name}").rename_to(target / name)
+    log.info("exported %d new shards to %s", len(written), target.path)
     return written
 
 

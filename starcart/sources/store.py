@@ -14,6 +14,7 @@ lists, and nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 from starcart.operators.frames import no_rows
 from starcart.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 _PART = "part"
 
 
@@ -115,6 +118,7 @@ class TableStore:
         state = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
         (self._commits / f"{state['version']:010d}.json").create_with_text(json.dumps(state))
         self.version += 1
+        log.info("committed version %d of %s", self.version, self.root.path)
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded or unfinished writes, which may be removed while no job is running."""
@@ -153,6 +157,7 @@ class TableStore:
             (divided.hint("rebalance", _PART) if rebalance else divided).write.partitionBy(_PART).parquet(target.path)
             written = [f"{folder}/{name}" for name in target.names() if name.startswith(f"{_PART}=")]
         self._tables[table] = {"schema": rows.drop(_PART).schema.jsonValue(), "folders": keep + written}
+        log.info("wrote %s", target.path)
 
 
 def _partition_of(folder: str) -> str:

@@ -103,7 +103,8 @@ def _refresh_sales(store: TableStore, items: DataFrame, repriced: DataFrame) ->
 def _outdated_items(store: TableStore, repriced: DataFrame, linkable: DataFrame) -> DataFrame:
     """The stored event items whose product version or sale may have changed."""
     lead_ups = linkable.groupBy(*USER_AND_SKU).agg(
-        (F.min("event_timestamp") - facts.LINK_WINDOW).alias("lead_up"), F.max("event_timestamp").alias("sold")
+        (F.min("event_timestamp") - facts.STANDARD.link_window).alias("lead_up"),
+        F.max("event_timestamp").alias("sold"),
     )
     lines = linkable.select(*ORDER_LINE, F.lit(True).alias("ordered")).distinct()
     mentions = lookup(store.read(_ORDER_MENTIONS), lines, ORDER_LINE, "left_semi")

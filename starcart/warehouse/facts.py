@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,24 @@ from starcart.sources.datasets import Warehouse
 from starcart.warehouse.price_history import version_matches
 from starcart.warehouse.staging import is_sale, line_amount
 
-LINK_WINDOW = WEEK
-
 ORDER_LINE = ["orden_id", "item_id"]
 USER_AND_SKU = ["user_pseudo_id", "item_id"]
 # Which user had to do with which SKU, and when.
 TOUCH = [*USER_AND_SKU, "event_timestamp"]
 
 
+class Matching(NamedTuple):
+    """How far facts reach for their sale and their device."""
+
+    # The microseconds after an event within which a purchase counts as its outcome.
+    link_window: int = WEEK
+    # Whether a device profile with null attributes finds its row.
+    partial_devices: bool = False
+
+
+STANDARD = Matching()
+
+
 def with_id(
     rows: DataFrame, dimension: DataFrame, key: Sequence[str], name: str, nulls_match: bool = False
 ) -> DataFrame:
@@ -31,14 +42,11 @@ def with_id(
     return lookup(rows, dimension.groupBy(*key).agg(F.max("id").alias(name)), key, nulls_match=nulls_match)
 
 
-def with_dimension_ids(items: DataFrame, warehouse: Warehouse, partial_devices: bool = False) -> DataFrame:
-    """Add the ids of each item's date, device and user.
-
-    A device profile with a null attribute finds no row unless `partial_devices` is set.
-    """
+def with_dimension_ids(items: DataFrame, warehouse: Warehouse, matching: Matching = STANDARD) -> DataFrame:
+    """Add the ids of each item's date, device and user."""
     users = warehouse.usuario.withColumnRenamed("user_key", "user_pseudo_id")
     items = with_id(items, warehouse.fecha, ["fecha"], "fecha_id")
-    items = with_id(items, warehouse.dispositivo, DEVICE_PROFILE, "dispositivo_id", partial_devices)
+    items = with_id(items, warehouse.dispositivo, DEVICE_PROFILE, "dispositivo_id", matching.partial_devices)
     return with_id(items, users, ["user_pseudo_id"], "usuario_id")
 
 
@@ -65,16 +73,16 @@ def sales(items: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def next_sales(items: DataFrame, sold: DataFrame, *columns: str, window: int = LINK_WINDOW) -> DataFrame:
+def next_sales(items: DataFrame, sold: DataFrame, *columns: str, matching: Matching = STANDARD) -> DataFrame:
     """For each `TOUCH` of the items, `next_sale`: the user's first sale of the SKU from then on.
 
     It holds the sale's `event_timestamp`, `orden_id` and `columns`; of simultaneous sales the lowest
-    in that order is taken. Sales more than `window` microseconds later do not count.
+    in that order is taken. Sales beyond the link window do not count.
     """
     # Most items are never bought by their user; leaving those out first spares them every later shuffle.
     probes = lookup(items.select(*TOUCH), sold.select(*USER_AND_SKU).distinct(), USER_AND_SKU, "left_semi")
     marks = sold.select(*TOUCH, "orden_id", *columns)
-    found = nearest(probes, marks, USER_AND_SKU, "event_timestamp", forward=True, within=window)
+    found = nearest(probes, marks, USER_AND_SKU, "event_timestamp", forward=True, within=matching.link_window)
     return found.withColumnRenamed("match", "next_sale")
 
 
@@ -86,16 +94,16 @@ def with_exact_sales(items: DataFrame, sold: DataFrame) -> DataFrame:
 
 
 def events(
-    rows: DataFrame, items: DataFrame, spans: DataFrame, sold: DataFrame, window: int = LINK_WINDOW
+    rows: DataFrame, items: DataFrame, spans: DataFrame, sold: DataFrame, matching: Matching = STANDARD
 ) -> DataFrame:
     """The event fact: `rows` with the product version of their time, from `spans`, and the sale they led to.
 
-    That is their exact sale (`link_kind` exact), or else the user's next sale of the SKU within `window`
+    That is their exact sale (`link_kind` exact), or else the user's next sale of the SKU, if soon enough
     (`link_kind` next). `rows` come from `with_exact_sales` and may have gained other columns since; the
     searches run on the plain `items` behind them, so that none of that work is repeated.
     """
     rows = lookup(rows, version_matches(items, spans), ["item_id", "event_timestamp"])
-    rows = lookup(rows, next_sales(items, _linkable(sold), "venta_id", window=window), TOUCH)
+    rows = lookup(rows, next_sales(items, _linkable(sold), "venta_id", matching=matching), TOUCH)
     return rows.withColumns(
         {
             "producto_id": F.col("version.id"),

@@ -21,6 +21,7 @@ from starcart.sources.datasets import Warehouse, spread
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
 from starcart.warehouse import dimensions, facts, price_history
+from starcart.warehouse.facts import STANDARD, Matching
 from starcart.warehouse.staging import explode_items, stage_events
 
 # The store's note that lists the batches its star schema contains.
@@ -113,17 +114,17 @@ def load_dimensions(store: TableStore, events: DataFrame) -> None:
     concurrently(store.spark, *(partial(step, store, events) for step in steps))
 
 
-def add_sales(store: TableStore, events: DataFrame) -> DataFrame:
+def add_sales(store: TableStore, events: DataFrame, matching: Matching = STANDARD) -> DataFrame:
     """Append the batch's sales and return them, each followed by the `TOUCH` that it came from."""
     warehouse = Warehouse.in_store(store)
-    rows = facts.with_dimension_ids(facts.sales(explode_items(events), warehouse.producto), warehouse)
+    rows = facts.with_dimension_ids(facts.sales(explode_items(events), warehouse.producto), warehouse, matching)
     sold = with_new_ids(store, "fact_ventas", rows, *facts.TOUCH)
     store.append("fact_ventas", sold.drop(*facts.TOUCH))
     return sold
 
 
 def add_events(
-    store: TableStore, events: DataFrame, sold: DataFrame, spans: DataFrame, *extra: str
+    store: TableStore, events: DataFrame, sold: DataFrame, spans: DataFrame, *extra: str, matching: Matching = STANDARD
 ) -> DataFrame:
     """Append the batch's event items, linked to `sold` and to the product `spans`, and return them.
 
@@ -132,9 +133,10 @@ def add_events(
     warehouse = Warehouse.in_store(store)
     items = explode_items(events)
     # Ids replace the long device and page texts first, so that the later joins shuffle narrow rows.
-    rows = facts.with_page_ids(facts.with_dimension_ids(facts.with_exact_sales(items, sold), warehouse), warehouse)
+    rows = facts.with_dimension_ids(facts.with_exact_sales(items, sold), warehouse, matching)
+    rows = facts.with_page_ids(rows, warehouse)
     # Sorting within each task needs no shuffle and lets reports skip most of a file by type or date.
-    rows = facts.events(rows, items, spans, sold).sortWithinPartitions("tipo", "fecha_id")
+    rows = facts.events(rows, items, spans, sold, matching).sortWithinPartitions("tipo", "fecha_id")
     added = with_new_ids(store, "fact_eventos", rows, *extra)
     store.append("fact_eventos", added.select(*STAR["fact_eventos"].names))
     return added

@@ -16,7 +16,7 @@ from starcart.functions.text import blank_as_null
 from starcart.operators.frames import union_all
 from starcart.operators.intervals import highest_cover
 from starcart.operators.joins import lookup
-from starcart.operators.timeline import nearest, with_neighbour
+from starcart.operators.timeline import nearest, with_neighbour, with_sorted_neighbour
 from starcart.sources.scratch import materialize
 
 # In the order in which they decide between items of one SKU and instant.
@@ -51,7 +51,7 @@ def sightings(items: DataFrame) -> DataFrame:
 
 def versions(seen: DataFrame) -> DataFrame:
     """The history that `sightings` give. Items without an id form one history together."""
-    timeline = (["item_id"], ["event_timestamp"])
+    timeline = (["item_id"], "event_timestamp")
     changes = with_neighbour(seen, *timeline, "previous_price", F.col("price"))
     changes = materialize(changes.where(~F.col("price").eqNullSafe(F.col("previous_price"))))
     return with_neighbour(changes, *timeline, "next_start", F.col("event_timestamp"), forward=True).select(
@@ -116,7 +116,7 @@ def continue_history(stored: DataFrame, seen: DataFrame) -> Continuation:
 def with_next_start(history: DataFrame) -> DataFrame:
     """The versions that have a SKU, each with `next_start`: when its successor starts, in microseconds."""
     ordered = history.where("sku IS NOT NULL").withColumn("start", valid_from())
-    return with_neighbour(ordered, ["sku"], ["start", "id"], "next_start", F.col("start"), forward=True)
+    return with_sorted_neighbour(ordered, ["sku"], ["start", "id"], "next_start", F.col("start"), forward=True)
 
 
 def overlaps_successor() -> Column:

@@ -47,6 +47,17 @@ def test_questions_in_sql(run, awkward_dir):
     assert "|2 " in run("sql", awkward_dir, statement, "--flat", table_path(awkward_dir, "events_flat"))
 
 
+def test_a_result_can_be_saved(run, spark, awkward_dir, tmp_path):
+    run("query", "cohort_retention", awkward_dir, "--save", tmp_path / "cohorts", "--rows", 1)
+    assert_matches_definition(read_table(spark, tmp_path / "cohorts").toArrow(), "cohort_retention", awkward_dir)
+
+
+def test_a_warehouse_is_not_built_from_the_wrong_table(run, awkward_dir, tmp_path):
+    for table, reason in (("raw_events", "flattened first"), ("dw_fecha", "lacks event_date")):
+        with pytest.raises(ValueError, match=reason):
+            run("build", table_path(awkward_dir, table), tmp_path)
+
+
 def test_a_failed_check_sets_the_exit_code(spark, awkward_dir, capsys):
     assert main(["check", awkward_dir]) == 1
     assert "point nowhere" in capsys.readouterr().err

@@ -14,9 +14,9 @@ from starcart.quality import checks, listings
 from starcart.schemas import STAR
 from starcart.sources.datasets import Warehouse, flat_events, open_warehouse
 from starcart.sources.store import TableStore
-from starcart.warehouse import facts, loading
+from starcart.warehouse import loading
+from starcart.warehouse.facts import Matching
 from starcart.warehouse.queries import stg_items
-from starcart.warehouse.staging import stage_events
 from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, stop
 
 
@@ -140,8 +140,13 @@ def test_validation_names_each_kind_of_fault(built_warehouse, table, column, val
         checks.validate(Warehouse(damaged))
 
 
-def test_incomplete_device_profiles_match_only_on_request(spark, awkward_dir, built_warehouse):
-    events = stage_events(flat_events(spark, awkward_dir))
-    assert not facts.with_dimension_ids(events, built_warehouse).where("dispositivo_id IS NULL").isEmpty()
-    lenient = facts.with_dimension_ids(events, built_warehouse, partial_devices=True)
-    assert lenient.where("dispositivo_id IS NULL").isEmpty()
+def test_the_matching_rules_can_be_changed(spark, awkward_dir, built_warehouse, tmp_path):
+    store = TableStore(spark, tmp_path)
+    warehouse_jobs.build(flat_events(spark, awkward_dir), store, matching=Matching(link_window=0, partial_devices=True))
+
+    def unmatched(events):
+        return events.selectExpr("count_if(dispositivo_id IS NULL) devices", "count_if(venta_id IS NULL) sales").first()
+
+    standard, changed = unmatched(built_warehouse.eventos), unmatched(store.read("fact_eventos"))
+    assert changed.devices == 0 < standard.devices
+    assert changed.sales > standard.sales

@@ -15,7 +15,7 @@ from starcart.operators.itemsets import frequent_itemsets
 from starcart.operators.joins import join_many, lookup
 from starcart.operators.markov import success_without_return
 from starcart.operators.numbering import with_row_numbers
-from starcart.operators.timeline import nearest, with_neighbour
+from starcart.operators.timeline import nearest, with_neighbour, with_sorted_neighbour
 from tests.support import assert_same_rows, frame
 
 TIMED = "key string, time bigint, tag int"
@@ -26,17 +26,19 @@ def timed_rows(seed, count):
     return [(rng.choice(["hot", "hot", "cold", None]), rng.randrange(-60, 60), rng.randrange(3)) for _ in range(count)]
 
 
+@pytest.mark.parametrize("ties", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
-def test_neighbours_are_found_across_slices(spark, forward):
-    rows = sorted(set(timed_rows(1, 80)), key=lambda row: (str(row[0]), row[1:]), reverse=forward)
+def test_neighbours_are_found_across_slices(spark, forward, ties):
+    distinct = {row if ties else row[:2]: row for row in timed_rows(1, 80)}
+    rows = sorted(distinct.values(), key=lambda row: (str(row[0]), row[1:]), reverse=forward)
     expected = []
     for _, group in itertools.groupby(rows, key=lambda row: row[0]):
         for before, row in itertools.pairwise([None, *group]):
             expected.append((*row, before[1] if before and before[2] else None))
 
     value = F.when(F.col("tag") > 0, F.col("time"))
-    found = with_neighbour(frame(spark, rows, TIMED), ["key"], ["time", "tag"], "other", value, forward, slice_length=7)
-    assert_same_rows(found, expected)
+    find, order = (with_sorted_neighbour, ["time", "tag"]) if ties else (with_neighbour, "time")
+    assert_same_rows(find(frame(spark, rows, TIMED), ["key"], order, "other", value, forward, 7), expected)
 
 
 @pytest.mark.parametrize("within", [None, 9])

@@ -15,7 +15,7 @@ from starcart.sources.datasets import flat_events, raw_events, read_table
 from starcart.sources.files import Location
 from starcart.sources.scratch import materialize, scratch_scope, shared_folder
 from starcart.sources.store import TableStore
-from tests.support import Stopped, arrow_table, assert_same_rows, frame
+from tests.support import Stopped, arrow_table, assert_same_rows, frame, stop
 
 
 def test_writes_show_only_after_the_commit(spark, tmp_path):
@@ -125,13 +125,23 @@ def test_a_dump_brings_back_every_value(spark, awkward_dir, tmp_path):
     }
     for name, rows in tables.items():
         dump.dump_table(rows, f"{tmp_path}/{name}-dump")
-        assert list(tmp_path.glob(f"{name}-dump/*.json.gz"))
+        assert list(tmp_path.glob(f"{name}-dump/*/*.json.gz"))
         assert_same_rows(dump.restore_table(spark, f"{tmp_path}/{name}-dump", tmp_path, name), rows)
 
 
+def test_a_stopped_dump_is_made_again_and_a_complete_one_is_kept(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "create_with_text", stop)
+        dump.dump_table(spark.range(3), tmp_path)
+    dump.dump_table(spark.range(3), tmp_path)
+    with pytest.raises(FileExistsError):
+        dump.dump_table(spark.range(9), tmp_path)
+    assert_same_rows(dump.restore_table(spark, tmp_path, tmp_path, "numbers"), spark.range(3))
+
+
 def test_a_dump_that_lost_a_file_is_not_restored(spark, tmp_path):
     dump.dump_table(spark.range(10, numPartitions=1), f"{tmp_path}/dump", rows_per_file=5)
-    next(tmp_path.glob("dump/*.json.gz")).unlink()
+    next(tmp_path.glob("dump/*/*.json.gz")).unlink()
     with pytest.raises(ValueError, match="differ"):
         dump.restore_table(spark, f"{tmp_path}/dump", tmp_path, "numbers")
     assert "numbers" not in TableStore(spark, tmp_path)
