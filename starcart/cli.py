@@ -30,7 +30,7 @@ from starcart.warehouse.loading import copy_tables
 
 
 def export_command(spark: SparkSession, raw: str, folder: str) -> DataFrame:
-    """Export raw events as one shard per day, skipping days that have one."""
+    """Export raw events as one shard per day, writing only what the shards lack."""
     shards.export_shards(read_table(spark, raw), folder)
     return shards.shard_contents(shards.read_days(spark, folder)).orderBy("event_date")
 

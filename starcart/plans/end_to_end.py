@@ -5,7 +5,7 @@
     <root>/warehouse   a store with the star schema
 
 Each stage reads what the one before wrote and records what it was made from. A second run skips
-the stages that are finished and redoes those whose input has changed, such as after a new day.
+the stages that are finished and redoes those whose input has grown.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ def run(raw: DataFrame, root: str) -> DataFrame:
     exported = shards.read_days(spark, f"{root}/shards")
 
     flat = TableStore(spark, f"{root}/flat")
-    days = list(shards.list_shards(spark, f"{root}/shards"))
-    if flat.notes.get("days") != days:
-        flat.notes["days"] = days
+    exported_rows = exported.count()
+    if flat.notes.get("exported_rows") != exported_rows:
+        flat.notes["exported_rows"] = exported_rows
         write_flat(exported, flat)
 
     warehouse = TableStore(spark, f"{root}/warehouse")

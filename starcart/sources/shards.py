@@ -24,37 +24,32 @@ SHARD_PREFIX = "events_"
 _MAX_DAYS_PER_TASK = 12
 
 
-def list_shards(
-    spark: SparkSession, folder: str, first: str | None = None, last: str | None = None
-) -> dict[str, str]:
-    """The paths of the folder's shards by event date, from day `first` to day `last` if given."""
+def list_shards(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each of the folder's shards, with its event date."""
     location = Location(spark, folder)
-    shards = {
-        unquote(name.removeprefix(SHARD_PREFIX).removesuffix(".parquet")): f"{location.path}/{name}"
+    return {
+        f"{location.path}/{name}": unquote(name.removeprefix(SHARD_PREFIX).removesuffix(".parquet"))
         for name in location.names()
         if name.startswith(SHARD_PREFIX)
     }
-    return {day: path for day, path in shards.items() if (first or day) <= day <= (last or day)}
 
 
 def export_shards(events: DataFrame, folder: str) -> list[str]:
-    """Write the events, unchanged, to the shard of their `event_date`; returns the new shards' names.
+    """Write the events, unchanged, to the shard of their `event_date`; returns the shards that gained rows.
 
-    Shards are written in a hidden work folder and renamed into place, so a shard that exists is
-    complete. Days that have one are skipped, which is all it takes to resume a stopped export.
-    A large day is written by many tasks, as several files of one shard.
+    Only what the shards lack is written, so the same call resumes a stopped export and picks up new days
+    and late rows. Files are finished in a hidden work folder and then renamed into place. A large day is
+    written by many tasks, as several files of one shard.
     """
-    spark = events.sparkSession
-    target = Location(spark, folder)
-    pending = events.where(~F.col("event_date").isin(*list_shards(spark, folder)))
-    named = pending.withColumn("shard", F.concat(F.lit(SHARD_PREFIX), "event_date"))
+    target = Location(events.sparkSession, folder)
+    pending = _not_yet_exported(events, folder).withColumn("shard", F.concat(F.lit(SHARD_PREFIX), "event_date"))
     with target.work_folder("_export") as work:
         draft = work / "shards"
-        _gathered_by_shard(named).write.partitionBy("shard").parquet(draft.path)
+        _gathered_by_shard(pending).write.partitionBy("shard").parquet(draft.path)
         written = [name.removeprefix("shard=") for name in draft.names() if name.startswith("shard=")]
         for name in written:
-            (draft / f"shard={name}").rename_to(target / name)
-    log.info("exported %d new shards to %s", len(written), target.path)
+            _move_into_place(draft / f"shard={name}", target / name)
+    log.info("wrote to %d shards in %s", len(written), target.path)
     return written
 
 
@@ -64,11 +59,10 @@ def read_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reader.parquet(*sorted(paths))
 
 
-def read_days(
-    spark: SparkSession, folder: str, first: str | None = None, last: str | None = None
-) -> DataFrame:
+def read_days(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """The folder's shards from day `first` to day `last` as one table; other days are not opened."""
-    return read_shards(spark, list(list_shards(spark, folder, first, last).values()))
+    chosen = [path for path, day in list_shards(spark, folder).items() if (first or day) <= day <= (last or day)]
+    return read_shards(spark, chosen)
 
 
 def shard_contents(events: DataFrame) -> DataFrame:
@@ -92,6 +86,33 @@ def shard_coverage(events: DataFrame) -> DataFrame:
     )
 
 
+def _not_yet_exported(events: DataFrame, folder: str) -> DataFrame:
+    """The events of days without a shard, and those missing from shards that have fewer rows than their day."""
+    spark = events.sparkSession
+    shards = list_shards(spark, folder)
+    if not shards:
+        return events
+    day, reader = F.col("event_date"), spark.read.schema(events.schema)
+    offered = events.where(day.isin(*shards.values())).select(day, F.lit(1).alias("rows"))
+    exported = reader.parquet(*shards).select(day, F.lit(-1).alias("rows"))
+    balance = offered.union(exported).groupBy(day).agg(F.sum("rows").alias("rows"))
+    short = {row.event_date for row in balance.where("rows > 0").collect()}
+
+    new_days = events.where(~day.isin(*shards.values()))
+    if not short:
+        return new_days
+    present = reader.parquet(*(path for path in shards if shards[path] in short))
+    return new_days.union(events.where(day.isin(*short)).exceptAll(present))
+
+
+def _move_into_place(draft: Location, shard: Location) -> None:
+    if shard.exists():
+        for name in draft.names():
+            (draft / name).rename_to(shard / name)
+    else:
+        draft.rename_to(shard)
+
+
 def _gathered_by_shard(events: DataFrame) -> DataFrame:
     """Shuffle the events by day, unless a look at that one column shows them roughly in order already."""
     pieces = events.select(F.spark_partition_id().alias("task"), "shard").distinct()

@@ -17,7 +17,7 @@ from starcart.sources.store import TableStore
 from starcart.warehouse import loading
 from starcart.warehouse.facts import Matching
 from starcart.warehouse.queries import stg_items
-from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, stop
+from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, stop, write_tables
 
 
 def test_a_failed_build_leaves_the_earlier_one_and_a_good_one_replaces_it(
@@ -91,6 +91,13 @@ def test_the_whole_chain_resumes_without_redoing_finished_stages(spark, awkward_
     assert_same_rows(export_to_warehouse(spark, awkward_dir, tmp_path), resumed)
 
 
+def test_the_whole_chain_picks_up_new_events(spark, awkward_rows, awkward_dir, tmp_path):
+    for part in (0, 1):
+        data_dir = write_tables(tmp_path / "data", {"raw_events": awkward_rows["raw_events"][part::2]}, part)
+        counts = export_to_warehouse(spark, data_dir, tmp_path / "shop")
+    assert_matches_definition(counts.toArrow(), "export_to_warehouse", awkward_dir)
+
+
 def test_publishing_again_replaces_every_report(spark, awkward_dir, shop_dir, tmp_path):
     publish_analysis_reports(spark, shop_dir, tmp_path)
     publish_analysis_reports(spark, awkward_dir, tmp_path)

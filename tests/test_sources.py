@@ -105,6 +105,13 @@ def test_a_stopped_export_resumes_without_touching_finished_shards(spark, awkwar
     assert_same_rows(shards.read_days(spark, tmp_path), events)
 
 
+def test_rows_that_arrive_after_their_day_was_exported_are_added_once(spark, awkward_dir, tmp_path):
+    events = raw_events(spark, awkward_dir)
+    shards.export_shards(events.where("event_name <> 'purchase'").distinct(), tmp_path)
+    shards.export_shards(events, tmp_path)
+    assert_same_rows(shards.read_days(spark, tmp_path), events)
+
+
 def test_shards_are_matched_by_column_name_and_chosen_by_day(spark, tmp_path):
     layouts = {"20210101": ["event_date"], "20210102": ["platform", "event_date"], "20210103": ["event_date"]}
     for day, columns in layouts.items():
