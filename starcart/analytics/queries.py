@@ -12,6 +12,7 @@ from starcart.analytics import (
     attribution,
     baskets,
     conversion,
+    delays,
     estimates,
     periods,
     prices,
@@ -170,6 +171,11 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.purchase_funnel(flat_events(spark, data_dir))
 
 
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of viewed, added and checked-out items that are bought within an hour, a day and longer."""
+    return delays.time_to_purchase(flat_events(spark, data_dir))
+
+
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages scored by where navigation leads."""
     return visits.page_importance(flat_events(spark, data_dir))

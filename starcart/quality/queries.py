@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.operators.frames import row_counts
-from starcart.quality import checks, listings
+from starcart.quality import checks, listings, loads
 from starcart.schemas import EVENT_KEY, STAR
 from starcart.sources.datasets import flat_events, open_warehouse
 from starcart.sources.scratch import new_output
@@ -44,6 +44,16 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unreconciled_orders(flat_events(spark, data_dir))
 
 
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's events against what is usual for its weekday, which shows lost and doubled loads."""
+    return loads.daily_volumes(open_warehouse(spark, data_dir))
+
+
+def repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale lines that are stored more than once."""
+    return loads.repeated_sales(open_warehouse(spark, data_dir))
+
+
 def inspect_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the listings of the warehouse; returns the numbered listing of its events."""
     store = TableStore(spark, output or new_output(spark, "listings"))

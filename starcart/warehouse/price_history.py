@@ -124,6 +124,21 @@ def overlaps_successor() -> Column:
     return F.isnotnull("next_start") & (valid_until().isNull() | (valid_until() >= F.col("next_start")))
 
 
+def repair(history: DataFrame) -> DataFrame:
+    """A stored history without gaps, overlaps or wrong current flags; changed rows are marked `repaired`.
+
+    Every version is made to end just before its successor starts. No row is removed, since facts may point
+    to it, so of versions with one start all but the last are left with an empty period.
+    """
+    end = F.coalesce(F.timestamp_micros(F.col("next_start") - 1), "producto_activo_hasta")
+    sound = end.eqNullSafe(F.col("producto_activo_hasta")) & (F.col("is_current") == end.isNull())
+    mended = with_next_start(history).withColumns(
+        {"producto_activo_hasta": end, "is_current": end.isNull(), "repaired": ~sound}
+    )
+    without_sku = history.where("sku IS NULL").withColumn("repaired", F.lit(False))
+    return mended.select(*without_sku.columns).union(without_sku)
+
+
 def periods(history: DataFrame, *columns: str) -> DataFrame:
     """A history without overlaps as the `item_id`, start and end of each version, with `columns`."""
     return history.select(

@@ -1,7 +1,7 @@
 """Staging, dimensions, facts and dimension merges on a data folder, one at a time.
 
-Jobs that write take an `output` store and use the shared folder without one. Merges work on a copy
-of the folder's stored dimension, so the input files stay untouched.
+Jobs that write take an `output` store and use the shared folder without one. The fact jobs replace any
+star schema there. Merges work on a copy of the folder's stored dimension, so the input files stay untouched.
 """
 
 from __future__ import annotations
@@ -200,6 +200,13 @@ def merge_producto_history(spark: SparkSession, data_dir: str, output: str | Non
     )
 
 
+def repair_producto_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored price history as it should be: without gaps, overlaps and wrong current flags."""
+    return price_history.repair(open_warehouse(spark, data_dir).producto).select(
+        "id", "sku", "precio", "producto_activo_desde", "producto_activo_hasta", "is_current", "repaired"
+    )
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_events(flat_events(spark, data_dir))
 

@@ -14,7 +14,7 @@ from starcart.quality import checks, listings
 from starcart.schemas import STAR
 from starcart.sources.datasets import Warehouse, flat_events, open_warehouse
 from starcart.sources.store import TableStore
-from starcart.warehouse import loading
+from starcart.warehouse import loading, price_history
 from starcart.warehouse.facts import Matching
 from starcart.warehouse.queries import stg_items
 from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, stop, write_tables
@@ -147,6 +147,13 @@ def test_validation_names_each_kind_of_fault(built_warehouse, table, column, val
         checks.validate(Warehouse(damaged))
 
 
+def test_a_repaired_history_has_no_faults_but_equal_starts(spark, awkward_dir):
+    history = open_warehouse(spark, awkward_dir).producto
+    faults = "open_versions > 1 OR overlap_count + gap_count + wrong_flags > 0"
+    assert not checks.broken_histories(history).where(faults).isEmpty()
+    assert checks.broken_histories(price_history.repair(history)).where(faults).isEmpty()
+
+
 def test_the_matching_rules_can_be_changed(spark, awkward_dir, built_warehouse, tmp_path):
     store = TableStore(spark, tmp_path)
     warehouse_jobs.build(flat_events(spark, awkward_dir), store, matching=Matching(link_window=0, partial_devices=True))
