@@ -40,11 +40,6 @@ def number_as_written(stored: DataFrame, name: str, start: int = 1) -> DataFrame
     return numbered.drop("_file", "_offset")
 
 
-def next_id(rows: DataFrame, column: str = "id") -> int:
-    """The first id above all those in use."""
-    return (rows.agg(F.max(column)).first()[0] or 0) + 1
-
-
 def _written_order(file_name: str) -> list[int]:
     """Orders `part-<task>-<job id>-c<file>` by task and file, also once the numbers outgrow their padding."""
     return [int(digits) for digits in re.findall(r"\d+", file_name)]

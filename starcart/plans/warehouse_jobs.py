@@ -7,10 +7,12 @@ the warehouse as it was or the complete new one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcart.operators.frames import fingerprint, row_counts
+from starcart.operators.joins import lookup
 from starcart.quality.checks import validate
-from starcart.schemas import DIMENSIONS, EVENT_KEY, STAR
+from starcart.schemas import DIMENSIONS, EVENT_KEY, FACTS, STAR, primary_key
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import scratch_scope
@@ -45,19 +47,19 @@ def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None,
         return False
 
     spark, warehouse = store.spark, Warehouse.in_store(store)
-    before = {table: warehouse[table] for table in DIMENSIONS}
+    dimensions_before = {table: warehouse[table] for table in DIMENSIONS}
+    first_fact_ids = {table: loading.next_free_id(store, table) for table in FACTS}
     with scratch_scope(spark):
         events = loading.stage(flat)
         loading.load_dimensions(store, events)
+        skus = events.select(F.explode("j_items.item_id").alias("sku")).distinct()
         sold, spans = concurrently(
             spark,
             lambda: loading.add_sales(store, events, matching),
-            lambda: price_history.disjoint_periods(warehouse.producto),
+            lambda: price_history.disjoint_periods(lookup(warehouse.producto, skus, ["sku"], "left_semi")),
         )
-        added = {table: warehouse[table].join(rows, "id", "left_anti") for table, rows in before.items()}
-        added["fact_ventas"] = sold
-        added["fact_eventos"] = loading.add_events(store, events, sold, spans, matching=matching)
-        validate(warehouse, Warehouse(added.__getitem__))
+        loading.add_events(store, events, sold, spans, matching=matching)
+        _validate_additions(warehouse, dimensions_before, first_fact_ids)
     store.notes[loading.LOADED_BATCHES] = [*loaded, batch_id]
     store.commit()
     return True
@@ -71,3 +73,11 @@ def table_counts(store: TableStore) -> DataFrame:
 
 def _digest(flat: DataFrame) -> str:
     return fingerprint(flat.select(*EVENT_KEY))
+
+
+def _validate_additions(warehouse: Warehouse, before: dict[str, DataFrame], first_ids: dict[str, int]) -> None:
+    """Check what a load wrote. The filter on the ids lets Parquet skip the facts of all earlier loads."""
+    facts = {table: warehouse[table].where(F.col(primary_key(table)) >= first_ids[table]) for table in FACTS}
+    dimensions = {table: warehouse[table] for table in DIMENSIONS}
+    new_members = {table: rows.join(before[table], "id", "left_anti") for table, rows in dimensions.items()}
+    validate(Warehouse((dimensions | facts).get), added=Warehouse((new_members | facts).get))

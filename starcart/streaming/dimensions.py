@@ -144,6 +144,6 @@ def _layout(table: str) -> T.StructType:
 
 def _save(store: TableStore, table: str, rows: DataFrame, retired: DataFrame | None = None) -> None:
     """Upsert dimension rows by id, giving a new one to those that have none."""
-    added = loading.with_new_ids(store, table, rows.where("id IS NULL"), *_EVIDENCE[table].names)
+    added = loading.as_new_rows(store, table, rows.where("id IS NULL"), *_EVIDENCE[table].names)
     changed = conform(rows.where("id IS NOT NULL"), _layout(table))
     upsert(store, table, changed.unionByName(added), ["id"], id_range(), retired)

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starcart.operators.frames import conform, union_all
 from starcart.operators.joins import lookup, without_nulls
-from starcart.operators.numbering import with_row_numbers
 from starcart.schemas import STAR
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
@@ -52,7 +51,7 @@ def refresh(store: TableStore, staged: DataFrame) -> None:
     warehouse = Warehouse.in_store(store)
     items = facts.with_page_ids(facts.with_dimension_ids(explode_items(events), warehouse), warehouse)
     measures = ["event_name", "price", "quantity", "item_revenue"]
-    items = _numbered(store, items.select(*_ORIGIN, *_FIXED_IDS, *measures), "item_key")
+    items = loading.with_next_ids(store, "items", items.select(*_ORIGIN, *_FIXED_IDS, *measures), "item_key")
 
     linkable = _refresh_sales(store, items, repriced)
     pending = items.select("item_key", *_ORIGIN, *_FIXED_IDS, "event_name")
@@ -77,14 +76,6 @@ def summary(warehouse: Warehouse) -> DataFrame:
     return union_all(map(counts, STAR))
 
 
-def _numbered(store: TableStore, rows: DataFrame, name: str) -> DataFrame:
-    """Number the rows from a counter in the store's notes, which spares a scan for the highest id."""
-    start = store.notes.get(f"next_{name}", 1)
-    rows = with_row_numbers(rows, name, start)
-    store.notes[f"next_{name}"] = start + rows.count()
-    return rows
-
-
 def _refresh_sales(store: TableStore, items: DataFrame, repriced: DataFrame) -> DataFrame:
     """Add new sales and point stored ones at their SKU's current version.
 
@@ -130,5 +121,5 @@ def _link_events(store: TableStore, items: DataFrame) -> None:
     spans = price_history.periods(Warehouse.in_store(store).producto, "id")
     spans = lookup(spans, items.select("item_id").distinct(), ["item_id"], "left_semi")
     rows = facts.events(facts.with_exact_sales(items, sold), items, spans, sold)
-    rows = _numbered(store, conform(rows, STAR["fact_eventos"], "item_key", *_ORIGIN).drop("evento_id"), "evento_id")
+    rows = loading.as_new_rows(store, "fact_eventos", rows, "item_key", *_ORIGIN)
     upsert(store, "fact_eventos", rows, ["item_key"], week_of("event_timestamp"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starcart.operators.frames import conform, union_all
 from starcart.operators.joins import lookup
-from starcart.operators.numbering import next_id, with_row_numbers
+from starcart.operators.numbering import number_as_written
 from starcart.schemas import DEVICE_PROFILE, STAR, primary_key
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse, spread
@@ -24,8 +24,9 @@ from starcart.warehouse import dimensions, facts, price_history
 from starcart.warehouse.facts import STANDARD, Matching
 from starcart.warehouse.staging import explode_items, stage_events
 
-# The store's note that lists the batches its star schema contains.
+# The store's notes on the batches that its star schema contains and on the ids that it has given out.
 LOADED_BATCHES = "loaded_batches"
+_NEXT_IDS = "next_ids"
 
 
 def copy_tables(source: Warehouse, store: TableStore, tables: Iterable[str] = STAR) -> None:
@@ -37,9 +38,9 @@ def copy_tables(source: Warehouse, store: TableStore, tables: Iterable[str] = ST
 
 
 def start_afresh(store: TableStore) -> None:
-    """Forget the star schema and its loaded batches. Readers keep the old one until the next commit."""
+    """Forget the star schema with its batches and ids. Readers keep the old one until the next commit."""
     store.drop(*STAR)
-    store.notes.pop(LOADED_BATCHES, None)
+    store.notes |= {LOADED_BATCHES: [], _NEXT_IDS: {}}
 
 
 def stage(flat: DataFrame) -> DataFrame:
@@ -47,11 +48,28 @@ def stage(flat: DataFrame) -> DataFrame:
     return materialize(stage_events(spread(flat)))
 
 
-def with_new_ids(store: TableStore, table: str, rows: DataFrame, *extra: str) -> DataFrame:
-    """The rows in the layout of `table`, followed by `extra` columns, numbered above its stored ids."""
+def next_free_id(store: TableStore, table: str) -> int:
+    """The first id that `table` has never used. Only a table that was copied in has to be scanned for it."""
+    counters = store.notes.setdefault(_NEXT_IDS, {})
+    if table not in counters:
+        highest = store.read(table).agg(F.max(primary_key(table))).first()[0] if table in store else None
+        counters[table] = (highest or 0) + 1
+    return counters[table]
+
+
+def with_next_ids(store: TableStore, table: str, rows: DataFrame, column: str) -> DataFrame:
+    """Number the rows with the table's next free ids, which count as used from then on."""
+    start = next_free_id(store, table)
+    stored = materialize(rows)
+    numbered, count = concurrently(store.spark, lambda: number_as_written(stored, column, start), stored.count)
+    store.notes[_NEXT_IDS][table] = start + count
+    return numbered
+
+
+def as_new_rows(store: TableStore, table: str, rows: DataFrame, *extra: str) -> DataFrame:
+    """New rows in the layout of a star-schema table, ids included, followed by `extra` columns."""
     key = primary_key(table)
-    start = next_id(store.read(table), key) if table in store else 1
-    return with_row_numbers(conform(rows, STAR[table], *extra).drop(key), key, start)
+    return with_next_ids(store, table, conform(rows, STAR[table], *extra).drop(key), key)
 
 
 def add_dates(store: TableStore, events: DataFrame) -> None:
@@ -78,12 +96,12 @@ def add_categories(store: TableStore, events: DataFrame) -> None:
 def merge_pages(store: TableStore, events: DataFrame) -> None:
     """Add unknown pages, and give known ones the batch's title unless it has none."""
     if "dim_pagina" not in store:
-        store.replace("dim_pagina", with_new_ids(store, "dim_pagina", dimensions.pages(events)))
+        store.replace("dim_pagina", as_new_rows(store, "dim_pagina", dimensions.pages(events)))
         return
     stored, seen = Warehouse.in_store(store).pagina, materialize(dimensions.pages(events))
     titles = seen.select("url", F.col("nombre").alias("title"))
     retitled = stored.join(titles, "url", "left").withColumn("nombre", F.coalesce("title", "nombre"))
-    added = with_new_ids(store, "dim_pagina", seen.join(stored, "url", "left_anti"))
+    added = as_new_rows(store, "dim_pagina", seen.join(stored, "url", "left_anti"))
     store.replace("dim_pagina", union_all([retitled.select(*stored.columns), added]))
 
 
@@ -98,7 +116,7 @@ def merge_products(store: TableStore, events: DataFrame) -> None:
         return price_history.Continuation(stored, price_history.versions(seen))
 
     (kept, added), _ = concurrently(store.spark, history, partial(add_categories, store, events))
-    added = with_new_ids(store, "dim_producto", with_category_ids(store, added))
+    added = as_new_rows(store, "dim_producto", with_category_ids(store, added))
     store.replace("dim_producto", union_all([kept, added]))
 
 
@@ -118,7 +136,7 @@ def add_sales(store: TableStore, events: DataFrame, matching: Matching = STANDAR
     """Append the batch's sales and return them, each followed by the `TOUCH` that it came from."""
     warehouse = Warehouse.in_store(store)
     rows = facts.with_dimension_ids(facts.sales(explode_items(events), warehouse.producto), warehouse, matching)
-    sold = with_new_ids(store, "fact_ventas", rows, *facts.TOUCH)
+    sold = as_new_rows(store, "fact_ventas", rows, *facts.TOUCH)
     store.append("fact_ventas", sold.drop(*facts.TOUCH))
     return sold
 
@@ -137,7 +155,7 @@ def add_events(
     rows = facts.with_page_ids(rows, warehouse)
     # Sorting within each task needs no shuffle and lets reports skip most of a file by type or date.
     rows = facts.events(rows, items, spans, sold, matching).sortWithinPartitions("tipo", "fecha_id")
-    added = with_new_ids(store, "fact_eventos", rows, *extra)
+    added = as_new_rows(store, "fact_eventos", rows, *extra)
     store.append("fact_eventos", added.select(*STAR["fact_eventos"].names))
     return added
 
@@ -145,4 +163,4 @@ def add_events(
 def _add_unknown(store: TableStore, table: str, members: DataFrame, key: Sequence[str]) -> None:
     known = Warehouse.in_store(store)[table].select(*key)
     unknown = lookup(members, known, key, "left_anti", nulls_match=True)
-    store.append(table, with_new_ids(store, table, unknown))
+    store.append(table, as_new_rows(store, table, unknown))

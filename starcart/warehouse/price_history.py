@@ -151,13 +151,14 @@ def periods(history: DataFrame, *columns: str) -> DataFrame:
 
 def disjoint_periods(history: DataFrame) -> DataFrame:
     """`periods` with the `id` for a stored history that may be faulty: in an overlap the highest id wins."""
-    history = history.where(valid_until().isNull() | (valid_until() >= valid_from()))
-    faulty = with_next_start(history).where(overlaps_successor()).select(F.col("sku").alias("item_id"))
-    faulty = materialize(faulty.distinct())
-    spans = periods(history, "id")
-    untangled = highest_cover(
-        lookup(spans, faulty, ["item_id"], "left_semi"), ["item_id"], "event_timestamp", "until", "id"
-    )
+    history = with_next_start(history.where(valid_until().isNull() | (valid_until() >= valid_from())))
+    spans = materialize(periods(history.withColumn("overlaps", overlaps_successor()), "id", "overlaps"))
+    faulty = spans.where(F.col("overlaps")).select("item_id").distinct()
+    spans = spans.drop("overlaps")
+    if faulty.isEmpty():
+        return spans
+    tangled = lookup(spans, faulty, ["item_id"], "left_semi")
+    untangled = highest_cover(tangled, ["item_id"], "event_timestamp", "until", "id")
     return materialize(union_all([lookup(spans, faulty, ["item_id"], "left_anti"), untangled]))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starcart.analytics.queries import country_month_conversion
 from starcart.catalog import queries
+from starcart.functions.clock import WEEK
 from starcart.plans import end_to_end, reports, warehouse_jobs
 from starcart.plans.queries import build_warehouse, export_to_warehouse, publish_analysis_reports
 from starcart.quality import checks, listings
@@ -17,6 +18,7 @@ from starcart.sources.store import TableStore
 from starcart.warehouse import loading, price_history
 from starcart.warehouse.facts import Matching
 from starcart.warehouse.queries import stg_items
+from tests import awkward
 from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, stop, write_tables
 
 
@@ -70,6 +72,20 @@ def test_a_load_keeps_stored_facts_and_takes_the_highest_valid_version(spark, aw
     assert set(added) == set(expected) and added >= Counter(expected)
 
 
+def test_loading_in_order_of_time_gives_the_dimensions_of_one_build(spark, awkward_dir, built_warehouse, tmp_path):
+    flat, early = flat_events(spark, awkward_dir), F.col("event_timestamp") < awkward.START + WEEK
+    for batch in (flat.where(early), flat.where(~early)):
+        assert warehouse_jobs.load_batch(batch, TableStore(spark, tmp_path))
+
+    loaded = open_warehouse(spark, tmp_path)
+    checks.validate(loaded)
+    for table in ("dim_fecha", "dim_usuario", "dim_dispositivo", "dim_categoria"):
+        assert_same_rows(loaded[table].drop("id"), built_warehouse[table].drop("id"))
+    histories = [each.producto.where("sku IS NOT NULL") for each in (loaded, built_warehouse)]
+    assert_same_rows(*(history.drop("id", "categoria_id") for history in histories))
+    assert_same_rows(loaded.ventas.select("venta_id"), built_warehouse.ventas.select("venta_id"))
+
+
 @pytest.mark.parametrize(
     "name",
     ["insert_new_fechas", "insert_new_usuarios", "insert_new_categorias", "upsert_pagina", "merge_producto_history"],
