@@ -159,7 +159,7 @@ def show_command(spark: SparkSession, table: str) -> DataFrame:
 
 
 def unused_command(spark: SparkSession, store: str) -> None:
-    """List the folders that a store no longer needs. Nothing is deleted."""
+    """List the folders and files that a store no longer needs. Nothing is deleted."""
     for path in TableStore(spark, store).unused_paths():
         print(path)
 

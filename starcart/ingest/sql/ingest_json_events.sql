@@ -5,7 +5,7 @@ WITH fields AS (
            document ->> 'event_name' AS event_name, document ->> 'user_pseudo_id' AS user_pseudo_id,
            json_array_length(document, '$.event_params')::INT AS param_count
     FROM ${line_documents}
-), judged AS (
+), classified AS (
     SELECT line_id,
            CASE WHEN document IS NULL THEN 'malformed'
                 WHEN json_type(document, '$.event_params') IS DISTINCT FROM 'ARRAY' THEN 'missing_params'
@@ -15,6 +15,6 @@ WITH fields AS (
            * EXCLUDE (line_id, document)
     FROM fields
 )
-SELECT * FROM judged WHERE status = 'ok'
+SELECT * FROM classified WHERE status = 'ok'
 UNION ALL BY NAME
-SELECT line_id, status FROM judged WHERE status <> 'ok'
+SELECT line_id, status FROM classified WHERE status <> 'ok'

@@ -39,9 +39,9 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def distinct_values(rows: DataFrame, partition: Column) -> list:
-    """The partitions, such as days or ranges of ids, that the rows fall into."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+def distinct_values(rows: DataFrame, place: Column) -> list:
+    """The places that the rows are stored in or belong to, such as files, days or weeks."""
+    return [row[0] for row in rows.select(place).distinct().collect()]
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "tabla") -> DataFrame:

@@ -2,9 +2,9 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones are safe, and an append that
 is retried doubles them. Jobs therefore write every change to a new folder and then publish a small
-JSON file that lists the folders of each table:
+JSON file that lists the folders, or single files, of each table:
 
-    <root>/<table>/<write id>/[part=<value>/]*.parquet
+    <root>/<table>/<write id>/[store_part=<value>/]*.parquet
     <root>/_commits/0000000007.json
 
 Readers follow the highest commit. A job that stops halfway leaves only folders that no commit
@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +32,8 @@ from starcart.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-_PART = "part"
+_PART = "store_part"
+_WRITE_FOLDER = re.compile(r".+/[0-9a-f]{32}")
 
 
 class TableStore:
@@ -57,11 +61,11 @@ class TableStore:
 
     def partitions(self, table: str) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted({_partition_of(folder) for folder in self._folders(table)} - {""})
+        return sorted({_partition_of(entry) for entry in self._entries(table)} - {""})
 
     def paths(self, table: str, partitions: Iterable[Any] | None = None) -> list[str]:
-        """The plain Parquet folders that make up the table, or the given partitions of it."""
-        return [f"{self.root.path}/{folder}" for folder in self._folders(table, partitions)]
+        """The plain Parquet folders and files that make up the table, or the given partitions of it."""
+        return [f"{self.root.path}/{entry}" for entry in self._entries(table, partitions)]
 
     def read(
         self, table: str, partitions: Iterable[Any] | None = None, default: T.StructType | None = None
@@ -69,42 +73,39 @@ class TableStore:
         """The table's rows. One that was never written is empty if a `default` schema is given."""
         if table not in self and default is None:
             raise FileNotFoundError(f"no table {table} in {self.root.path}")
-        return self._read(self._schema(table) if table in self else default, self._folders(table, partitions))
+        return self._read(self._schema(table) if table in self else default, self._entries(table, partitions))
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Make `rows` the whole table. `partition` is an integer or a date to divide it by."""
         self._write(table, rows, partition, keep=[])
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add `rows` to the table, creating it if need be."""
-        self._write(table, rows, partition, keep=self._folders(table))
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, values: Iterable[Any]
+    def append(
+        self, table: str, rows: DataFrame, partition: Column | None = None, replacing: Iterable[str] = ()
     ) -> None:
-        """Put `rows` in place of the partitions with these values; the others are not touched."""
-        outgoing = set(map(str, values))
-        keep = [folder for folder in self._folders(table) if _partition_of(folder) not in outgoing]
-        self._write(table, rows, partition, keep)
+        """Add `rows` to the table, creating it if need be, and leave out the files that they are `replacing`."""
+        outgoing = {file[file.rindex(f"/{table}/") + 1 :] for file in replacing}
+        split_up = {posixpath.dirname(file) for file in outgoing}
+        entries = [entry for entry in self._entries(table) if entry not in split_up]
+        for folder in split_up.intersection(self._entries(table)):
+            entries += [f"{folder}/{name}" for name in (self.root / folder).names() if name.endswith(".parquet")]
+        self._write(table, rows, partition, keep=[entry for entry in entries if entry not in outgoing])
 
     def replace_both(self, rows: DataFrame, flag: str, if_true: str, if_false: str) -> None:
         """Divide `rows` between two tables in one pass, by a boolean column that is itself not stored."""
         self._write(if_true, rows.withColumnRenamed(flag, _PART), F.col(_PART), keep=[], rebalance=False)
-        written = self._tables[if_true]
-        for table, side in ((if_true, "true"), (if_false, "false")):
-            folders = [folder for folder in written["folders"] if _partition_of(folder) == side]
-            self._tables[table] = written | {"folders": folders}
+        sides = {if_true: self._entries(if_true, ["true"]), if_false: self._entries(if_true, ["false"])}
+        self._tables |= {table: self._tables[if_true] | {"entries": entries} for table, entries in sides.items()}
 
-    def compact(self, max_appends: int = 32, small_bytes: int = 128 * 2**20) -> None:
-        """Merge the small folders of each table or partition to which many appends were made."""
+    def compact(self, max_appends: int = 32, small_bytes: int = 32 * 2**20) -> None:
+        """Merge what was last added to a table or partition, if that is many small pieces."""
         for table in self.tables():
             by_partition = defaultdict(list)
-            for folder in self._folders(table):
-                by_partition[_partition_of(folder)].append(folder)
-            for value, folders in by_partition.items():
-                recent = folders[-max_appends:]
-                if len(recent) == max_appends and all((self.root / name).size() < small_bytes for name in recent):
-                    keep = [folder for folder in self._folders(table) if folder not in recent]
+            for entry in self._entries(table):
+                by_partition[_partition_of(entry)].append(entry)
+            for value, entries in by_partition.items():
+                recent = entries[-max_appends:]
+                if len(recent) == max_appends and all((self.root / entry).size() < small_bytes for entry in recent):
+                    keep = [entry for entry in self._entries(table) if entry not in recent]
                     rows = self._read(self._schema(table), recent).hint("rebalance")
                     self._write(table, rows, F.lit(value) if value else None, keep, rebalance=False)
 
@@ -121,25 +122,33 @@ class TableStore:
         log.info("committed version %d of %s", self.version, self.root.path)
 
     def unused_paths(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which may be removed while no job is running."""
-        used = {"/".join(folder.split("/")[:2]) for table in self._tables for folder in self._folders(table)}
-        written = [f"{table}/{name}" for table in self.tables() for name in (self.root / table).names()]
-        return [f"{self.root.path}/{folder}" for folder in written if folder not in used]
+        """What superseded and unfinished writes left behind, which may be removed while no job is running."""
+        used = {entry for table in self._tables for entry in self._entries(table)}
+        partly_used = {str(folder) for entry in used for folder in PurePosixPath(entry).parents}
+
+        def unused(entry: str) -> list[str]:
+            if entry in partly_used:
+                return [path for name in (self.root / entry).names() for path in unused(f"{entry}/{name}")]
+            return [] if entry in used else [f"{self.root.path}/{entry}"]
+
+        folders = [f"{table}/{name}" for table in self.tables() for name in (self.root / table).names()]
+        return [path for folder in folders if _WRITE_FOLDER.fullmatch(folder) for path in unused(folder)]
 
     def _schema(self, table: str) -> T.StructType:
         return T.StructType.fromJson(self._tables[table]["schema"])
 
-    def _folders(self, table: str, partitions: Iterable[Any] | None = None) -> list[str]:
-        folders = self._tables[table]["folders"] if table in self else []
+    def _entries(self, table: str, partitions: Iterable[Any] | None = None) -> list[str]:
+        """The table's folders and files, relative to the root."""
+        entries = self._tables[table]["entries"] if table in self else []
         if partitions is None:
-            return folders
+            return entries
         wanted = set(map(str, partitions))
-        return [folder for folder in folders if _partition_of(folder) in wanted]
+        return [entry for entry in entries if _partition_of(entry) in wanted]
 
-    def _read(self, schema: T.StructType, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _read(self, schema: T.StructType, entries: list[str]) -> DataFrame:
+        if not entries:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{entry}" for entry in entries))
 
     def _write(
         self, table: str, rows: DataFrame, partition: Column | None, keep: list[str], rebalance: bool = True
@@ -156,9 +165,9 @@ class TableStore:
             divided = rows.withColumn(_PART, partition)
             (divided.hint("rebalance", _PART) if rebalance else divided).write.partitionBy(_PART).parquet(target.path)
             written = [f"{folder}/{name}" for name in target.names() if name.startswith(f"{_PART}=")]
-        self._tables[table] = {"schema": rows.drop(_PART).schema.jsonValue(), "folders": keep + written}
+        self._tables[table] = {"schema": rows.drop(_PART).schema.jsonValue(), "entries": keep + written}
         log.info("wrote %s", target.path)
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PART}=")[2]
+def _partition_of(entry: str) -> str:
+    return entry.partition(f"/{_PART}=")[2].partition("/")[0]

@@ -2,5 +2,6 @@
 
 Events may come any time late, so nothing here sets a watermark or drops a row. State that would
 grow with the events is kept in partitioned tables rather than in executor memory: a micro-batch
-reads and rewrites only the partitions it affects, and commits them together with its number.
+reads the partitions it may affect, rewrites only the files whose rows change, and commits them
+together with its number.
 """

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starcart.functions.clock import WEEK
+from starcart.operators.frames import union_all
 from starcart.operators.joins import lookup, without_nulls
 from starcart.operators.timeline import nearest
 from starcart.schemas import LONG, STRING, record
 from starcart.session import concurrently
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
+from starcart.streaming.changes import upsert, week_of
 from starcart.streaming.runner import into_store
-from starcart.streaming.upserts import week_of
 from starcart.warehouse.facts import TOUCH, USER_AND_SKU
 
 ADDITIONS = "cart_additions"
@@ -46,22 +47,25 @@ def _settle_carts(store: TableStore, touches: DataFrame) -> None:
     def arrived(name: str) -> DataFrame:
         return without_nulls(touches, TOUCH).where(F.col("event_name") == name).select(*TOUCH)
 
-    stored = store.read(ADDITIONS, weeks, default=SCHEMA).withColumnRenamed("cart_timestamp", "event_timestamp")
-    additions = arrived("add_to_cart").unionByName(stored.select(*TOUCH))
     bought = arrived("purchase")
+    expired = F.col("event_timestamp") < store.notes[_CLOCK] - WEEK
+    stored = store.read(ADDITIONS, weeks, default=SCHEMA).withColumnRenamed("cart_timestamp", "event_timestamp")
+    affected = [
+        arrived("add_to_cart"),
+        lookup(stored, bought.select(*USER_AND_SKU).distinct(), USER_AND_SKU, "left_semi"),
+        stored.where((F.col("status") == "open") & expired),
+    ]
+    additions = union_all(affected).select(*TOUCH).distinct()
+
     bought_before = store.read(_PURCHASES, weeks | {week + 1 for week in weeks}, default=bought.schema)
     purchases = nearest(
         additions, bought.unionByName(bought_before), USER_AND_SKU, "event_timestamp", forward=True, within=WEEK
     )
-    status = (
-        F.when(F.isnotnull("match"), "bought")
-        .when(F.col("event_timestamp") < store.notes[_CLOCK] - WEEK, "abandoned")
-        .otherwise("open")
-    )
-    settled = lookup(additions.distinct(), purchases, TOUCH).select(*TOUCH, "match.event_timestamp", status)
+    status = F.when(F.isnotnull("match"), "bought").when(expired, "abandoned").otherwise("open")
+    settled = lookup(additions, purchases, TOUCH).select(*TOUCH, "match.event_timestamp", status).toDF(*SCHEMA.names)
     concurrently(
         store.spark,
-        lambda: store.replace_partitions(ADDITIONS, settled.toDF(*SCHEMA.names), week_of("cart_timestamp"), weeks),
+        lambda: upsert(store, ADDITIONS, [*USER_AND_SKU, "cart_timestamp"], settled, week_of("cart_timestamp")),
         lambda: store.append(_PURCHASES, bought.distinct(), week_of("event_timestamp")),
     )
 

@@ -18,9 +18,10 @@ from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
+from starcart.streaming.changes import change_rows, week_of, weeks_since
 from starcart.streaming.runner import into_store
-from starcart.streaming.upserts import id_range, upsert, week_of, weeks_since
 from starcart.warehouse import dimensions, loading, price_history
+from starcart.warehouse.price_history import valid_from, valid_until
 from starcart.warehouse.staging import ITEM_NUMBERS, ITEM_TEXTS, explode_items, stage_events
 
 _EVIDENCE = {
@@ -43,7 +44,7 @@ def pages_writer(flat: DataFrame, root: str, warehouse: Warehouse) -> DataStream
     store = TableStore(flat.sparkSession, root)
     if "dim_pagina" not in store:
         unseen = conform(warehouse.pagina.withColumn("event_count", F.lit(0)), _layout("dim_pagina"))
-        store.replace("dim_pagina", unseen, id_range())
+        store.replace("dim_pagina", unseen)
         store.commit()
     return into_store(stage_events(flat).select("url", "page_title"), root, update_pages)
 
@@ -72,7 +73,7 @@ def update_pages(store: TableStore, events: DataFrame) -> None:
     concurrently(
         store.spark,
         lambda: _save(store, "dim_pagina", materialize(pages)),
-        lambda: store.replace(_TITLE_COUNTS, counts.unionByName(lookup(counted, urls, ["url"], "left_anti"))),
+        lambda: change_rows(store, _TITLE_COUNTS, ["url"], urls, counts),
     )
 
 
@@ -90,27 +91,30 @@ def update_users(store: TableStore, events: DataFrame) -> None:
 def update_products(store: TableStore, events: DataFrame) -> DataFrame:
     """Work the events' prices into the history, where a late one may split a version or move its start.
 
-    Returns each `item_id` that gained or lost a version, and the time `since` which that matters.
+    Returns the `item_id` of every new or changed version with the time that it gained, `since` and `until`.
     """
     stored = read_dimension(store, "dim_producto")
     (before, after), _ = concurrently(
         store.spark, lambda: _replay_history(store, stored, events), lambda: loading.add_categories(store, events)
     )
-    key = ["sku", "producto_activo_desde"]
-    details = F.struct(*(name for name in after.columns if name not in key))
-    sides = [before.select(*key, "id", details.alias("old")), after.select(*key, details.alias("new"))]
-    changes = materialize(
-        union_all(sides)
-        .groupBy(*key)
-        .agg(*(F.max(name).alias(name) for name in ("id", "old", "new")))
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-    )
-    current = loading.with_category_ids(store, changes.where("new IS NOT NULL").select(*key, "id", "new.*"))
-    _save(store, "dim_producto", current, retired=changes.where("new IS NULL").select("id"))
-    return (
-        changes.where("old IS NULL OR new IS NULL")
-        .groupBy(F.col("sku").alias("item_id"))
-        .agg(F.min(price_history.valid_from()).alias("since"))
+    by_start, by_end = ["sku", "producto_activo_desde"], ["sku", "precio", "producto_activo_hasta"]
+    details = F.struct(*after.columns)
+    vanished = lookup(before, after.select(*by_start), by_start, "left_anti", nulls_match=True)
+
+    # A version keeps its id if it starts when it did, or if only its start has moved.
+    kept = F.struct("id", valid_until().alias("end"), details.alias("old"))
+    same_start = before.select(*by_start, kept.alias("kept"))
+    same_end = vanished.select(*by_end, F.struct("id", valid_from().alias("start")).alias("moved"))
+    changed = lookup(lookup(after, same_start, by_start, nulls_match=True), same_end, by_end, nulls_match=True)
+    changed = changed.where(~details.eqNullSafe(F.col("kept.old"))).withColumn("id", F.coalesce("kept.id", "moved.id"))
+    changed = materialize(loading.with_category_ids(store, changed))
+    _save(store, "dim_producto", changed, retired=vanished)
+
+    is_new_start = F.isnull("kept")
+    return changed.select(
+        F.col("sku").alias("item_id"),
+        F.when(is_new_start, valid_from()).otherwise(F.col("kept.end")).alias("since"),
+        F.coalesce(F.when(is_new_start, F.col("moved.start")), valid_until()).alias("until"),
     )
 
 
@@ -127,7 +131,7 @@ def _replay_history(store: TableStore, stored: DataFrame, events: DataFrame) ->
     if _SIGHTINGS in store:
         weeks = weeks_since(store, _SIGHTINGS, seen.agg(F.min("event_timestamp")).first()[0])
         recent = lookup(store.read(_SIGHTINGS, weeks), since, ["item_id"], "inner", nulls_match=True)
-        settled = price_history.as_sightings(before.where(price_history.valid_from() < F.col("since")))
+        settled = price_history.as_sightings(before.where(valid_from() < F.col("since")))
         relevant = union_all([seen, recent.where("event_timestamp >= since"), settled])
         relevant = materialize(price_history.sightings(relevant))
     after, _ = concurrently(
@@ -143,7 +147,8 @@ def _layout(table: str) -> T.StructType:
 
 
 def _save(store: TableStore, table: str, rows: DataFrame, retired: DataFrame | None = None) -> None:
-    """Upsert dimension rows by id, giving a new one to those that have none."""
+    """Upsert dimension rows by id, giving a new one to those that have none, and remove the `retired`."""
     added = loading.as_new_rows(store, table, rows.where("id IS NULL"), *_EVIDENCE[table].names)
     changed = conform(rows.where("id IS NOT NULL"), _layout(table))
-    upsert(store, table, changed.unionByName(added), ["id"], id_range(), retired)
+    removed = changed if retired is None else changed.select("id").union(retired.select("id"))
+    change_rows(store, table, ["id"], removed, changed.unionByName(added))

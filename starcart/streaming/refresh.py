@@ -4,7 +4,7 @@ After every micro-batch the eight tables equal a full build from all events so f
 values of their ids. Fact rows carry the user, SKU and time they came from, so that those which a
 batch affects can be found and linked again:
 
-* a new or moved price version changes the product of the SKU's sales and of its later events;
+* a new or moved price version changes the product of the SKU's sales and of its events in that time;
 * a new sale becomes the sale of its buyer's events in the week before, and of those naming its order.
 """
 
@@ -12,20 +12,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starcart.operators.frames import conform, union_all
+from starcart.operators.frames import conform, distinct_values, union_all
 from starcart.operators.joins import lookup, without_nulls
 from starcart.schemas import STAR
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
+from starcart.streaming.changes import change_rows, week_of
 from starcart.streaming.dimensions import update_pages, update_products, update_users
 from starcart.streaming.runner import into_store
-from starcart.streaming.upserts import upsert, week_of, weeks_since
 from starcart.warehouse import facts, loading, price_history
 from starcart.warehouse.facts import ORDER_LINE, TOUCH, USER_AND_SKU
 from starcart.warehouse.staging import explode_items, stage_events
@@ -33,7 +33,7 @@ from starcart.warehouse.staging import explode_items, stage_events
 _ORIGIN = ["orden_id", *TOUCH]
 _FIXED_IDS = ["dispositivo_id", "fecha_id", "pagina_id", "usuario_id"]
 
-# When each order line was named by an event, since that may be any time before its sale arrives.
+# In which weeks each order line was named by an event, since that may be any time before its sale arrives.
 _ORDER_MENTIONS = "order_mentions"
 
 
@@ -54,11 +54,11 @@ def refresh(store: TableStore, staged: DataFrame) -> None:
     items = loading.with_next_ids(store, "items", items.select(*_ORIGIN, *_FIXED_IDS, *measures), "item_key")
 
     linkable = _refresh_sales(store, items, repriced)
-    pending = items.select("item_key", *_ORIGIN, *_FIXED_IDS, "event_name")
-    if "fact_eventos" in store:
-        pending = materialize(pending.unionByName(_outdated_items(store, repriced, linkable)))
-    mentions = without_nulls(items, ORDER_LINE).groupBy(*ORDER_LINE).agg(F.min("event_timestamp").alias("since"))
-    concurrently(store.spark, partial(_link_events, store, pending), partial(store.append, _ORDER_MENTIONS, mentions))
+    outdated = _outdated_rows(store, repriced, linkable) if "fact_eventos" in store else None
+    mentions = without_nulls(items, ORDER_LINE).select(*ORDER_LINE, week_of("event_timestamp").alias("week")).distinct()
+    concurrently(
+        store.spark, lambda: _link_events(store, items, outdated), lambda: store.append(_ORDER_MENTIONS, mentions)
+    )
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
@@ -84,42 +84,63 @@ def _refresh_sales(store: TableStore, items: DataFrame, repriced: DataFrame) ->
     history = Warehouse.in_store(store).producto
     added = facts.sales(items, history).withColumn("venta_id", F.col("item_key"))
     added = conform(added, STAR["fact_ventas"], *TOUCH)
-    stored = lookup(store.read("fact_ventas", default=added.schema), repriced, ["item_id"], "left_semi")
+    stored = store.read("fact_ventas", default=added.schema)
+    stored = lookup(stored, repriced.select("item_id").distinct(), ["item_id"], "left_semi")
     moved = facts.with_current_product(stored.withColumnRenamed("producto_id", "old_product"), history)
-    changed = materialize(union_all([added, moved.where("NOT producto_id <=> old_product")]))
-    upsert(store, "fact_ventas", changed.drop("old_product"), ["venta_id"], week_of("event_timestamp"))
+    moved = moved.where("NOT producto_id <=> old_product").withColumn("moved", F.lit(True))
+    changed = materialize(union_all([added, moved]))
+    rows = changed.select(*added.columns)
+    change_rows(store, "fact_ventas", ["venta_id"], changed.where("moved"), rows, week_of("event_timestamp"))
     return changed.where("producto_id IS NOT NULL AND old_product IS NULL")
 
 
-def _outdated_items(store: TableStore, repriced: DataFrame, linkable: DataFrame) -> DataFrame:
-    """The stored event items whose product version or sale may have changed."""
-    lead_ups = linkable.groupBy(*USER_AND_SKU).agg(
-        (F.min("event_timestamp") - facts.STANDARD.link_window).alias("lead_up"),
-        F.max("event_timestamp").alias("sold"),
-    )
-    lines = linkable.select(*ORDER_LINE, F.lit(True).alias("ordered")).distinct()
-    mentions = lookup(store.read(_ORDER_MENTIONS), lines, ORDER_LINE, "left_semi")
-    starts = union_all([repriced, mentions, lead_ups.withColumnRenamed("lead_up", "since")])
-
-    rows = store.read("fact_eventos", weeks_since(store, "fact_eventos", starts.agg(F.min("since")).first()[0]))
-    for changes, key in ((repriced, ["item_id"]), (lead_ups, USER_AND_SKU), (lines, ORDER_LINE)):
-        rows = lookup(rows, changes, key)
-    return (
-        rows.where("event_timestamp >= since OR event_timestamp BETWEEN lead_up AND sold OR ordered")
-        .select("item_key", *_ORIGIN, *_FIXED_IDS, F.col("tipo").alias("event_name"))
-        .distinct()
-    )
+def _outdated_rows(store: TableStore, repriced: DataFrame, linkable: DataFrame) -> DataFrame:
+    """The stored event rows whose product version or sale may have changed, found week by week."""
+    stored_weeks = F.lit(store.partitions("fact_eventos")).cast("array<bigint>")
+
+    def weeks_between(first: Column, last: Column) -> Column:
+        """A row for each stored week that overlaps the time from `first` to `last`, which is null if open."""
+        weeks = F.filter(stored_weeks, lambda week: week.between(week_of(first), F.coalesce(week_of(last), week)))
+        return F.explode(weeks).alias("week")
+
+    sold_at = F.col("event_timestamp")
+    reasons = {
+        "repriced": repriced.select("item_id", weeks_between(F.col("since"), F.col("until"))),
+        "bought": linkable.select(*USER_AND_SKU, weeks_between(sold_at - facts.STANDARD.link_window, sold_at)),
+        "ordered": lookup(store.read(_ORDER_MENTIONS), linkable.select(*ORDER_LINE).distinct(), ORDER_LINE, "inner"),
+    }
+    weeks = distinct_values(union_all(reasons.values()), F.col("week"))
+    rows = store.read("fact_eventos", weeks).withColumn("week", week_of("event_timestamp"))
+    return materialize(_matching_any(rows, reasons))
 
 
-def _link_events(store: TableStore, items: DataFrame) -> None:
-    """Write the items' rows of the event fact, in place of any that they had."""
-    sold = store.read("fact_ventas")
-    for flag, key in (("same_buyer", USER_AND_SKU), ("same_order", ORDER_LINE)):
-        sold = lookup(sold, items.select(*key, F.lit(True).alias(flag)).distinct(), key)
-    sold = materialize(sold.where("same_buyer OR same_order").select("venta_id", "producto_id", *_ORIGIN))
+def _link_events(store: TableStore, new_items: DataFrame, outdated: DataFrame | None) -> None:
+    """Add the new items to the event fact and link the outdated rows again; those that stay the same stay put."""
+    items = new_items.select("item_key", *_ORIGIN, *_FIXED_IDS, "event_name")
+    if outdated is not None:
+        relinked = outdated.withColumnRenamed("tipo", "event_name").select(*items.columns)
+        items = materialize(items.union(relinked.distinct()))
 
+    relevant = {"same_buyer": items.select(*USER_AND_SKU), "same_order": items.select(*ORDER_LINE)}
+    sold = materialize(_matching_any(store.read("fact_ventas").select("venta_id", "producto_id", *_ORIGIN), relevant))
     spans = price_history.periods(Warehouse.in_store(store).producto, "id")
     spans = lookup(spans, items.select("item_id").distinct(), ["item_id"], "left_semi")
     rows = facts.events(facts.with_exact_sales(items, sold), items, spans, sold)
-    rows = loading.as_new_rows(store, "fact_eventos", rows, "item_key", *_ORIGIN)
-    upsert(store, "fact_eventos", rows, ["item_key"], week_of("event_timestamp"))
+
+    def numbered(added: DataFrame) -> DataFrame:
+        return loading.as_new_rows(store, "fact_eventos", added, "item_key", *_ORIGIN)
+
+    if outdated is None:
+        store.append("fact_eventos", numbered(rows), week_of("event_timestamp"))
+        return
+    rows, link = materialize(rows), ["item_key", "venta_id", "producto_id"]
+    removed = lookup(outdated, rows, link, "left_anti", nulls_match=True)
+    added = lookup(rows, outdated, link, "left_anti", nulls_match=True)
+    change_rows(store, "fact_eventos", ["evento_id"], removed, numbered(added), week_of("event_timestamp"))
+
+
+def _matching_any(rows: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """The rows that agree with a row of at least one of the named key tables in all its columns."""
+    for name, table in keys.items():
+        rows = lookup(rows, table.distinct().withColumn(name, F.lit(True)), table.columns)
+    return rows.where(F.coalesce(*keys)).drop(*keys)

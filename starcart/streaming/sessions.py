@@ -13,8 +13,8 @@ from starcart.operators.joins import lookup
 from starcart.schemas import LONG, STRING, record
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
+from starcart.streaming.changes import change_rows, week_of, weeks_since
 from starcart.streaming.runner import into_store
-from starcart.streaming.upserts import upsert, week_of, weeks_since
 
 GAP = 30 * MINUTE
 
@@ -51,7 +51,7 @@ def _extend_sessions(store: TableStore, instants: DataFrame, gap: int) -> None:
         .select(*SCHEMA.names)
     )
     merged = _join_adjacent(fragments.unionByName(nearby), gap)
-    upsert(store, SESSIONS, merged, SCHEMA.names[:2], week_of("last_timestamp"), retired=nearby)
+    change_rows(store, SESSIONS, ["user_pseudo_id", "first_timestamp"], nearby, merged, week_of("last_timestamp"))
 
 
 def _join_adjacent(spans: DataFrame, gap: int) -> DataFrame:

@@ -13,8 +13,8 @@ from starcart.functions.text import blank_as_null
 from starcart.schemas import DATE, DOUBLE, LONG, MONEY_TOTAL, STRING, TIMESTAMP, record
 from starcart.sources.datasets import Warehouse
 from starcart.sources.store import TableStore
+from starcart.streaming.changes import upsert, week_of
 from starcart.streaming.runner import into_store
-from starcart.streaming.upserts import upsert, week_of
 
 FUNNEL_COUNTS = {"views": "view_item", "carts": "add_to_cart", "checkouts": "begin_checkout", "purchases": "purchase"}
 
@@ -43,7 +43,7 @@ def hourly_funnel_writer(raw: DataFrame, root: str) -> DataStreamWriter:
     )
 
     def apply(store: TableStore, changed: DataFrame) -> None:
-        upsert(store, HOURLY_FUNNEL, changed, key, week_of(F.unix_micros("hour_start")))
+        upsert(store, HOURLY_FUNNEL, key, changed, week_of(F.unix_micros("hour_start")))
 
     return into_store(totals, root, apply).outputMode("update")
 

@@ -15,6 +15,7 @@ from starcart.sources.datasets import flat_events, raw_events, read_table
 from starcart.sources.files import Location
 from starcart.sources.scratch import materialize, scratch_scope, shared_folder
 from starcart.sources.store import TableStore
+from starcart.streaming.changes import change_rows
 from tests.support import Stopped, arrow_table, assert_same_rows, frame, stop
 
 
@@ -36,18 +37,19 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
         second.commit()
 
 
-def test_replacing_partitions_leaves_the_others_and_deletes_nothing(spark, tmp_path):
-    store, third = TableStore(spark, tmp_path), F.col("id") % 3
-    store.replace("numbers", spark.range(1))
-    superseded = store.paths("numbers")
-    store.replace("numbers", spark.range(9), third)
-    untouched = store.paths("numbers", [2])
-    store.replace_partitions("numbers", spark.range(30, 31), third, [0, 1])
-
-    assert_same_rows(store.read("numbers"), [(2,), (5,), (8,), (30,)])
-    assert store.paths("numbers", [2]) == untouched
-    assert store.unused_paths() == superseded
-    assert Path(superseded[0]).exists()
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_change_rewrites_only_the_file_it_concerns_and_deletes_nothing(spark, tmp_path, settings, partitioned):
+    settings({"spark.sql.files.maxRecordsPerFile": "2"})
+    store, half = TableStore(spark, tmp_path / "with space"), F.col("id") % 2 if partitioned else None
+    store.replace("numbers", spark.range(12), half)
+    before = set(store.read("numbers").inputFiles())
+    (tmp_path / "with space" / "numbers" / "notes.txt").write_text("not the store's")
+    change_rows(store, "numbers", ["id"], spark.range(4, 5), spark.range(30, 31), half)
+
+    assert_same_rows(store.read("numbers"), [(number,) for number in [*range(12), 30] if number != 4])
+    (replaced,) = before - set(store.read("numbers").inputFiles())
+    (unused,) = (Path(path) for path in store.unused_paths() if not path.endswith("_SUCCESS"))
+    assert unused.name == Path(replaced).name and unused.exists()
 
 
 @pytest.mark.parametrize("partitioned", [False, True])

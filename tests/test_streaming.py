@@ -10,6 +10,7 @@ from starcart.sources.store import TableStore
 from starcart.streaming import sessions
 from starcart.streaming.jobs import run_job
 from starcart.streaming.queries import stream_cart_abandonment, stream_price_history, stream_sessions
+from starcart.warehouse.price_history import valid_from
 from tests import star
 from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, write_tables
 
@@ -117,9 +118,12 @@ def test_a_cart_is_abandoned_by_the_clock_and_rescued_by_a_late_purchase(spark,
     assert_same_rows(feed.deliver([event("purchase", 5 + WEEK)]), [("u", "A", 5, 5 + WEEK, "bought")])
 
 
-def test_late_prices_split_a_version_and_move_its_start(spark, tmp_path):
+def test_late_prices_move_the_start_of_a_version_and_split_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, stream_price_history, "raw_events")
     assert feed.deliver([event("x", 10, price="5"), event("x", 3 * WEEK, price="5")]).count() == 1
-    history = feed.deliver([event("x", 2, price="5.00"), event("x", WEEK, price="6")])
+    feed.deliver([event("x", 2, price="5.00")])
+    assert_same_rows(open_warehouse(spark, feed.output).producto.select("id", valid_from()), [(1, 2)])
+
+    history = feed.deliver([event("x", WEEK, price="6")])
     starts = history.selectExpr("int(precio)", "unix_micros(producto_activo_desde)", "is_current")
     assert_same_rows(starts, [(5, 2, False), (6, WEEK, False), (5, 3 * WEEK, True)])
