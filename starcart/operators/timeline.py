@@ -1,28 +1,39 @@
-"""Looking backwards and forwards along each key's timeline without sorting a key in one task.
+"""Looking backwards and forwards along each key's timeline without sorting a busy key in one task.
 
-A window partitioned by user or SKU hands a popular key to a single task. The operators here cut
-every timeline into slices of ten minutes instead. A first window works inside each slice; a second
-one sees a single summary row per slice and carries values across the boundaries. Neither is larger
-than the clock allows, whatever a key's share of the table: one holds the distinct instants of ten
-minutes, the other 53,000 rows per year of history.
+A window partitioned by user or SKU hands a popular key to a single task. The operators here first
+count the keys and cut the timelines of the busy ones into slices of ten minutes. One window then
+works inside each slice, or on the whole timeline of an ordinary key. A second one sees a single
+summary row per slice and carries values across the boundaries. For a busy key neither is larger than
+the clock allows: one holds the distinct instants of ten minutes, the other 53,000 rows per year.
 
-Times are epoch microseconds. Inputs are read twice, so pass stored rows rather than a costly plan.
+Times are epoch microseconds. Inputs are read several times, so pass stored rows rather than a costly plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starcart.functions.clock import MINUTE, period_number
 from starcart.operators.frames import union_all
-from starcart.operators.joins import without_nulls
+from starcart.operators.joins import lookup, without_nulls
 from starcart.operators.numbering import with_row_numbers
 
-SLICE_LENGTH = 10 * MINUTE
-SLICE_ROWS = 50_000
+
+class Slicing(NamedTuple):
+    """Which timelines are cut, and how finely. This affects only how work is divided, never a result."""
+
+    length: int = 10 * MINUTE
+    busy_rows: int = 20_000
+    # Bounds the list that goes to every task. A key that misses it has under 1/50,000 of the rows.
+    max_keys: int = 50_000
+
+
+BY_TIME = Slicing()
+BY_ROW_NUMBER = Slicing(length=20_000)
 
 
 def with_neighbour(
@@ -32,21 +43,21 @@ def with_neighbour(
     name: str,
     value: Column,
     forward: bool = False,
-    slice_length: int = SLICE_LENGTH,
+    slicing: Slicing = BY_TIME,
 ) -> DataFrame:
     """Add `name`: the `value` of the key's previous row, or of its next one if `forward`.
 
     This is `lag` or `lead` for one row per key and `time`. Rows with a null key form a timeline of their own.
     """
     step, outermost = (F.lead, F.min_by) if forward else (F.lag, F.max_by)
-    sliced = rows.withColumns({"_slice": period_number(F.col(time), slice_length), "_value": value})
+    sliced = _with_slice(rows, keys, F.col(time), slicing).withColumn("_value", value)
 
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
     handovers = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where("_slice IS NOT NULL")
+        .groupBy(*keys, "_slice")
         .agg(outermost("_value", time).alias("_value"))
         .withColumns({"_value": step("_value").over(across_slices), "_side": F.lit(1 if forward else -1)})
-        .where("_value IS NOT NULL")
     )
 
     # Each slice gets one stand-in row at its edge, holding the value from the adjoining slice.
@@ -66,14 +77,14 @@ def with_sorted_neighbour(
     name: str,
     value: Column,
     forward: bool = False,
-    slice_rows: int = SLICE_ROWS,
+    slicing: Slicing = BY_ROW_NUMBER,
 ) -> DataFrame:
     """`with_neighbour` for any unique `order`, such as a time that any number of rows may share and an id.
 
     It costs one more shuffle: the rows are sorted and numbered, and the numbers serve as the clock.
     """
     numbered = with_row_numbers(rows.orderBy(*keys, *order), "_place")
-    return with_neighbour(numbered, keys, "_place", name, value, forward, slice_rows).drop("_place")
+    return with_neighbour(numbered, keys, "_place", name, value, forward, slicing).drop("_place")
 
 
 def nearest(
@@ -83,7 +94,7 @@ def nearest(
     time: str,
     forward: bool = False,
     within: int | None = None,
-    slice_length: int = SLICE_LENGTH,
+    slicing: Slicing = BY_TIME,
 ) -> DataFrame:
     """For each distinct key and time of `probes`, the key's latest mark at or before that time.
 
@@ -95,28 +106,46 @@ def nearest(
     probe rows, and any number of copies of one, then never pass through a window.
     """
     details = [column for column in marks.columns if column not in (*keys, time)]
+    asked = probes.select(*keys, time, F.lit(True).alias("_probe"))
+    offered = marks.select(*keys, time, F.lit(False).alias("_probe"), F.struct(time, *details).alias("match"))
     # Looking forward is looking backward on a mirrored clock.
     clock = F.bitwise_not(time) if forward else F.col(time)
-    in_slice = period_number(clock, slice_length).alias("_slice")
-    asked = without_nulls(probes, keys).select(*keys, in_slice, time, F.lit(True).alias("_probe"))
-    offered = without_nulls(marks, keys).select(*keys, in_slice, time, F.struct(time, *details).alias("match"))
-
-    def answer(probes_and_marks: list[DataFrame], window: WindowSpec) -> DataFrame:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = union_all(probes_and_marks).withColumn("match", F.last("match", ignorenulls=True).over(so_far))
-        return rows.where("_probe AND match IS NOT NULL").drop("_probe")
+    points = _with_slice(without_nulls(union_all([asked, offered]), keys), keys, clock, slicing)
 
+    busy, cell = points.where("_slice IS NOT NULL"), [*keys, "_slice", "_probe"]
+    busy_probes = busy.where("_probe").select(*cell, time)
+    busy_marks = busy.where("NOT _probe")
+    last_mark = F.min(F.struct(F.bitwise_not(clock), "match"))["match"]
     # Each probed slice is handed the last mark of the slices before it.
-    last_mark = F.min(F.struct(F.bitwise_not(clock), "match"))["match"].alias("match")
-    handovers = answer(
-        [asked.drop(time).distinct(), offered.groupBy(*keys, "_slice").agg(last_mark)],
-        Window.partitionBy(*keys).orderBy("_slice", F.asc_nulls_last("_probe")),
+    handovers = _answer_probes(
+        [busy_probes.drop(time).distinct(), busy_marks.groupBy(*cell).agg(last_mark.alias("match"))],
+        Window.partitionBy(*keys).orderBy("_slice", F.desc("_probe")),
     )
     # A handover has no time of its own, so it sorts before everything else in its slice.
-    found = answer(
-        [asked.distinct(), offered.groupBy(*keys, "_slice", time).agg(F.min("match").alias("match")), handovers],
-        Window.partitionBy(*keys, "_slice").orderBy(clock.asc_nulls_first(), F.asc_nulls_first("_probe")),
-    ).drop("_slice")
-    if within is None:
-        return found
-    return found.where(F.try_subtract(F.col("match")[time], F.col(time)).between(-within, within))
+    found = _answer_probes(
+        [
+            points.where("_slice IS NULL"),
+            busy_probes.distinct(),
+            busy_marks.groupBy(*cell, time).agg(F.min("match").alias("match")),
+            handovers,
+        ],
+        Window.partitionBy(*keys, "_slice").orderBy(clock.asc_nulls_first(), "_probe", F.desc("match")),
+    )
+    if within is not None:
+        found = found.where(F.try_subtract(F.col("match")[time], F.col(time)).between(-within, within))
+    return found.distinct().drop("_slice")
+
+
+def _answer_probes(probes_and_marks: list[DataFrame], window: WindowSpec) -> DataFrame:
+    """The probes that come after a mark in the window's order, each with the last such mark as its `match`."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = union_all(probes_and_marks).withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+    return rows.where("_probe AND match IS NOT NULL").drop("_probe")
+
+
+def _with_slice(rows: DataFrame, keys: Sequence[str], clock: Column, slicing: Slicing) -> DataFrame:
+    """Add `_slice`: the number of the row's slice if its key is a busy one, else null."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > slicing.busy_rows)
+    busiest = counts.orderBy(F.desc("_rows")).limit(slicing.max_keys).toArrow()
+    rows = lookup(rows, rows.sparkSession.createDataFrame(busiest, counts.schema), keys, nulls_match=True)
+    return rows.withColumn("_slice", F.when(F.isnotnull("_rows"), period_number(clock, slicing.length))).drop("_rows")

@@ -55,7 +55,7 @@ def _settle_carts(store: TableStore, touches: DataFrame) -> None:
         lookup(stored, bought.select(*USER_AND_SKU).distinct(), USER_AND_SKU, "left_semi"),
         stored.where((F.col("status") == "open") & expired),
     ]
-    additions = union_all(affected).select(*TOUCH).distinct()
+    additions = materialize(union_all(affected).select(*TOUCH).distinct())
 
     bought_before = store.read(_PURCHASES, weeks | {week + 1 for week in weeks}, default=bought.schema)
     purchases = nearest(

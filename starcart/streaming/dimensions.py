@@ -132,8 +132,7 @@ def _replay_history(store: TableStore, stored: DataFrame, events: DataFrame) ->
         weeks = weeks_since(store, _SIGHTINGS, seen.agg(F.min("event_timestamp")).first()[0])
         recent = lookup(store.read(_SIGHTINGS, weeks), since, ["item_id"], "inner", nulls_match=True)
         settled = price_history.as_sightings(before.where(valid_from() < F.col("since")))
-        relevant = union_all([seen, recent.where("event_timestamp >= since"), settled])
-        relevant = materialize(price_history.sightings(relevant))
+        relevant = price_history.sightings(union_all([seen, recent.where("event_timestamp >= since"), settled]))
     after, _ = concurrently(
         store.spark,
         lambda: price_history.versions(relevant),

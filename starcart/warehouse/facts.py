@@ -79,10 +79,8 @@ def next_sales(items: DataFrame, sold: DataFrame, *columns: str, matching: Match
     It holds the sale's `event_timestamp`, `orden_id` and `columns`; of simultaneous sales the lowest
     in that order is taken. Sales beyond the link window do not count.
     """
-    # Most items are never bought by their user; leaving those out first spares them every later shuffle.
-    probes = lookup(items.select(*TOUCH), sold.select(*USER_AND_SKU).distinct(), USER_AND_SKU, "left_semi")
     marks = sold.select(*TOUCH, "orden_id", *columns)
-    found = nearest(probes, marks, USER_AND_SKU, "event_timestamp", forward=True, within=matching.link_window)
+    found = nearest(items, marks, USER_AND_SKU, "event_timestamp", forward=True, within=matching.link_window)
     return found.withColumnRenamed("match", "next_sale")
 
 

@@ -52,7 +52,7 @@ def sightings(items: DataFrame) -> DataFrame:
 def versions(seen: DataFrame) -> DataFrame:
     """The history that `sightings` give. Items without an id form one history together."""
     timeline = (["item_id"], "event_timestamp")
-    changes = with_neighbour(seen, *timeline, "previous_price", F.col("price"))
+    changes = with_neighbour(materialize(seen), *timeline, "previous_price", F.col("price"))
     changes = materialize(changes.where(~F.col("price").eqNullSafe(F.col("previous_price"))))
     return with_neighbour(changes, *timeline, "next_start", F.col("event_timestamp"), forward=True).select(
         F.col("item_id").alias("sku"),

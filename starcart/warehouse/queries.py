@@ -60,7 +60,7 @@ def dim_categoria(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_producto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history of the flat events, with each version's category by name."""
-    seen = materialize(price_history.sightings(_items(spark, data_dir)))
+    seen = price_history.sightings(_items(spark, data_dir))
     return with_row_numbers(price_history.versions(seen), "id")
 
 

@@ -15,12 +15,17 @@ from starcart.operators.itemsets import frequent_itemsets
 from starcart.operators.joins import join_many, lookup
 from starcart.operators.markov import success_without_return
 from starcart.operators.numbering import with_row_numbers
-from starcart.operators.timeline import nearest, with_neighbour, with_sorted_neighbour
+from starcart.operators.timeline import Slicing, nearest, with_neighbour, with_sorted_neighbour
 from tests.support import assert_same_rows, frame
 
 TIMED = "key string, time bigint, tag int"
 
 
+@pytest.fixture(params=[0, 1, 3], ids=["no key sliced", "one key sliced", "all keys sliced"])
+def slicing(request):
+    return Slicing(length=7, busy_rows=0, max_keys=request.param)
+
+
 def timed_rows(seed, count):
     rng = random.Random(seed)
     return [(rng.choice(["hot", "hot", "cold", None]), rng.randrange(-60, 60), rng.randrange(3)) for _ in range(count)]
@@ -28,7 +33,7 @@ def timed_rows(seed, count):
 
 @pytest.mark.parametrize("ties", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
-def test_neighbours_are_found_across_slices(spark, forward, ties):
+def test_neighbours_are_found_across_slices(spark, slicing, forward, ties):
     distinct = {row if ties else row[:2]: row for row in timed_rows(1, 80)}
     rows = sorted(distinct.values(), key=lambda row: (str(row[0]), row[1:]), reverse=forward)
     expected = []
@@ -38,12 +43,12 @@ def test_neighbours_are_found_across_slices(spark, forward, ties):
 
     value = F.when(F.col("tag") > 0, F.col("time"))
     find, order = (with_sorted_neighbour, ["time", "tag"]) if ties else (with_neighbour, "time")
-    assert_same_rows(find(frame(spark, rows, TIMED), ["key"], order, "other", value, forward, 7), expected)
+    assert_same_rows(find(frame(spark, rows, TIMED), ["key"], order, "other", value, forward, slicing), expected)
 
 
 @pytest.mark.parametrize("within", [None, 9])
 @pytest.mark.parametrize("forward", [False, True])
-def test_nearest_marks_are_found_across_slices(spark, forward, within):
+def test_nearest_marks_are_found_across_slices(spark, slicing, forward, within):
     probes, marks = timed_rows(2, 200), timed_rows(3, 40)
     expected = []
     for key, time in {row[:2] for row in probes if row[0]}:
@@ -53,7 +58,7 @@ def test_nearest_marks_are_found_across_slices(spark, forward, within):
             expected.append((key, time, (at, tag)))
 
     probes, marks = frame(spark, probes, TIMED), frame(spark, marks, TIMED)
-    assert_same_rows(nearest(probes, marks, ["key"], "time", forward, within, slice_length=7), expected)
+    assert_same_rows(nearest(probes, marks, ["key"], "time", forward, within, slicing), expected)
 
 
 def test_highest_cover_resolves_overlaps(spark):
