@@ -7,7 +7,8 @@ WITH versions AS (
 )
 SELECT id AS producto_id, sku, precio, lag(precio) OVER history AS previous_precio,
        CASE WHEN previous_precio > 0
-            THEN round(1000000 * (precio - previous_precio)::DECIMAL(28, 2) / (100 * previous_precio)) / 100
+            THEN round(1000000 * (precio::DECIMAL(28, 2) - previous_precio)
+                       / (100 * previous_precio::DECIMAL(28, 2))) / 100
        END AS change_pct,
        views, purchases, lag(views) OVER history AS previous_views,
        lag(purchases) OVER history AS previous_purchases, purchases / nullif(views, 0) AS buy_rate,

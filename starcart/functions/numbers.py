@@ -35,11 +35,12 @@ def to_amount(text: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient of two counts or amounts as a decimal, rounded half away from zero to two places.
 
-    Null if the denominator is zero. Integer division does the rounding, because a decimal
-    quotient is itself already rounded and could tip a value just below a half over it.
+    Null if the denominator is zero. The remainder is taken off before dividing, because an inexact
+    decimal quotient is itself rounded, which could tip a value just below a half over it.
     """
     top, bottom = numerator.cast(_EXACT), denominator.cast(_EXACT)
-    hundredths = F.call_function("div", F.abs(top) * 200 + F.abs(bottom), F.abs(bottom) * 2)
+    dividend, divisor = F.abs(top) * 200 + F.abs(bottom), F.abs(bottom) * 2
+    hundredths = ((dividend - dividend % divisor) / divisor).cast("decimal(28,0)")
     sign = F.when((top < 0) == (bottom < 0), Decimal("0.01")).otherwise(Decimal("-0.01"))
     return F.when(bottom != 0, hundredths * sign).cast(MONEY_TOTAL)
 

@@ -72,6 +72,7 @@ def test_numbers_are_read_only_from_plain_spellings(check):
 def test_ratios_take_halves_away_from_zero_and_nothing_below(check):
     check(lambda part: numbers.percent(part, F.lit(800)), {1: 0.13, -1: -0.13, 0: 0.0, None: None}, "bigint")
     check(lambda whole: numbers.percent(F.lit(1), whole), {-800: -0.13, 3: 33.33, 0: None}, "bigint")
+    check(lambda part: numbers.rounded_ratio(part, F.lit(1)), {10**18: Decimal(10**18)}, "bigint")
     half = 5 * 10**15
     cases = {half: Decimal("0.01"), half - 1: Decimal(0)}
     check(lambda part: numbers.rounded_ratio(part, F.lit(10**18)), cases, "bigint")
