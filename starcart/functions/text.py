@@ -44,9 +44,7 @@ def order_id(transaction_id: Column) -> Column:
     """
     digits = transaction_id.try_cast("decimal(38,0)").cast("string")
     number = F.when(transaction_id.rlike(_ZERO), "0").when(transaction_id.rlike(NUMBER), digits)
-    return F.when(transaction_id.rlike(_NUMERIC_ORDER_ID), number).when(
-        F.trim(transaction_id) != "", transaction_id
-    )
+    return F.when(transaction_id.rlike(_NUMERIC_ORDER_ID), number).when(F.trim(transaction_id) != "", transaction_id)
 
 
 def device_profile(device: Column, platform: Column) -> dict[str, Column]:

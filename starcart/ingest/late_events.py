@@ -49,9 +49,7 @@ def merge_events(events: DataFrame, root: str) -> DataFrame:
 def merge_report(before: DataFrame, late: DataFrame, after: DataFrame) -> DataFrame:
     """Per day: the rows stored before and after a merge, the late rows offered and those added."""
     tables = {"stored_before": before, "late_rows": late, "stored_after": after}
-    ones = union_all(
-        rows.select(event_day().alias("event_day"), F.lit(1).alias(name)) for name, rows in tables.items()
-    )
+    ones = union_all(rows.select(event_day().alias("event_day"), F.lit(1).alias(name)) for name, rows in tables.items())
     counts = ones.groupBy("event_day").agg(*(sum_or_zero(name).alias(name) for name in tables))
     added = F.col("stored_after") - F.col("stored_before")
     return counts.select("event_day", "stored_before", "late_rows", added.alias("added"), "stored_after")

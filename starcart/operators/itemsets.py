@@ -21,9 +21,7 @@ from starcart.sources.scratch import materialize
 _GIANT_BITS = 63
 
 
-def frequent_itemsets(
-    members: DataFrame, min_baskets: int, max_size: int = 2, large: int = LANE_ROWS
-) -> DataFrame:
+def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int = 2, large: int = LANE_ROWS) -> DataFrame:
     """Every set of two to `max_size` items in at least `min_baskets` baskets: sorted `items`, `baskets`.
 
     `members` has one row per distinct `basket` and `item`, without nulls, and is read several times.

@@ -16,9 +16,7 @@ from starcart.sources.scratch import materialize
 DENSE_STATES = 1_000
 
 
-def success_without_return(
-    steps: DataFrame, dense_states: int = DENSE_STATES, tolerance: float = 1e-12
-) -> DataFrame:
+def success_without_return(steps: DataFrame, dense_states: int = DENSE_STATES, tolerance: float = 1e-12) -> DataFrame:
     """For each `state`, the `chance` that a walk from it ends in success before it comes back.
 
     `steps` has a `weight` for each `state` and `next` state. Where `next` is null the walk ends,

@@ -77,9 +77,7 @@ def uniqueness(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def natural_keys(warehouse: Warehouse) -> DataFrame:
     """`uniqueness` of the natural key of each dimension that has one."""
-    return union_all(
-        uniqueness(exported_name(table), warehouse[table], key) for table, key in NATURAL_KEYS.items()
-    )
+    return union_all(uniqueness(exported_name(table), warehouse[table], key) for table, key in NATURAL_KEYS.items())
 
 
 def repeated_ids(warehouse: Warehouse) -> DataFrame:

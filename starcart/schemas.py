@@ -143,9 +143,7 @@ DIMENSIONS = {
         numero_cuatrimestre=INT,
         fin_de_semana=BOOLEAN,
     ),
-    "dim_usuario": record(
-        id=LONG, **texts("nombre tipo categoria direccion ciudad provincia pais region user_key")
-    ),
+    "dim_usuario": record(id=LONG, **texts("nombre tipo categoria direccion ciudad provincia pais region user_key")),
     "dim_dispositivo": record(id=LONG, nombre=STRING, **dict.fromkeys(DEVICE_PROFILE, STRING)),
     "dim_categoria": record(id=LONG, nombre=STRING, descripcion=STRING),
     "dim_producto": record(
@@ -160,9 +158,7 @@ DIMENSIONS = {
         is_current=BOOLEAN,
         flag_cambio_precio=BOOLEAN,
     ),
-    "dim_pagina": record(
-        id=LONG, nombre=STRING, url=STRING, tipo=STRING, seccion_id=LONG, seccion_nombre=STRING
-    ),
+    "dim_pagina": record(id=LONG, nombre=STRING, url=STRING, tipo=STRING, seccion_id=LONG, seccion_nombre=STRING),
 }
 
 FACTS = {

@@ -104,6 +104,4 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     store = TableStore(spark, location)
     if any(table in store for table in STAR):
         return Warehouse.in_store(store)
-    return Warehouse(
-        lambda table: spark.read.schema(STAR[table]).parquet(table_path(location, exported_name(table)))
-    )
+    return Warehouse(lambda table: spark.read.schema(STAR[table]).parquet(table_path(location, exported_name(table))))

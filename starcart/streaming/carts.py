@@ -19,9 +19,7 @@ from starcart.streaming.runner import into_store
 from starcart.warehouse.facts import TOUCH, USER_AND_SKU
 
 ADDITIONS = "cart_additions"
-SCHEMA = record(
-    user_pseudo_id=STRING, item_id=STRING, cart_timestamp=LONG, purchase_timestamp=LONG, status=STRING
-)
+SCHEMA = record(user_pseudo_id=STRING, item_id=STRING, cart_timestamp=LONG, purchase_timestamp=LONG, status=STRING)
 
 _PURCHASES = "purchased_items"
 _CLOCK = "latest_event"

@@ -16,9 +16,7 @@ from starcart.sources.store import TableStore
 _LAST_BATCH = "last_micro_batch"
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or appear there, or one single file, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:

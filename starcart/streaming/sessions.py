@@ -19,9 +19,7 @@ from starcart.streaming.runner import into_store
 GAP = 30 * MINUTE
 
 SESSIONS = "sessions"
-SCHEMA = record(
-    user_pseudo_id=STRING, first_timestamp=LONG, last_timestamp=LONG, event_count=LONG, purchases=LONG
-)
+SCHEMA = record(user_pseudo_id=STRING, first_timestamp=LONG, last_timestamp=LONG, event_count=LONG, purchases=LONG)
 
 
 def sessions_writer(raw: DataFrame, root: str, gap: int = GAP) -> DataStreamWriter:

@@ -94,9 +94,7 @@ def continue_history(stored: DataFrame, seen: DataFrame) -> Continuation:
         F.isnull("head") | (F.col("event_timestamp") > F.col("head.start"))
     )
     # Each head takes part as its SKU's first sighting, so that the batch is compared with its price.
-    anchors = heads.select(
-        "item_id", F.col("head.start").alias("event_timestamp"), F.col("head.precio").alias("price")
-    )
+    anchors = heads.select("item_id", F.col("head.start").alias("event_timestamp"), F.col("head.precio").alias("price"))
     history = versions(union_all([later.drop("head"), anchors]))
     history = materialize(lookup(history, heads.withColumnRenamed("item_id", "sku"), ["sku"]))
     is_head = valid_from().eqNullSafe(F.col("head.start"))
