@@ -17,8 +17,6 @@ from starcart.schemas import EVENT_KEY, EVENT_LINE, FLAT_EVENT, STAR
 from starcart.sources.files import Location, file_count
 from starcart.sources.store import TableStore
 
-_BYTES_PER_TASK = 128 * 1024
-
 
 class Warehouse:
     """The eight tables of the star schema, each opened when it is asked for."""
@@ -71,7 +69,7 @@ def read_flat(spark: SparkSession, path: str) -> DataFrame:
     return conform(rows, FLAT_EVENT)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_task: int = 128 * 1024) -> DataFrame:
     """Deal the rows of a few small files out to all cores before costly parsing; larger inputs stay put.
 
     JSON text compresses so well that a file which Spark reads as one task can hold seconds of work.
@@ -80,7 +78,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if not 0 < file_count(rows) <= cores // 4:
         return rows
-    tasks = sum(Location(spark, unquote(file)).size() for file in rows.inputFiles()) // _BYTES_PER_TASK
+    tasks = sum(Location(spark, unquote(file)).size() for file in rows.inputFiles()) // bytes_per_task
     return rows.repartition(min(tasks, cores)) if 1 < tasks <= 8 * cores else rows
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcart.sources.files import Location
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -57,6 +59,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each action in the block when it ends.
+
+    They otherwise stay until the garbage is next collected, so a chain of `materialize` steps would need
+    the disk for all its shuffles together.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _application_folder(spark: SparkSession) -> str:
     owner = (spark.sparkContext.applicationId, shared_folder(spark))
     if owner not in _application_folders:
