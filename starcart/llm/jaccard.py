@@ -2,8 +2,8 @@
 
 After Wang, Li and Feng, "Can We Beat the Prefix Filtering?" (2012). With all sets ordered rarest shingle
 first, similar sets share a shingle within short prefixes, and one more for each shingle that the prefixes
-are lengthened by. Every document takes the length at which its estimated cost is lowest, and only pairs
-with enough matches are verified.
+are lengthened by. Every document takes the length at which the estimated cost of its candidates is lowest.
+Pairs meet in their first common shingle, and only those with enough matches in their prefixes are verified.
 
 Equal sets are joined as one. A document whose whole prefix is its own cannot match, so it leaves after a
 packed count of such shingles. Shingles are compared by 64-bit hashes.
@@ -25,7 +25,7 @@ from starcart.operators.joins import join_many, lookup
 from starcart.sources.scratch import freeing_shuffles, materialize
 
 _BROADCAST_ROWS = 2_000_000
-_SKETCH = ("id", "size", "shared", "suffix")
+_POSTING = ("id", "size", "rest")
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class JaccardJoin:
     """Documents link when their sets of `width`-word shingles have a similarity of `threshold` or more.
 
     A prefix is lengthened to demand up to `max_matches` matches. `verify_cost` is the cost of verifying
-    one shingle of a candidate, where producing one match costs 1. Neither affects the results.
+    one shingle of a candidate, where matching one of its prefix costs 1. Neither affects the results.
 
     Words are divided by ASCII white space, with A-Z in lower case. A text of fewer than `width` words is one
     shingle, and a null or blank text links with nothing. Rows without an id take no part. Rows that repeat an
@@ -42,8 +42,8 @@ class JaccardJoin:
 
     threshold: float = 0.75
     width: int = 5
-    max_matches: int = 8
-    verify_cost: float = 0.05
+    max_matches: int = 16
+    verify_cost: float = 1.0
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -85,7 +85,7 @@ class JaccardJoin:
         with freeing_shuffles(documents.sparkSession):
             members, prefixes = self._index(documents)
         postings = _postings(prefixes)
-        matches = join_many(postings, _as_other(postings), ["shingle"]).where("id < other_id")
+        matches = self._matches(postings, postings).where("id < other_id")
         return self._verify(matches, prefixes), members.select(F.col("id").alias(self.id_col), "representative")
 
     @property
@@ -98,9 +98,9 @@ class JaccardJoin:
         return F.ceil(size * above / below)
 
     def _suffices(self, overlap: Column) -> Column:
-        """Whether two sets whose sizes add up to `sizes` link if they share this many shingles."""
+        """Whether sets of `size` and `other_size` link if they share this many shingles."""
         above, below = self._fraction
-        return overlap.cast("long") * (above + below) >= F.col("sizes") * above
+        return overlap.cast("long") * (above + below) >= (F.col("size") + F.col("other_size")) * above
 
     def _classify(self, documents: DataFrame) -> DataFrame:
         """The members with their `component_id`.
@@ -112,7 +112,7 @@ class JaccardJoin:
         with freeing_shuffles(documents.sparkSession):
             members, prefixes = self._index(documents)
             groups = connected_components(self._verify(_matches_with_anchors(_postings(prefixes)), prefixes))
-            further = materialize(self._verify(_matches_across(groups, prefixes), prefixes).select("a", "b"))
+            further = materialize(self._verify(self._matches_across(groups, prefixes), prefixes).select("a", "b"))
             if not further.isEmpty():
                 groups = connected_components(further.union(groups))
         members = lookup(members, groups.withColumnRenamed("node", "representative"), ["representative"])
@@ -136,7 +136,7 @@ class JaccardJoin:
         return members, materialize(self._prefixes(materialize(sets.select("id", "size", "shingles"))))
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """Per set: its `shared` `shingles`, rarest first, and the length of the `suffix` behind its prefix.
+        """Per set: its `shingles`, rarest first, the `shortest` prefix that finds all partners, and its own `length`.
 
         A shingle that no other set holds stands first in the order and matches nothing, so it is only counted.
         """
@@ -155,33 +155,59 @@ class JaccardJoin:
             scanned = F.col("meetings") + _sum(F.slice(others, shortest + 1, matches - 1))
             candidates = F.least(F.col("meetings"), F.floor(scanned / matches))
             verified = self.verify_cost * F.col("size") * candidates
-            return F.struct((scanned + verified).alias("cost"), matches.alias("matches"))
+            return F.struct((F.col("meetings") * matches + verified).alias("cost"), matches.alias("matches"))
 
         cheapest = F.array_min(F.transform(F.sequence(F.lit(1), F.least(overlap, F.lit(self.max_matches))), cost))
-        sets = sets.withColumn("suffix", overlap - cheapest["matches"])
-        return sets.selectExpr("id", "size", "size(ranked) AS shared", "suffix", "ranked.shingle AS shingles")
+        length = (shortest + cheapest["matches"] - 1).alias("length")
+        return sets.select("id", "size", "shortest", length, F.col("ranked.shingle").alias("shingles"))
+
+    def _matches(self, seekers: DataFrame, postings: DataFrame) -> DataFrame:
+        """Each seeking posting beside the postings of its shingle whose sets are small enough for its `rest`.
+
+        It looks at their sizes first, so that it never meets the many near copies that are just out of its reach.
+        """
+        sizes = postings.selectExpr("shingle", "size AS other_size").distinct()
+        seekers = lookup(seekers, sizes, ["shingle"], "inner").where(self._suffices(F.col("rest")))
+        return join_many(seekers, _as_other(postings), ["shingle", "other_size"])
+
+    def _matches_across(self, groups: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """The matches between different components.
+
+        One side is always outside the component that holds the shingle most often, so only those postings seek.
+        """
+        prefixes = lookup(prefixes, groups.withColumnRenamed("node", "id"), ["id"])
+        postings = _postings(prefixes.withColumn("component", F.coalesce("component", "id")), "component")
+        contested = (
+            postings.groupBy("shingle", "component")
+            .count()
+            .groupBy("shingle")
+            .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components"))
+            .where("components > 1")
+        )
+        postings = lookup(postings, contested, ["shingle"], "inner")
+        postings = materialize(postings.selectExpr(*_POSTING, "shingle", "component", "component = main AS in_main"))
+        return self._matches(postings.where("NOT in_main"), postings).where("component != other_component")
 
     def _verify(self, matches: DataFrame, prefixes: DataFrame) -> DataFrame:
         """The links `a`, `b`, `similarity` among pairs of postings that agree in a shingle.
 
-        All common shingles outside the matches lie in one of the two suffixes. The longer the prefixes, the
-        shorter these are, and the more matches a pair needs before its sets are fetched.
+        A pair has no more in common than the `rest` of either set from their first match on. What it has in
+        common outside the prefixes lies behind the one that ends first. So the longer the prefixes are, the more
+        matches they must have before the whole sets are fetched.
         """
-        matches = matches.select(
-            F.least("id", "other_id").alias("a"),
-            F.greatest("id", "other_id").alias("b"),
-            (F.col("size") + F.col("other_size")).alias("sizes"),
-            F.least("shared", "other_shared").alias("most"),
-            F.greatest("suffix", "other_suffix").alias("slack"),
-        )
-        pairs = matches.where(self._suffices(F.col("most"))).groupBy("a", "b", "sizes", "slack").count()
-        pairs = pairs.where(self._suffices(F.col("count") + F.col("slack")))
 
-        for side in ("b", "a"):
-            pairs = lookup(pairs, prefixes.selectExpr(f"id AS {side}", f"shingles AS set_{side}"), [side], "inner")
-        pairs = with_costly_column(pairs, "overlap", F.size(F.array_intersect("set_a", "set_b")))
-        links = pairs.where(self._suffices(F.col("overlap")))
-        return links.selectExpr("a", "b", "overlap / (sizes - overlap) AS similarity")
+        def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+            side = prefixes.selectExpr("id", *columns)
+            pairs = lookup(lookup(pairs, _as_other(side), ["other_id"], "inner"), side, ["id"], "inner")
+            return with_costly_column(pairs, "common", F.size(F.array_intersect("part", "other_part")))
+
+        pair, common = ("id", "size", "other_id", "other_size"), F.col("common")
+        pairs = matches.where(self._suffices(F.least("rest", "other_rest"))).select(*pair).distinct()
+        pairs = with_both(pairs, "slice(shingles, 1, length) AS part", "size(shingles) - length AS behind")
+        candidates = pairs.where(self._suffices(common + F.greatest("behind", "other_behind"))).select(*pair)
+        links = with_both(candidates, "shingles AS part").where(self._suffices(common))
+        similarity = "common / (size + other_size - common) AS similarity"
+        return links.selectExpr("least(id, other_id) AS a", "greatest(id, other_id) AS b", similarity)
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
@@ -194,8 +220,10 @@ def _with_representatives(sets: DataFrame) -> DataFrame:
 
 
 def _postings(prefixes: DataFrame, *carried: str) -> DataFrame:
-    prefix = F.slice("shingles", 1, F.col("shared") - F.col("suffix"))
-    return prefixes.select(*_SKETCH, *carried, F.explode(prefix).alias("shingle"))
+    """A row for each `shingle` that can be a first match, with the number of shingles from it on as `rest`."""
+    openings = F.posexplode(F.slice("shingles", 1, "shortest")).alias("place", "shingle")
+    postings = prefixes.withColumn("shared", F.size("shingles")).select("id", "size", "shared", *carried, openings)
+    return postings.selectExpr("id", "size", "shared - place AS rest", "shingle", *carried)
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -203,32 +231,12 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 
 def _matches_with_anchors(postings: DataFrame) -> DataFrame:
-    """Each posting beside its shingle's anchor: the holder with the smallest share of shingles of its own."""
-    typical = F.min(F.struct((F.col("size") / F.col("shared")).alias("oddness"), *_SKETCH)).alias("anchor")
+    """Each posting beside its shingle's anchor: the holder with the smallest share of rarer shingles."""
+    typical = F.min(F.struct((F.col("size") / F.col("rest")).alias("oddness"), *_POSTING)).alias("anchor")
     anchors = postings.groupBy("shingle").agg(typical).select("shingle", "anchor.*").drop("oddness")
     return lookup(postings, _as_other(anchors), ["shingle"], "inner").where("id != other_id")
 
 
-def _matches_across(groups: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Every two postings of a shingle that lie in different components, once.
-
-    At least one of them is outside the component that holds the shingle most often, so only those seek.
-    """
-    prefixes = lookup(prefixes, groups.withColumnRenamed("node", "id"), ["id"])
-    postings = _postings(prefixes.withColumn("component", F.coalesce("component", "id")), "component")
-    contested = (
-        postings.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components"))
-        .where("components > 1")
-    )
-    postings = lookup(postings, contested, ["shingle"], "inner")
-    postings = materialize(postings.selectExpr(*_SKETCH, "shingle", "component", "component = main AS in_main"))
-    matches = join_many(postings.where("NOT in_main"), _as_other(postings), ["shingle"])
-    return matches.where("other_in_main OR component < other_component")
-
-
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 

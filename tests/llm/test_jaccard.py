@@ -72,7 +72,7 @@ def test_every_link_between_different_sets_is_found(spark, join):
 def test_prefixes_grow_only_where_verifying_is_dear(spark):
     def matches_demanded(verify_cost):
         _, prefixes = JaccardJoin(verify_cost=verify_cost)._index(texts_frame(spark, drifting_texts(1)))
-        return {row[0] for row in prefixes.selectExpr("ceil(0.75 * size) - suffix").collect()}
+        return {row[0] for row in prefixes.selectExpr("length - shortest + 1").collect()}
 
     assert matches_demanded(0) == {1}
     assert len(matches_demanded(0.3)) > 2
