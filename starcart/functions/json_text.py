@@ -6,6 +6,8 @@ a lone object for a list, returns parts of broken documents and respells `16.00`
 
 from __future__ import annotations
 
+import json
+import secrets
 from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
@@ -22,12 +24,14 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
-# A member's value that is a bare number with a fraction or an exponent. A quote that follows a word
-# character can only close a string, so this never matches inside one.
+# A member's value that is a bare number which parsing would respell: one with a fraction or an exponent,
+# or -0. A quote that follows a word character can only close a string, so this never matches inside one.
 _BARE_DECIMAL = (
-    r':(?=\s*+[-\d])(?<=\w"\s{0,32}:)\s*+'
-    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+    r'"(?<=\w")\s*+:\s*+'
+    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}])"
 )
+# Marks both ends of the envelope. It is drawn afresh by every process, so no input can hold it.
+_SEAL = f"seal{secrets.token_hex(8)}"
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
@@ -103,18 +107,35 @@ def _text_record(fields: Iterable[str]) -> T.StructType:
 
 
 def _parse(text: Column, kind: T.DataType) -> Column:
-    """Parse the text inside an envelope, which only closes properly around one complete value."""
-    as_written = F.regexp_replace(text, _BARE_DECIMAL, ':"$1"')
-    envelope = F.concat(F.lit('{"body":['), as_written, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, record(body=T.ArrayType(kind), closed=STRING, broken=STRING), _STRICT)
+    """Parse the text as the first element of a list that ends with a sealed value of the same type.
+
+    The seal is the second element only after exactly one complete value. Text that closes the list itself
+    leaves the seal outside, and cannot open the list again without knowing its name.
+    """
+    as_written = F.regexp_replace(text, _BARE_DECIMAL, '":"$1"')
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), as_written, F.lit(f",{json.dumps(_sealed(kind))}]}}"))
+    parsed = F.from_json(envelope, record(**{_SEAL: T.ArrayType(kind)}, broken=STRING), _STRICT)
 
     def content(read: Column) -> Column:
-        intact = read["broken"].isNull() & read["closed"].isNotNull() & (F.size(read["body"]) == 1)
-        return F.when(intact, read["body"][0])
+        is_sealed = _first_leaf(F.get(read[_SEAL], 1), kind) == _SEAL
+        return F.when(read["broken"].isNull() & is_sealed, read[_SEAL][0])
 
     return _using(parsed, content)
 
 
+def _sealed(kind: T.DataType) -> dict | list | str:
+    """A value of this type with nothing but the seal in its first leaf."""
+    if isinstance(kind, T.StructType):
+        return {kind[0].name: _sealed(kind[0].dataType)}
+    return [_sealed(kind.elementType)] if isinstance(kind, T.ArrayType) else _SEAL
+
+
+def _first_leaf(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return _first_leaf(value[kind[0].name], kind[0].dataType)
+    return _first_leaf(F.get(value, 0), kind.elementType) if isinstance(kind, T.ArrayType) else value
+
+
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, however often `body` mentions it."""
     return F.transform(F.array(value), body)[0]

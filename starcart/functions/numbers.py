@@ -6,12 +6,13 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starcart.schemas import MONEY, MONEY_TOTAL
 
-# Checking the spelling first keeps out what a cast would let through ("NaN", "1d", exponents that
-# take minutes to expand) and spares the cast an exception for each unreadable value.
-NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\s*\z"
+# Checking the spelling first keeps out what a cast would let through ("NaN", "1d") and spares the
+# cast an exception for each unreadable value.
+_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 _INTEGER = r"^\s*[+-]?\d++\s*\z"
 
 _EXACT = "decimal(32,2)"
@@ -24,12 +25,22 @@ def to_long(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """The number that the text spells, else null."""
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def to_decimal(text: Column, kind: T.DecimalType) -> Column:
+    """The number that the text spells, rounded half away from zero to fit the type, else null.
+
+    Its size is looked at first, because a cast takes minutes to write out an extreme exponent.
+    """
+    size = F.abs(to_double(text))
+    exact = F.when(size < 10.0 ** (-kind.scale - 1), F.lit(0).cast(kind)).otherwise(text.try_cast(kind))
+    return F.when(size < 1e39, exact)
 
 
 def to_amount(text: Column) -> Column:
     """The number that the text spells, rounded half away from zero to two places, else null."""
-    return F.when(text.rlike(NUMBER), text.try_cast(MONEY))
+    return to_decimal(text, MONEY)
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:

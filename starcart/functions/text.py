@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starcart.functions.numbers import NUMBER
+from starcart.functions.numbers import to_decimal
 
 # What the export writes when it withholds a rare value.
 WITHHELD = "<Other>"
@@ -18,7 +19,6 @@ _URL_ENDING = r"(?s)(?<!/)/++\z|\\.+"
 
 # The characters of an order number that went through a floating-point column on its way here.
 _NUMERIC_ORDER_ID = r"^[0-9eE.+]+\z"
-_ZERO = r"^\+?(0++\.?|\.0)0*+([eE]\+?\d+)?\z"
 
 
 def blank_as_null(text: Column | str, *placeholders: str) -> Column:
@@ -42,8 +42,7 @@ def order_id(transaction_id: Column) -> Column:
     Blank text gives null, as does numeric-looking text that is no number or exceeds 38 digits.
     Any other text is an id as it stands.
     """
-    digits = transaction_id.try_cast("decimal(38,0)").cast("string")
-    number = F.when(transaction_id.rlike(_ZERO), "0").when(transaction_id.rlike(NUMBER), digits)
+    number = to_decimal(transaction_id, T.DecimalType(38, 0)).cast("string")
     return F.when(transaction_id.rlike(_NUMERIC_ORDER_ID), number).when(F.trim(transaction_id) != "", transaction_id)
 
 

@@ -63,12 +63,19 @@ def test_canonical_url(check):
 
 
 def test_numbers_are_read_only_from_plain_spellings(check):
-    unreadable = dict.fromkeys(["", "NaN", "1d", "١", "1,5", "1e-999999999", None])
+    unreadable = dict.fromkeys(["", "NaN", "1d", "١", "1,5", None])
     check(numbers.to_amount, {"16.005": Decimal("16.01"), "-.505": Decimal("-0.51"), "1e16": None} | unreadable)
     check(numbers.to_double, {"1e2": 100.0, "-0.5": -0.5} | unreadable)
     check(numbers.to_long, {"-7": -7, "7.0": None, str(2**63 - 1): 2**63 - 1, str(2**63): None} | unreadable)
 
 
+def test_exponents_of_any_length_keep_their_meaning(check):
+    tiny = ["1e-10000", "-1e-999999999", "0e99999999999999999999"]
+    offset = "0." + "0" * 10_000 + "25e10001"
+    check(numbers.to_amount, dict.fromkeys(tiny, Decimal(0)) | {offset: Decimal("2.5"), "1e999999999": None})
+    check(numbers.to_double, dict.fromkeys(tiny, 0.0) | {offset: 2.5})
+
+
 def test_ratios_take_halves_away_from_zero_and_nothing_below(check):
     check(lambda part: numbers.percent(part, F.lit(800)), {1: 0.13, -1: -0.13, 0: 0.0, None: None}, "bigint")
     check(lambda whole: numbers.percent(F.lit(1), whole), {-800: -0.13, 3: 33.33, 0: None}, "bigint")
@@ -94,6 +101,13 @@ def test_a_list_of_objects_must_be_complete_and_alone(check):
     check(lambda value: json_text.parse_objects(value, ["a"]), cases)
 
 
+def test_text_cannot_close_the_envelope_it_is_parsed_in(check):
+    endings = ['],"x":[1', '],"closed":1} junk', '],"closed":true}', ',{}],"x":[1', "]}", '],"body":[{}']
+    check(lambda value: json_text.parse_objects(value, ["a"]), dict.fromkeys('[{"a":"A"}]' + end for end in endings))
+    event = '{"event_name":"x","event_params":[]}'
+    check(lambda value: json_text.read_as(value, RAW_EVENT), dict.fromkeys(event + end for end in endings))
+
+
 def test_numbers_in_json_keep_their_spelling(check):
     cases = {
         '{"a": 16.00}': "16.00",
@@ -102,6 +116,8 @@ def test_numbers_in_json_keep_their_spelling(check):
         '{"a":":1.50,"}': ":1.50,",
         '{"a":"x\\":1.50}"}': 'x":1.50}',
         '{"a":01.5}': None,
+        '{"a"' + " " * 500 + ":16.00}": "16.00",
+        '{"a":-0}': "-0",
     }
     check(lambda value: json_text.parse_object(value, ["a"])["a"], cases)
 
