@@ -11,9 +11,6 @@ from starcart.models.holdout import holdout_start
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import materialize
 
-# A line of more units is a one-off bulk order, and counts as this many when learning the usual demand.
-BULK_UNITS = 10
-
 
 def forecast_demand(
     warehouse: Warehouse, horizon: int = 28, level_weeks: int = 4, pattern_weeks: int = 52
@@ -21,7 +18,8 @@ def forecast_demand(
     """Actual and forecast units of every category on each of the last `horizon` days.
 
     Only earlier sales are learned from: a category's weekly volume from the last `level_weeks`, and
-    how the shop's week divides over the weekdays from the last `pattern_weeks`.
+    how the shop's week divides over the weekdays from the last `pattern_weeks`. Returns count against
+    sales, but no forecast is below zero.
     """
     start = holdout_start(warehouse, horizon)
     daily = materialize(_daily_demand(warehouse))
@@ -29,9 +27,10 @@ def forecast_demand(
     def history(weeks: int) -> DataFrame:
         return daily.where(F.date_diff(start, "fecha").between(1, 7 * weeks))
 
-    by_weekday = dict(history(pattern_weeks).groupBy(F.weekday("fecha")).sum("usual_units").collect())
-    pattern = [(by_weekday.get(day, 0) + 1) / (sum(by_weekday.values()) + 7) for day in range(7)]
-    levels = history(level_weeks).groupBy("categoria_id").agg((F.sum("usual_units") / level_weeks).alias("weekly"))
+    by_weekday = dict(history(pattern_weeks).groupBy(F.weekday("fecha")).sum("actual_units").collect())
+    volumes = [max(by_weekday.get(day, 0), 0) + 1 for day in range(7)]
+    pattern = [volume / sum(volumes) for volume in volumes]
+    levels = history(level_weeks).groupBy("categoria_id").agg((F.sum("actual_units") / level_weeks).alias("weekly"))
 
     days = F.explode(F.sequence(start, F.date_add(start, horizon - 1)))
     return (
@@ -39,19 +38,17 @@ def forecast_demand(
         .join(daily, ["categoria_id", "fecha"], "left")
         .join(levels, "categoria_id", "left")
         .fillna(0, ["actual_units", "weekly"])
-        .withColumn("forecast_units", F.col("weekly") * F.get(F.lit(pattern), F.weekday("fecha")))
+        .withColumn("forecast_units", F.greatest("weekly", F.lit(0.0)) * F.get(F.lit(pattern), F.weekday("fecha")))
         .select("categoria_id", "fecha", "actual_units", "forecast_units")
     )
 
 
 def _daily_demand(warehouse: Warehouse) -> DataFrame:
-    units = F.col("cantidad").cast("bigint")
-    usual = F.least(F.greatest(units, F.lit(0)), F.lit(BULK_UNITS))
     return (
         with_period(warehouse.ventas, warehouse, DAY)
         .groupBy("producto_id", "fecha")
-        .agg(sum_or_zero(units).alias("actual_units"), F.sum(usual).alias("usual_units"))
+        .agg(sum_or_zero(F.col("cantidad").cast("bigint")).alias("actual_units"))
         .join(warehouse.producto.selectExpr("id AS producto_id", "categoria_id"), "producto_id")
         .groupBy("categoria_id", "fecha")
-        .agg(F.sum("actual_units").alias("actual_units"), F.sum("usual_units").alias("usual_units"))
+        .agg(F.sum("actual_units").alias("actual_units"))
     )

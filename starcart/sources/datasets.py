@@ -27,6 +27,10 @@ class Warehouse:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All eight tables by name."""
+        return {table: self[table] for table in STAR}
+
     @classmethod
     def in_store(cls, store: TableStore) -> Warehouse:
         """The store's star schema with its uncommitted writes; tables not yet written are empty."""

@@ -132,11 +132,14 @@ def daily_demand(folder, newest, oldest):
     )
 
 
-def test_the_forecast_beats_the_recent_mean(spark, large_shop_dir):
-    days = demand.forecast_demand(open_warehouse(spark, large_shop_dir)).toPandas()
+@pytest.mark.parametrize("pack", [1, 24])
+def test_the_forecast_beats_the_recent_mean_whatever_the_size_of_a_pack(spark, large_shop_dir, pack):
+    tables = open_warehouse(spark, large_shop_dir).tables()
+    tables["fact_ventas"] = tables["fact_ventas"].withColumn("cantidad", F.col("cantidad") * pack)
+    days = demand.forecast_demand(Warehouse(tables.get)).toPandas()
     means = dict(daily_demand(large_shop_dir, 28, 55).aggregate("categoria_id, avg(units)").fetchall())
     error = (days.forecast_units - days.actual_units).abs().sum()
-    assert error <= (days.categoria_id.map(means) - days.actual_units).abs().sum()
+    assert error <= (days.categoria_id.map(means) * pack - days.actual_units).abs().sum()
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
