@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from starcart.functions.clock import MINUTE, period_number
 from starcart.operators.frames import union_all
 from starcart.operators.joins import lookup, without_nulls
 from starcart.operators.numbering import with_row_numbers
+from starcart.sources.scratch import materialize
 
 
 class Slicing(NamedTuple):
@@ -50,7 +52,7 @@ def with_neighbour(
     This is `lag` or `lead` for one row per key and `time`. Rows with a null key form a timeline of their own.
     """
     step, outermost = (F.lead, F.min_by) if forward else (F.lag, F.max_by)
-    sliced = _with_slice(rows, keys, F.col(time), slicing).withColumn("_value", value)
+    sliced = _with_slice(rows, _busy_keys(rows, keys, slicing), F.col(time), slicing).withColumn("_value", value)
 
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
     handovers = (
@@ -110,42 +112,40 @@ def nearest(
     offered = marks.select(*keys, time, F.lit(False).alias("_probe"), F.struct(time, *details).alias("match"))
     # Looking forward is looking backward on a mirrored clock.
     clock = F.bitwise_not(time) if forward else F.col(time)
-    points = _with_slice(without_nulls(union_all([asked, offered]), keys), keys, clock, slicing)
-
-    busy, cell = points.where("_slice IS NOT NULL"), [*keys, "_slice", "_probe"]
-    busy_probes = busy.where("_probe").select(*cell, time)
-    busy_marks = busy.where("NOT _probe")
-    last_mark = F.min(F.struct(F.bitwise_not(clock), "match"))["match"]
-    # Each probed slice is handed the last mark of the slices before it.
-    handovers = _answer_probes(
-        [busy_probes.drop(time).distinct(), busy_marks.groupBy(*cell).agg(last_mark.alias("match"))],
-        Window.partitionBy(*keys).orderBy("_slice", F.desc("_probe")),
-    )
+    points = without_nulls(union_all([asked, offered]), keys)
+    busiest = _busy_keys(points, keys, slicing)
+    points = _with_slice(points, busiest, clock, slicing)
+    parts = [points.where("_slice IS NULL")]
+    if len(busiest):
+        cell = [*keys, "_slice", "_probe"]
+        busy = materialize(points.where("_slice IS NOT NULL").groupBy(*cell, time).agg(F.min("match").alias("match")))
+        last_mark = F.min(F.struct(F.bitwise_not(clock), "match"))["match"].alias("match")
+        # Each probed slice is handed the last mark of the slices before it.
+        across_slices = Window.partitionBy(*keys).orderBy("_slice", F.desc("_probe"))
+        parts += [busy, _answer_probes(busy.groupBy(*cell).agg(last_mark), across_slices)]
     # A handover has no time of its own, so it sorts before everything else in its slice.
-    found = _answer_probes(
-        [
-            points.where("_slice IS NULL"),
-            busy_probes.distinct(),
-            busy_marks.groupBy(*cell, time).agg(F.min("match").alias("match")),
-            handovers,
-        ],
-        Window.partitionBy(*keys, "_slice").orderBy(clock.asc_nulls_first(), "_probe", F.desc("match")),
-    )
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy(clock.asc_nulls_first(), "_probe", F.desc("match"))
+    found = _answer_probes(union_all(parts), within_slice)
     if within is not None:
         found = found.where(F.try_subtract(F.col("match")[time], F.col(time)).between(-within, within))
     return found.distinct().drop("_slice")
 
 
-def _answer_probes(probes_and_marks: list[DataFrame], window: WindowSpec) -> DataFrame:
+def _answer_probes(probes_and_marks: DataFrame, window: WindowSpec) -> DataFrame:
     """The probes that come after a mark in the window's order, each with the last such mark as its `match`."""
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = union_all(probes_and_marks).withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+    rows = probes_and_marks.withColumn("match", F.last("match", ignorenulls=True).over(so_far))
     return rows.where("_probe AND match IS NOT NULL").drop("_probe")
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], clock: Column, slicing: Slicing) -> DataFrame:
-    """Add `_slice`: the number of the row's slice if its key is a busy one, else null."""
+def _busy_keys(rows: DataFrame, keys: Sequence[str], slicing: Slicing) -> pa.Table:
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > slicing.busy_rows)
-    busiest = counts.orderBy(F.desc("_rows")).limit(slicing.max_keys).toArrow()
-    rows = lookup(rows, rows.sparkSession.createDataFrame(busiest, counts.schema), keys, nulls_match=True)
+    return counts.orderBy(F.desc("_rows")).limit(slicing.max_keys).toArrow()
+
+
+def _with_slice(rows: DataFrame, busiest: pa.Table, clock: Column, slicing: Slicing) -> DataFrame:
+    """Add `_slice`: the number of the row's slice if its key is a busy one, else null."""
+    if not len(busiest):
+        return rows.withColumn("_slice", F.lit(None).cast("long"))
+    rows = lookup(rows, rows.sparkSession.createDataFrame(busiest), busiest.column_names[:-1], nulls_match=True)
     return rows.withColumn("_slice", F.when(F.isnotnull("_rows"), period_number(clock, slicing.length))).drop("_rows")

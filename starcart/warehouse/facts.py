@@ -13,7 +13,9 @@ from starcart.operators.frames import union_all
 from starcart.operators.joins import join_many, lookup
 from starcart.operators.timeline import nearest
 from starcart.schemas import DEVICE_PROFILE, UNITS
+from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
+from starcart.sources.scratch import materialize
 from starcart.warehouse.price_history import version_matches
 from starcart.warehouse.staging import is_sale, line_amount
 
@@ -97,11 +99,16 @@ def events(
     """The event fact: `rows` with the product version of their time, from `spans`, and the sale they led to.
 
     That is their exact sale (`link_kind` exact), or else the user's next sale of the SKU, if soon enough
-    (`link_kind` next). `rows` come from `with_exact_sales` and may have gained other columns since; the
-    searches run on the plain `items` behind them, so that none of that work is repeated.
+    (`link_kind` next). `rows` come from `with_exact_sales` and may have gained other columns since. Both
+    searches run on one narrow copy of the plain `items` behind them, so that none of that work is repeated.
     """
-    rows = lookup(rows, version_matches(items, spans), ["item_id", "event_timestamp"])
-    rows = lookup(rows, next_sales(items, _linkable(sold), "venta_id", matching=matching), TOUCH)
+    touches = materialize(items.where("item_id IS NOT NULL").select(*TOUCH))
+    versions, later_sales = concurrently(
+        rows.sparkSession,
+        lambda: version_matches(touches, spans),
+        lambda: next_sales(touches, _linkable(sold), "venta_id", matching=matching),
+    )
+    rows = lookup(lookup(rows, versions, ["item_id", "event_timestamp"]), later_sales, TOUCH)
     return rows.withColumns(
         {
             "producto_id": F.col("version.id"),

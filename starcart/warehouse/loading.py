@@ -6,16 +6,16 @@ yet counts as empty. They only write; the caller checks the result and commits i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.operators.frames import conform, union_all
 from starcart.operators.joins import lookup
 from starcart.operators.numbering import number_as_written
-from starcart.schemas import DEVICE_PROFILE, STAR, primary_key
+from starcart.schemas import DEVICE_PROFILE, FACTS, STAR, primary_key
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse, spread
 from starcart.sources.scratch import materialize
@@ -29,10 +29,21 @@ LOADED_BATCHES = "loaded_batches"
 _NEXT_IDS = "next_ids"
 
 
+def date_partition(table: str) -> Column | None:
+    """What a fact is divided by: the month of its date as yyyyMM, or 0 without one. None for other tables."""
+    return F.expr("coalesce(fecha_id DIV 100, 0)") if table in FACTS else None
+
+
+def write_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
+    """Replace these tables of the store side by side."""
+    writes = (partial(store.replace, table, rows, date_partition(table)) for table, rows in tables.items())
+    concurrently(store.spark, *writes)
+
+
 def copy_tables(source: Warehouse, store: TableStore, tables: Iterable[str] = STAR) -> None:
     """Start a store from existing tables, which stay untouched. Those it already has are not copied."""
     missing = [table for table in tables if table not in store]
-    concurrently(store.spark, *(partial(store.replace, table, source[table]) for table in missing))
+    write_tables(store, {table: source[table] for table in missing})
     if missing:
         store.commit()
 
@@ -137,7 +148,7 @@ def add_sales(store: TableStore, events: DataFrame, matching: Matching = STANDAR
     warehouse = Warehouse.in_store(store)
     rows = facts.with_dimension_ids(facts.sales(explode_items(events), warehouse.producto), warehouse, matching)
     sold = as_new_rows(store, "fact_ventas", rows, *facts.TOUCH)
-    store.append("fact_ventas", sold.drop(*facts.TOUCH))
+    store.append("fact_ventas", sold.drop(*facts.TOUCH), date_partition("fact_ventas"))
     return sold
 
 
@@ -153,10 +164,10 @@ def add_events(
     # Ids replace the long device and page texts first, so that the later joins shuffle narrow rows.
     rows = facts.with_dimension_ids(facts.with_exact_sales(items, sold), warehouse, matching)
     rows = facts.with_page_ids(rows, warehouse)
-    # Sorting within each task needs no shuffle and lets reports skip most of a file by type or date.
+    # Runs of one type and day let reports skip most of a file.
     rows = facts.events(rows, items, spans, sold, matching).sortWithinPartitions("tipo", "fecha_id")
     added = as_new_rows(store, "fact_eventos", rows, *extra)
-    store.append("fact_eventos", added.select(*STAR["fact_eventos"].names))
+    store.append("fact_eventos", added.select(*STAR["fact_eventos"].names), date_partition("fact_eventos"))
     return added
 
 

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from starcart.operators import timeline
 from starcart.plans.queries import build_warehouse
 from starcart.session import get_session
 from starcart.sources.datasets import open_warehouse
@@ -10,10 +11,11 @@ from tests.support import SCHEMAS, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -41,14 +43,27 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def every_key_busy(monkeypatch):
+    """Cuts all timelines into slices, as happens to the popular keys of large tables."""
+    busy_keys = timeline._busy_keys
+    monkeypatch.setattr(timeline, "_busy_keys", lambda rows, keys, how: busy_keys(rows, keys, how._replace(busy_rows=0)))
+
+
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

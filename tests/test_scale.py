@@ -1,6 +1,7 @@
 """Properties of the plans that matter on large data and that small results do not show."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from starcart.catalog import queries
 from starcart.functions.clock import DAY
 from starcart.operators.timeline import nearest, with_neighbour, with_sorted_neighbour
+from starcart.sources.scratch import materialize
+from starcart.warehouse import loading
 
 
 def plan_of(rows):
@@ -51,6 +54,18 @@ def test_nothing_is_broadcast_by_force_or_paired_blindly(plans_of, settings, nam
     assert not re.findall("Broadcast|Cartesian|Python", plans_of(name))
 
 
+def test_the_event_fact_scans_the_staged_events_three_times_at_most(plans_of, every_key_busy, monkeypatch):
+    staged, add_events = [], loading.add_events
+
+    def add_events_of_a_marked_copy(store, events, *arguments, **options):
+        staged.append(materialize(events))
+        return add_events(store, staged[0], *arguments, **options)
+
+    monkeypatch.setattr(loading, "add_events", add_events_of_a_marked_copy)
+    plans = plans_of("fact_eventos")
+    assert 0 < plans.count(Path(staged[0].inputFiles()[0]).parent.name) <= 3
+
+
 def test_filters_and_columns_reach_the_scan(plans_of):
     plan = plans_of("abandonment_total")
     assert "EqualTo(tipo,begin_checkout)" in plan
