@@ -3,14 +3,16 @@
 Three things keep the work far below all pairs of every basket:
 
 * A set is only extended if it is frequent itself, so rare items and pairs drop out early.
-* A set that needs `t` baskets occurs in one besides the `t - 1` largest. Those giants, such as a
-  placeholder order id shared by a third of all sales, are never expanded: each item carries a bit
-  per giant that holds it, and a set's count gains the bits that all its items share.
-* Any other large basket is divided over many tasks by `join_many`.
+* Giant baskets, such as a placeholder order id shared by a third of all sales, are never expanded. Each
+  item lists the giants that hold it, and a set found in ordinary baskets gains those on all its lists.
+* For sets that giants alone make frequent, items with equal lists form a group, and only groups that
+  share enough giants are paired. Every pair made that way is part of the result.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,30 +20,38 @@ from starcart.operators.frames import union_all
 from starcart.operators.joins import LANE_ROWS, join_many, lookup
 from starcart.sources.scratch import materialize
 
-_GIANT_BITS = 63
+# Bounds an item's list. Large baskets beyond this many are expanded after all, divided over many tasks.
+MAX_GIANTS = 1_000
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int = 2, large: int = LANE_ROWS) -> DataFrame:
+def frequent_itemsets(
+    members: DataFrame, min_baskets: int, max_size: int = 2, large: int = LANE_ROWS, max_giants: int = MAX_GIANTS
+) -> DataFrame:
     """Every set of two to `max_size` items in at least `min_baskets` baskets: sorted `items`, `baskets`.
 
-    `members` has one row per distinct `basket` and `item`, without nulls, and is read several times.
-    Baskets of more than `large` items get the special treatment; the result does not depend on it.
+    `members` has one row per distinct `basket` and `item`, without nulls, and is read several times. The
+    `max_giants` largest baskets of more than `large` items are giants; the result depends on neither number.
     """
     sizes = members.groupBy("basket").count().where(F.col("count") > large)
-    room = min(min_baskets - 1, _GIANT_BITS)
-    largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(room + 1)]
-    others_are_small = len(largest) <= room
+    largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(max_giants + 1)]
+    is_giant, lane_rows = F.col("basket").isin(largest[:max_giants]), large if len(largest) > max_giants else None
+
+    giants = F.sort_array(F.collect_list(F.when(is_giant, F.col("basket")))).alias("giants")
+    items = members.groupBy("item").agg(F.count("*").alias("baskets"), giants).where(F.col("baskets") >= min_baskets)
+    items = materialize(items) if largest else items
+    no_prefix = F.array().cast(f"array<{dict(members.dtypes)['item']}>").alias("prefix")
+    rows = lookup(members.where(~is_giant), items.select("item"), ["item"], "left_semi").select("*", no_prefix)
+    in_giants = items.where(F.size("giants") >= min_baskets).select(no_prefix, "item", "giants")
 
-    rows = _frequent_members(members, min_baskets, giants=largest[:room])
-    rows = rows.withColumn("prefix", F.array().cast(f"array<{dict(members.dtypes)['item']}>"))
     found = []
     for size in range(2, max_size + 1):
-        rows = _extend(rows, None if others_are_small else large)
-        frequent = (
-            rows.groupBy("prefix", "item")
-            .agg((F.count("*") + F.bit_count(F.max("giants"))).alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
+        rows = _extend(rows, lane_rows)
+        if largest:
+            in_giants = materialize(_extend_in_giants(in_giants, min_baskets))
+            counts = _with_giants(_count(union_all([rows, in_giants.drop("giants")])), items, size)
+        else:
+            counts = _count(rows)
+        frequent = counts.where(F.col("baskets") >= min_baskets)
         if size < max_size:
             frequent = materialize(frequent)
             rows = materialize(lookup(rows, frequent, ["prefix", "item"], "left_semi"))
@@ -49,25 +59,42 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int = 2, l
     return union_all(found)
 
 
-def _frequent_members(members: DataFrame, min_baskets: int, giants: list) -> DataFrame:
-    """The frequent items of all baskets but the giants, each with a bit for every giant that has it."""
-    bits = [F.when(F.col("basket") == giant, 1 << place) for place, giant in enumerate(giants)]
-    items = (
-        members.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint")).alias("giants"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    return lookup(members.where(~F.col("basket").isin(giants)), items.drop("baskets"), ["item"], "inner")
+def _count(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("prefix", "item").agg(F.count("basket").alias("baskets"))
 
 
 def _extend(rows: DataFrame, lane_rows: int | None) -> DataFrame:
     """Join the sets of a basket that differ only in their last item into sets that are one larger."""
     keys = ["basket", "prefix"]
-    siblings = rows.select(*keys, F.col("item").alias("last"), F.col("giants").alias("last_giants"))
+    siblings = rows.select(*keys, F.col("item").alias("last"))
     paired = join_many(rows, siblings, keys, lane_rows=lane_rows) if lane_rows else rows.join(siblings, keys)
-    return paired.where(F.col("item") < F.col("last")).select(
-        "basket",
-        F.array_append("prefix", F.col("item")).alias("prefix"),
-        F.col("last").alias("item"),
-        F.col("giants").bitwiseAND(F.col("last_giants")).alias("giants"),
-    )
+    return _joined(paired, "basket")
+
+
+def _extend_in_giants(sets: DataFrame, min_baskets: int) -> DataFrame:
+    """`_extend` for sets with their lists of `giants`, keeping those whose lists share `min_baskets`."""
+    groups = sets.select("prefix", "giants").distinct()
+    # Lists with that many giants in common have one in common before their last `min_baskets - 1`.
+    groups = groups.withColumn("basket", F.explode(F.slice("giants", 1, F.size("giants") - min_baskets + 1)))
+    partners = join_many(groups, groups.withColumnRenamed("giants", "last_giants"), ["prefix", "basket"])
+    shared = F.array_intersect("giants", "last_giants")
+    partners = materialize(partners.where(F.size(shared) >= min_baskets).drop("basket").distinct())
+
+    siblings = sets.withColumnsRenamed({"item": "last", "giants": "last_giants"})
+    paired = join_many(join_many(sets, partners, ["prefix", "giants"]), siblings, ["prefix", "last_giants"])
+    return _joined(paired.withColumn("giants", shared), "giants")
+
+
+def _joined(paired: DataFrame, carried: str) -> DataFrame:
+    prefix = F.array_append("prefix", F.col("item")).alias("prefix")
+    return paired.where(F.col("item") < F.col("last")).select(prefix, F.col("last").alias("item"), carried)
+
+
+def _with_giants(counts: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Add the giants that hold all `size` items of a set to its count."""
+    lists = [f"giants_{place}" for place in range(size)]
+    for place, name in enumerate(lists):
+        held = items.where(F.size("giants") > 0).selectExpr("item AS member", f"giants AS {name}")
+        counts = lookup(counts.withColumn("member", F.array_append("prefix", F.col("item"))[place]), held, ["member"])
+    in_all = F.coalesce(F.array_size(functools.reduce(F.array_intersect, lists)), F.lit(0))
+    return counts.select("prefix", "item", (F.col("baskets") + in_all).alias("baskets"))

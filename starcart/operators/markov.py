@@ -1,62 +1,90 @@
-"""Absorption probabilities of a Markov chain that is given as counted steps."""
+"""Absorption probabilities of a Markov chain that is given as counted steps.
+
+The states are divided into blocks, one per task. A task first takes the thinly connected states of other
+blocks out of the chain by joining the steps into them to the steps out of them, which changes no chance
+for the states that stay. What is left, its block and the hubs, is solved as one linear system. The work
+depends on the number of distinct steps, and not on how long walks are.
+"""
 
 from __future__ import annotations
 
+import heapq
+import math
+import sys
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcart.functions.aggregates import sum_or_zero
-from starcart.operators.frames import union_all
-from starcart.operators.joins import join_many, lookup
-from starcart.sources.scratch import materialize
+# Tasks carry this module's code, so the executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A chain of up to this many states is a matrix of at most 8 MB, which is solved directly.
-DENSE_STATES = 1_000
+# Taking a state out costs its predecessors times its successors; beyond this the linear system is cheaper.
+_MAX_BYPASSES = 1_000
+_WON, _LOST = True, False
 
 
-def success_without_return(steps: DataFrame, dense_states: int = DENSE_STATES, tolerance: float = 1e-12) -> DataFrame:
+def success_without_return(steps: DataFrame, block_states: int = 1_000) -> DataFrame:
     """For each `state`, the `chance` that a walk from it ends in success before it comes back.
 
-    `steps` has a `weight` for each `state` and `next` state. Where `next` is null the walk ends,
+    `steps` has a `weight` for each `state` and `next` state, both text. Where `next` is null the walk ends,
     with `success` or without. Every state must lead to an end, as it does in counted finite paths.
+    Each task holds the distinct steps, about 300 bytes for each, and answers for about `block_states` states.
     """
-    totals = steps.groupBy("state").agg(F.sum("weight").alias("total"))
-    moves = lookup(steps, totals, ["state"], "inner").select(
-        "state", "next", "success", (F.col("weight") / F.col("total")).alias("chance")
-    )
-    if totals.count() <= dense_states:
-        return _solve(moves)
-    return _walk(materialize(moves), tolerance)
+    blocks = max(math.ceil(steps.select("state").distinct().count() / block_states), 1)
+    dealt = steps.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = dealt.withColumn("is_own", F.pmod(F.xxhash64("state"), F.lit(blocks)) == F.col("block"))
+    return dealt.repartition(blocks, "block").groupBy("block").applyInArrow(_solve_block, "state string, chance double")
 
 
-def _solve(moves: DataFrame) -> DataFrame:
+def _solve_block(steps: pa.Table) -> pa.Table:
     """From the fundamental matrix: the chance of success over the expected visits to the start."""
-    rows = moves.collect()
-    index = {state: number for number, state in enumerate(sorted({row.state for row in rows}))}
-    onward, success = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for row in rows:
-        if row.next is not None:
-            onward[index[row.state], index[row.next]] += row.chance
-        elif row.success:
-            success[index[row.state]] += row.chance
-    visits = np.linalg.inv(np.eye(len(index)) - onward)
-    chances = (visits @ success / visits.diagonal()).clip(0, 1)
-    return moves.sparkSession.createDataFrame(pa.table({"state": pa.array(index, pa.string()), "chance": chances}))
-
-
-def _walk(moves: DataFrame, tolerance: float) -> DataFrame:
-    """Send a walk out from every state at once and follow them until almost nothing is under way."""
-    walks = moves.withColumnRenamed("state", "origin")
-    under_way = F.col("next") != F.col("origin")
-    while True:
-        travellers = walks.where(under_way).selectExpr("origin", "next AS state", "chance AS mass")
-        moved = join_many(travellers, moves, ["state"]).selectExpr(
-            "origin", "next", "success", "mass * chance AS chance"
-        )
-        walks = union_all([moved, walks.where("success")]).groupBy("origin", "next", "success")
-        walks = materialize(walks.agg(F.sum("chance").alias("chance")))
-        if walks.where(under_way).agg(sum_or_zero("chance")).first()[0] <= tolerance:
-            succeeded = walks.where("success").selectExpr("origin AS state", "chance")
-            return moves.select("state").distinct().join(succeeded, "state", "left").fillna(0.0)
+    onward = defaultdict(lambda: defaultdict(float))
+    columns = (steps[name].to_pylist() for name in ("state", "next", "success", "weight"))
+    for state, target, success, weight in zip(*columns):
+        onward[state][bool(success) if target is None else target] += weight
+    own = steps.filter(steps["is_own"])["state"].unique().to_pylist()
+    totals = np.array([sum(onward[state].values()) for state in own])
+    _bypass_states(onward, keep=set(own))
+
+    place = {state: number for number, state in enumerate(dict.fromkeys([*own, *onward]))}
+    system, sides = np.zeros((len(place), len(place))), np.eye(len(place), len(own) + 1)
+    for state, row in place.items():
+        # Summing what leaves a state, rather than subtracting what stays, keeps long loops exact.
+        leaving = {target: weight for target, weight in onward[state].items() if target != state}
+        system[row, row], sides[row, -1] = sum(leaving.values()), leaving.get(_WON, 0.0)
+        for target in leaving.keys() - {_WON, _LOST}:
+            system[row, place[target]] = -leaving[target]
+    solved = np.linalg.solve(system, sides)[: len(own)]
+    chances = solved[:, -1] / (solved.diagonal() * totals)
+    return pa.table({"state": pa.array(own, pa.string()), "chance": chances.clip(0, 1)})
+
+
+def _bypass_states(onward: dict[str, dict], keep: set[str]) -> None:
+    """Take states that need not be kept out of the chain, the cheapest first, as long as that is cheap."""
+    sources = defaultdict(set)
+    for state, targets in onward.items():
+        for target in targets:
+            sources[target].add(state)
+
+    def cost(state: str) -> int:
+        return len(sources[state]) * len(onward[state])
+
+    queue = sorted((cost(state), state) for state in onward.keys() - keep)
+    while queue and queue[0][0] <= _MAX_BYPASSES:
+        queued_cost, state = heapq.heappop(queue)
+        if cost(state) > queued_cost:
+            heapq.heappush(queue, (cost(state), state))
+            continue
+        leaving = {target: weight for target, weight in onward.pop(state).items() if target != state}
+        total, entering = sum(leaving.values()), sources.pop(state) - {state}
+        for source in entering:
+            share = onward[source].pop(state) / total
+            for target, weight in leaving.items():
+                onward[source][target] += share * weight
+        for target in leaving:
+            sources[target] |= entering
+            sources[target].discard(state)

@@ -115,15 +115,15 @@ def test_join_many_equals_a_plain_join(spark, how):
     assert_same_rows(join_many(left, right, ["key"], how, lane_rows=2), left.join(right, "key", how))
 
 
-@pytest.mark.parametrize(("needed", "large"), [(1, 5), (2, 5), (3, 5), (4, 5), (3, 100)])
-def test_frequent_itemsets_are_exact_with_giant_baskets(spark, needed, large):
+@pytest.mark.parametrize(("needed", "large", "giants"), [(1, 5, 3), (2, 5, 2), (3, 3, 99), (4, 5, 3), (3, 100, 3)])
+def test_frequent_itemsets_are_exact_with_giant_baskets(spark, needed, large, giants):
     rng = random.Random(5)
     baskets = [rng.sample(range(14), size) for size in [14, 12, 9, *(rng.randint(1, 5) for _ in range(30))]]
     counts = Counter(
         subset for basket in baskets for size in (2, 3, 4) for subset in itertools.combinations(sorted(basket), size)
     )
     members = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_itemsets(frame(spark, members, "basket string, item int"), needed, max_size=4, large=large)
+    found = frequent_itemsets(frame(spark, members, "basket string, item int"), needed, 4, large, giants)
     assert_same_rows(found, [(subset, count) for subset, count in counts.items() if count >= needed])
 
 
@@ -133,6 +133,14 @@ def test_a_basket_with_every_item_is_not_expanded(spark):
     assert_same_rows(frequent_itemsets(everything.union(couples), 2), [([0, 1], 3), ([2, 3], 2)])
 
 
+@pytest.mark.parametrize("needed", [2, 3])
+def test_several_giant_baskets_of_frequent_items_are_not_expanded(spark, needed):
+    giants = spark.range(150_000).selectExpr("-1 - id DIV 50000 AS basket", "id AS item")
+    singles = spark.range(300_000).selectExpr("id AS basket", "id DIV 2 AS item")
+    in_all_giants = frame(spark, itertools.product([-2, -3], [0, 1]), "basket long, item long")
+    assert_same_rows(frequent_itemsets(giants.union(singles).union(in_all_giants), needed), [([0, 1], 3)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(6).sample(range(100), 100)
     edges = [*itertools.pairwise(chain), *((230, leaf) for leaf in range(200, 230)), (300, 300), (201, 230)]
@@ -153,13 +161,28 @@ def test_page_rank_with_a_dead_end_and_a_closed_cycle(spark):
     assert np.abs([row.score for row in ranked.orderBy("node").collect()] - expected).sum() <= 1e-4
 
 
-def test_large_chains_are_walked_to_the_same_answer(spark):
+def test_a_chain_gives_the_same_answer_in_blocks_of_any_size(spark):
     steps = [("a", "a", False, 1), ("a", "b", False, 2), ("a", None, True, 9), ("b", "a", False, 1)]
     steps += [("b", "c", False, 1), ("b", None, False, 20), ("b", None, True, 3), ("c", None, False, 1)]
     steps = frame(spark, steps, "state string, next string, success boolean, weight bigint")
     solved = dict(success_without_return(steps).collect())
     assert solved == pytest.approx({"a": 9 / 12 + 2 / 12 * 3 / 25, "b": 3 / 25 + 1 / 25 * 9 / 11, "c": 0})
-    assert dict(success_without_return(steps, dense_states=0, tolerance=1e-7).collect()) == pytest.approx(solved)
+    assert dict(success_without_return(steps, block_states=1).collect()) == pytest.approx(solved)
+
+
+def test_a_large_chain_with_long_loops_is_solved_exactly(spark):
+    rng, count = np.random.default_rng(7), 2_500
+    onward, endings = np.zeros((count, count)), rng.integers(0, 2, (count, 2)) + [1, 0]
+    np.add.at(onward, (rng.integers(count, size=9_000), rng.zipf(1.2, 9_000) % count), 1)
+    onward[5, 5] = onward[6, 7] = onward[7, 6] = 999_999
+    totals = onward.sum(axis=1) + endings.sum(axis=1)
+    visits = np.linalg.inv(np.eye(count) - onward / totals[:, None])
+    expected = visits @ (endings[:, 1] / totals) / visits.diagonal()
+
+    steps = [(str(state), str(target), False, int(onward[state, target])) for state, target in np.argwhere(onward)]
+    steps += [(str(state), None, bool(won), int(endings[state, won])) for state, won in np.argwhere(endings)]
+    solved = success_without_return(frame(spark, steps, "state string, next string, success boolean, weight bigint"))
+    assert {int(state): chance for state, chance in solved.collect()} == pytest.approx(dict(enumerate(expected)))
 
 
 def test_fingerprint_ignores_order_but_not_content(spark):
