@@ -51,13 +51,26 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "tabla") -> DataFra
     )
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A 64-bit hash of each whole row, as a decimal so that any number of them add up exactly."""
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    values = [
+        F.to_json(column(field.name)) if isinstance(field.dataType, nested) else column(field.name)
+        for field in sorted(rows.schema, key=lambda field: field.name)
+    ]
+    # Hash functions skip nulls, so (null, "a") and ("a", null) need the flags to tell them apart.
+    return F.xxhash64(*values, F.array(*map(F.isnull, values))).cast("decimal(38,0)")
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A digest of the rows and how often each occurs, whatever their order or division into files.
 
-    It takes one scan and no shuffle: the row count and the exact sum of the rows' 64-bit hashes.
+    It takes one scan and no shuffle: the row count and the exact sum of the rows' hashes.
     """
-    values = [F.col(f"`{name}`") for name in sorted(rows.columns)]
-    # Hash functions skip nulls, so (null, "a") and ("a", null) need the flags to tell them apart.
-    digests = rows.select(F.xxhash64(*values, F.array(*map(F.isnull, values))).cast("decimal(38,0)").alias("digest"))
-    count, total = digests.agg(F.count("*"), F.sum("digest")).first()
+    count, total = rows.select(row_digest(rows).alias("digest")).agg(F.count("*"), F.sum("digest")).first()
     return f"{count}:{total or 0}"
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it has."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -1,4 +1,4 @@
-"""Handing a table over as compressed text: gzipped JSON lines next to the schema that types them.
+"""Handing tables over as compressed text: gzipped JSON lines next to the schemas that type them.
 
 JSON rather than CSV, because it keeps null, empty text and the word `null` apart and escapes line
 breaks, so every value comes back as it went in.
@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starcart.functions.aggregates import sum_or_zero
-from starcart.operators.frames import fingerprint
+from starcart.operators.frames import column, fingerprint
 from starcart.schemas import STRING
 from starcart.session import concurrently
 from starcart.sources.files import Location
@@ -22,6 +25,7 @@ from starcart.sources.store import TableStore
 
 # A gzip file cannot be split, so its size limits how many tasks can share the restore.
 ROWS_PER_FILE = 500_000
+SINGLE_TABLE = "rows"
 
 _DESCRIPTION = "_dump.json"
 _FORMATS = {
@@ -35,31 +39,73 @@ def has_dump(spark: SparkSession, folder: str) -> bool:
     return (Location(spark, folder) / _DESCRIPTION).exists()
 
 
-def dump_table(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write a dump to a folder that has no complete one.
+def dump_tables(
+    tables: Mapping[str, DataFrame], folder: str, notes: Any = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write one dump of the tables, and of any JSON `notes` on them, to a folder that has no complete one.
 
-    The description, with the schema and a digest of the rows, goes last and names the files that count.
+    The description, with the schemas and digests of the rows, goes last and names the files that count.
     A dump that was stopped can therefore be made again in the same folder.
     """
-    spark = rows.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     if has_dump(spark, folder):
         raise FileExistsError(f"{folder} already holds a dump")
-    files = f"rows-{uuid.uuid4().hex}"
-    writer = rows.write.options(compression="gzip", maxRecordsPerFile=rows_per_file, **_FORMATS)
-    digest, _ = concurrently(spark, lambda: fingerprint(rows), lambda: writer.json(f"{folder}/{files}"))
-    description = {"files": files, "schema": rows.schema.jsonValue(), "fingerprint": digest}
+
+    def write(name: str, rows: DataFrame) -> dict[str, Any]:
+        files = f"{name}-{uuid.uuid4().hex}"
+        writer = rows.write.options(compression="gzip", maxRecordsPerFile=rows_per_file, **_FORMATS)
+        identity, _ = concurrently(spark, lambda: _identity(rows), lambda: writer.json(f"{folder}/{files}"))
+        return {"files": files, "identity": identity}
+
+    written = concurrently(spark, *(partial(write, name, rows) for name, rows in tables.items()))
+    description = {"tables": dict(zip(tables, written)), "notes": notes}
     (Location(spark, folder) / _DESCRIPTION).create_with_text(json.dumps(description))
 
 
+def current_dump(tables: Mapping[str, DataFrame], root: str, write: Callable[[str], None]) -> str:
+    """The folder of the latest dump under `root` if it holds just these rows, or else of a new one made by `write`."""
+    spark = next(iter(tables.values())).sparkSession
+    count = sum(has_dump(spark, f"{root}/{name}") for name in Location(spark, root).names() if name.isdigit())
+    if count:
+        dumped = {name: table["identity"] for name, table in _description(spark, f"{root}/{count}")["tables"].items()}
+        if dumped == dict(zip(tables, concurrently(spark, *(partial(_identity, rows) for rows in tables.values())))):
+            return f"{root}/{count}"
+    write(f"{root}/{count + 1}")
+    return f"{root}/{count + 1}"
+
+
+def read_dump(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], Any]:
+    """The tables and notes of a complete dump. Store the tables and `verify` them before relying on them."""
+    description = _description(spark, folder)
+
+    def read(table: dict[str, Any]) -> DataFrame:
+        reader = spark.read.schema(T.StructType.fromJson(table["identity"]["schema"]))
+        return reader.options(mode="FAILFAST", **_FORMATS).json(f"{folder}/{table['files']}")
+
+    return {name: read(table) for name, table in description["tables"].items()}, description["notes"]
+
+
+def verify(restored: Mapping[str, DataFrame], folder: str) -> None:
+    """Raise ValueError unless these tables have exactly the rows that were dumped."""
+    spark = next(iter(restored.values())).sparkSession
+    dumped = _description(spark, folder)["tables"]
+    digests = concurrently(spark, *(partial(fingerprint, rows) for rows in restored.values()))
+    for name, digest in zip(restored, digests):
+        if digest != dumped[name]["identity"]["fingerprint"]:
+            raise ValueError(f"the {name} in {folder} differ from what was dumped")
+
+
+def dump_table(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """`dump_tables` for a single table."""
+    dump_tables({SINGLE_TABLE: rows}, folder, rows_per_file=rows_per_file)
+
+
 def restore_table(spark: SparkSession, folder: str, root: str, table: str) -> DataFrame:
-    """Load a dump as `table` of the store at `root`, committing only if it equals what was dumped."""
-    description = json.loads((Location(spark, folder) / _DESCRIPTION).read_text())
-    reader = spark.read.schema(T.StructType.fromJson(description["schema"])).options(mode="FAILFAST", **_FORMATS)
+    """Load a single table's dump as `table` of the store at `root`, committing only if it is intact."""
     store = TableStore(spark, root)
-    store.replace(table, reader.json(f"{folder}/{description['files']}"))
+    store.replace(table, read_dump(spark, folder)[0][SINGLE_TABLE])
     restored = store.read(table)
-    if fingerprint(restored) != description["fingerprint"]:
-        raise ValueError(f"the rows in {folder} differ from the table that was dumped")
+    verify({SINGLE_TABLE: restored}, folder)
     store.commit()
     return restored
 
@@ -68,13 +114,23 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, from one scan: the numbers of rows, nulls, empty texts and characters."""
 
     def profile(field: T.StructField) -> Column:
-        text = F.col(field.name) if field.dataType == STRING else F.lit(None).cast(STRING)
+        text = column(field.name) if field.dataType == STRING else F.lit(None).cast(STRING)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
-            (F.count("*") - F.count(field.name)).alias("null_count"),
+            (F.count("*") - F.count(column(field.name))).alias("null_count"),
             F.count_if(text == "").alias("empty_count"),
             sum_or_zero(F.length(text)).alias("char_count"),
         )
 
     return rows.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+
+
+def _identity(rows: DataFrame) -> dict[str, Any]:
+    return {"schema": rows.schema.jsonValue(), "fingerprint": fingerprint(rows)}
+
+
+def _description(spark: SparkSession, folder: str) -> dict[str, Any]:
+    if not has_dump(spark, folder):
+        raise FileNotFoundError(f"{folder} holds no complete dump")
+    return json.loads((Location(spark, folder) / _DESCRIPTION).read_text())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.sources import dump, shards
@@ -17,8 +19,11 @@ def export_daily_shards(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def dump_and_restore_flat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Dump the flat table as compressed text, load it again and profile the restored columns."""
+    """Dump the flat table as compressed text, load it again and profile the restored columns.
+
+    A dump that an earlier run left in `output` is used again only if the table has not changed since.
+    """
     output = output or new_output(spark, "handover")
-    if not dump.has_dump(spark, f"{output}/dump"):
-        dump.dump_table(spread(read_table(spark, table_path(data_dir, "events_flat"))), f"{output}/dump")
-    return dump.column_profile(dump.restore_table(spark, f"{output}/dump", output, "events_flat"))
+    flat = spread(read_table(spark, table_path(data_dir, "events_flat")))
+    folder = dump.current_dump({dump.SINGLE_TABLE: flat}, f"{output}/dumps", partial(dump.dump_table, flat))
+    return dump.column_profile(dump.restore_table(spark, folder, output, "events_flat"))

@@ -11,8 +11,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starcart.functions.aggregates import sum_or_zero
+from starcart.operators.frames import distinct_values, row_digest
 from starcart.schemas import RAW_EVENT
 from starcart.sources.files import Location
 
@@ -24,6 +26,11 @@ SHARD_PREFIX = "events_"
 _MAX_DAYS_PER_TASK = 12
 
 
+def shard_name() -> Column:
+    """The name of the shard that an event belongs in."""
+    return F.concat(F.lit(SHARD_PREFIX), "event_date")
+
+
 def list_shards(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each of the folder's shards, with its event date."""
     location = Location(spark, folder)
@@ -38,11 +45,11 @@ def export_shards(events: DataFrame, folder: str) -> list[str]:
     """Write the events, unchanged, to the shard of their `event_date`; returns the shards that gained rows.
 
     Only what the shards lack is written, so the same call resumes a stopped export and picks up new days
-    and late rows. Files are finished in a hidden work folder and then renamed into place. A large day is
-    written by many tasks, as several files of one shard.
+    and late rows, whether they come alone or with the earlier ones. Files are finished in a hidden work
+    folder and then renamed into place. A large day is written by many tasks, as several files of one shard.
     """
     target = Location(events.sparkSession, folder)
-    pending = _not_yet_exported(events, folder).withColumn("shard", F.concat(F.lit(SHARD_PREFIX), "event_date"))
+    pending = _not_yet_exported(events, folder).withColumn("shard", shard_name())
     with target.work_folder("_export") as work:
         draft = work / "shards"
         _gathered_by_shard(pending).write.partitionBy("shard").parquet(draft.path)
@@ -55,8 +62,9 @@ def export_shards(events: DataFrame, folder: str) -> list[str]:
 
 def read_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The shards as one table. Columns match by name, and one that a shard lacks is null in its rows."""
-    reader = spark.read.option("mergeSchema", True) if paths else spark.read.schema(RAW_EVENT)
-    return reader.parquet(*sorted(paths))
+    found = spark.read.option("mergeSchema", True).parquet(*sorted(paths)).schema if paths else T.StructType()
+    in_no_shard = [field for field in RAW_EVENT if field.name not in found.names]
+    return spark.read.schema(T.StructType([*found, *in_no_shard])).parquet(*sorted(paths))
 
 
 def read_days(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
@@ -68,7 +76,7 @@ def read_days(spark: SparkSession, folder: str, first: str | None = None, last:
 def shard_contents(events: DataFrame) -> DataFrame:
     """Per day: the shard's name, its numbers of events and items, and its time span."""
     return events.groupBy("event_date").agg(
-        F.concat(F.lit(SHARD_PREFIX), "event_date").alias("shard_name"),
+        shard_name().alias("shard_name"),
         F.count("*").alias("event_count"),
         sum_or_zero(F.array_size("items.item_id")).alias("item_count"),
         F.min("event_timestamp").alias("first_timestamp"),
@@ -87,22 +95,27 @@ def shard_coverage(events: DataFrame) -> DataFrame:
 
 
 def _not_yet_exported(events: DataFrame, folder: str) -> DataFrame:
-    """The events of days without a shard, and those missing from shards that have fewer rows than their day."""
-    spark = events.sparkSession
+    """The events that their day's shard lacks. Rows are compared only on days whose digests differ."""
+    spark, day = events.sparkSession, F.col("event_date")
     shards = list_shards(spark, folder)
-    if not shards:
+    known_days = set(distinct_values(events, day)).intersection(shards.values()) if shards else set()
+    if not known_days:
         return events
-    day, reader = F.col("event_date"), spark.read.schema(events.schema)
-    offered = events.where(day.isin(*shards.values())).select(day, F.lit(1).alias("rows"))
-    exported = reader.parquet(*shards).select(day, F.lit(-1).alias("rows"))
-    balance = offered.union(exported).groupBy(day).agg(F.sum("rows").alias("rows"))
-    short = {row.event_date for row in balance.where("rows > 0").collect()}
-
-    new_days = events.where(~day.isin(*shards.values()))
-    if not short:
-        return new_days
-    present = reader.parquet(*(path for path in shards if shards[path] in short))
-    return new_days.union(events.where(day.isin(*short)).exceptAll(present))
+
+    def both_sides(days: set[str]) -> tuple[DataFrame, DataFrame]:
+        paths = [path for path in shards if shards[path] in days]
+        return events.where(day.isin(*days)), spark.read.schema(events.schema).parquet(*paths)
+
+    def daily_digests(rows: DataFrame) -> set[tuple]:
+        digests = rows.select(day, row_digest(rows).alias("digest"))
+        return set(digests.groupBy(day).agg(F.count("*"), F.sum("digest")).collect())
+
+    offered, exported = map(daily_digests, both_sides(known_days))
+    new_days = events.where(~day.isin(*known_days))
+    if differing := {row.event_date for row in offered - exported}:
+        again, present = both_sides(differing)
+        return new_days.union(again.exceptAll(present))
+    return new_days
 
 
 def _move_into_place(draft: Location, shard: Location) -> None:

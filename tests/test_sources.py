@@ -13,10 +13,11 @@ from starcart.session import concurrently
 from starcart.sources import dump, shards
 from starcart.sources.datasets import flat_events, raw_events, read_table
 from starcart.sources.files import Location
+from starcart.sources.queries import dump_and_restore_flat
 from starcart.sources.scratch import materialize, scratch_scope, shared_folder
 from starcart.sources.store import TableStore
 from starcart.streaming.changes import change_rows
-from tests.support import Stopped, arrow_table, assert_same_rows, frame, stop
+from tests.support import Stopped, arrow_table, assert_same_rows, frame, stop, write_tables
 
 
 def test_writes_show_only_after_the_commit(spark, tmp_path):
@@ -114,6 +115,21 @@ def test_rows_that_arrive_after_their_day_was_exported_are_added_once(spark, awk
     assert_same_rows(shards.read_days(spark, tmp_path), events)
 
 
+@pytest.mark.parametrize("late_rows", [2, 5])
+def test_a_delivery_of_only_late_rows_is_added_once(spark, tmp_path, late_rows):
+    first = [{"event_date": "20210301", "event_timestamp": moment, "geo": {"city": "X"}} for moment in range(5)]
+    late = [event | {"geo": {"region": "X"}} for event in first[:late_rows]]
+    for delivery in (first, late, late, first):
+        shards.export_shards(frame(spark, delivery, RAW_EVENT), tmp_path)
+    assert_same_rows(shards.read_days(spark, tmp_path), arrow_table(first + late, RAW_EVENT))
+
+
+def test_a_column_that_no_shard_has_is_null(spark, tmp_path):
+    shard = arrow_table([{"event_date": "20210301"}], RAW_EVENT).drop_columns("user_ltv")
+    pq.write_table(shard, tmp_path / "events_20210301.parquet")
+    assert_same_rows(shards.shard_coverage(shards.read_days(spark, tmp_path)), [("20210301", 1, 0, 0, 0)])
+
+
 def test_shards_are_matched_by_column_name_and_chosen_by_day(spark, tmp_path):
     layouts = {"20210101": ["event_date"], "20210102": ["platform", "event_date"], "20210103": ["event_date"]}
     for day, columns in layouts.items():
@@ -154,3 +170,10 @@ def test_a_dump_that_lost_a_file_is_not_restored(spark, tmp_path):
     with pytest.raises(ValueError, match="differ"):
         dump.restore_table(spark, f"{tmp_path}/dump", tmp_path, "numbers")
     assert "numbers" not in TableStore(spark, tmp_path)
+
+
+def test_a_changed_table_gets_a_new_dump_and_an_unchanged_one_does_not(spark, tmp_path):
+    for rows, dumps in ((1, 1), (3, 2), (3, 2)):
+        data_dir = write_tables(tmp_path / f"data-{rows}", {"events_flat": [{"event_name": "purchase"}] * rows})
+        assert dump_and_restore_flat(spark, data_dir, tmp_path / "out").first().row_count == rows
+        assert len(list(tmp_path.glob("out/dumps/*/_dump.json"))) == dumps
