@@ -1,26 +1,70 @@
-"""Writing the flat table that the warehouse is built from."""
+"""Writing the flat table that the warehouse is built from, divided by day like the shards."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcart.ingest import flatten, repeats
-from starcart.schemas import PARAM_KEYS
+from starcart.operators.frames import distinct_values
+from starcart.operators.joins import lookup
+from starcart.schemas import EVENT_KEY, PARAM_KEYS
+from starcart.sources import shards
+from starcart.sources.files import Location
 from starcart.sources.scratch import scratch_scope
 from starcart.sources.store import TableStore
 
 FLAT = "events_flat"
 
+_FLATTENED_BYTES = "flattened_bytes"
+
 
-def write_flat(raw: DataFrame, store: TableStore, all_params: bool = False) -> DataFrame:
+def write_flat(raw: DataFrame, store: TableStore, param_keys: Iterable[str] | None = PARAM_KEYS) -> DataFrame:
     """Replace the store's flat table and return it: one row per event key, further copies set aside.
 
-    With `all_params` every parameter in the data gets a column, rather than the standard ones.
+    The `param_keys` get columns, or with None all parameters in the data.
     """
     flatten.require_event_columns(raw)
-    keys = flatten.find_param_keys(raw) if all_params else PARAM_KEYS
+    keys = flatten.find_param_keys(raw) if param_keys is None else param_keys
     with scratch_scope(store.spark):
-        marked = repeats.mark_repeats(flatten.keep_events(raw)).withColumnRenamed("kept", "_kept")
-        store.replace_both(flatten.flatten(marked, keys, carry=["_kept"]), "_kept", FLAT, repeats.SET_ASIDE)
+        _store(store, repeats.mark_repeats(flatten.keep_events(raw)), keys)
+    store.notes.pop(_FLATTENED_BYTES, None)
     store.commit()
     return store.read(FLAT)
+
+
+def update_flat(folder: str, store: TableStore) -> set[str]:
+    """Bring the standard flat table up to date with a folder of shards; returns the days that were flattened.
+
+    These are the days whose shard is new or has grown, and those holding an event of which such a shard has
+    the better copy. Of the other days only the keys are read.
+    """
+    spark, day = store.spark, F.col("event_date")
+    paths = shards.list_shards(spark, folder)
+    sizes = {text: Location(spark, path).size() for path, text in paths.items()}
+    done = store.notes.get(_FLATTENED_BYTES)
+    if sizes == done:
+        return set()
+    # Shards only grow. If one was taken away, any of the others may hold the next best copies.
+    done = done if done and done.keys() <= sizes.keys() else {}
+    days = {text for text in sizes if sizes[text] != done.get(text)}
+
+    events = flatten.keep_events(shards.read_shards(spark, list(paths)))
+    with scratch_scope(spark):
+        repeated = repeats.repeated_keys(events)
+        if done:
+            improved = repeated.where(F.col("_best.event_date").isin(*days))
+            days.update(distinct_values(lookup(events, improved, EVENT_KEY, "left_semi"), day))
+        chosen = spark.read.schema(events.schema).parquet(*(path for path in paths if paths[path] in days))
+        _store(store, repeats.mark_repeats(flatten.keep_events(chosen), repeated), PARAM_KEYS, sizes.keys() - days)
+    store.notes[_FLATTENED_BYTES] = sizes
+    store.commit()
+    return days
+
+
+def _store(store: TableStore, marked: DataFrame, param_keys: Iterable[str], other_days: Collection[str] = ()) -> None:
+    rows = flatten.flatten(marked.withColumnRenamed("kept", "_kept"), param_keys, carry=["_kept"])
+    keeping = [shards.SHARD_PREFIX + day for day in other_days]
+    store.replace_both(rows, "_kept", FLAT, repeats.SET_ASIDE, shards.shard_name(), keeping)

@@ -19,8 +19,6 @@ UNSAFE_CHARACTERS = " .-/:()"
 # What a parameter shows that was sent with a value object but with nothing in it.
 EMPTY_VALUE = '{"string_value": null, "int_value": null, "float_value": null, "double_value": null}'
 
-MAX_PARAM_COLUMNS = 2_000
-
 _REQUIRED = ["event_date", *EVENT_KEY, "event_params"]
 _BASE = [name for name in RAW_EVENT.names if name != "event_params" and name not in EVENT_OBJECTS.names]
 _TO_UNDERSCORE = (UNSAFE_CHARACTERS, "_" * len(UNSAFE_CHARACTERS))
@@ -53,8 +51,8 @@ def flatten(
     """One wide row per kept event: its scalars, a text column per parameter and one per nested field.
 
     Nested objects may also come as JSON text. Lists, such as `items`, become JSON text. Optional
-    columns that the export lacks are left out, and a parameter never displaces a built-in column.
-    The columns named in `carry` are passed through.
+    columns that the export lacks are left out. A parameter named like a built-in column is kept beside it,
+    `platform` as `platform_`. The columns named in `carry` are passed through.
     """
     require_event_columns(events)
     events = _with_parsed_objects(keep_events(events, names))
@@ -77,11 +75,9 @@ def flatten_objects(events: DataFrame, *keep: str) -> DataFrame:
     return events.select(*keep, *(value.alias(name) for name, value in _nested_columns(events).items()))
 
 
-def find_param_keys(events: DataFrame, limit: int = MAX_PARAM_COLUMNS) -> list[str]:
-    """Every parameter key of the kept events, the standard ones first. Raises ValueError if there are too many."""
-    keys = [row.key for row in _distinct_keys(keep_events(events)).take(limit + 1)]
-    if len(keys) > limit:
-        raise ValueError(f"the events have over {limit} parameter keys; name those that should be columns")
+def find_param_keys(events: DataFrame) -> list[str]:
+    """Every parameter key of the kept events, the standard ones first."""
+    keys = _distinct_keys(keep_events(events)).toArrow()["key"].to_pylist()
     return sorted(keys, key=lambda key: (key not in PARAM_KEYS, key))
 
 
@@ -119,7 +115,7 @@ def table_report(flat: DataFrame) -> DataFrame:
 
 
 def load_report(events: DataFrame) -> DataFrame:
-    """The `table_report` that the events would give with a column for every parameter, however many."""
+    """The `table_report` of the built-in columns and all parameters, without flattening; equal names count once."""
     kept = keep_events(events)
     built_in = F.lit(flatten(events, param_keys=()).columns)
     found = _distinct_keys(kept).agg(F.collect_set(F.translate("key", *_TO_UNDERSCORE)).alias("names"))
@@ -138,12 +134,11 @@ def _distinct_keys(events: DataFrame) -> DataFrame:
 def _param_columns(param_keys: Iterable[str], built_in: Sequence[str]) -> dict[str, list[str]]:
     """The keys that feed each parameter column.
 
-    Spark cannot store columns whose names differ only in case, so a later one gets an underscore added.
+    A name that a built-in or an earlier column has, in any case of letters, gets underscores added.
     """
     by_name = defaultdict(list)
     for key in param_keys:
-        if column_name(key) not in built_in:
-            by_name[column_name(key)].append(key)
+        by_name[column_name(key)].append(key)
     columns, taken = {}, {name.lower() for name in ["", *built_in]}
     for name, keys in by_name.items():
         while name.lower() in taken:

@@ -19,7 +19,7 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_flat_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the flat table with unique event keys and a column for every parameter; reports its size."""
     store = TableStore(spark, output or new_output(spark, "flat"))
-    return flatten.table_report(flat_table.write_flat(raw_events(spark, data_dir), store, all_params=True))
+    return flatten.table_report(flat_table.write_flat(raw_events(spark, data_dir), store, param_keys=None))
 
 
 def flat_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

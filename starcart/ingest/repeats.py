@@ -15,26 +15,33 @@ UNIQUE = "unique_events"
 SET_ASIDE = "set_aside"
 
 
-def mark_repeats(events: DataFrame) -> DataFrame:
-    """Add `copies`, the number of rows with the event's key, and `kept`, which is true for one of them.
+def repeated_keys(events: DataFrame) -> DataFrame:
+    """The keys that occur more than once, with their `_copies` and where the `_best` of them is.
 
-    The copy from the earliest upload is kept. As in a unique index a null user equals nothing, so
-    all anonymous rows stay.
+    That is the copy from the earliest upload, and of several the one exported first. As in a unique index
+    a null user equals nothing, so anonymous rows are never repeats.
 
     `events` must be read from Parquet, filtered or not: identical copies are told apart by their
     place in the files. That way only keys are aggregated, only repeated keys are joined back, and
     no window has to hold all copies of an event.
     """
-    placed = events.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    repeated = materialize(
-        without_nulls(placed, EVENT_KEY)
+    best = lowest("event_bundle_sequence_id", "event_date", "_file", "_row")
+    return materialize(
+        without_nulls(_placed(events), EVENT_KEY)
         .groupBy(*EVENT_KEY)
-        .agg(F.count("*").alias("_copies"), lowest("event_bundle_sequence_id", "_file", "_row").alias("_best"))
+        .agg(F.count("*").alias("_copies"), best.alias("_best"))
         .where(F.col("_copies") > 1)
     )
+
+
+def mark_repeats(events: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Add `copies`, the number of rows with the event's key, and `kept`, which is true for the best of them.
+
+    If the events are part of a larger table, pass the `repeated_keys` of that.
+    """
     is_best = (F.col("_file") == F.col("_best._file")) & (F.col("_row") == F.col("_best._row"))
     return (
-        lookup(placed, repeated, EVENT_KEY)
+        lookup(_placed(events), repeated_keys(events) if repeated is None else repeated, EVENT_KEY)
         .withColumns({"copies": F.coalesce("_copies", F.lit(1)), "kept": F.isnull("_best") | is_best})
         .drop("_file", "_row", "_copies", "_best")
     )
@@ -46,3 +53,7 @@ def store_without_repeats(events: DataFrame, root: str) -> TableStore:
     store.replace_both(mark_repeats(events), "kept", UNIQUE, SET_ASIDE)
     store.commit()
     return store
+
+
+def _placed(events: DataFrame) -> DataFrame:
+    return events.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})

@@ -5,7 +5,8 @@
     <root>/warehouse   a store with the star schema
 
 Each stage reads what the one before wrote and records what it was made from. A second run skips
-the stages that are finished and redoes those whose input has grown.
+the stages that are finished. New rows are exported, their days are flattened, and the star schema is
+built again, because a late price or purchase can change any of its rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starcart.ingest import flatten, repeats
-from starcart.ingest.flat_table import FLAT, write_flat
+from starcart.ingest.flat_table import FLAT, update_flat
 from starcart.operators.frames import row_counts
 from starcart.plans import warehouse_jobs
 from starcart.sources import shards
@@ -29,10 +30,7 @@ def run(raw: DataFrame, root: str) -> DataFrame:
     exported = shards.read_days(spark, f"{root}/shards")
 
     flat = TableStore(spark, f"{root}/flat")
-    exported_rows = exported.count()
-    if flat.notes.get("exported_rows") != exported_rows:
-        flat.notes["exported_rows"] = exported_rows
-        write_flat(exported, flat)
+    update_flat(f"{root}/shards", flat)
 
     warehouse = TableStore(spark, f"{root}/warehouse")
     batch_id = f"{FLAT}@{flat.version}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcart.operators.frames import fingerprint, row_counts
 from starcart.operators.joins import lookup
 from starcart.quality.checks import validate
-from starcart.schemas import DIMENSIONS, EVENT_KEY, FACTS, STAR, primary_key
+from starcart.schemas import DIMENSIONS, FACTS, STAR, primary_key
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import scratch_scope
@@ -26,7 +26,7 @@ def build(flat: DataFrame, store: TableStore, batch_id: str | None = None, match
     spark, warehouse = store.spark, Warehouse.in_store(store)
     loading.start_afresh(store)
     with scratch_scope(spark):
-        events, batch_id = concurrently(spark, lambda: loading.stage(flat), lambda: batch_id or _digest(flat))
+        events, batch_id = concurrently(spark, lambda: loading.stage(flat), lambda: batch_id or fingerprint(flat))
         loading.load_dimensions(store, events)
         sold = loading.add_sales(store, events, matching)
         loading.add_events(store, events, sold, price_history.periods(warehouse.producto, "id"), matching=matching)
@@ -38,10 +38,10 @@ def build(flat: DataFrame, store: TableStore, batch_id: str | None = None, match
 def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None, matching: Matching = STANDARD) -> bool:
     """Merge a batch of flat events into the store's warehouse; returns False if it is already in.
 
-    A batch is recognised by `batch_id` or, without one, by a digest of its events' keys. Stored ids and
+    A batch is recognised by `batch_id` or, without one, by a digest of all its values. Stored ids and
     facts never change: the facts are appended, and the batch's events link only to its own sales.
     """
-    batch_id = batch_id or _digest(flat)
+    batch_id = batch_id or fingerprint(flat)
     loaded = store.notes.get(loading.LOADED_BATCHES, [])
     if batch_id in loaded:
         return False
@@ -71,10 +71,6 @@ def table_counts(store: TableStore) -> DataFrame:
     return row_counts({table: warehouse[table] for table in STAR})
 
 
-def _digest(flat: DataFrame) -> str:
-    return fingerprint(flat.select(*EVENT_KEY))
-
-
 def _validate_additions(warehouse: Warehouse, before: dict[str, DataFrame], first_ids: dict[str, int]) -> None:
     """Check what a load wrote. The filter on the ids lets Parquet skip the facts of all earlier loads."""
     facts = {table: warehouse[table].where(F.col(primary_key(table)) >= first_ids[table]) for table in FACTS}

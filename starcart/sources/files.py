@@ -56,7 +56,7 @@ class Location:
             folder._fs.cancelDeleteOnExit(folder._hadoop_path)
 
     def rename_to(self, target: Location) -> None:
-        """Give this file or folder a name that is not yet taken."""
+        """Give this file or folder a name that was free a moment ago; the check and the renaming are two steps."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):

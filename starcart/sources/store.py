@@ -19,9 +19,10 @@ import posixpath
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from starcart.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-_PART = "store_part"
+_PART, _SIDE = "store_part", "store_side"
 _WRITE_FOLDER = re.compile(r".+/[0-9a-f]{32}")
 
 
@@ -76,7 +77,7 @@ class TableStore:
         return self._read(self._schema(table) if table in self else default, self._entries(table, partitions))
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Make `rows` the whole table. `partition` is an integer or a date to divide it by."""
+        """Make `rows` the whole table. `partition` is a value to divide it by, such as a date."""
         self._write(table, rows, partition, keep=[])
 
     def append(
@@ -90,11 +91,23 @@ class TableStore:
             entries += [f"{folder}/{name}" for name in (self.root / folder).names() if name.endswith(".parquet")]
         self._write(table, rows, partition, keep=[entry for entry in entries if entry not in outgoing])
 
-    def replace_both(self, rows: DataFrame, flag: str, if_true: str, if_false: str) -> None:
-        """Divide `rows` between two tables in one pass, by a boolean column that is itself not stored."""
-        self._write(if_true, rows.withColumnRenamed(flag, _PART), F.col(_PART), keep=[], rebalance=False)
-        sides = {if_true: self._entries(if_true, ["true"]), if_false: self._entries(if_true, ["false"])}
-        self._tables |= {table: self._tables[if_true] | {"entries": entries} for table, entries in sides.items()}
+    def replace_both(
+        self,
+        rows: DataFrame,
+        flag: str,
+        if_true: str,
+        if_false: str,
+        partition: Column | None = None,
+        keeping: Collection[Any] = (),
+    ) -> None:
+        """Divide `rows` between two tables in one pass, by a boolean column that is itself not stored.
+
+        They replace all that the tables held, except for the partitions that these are `keeping`.
+        """
+        written = self._write_files(if_true, rows.withColumnRenamed(flag, _SIDE), partition, levels=[_SIDE])
+        for table, side in ((if_true, "true"), (if_false, "false")):
+            entries = self._entries(table, keeping) + [entry for entry in written if f"/{_SIDE}={side}" in entry]
+            self._tables[table] = {"schema": rows.drop(flag).schema.jsonValue(), "entries": entries}
 
     def compact(self, max_appends: int = 32, small_bytes: int = 32 * 2**20) -> None:
         """Merge what was last added to a table or partition, if that is many small pieces."""
@@ -115,7 +128,11 @@ class TableStore:
             self._tables.pop(table, None)
 
     def commit(self) -> None:
-        """Publish all writes and notes together. Raises FileExistsError if another job got there first."""
+        """Publish all writes and notes together.
+
+        Raises FileExistsError if another job has committed since this store was opened. That is no lock:
+        where a rename replaces its target, two commits at the same moment can both succeed.
+        """
         state = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
         (self._commits / f"{state['version']:010d}.json").create_with_text(json.dumps(state))
         self.version += 1
@@ -155,19 +172,25 @@ class TableStore:
     ) -> None:
         if keep and dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in self._schema(table)}:
             raise ValueError(f"the new rows of {table} do not have the columns of the stored ones")
+        written = self._write_files(table, rows, partition, rebalance)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "entries": keep + written}
+
+    def _write_files(
+        self, table: str, rows: DataFrame, partition: Column | None, rebalance: bool = True, levels: Sequence[str] = ()
+    ) -> list[str]:
+        """Write to a new folder, divided by the columns in `levels` and then by `partition`; returns its entries."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        target = self.root / folder
-        if partition is None:
-            rows.write.parquet(target.path)
-            written = [folder]
-        else:
+        if partition is not None:
+            rows, levels = rows.withColumn(_PART, partition), [*levels, _PART]
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            divided = rows.withColumn(_PART, partition)
-            (divided.hint("rebalance", _PART) if rebalance else divided).write.partitionBy(_PART).parquet(target.path)
-            written = [f"{folder}/{name}" for name in target.names() if name.startswith(f"{_PART}=")]
-        self._tables[table] = {"schema": rows.drop(_PART).schema.jsonValue(), "entries": keep + written}
-        log.info("wrote %s", target.path)
+            rows = rows.hint("rebalance", _PART) if rebalance else rows
+        rows.write.partitionBy(*levels).parquet((self.root / folder).path)
+        log.info("wrote %s/%s", self.root.path, folder)
+        entries = [folder]
+        for level in levels:
+            entries = [f"{at}/{name}" for at in entries for name in (self.root / at).names() if name.startswith(level)]
+        return entries
 
 
 def _partition_of(entry: str) -> str:
-    return entry.partition(f"/{_PART}=")[2].partition("/")[0]
+    return unquote(entry.partition(f"/{_PART}=")[2].partition("/")[0])

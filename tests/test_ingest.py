@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcart.ingest import flatten, json_lines, late_events, repeats
+from starcart.ingest.flat_table import FLAT, update_flat, write_flat
 from starcart.schemas import EVENT_LINE, EVENT_OBJECTS, FLAT_EVENT, RAW_EVENT
-from starcart.sources.datasets import event_lines, raw_events
+from starcart.sources.datasets import event_lines, raw_events, table_path
+from starcart.sources.shards import export_shards
 from starcart.sources.store import TableStore
-from tests.support import Stopped, assert_same_rows, frame, stop
+from tests.support import Stopped, assert_same_rows, frame, stop, write_tables
 
 
 def purchase_with(*params):
@@ -39,10 +41,39 @@ def test_discovered_parameters_get_safe_columns(spark):
     event = purchase_with(*((key, {"string_value": key}) for key in keys)) | {"platform": "WEB"}
     events = frame(spark, [event], RAW_EVENT)
     flat = flatten.flatten(events, flatten.find_param_keys(events))
-    assert_same_rows(flat.select("a_b", "size__eu_", "platform"), [("a-b", "size (eu)", "WEB")])
-    assert_same_rows(flatten.table_report(flat), flatten.load_report(events))
-    with pytest.raises(ValueError, match="over 3 parameter keys"):
-        flatten.find_param_keys(events, limit=3)
+    columns = flat.select("a_b", "size__eu_", "platform", "platform_")
+    assert_same_rows(columns, [("a-b", "size (eu)", "WEB", "platform")])
+    assert_same_rows(flatten.table_report(flat.drop("platform_")), flatten.load_report(events))
+
+
+def test_any_number_of_parameters_or_a_chosen_few_get_columns(spark, tmp_path):
+    event = purchase_with(*((f"key {number}", {"int_value": number}) for number in range(2_001)))
+    events, store = raw_events(spark, write_tables(tmp_path, {"raw_events": [event]})), TableStore(spark, tmp_path)
+    flat = write_flat(events, store, param_keys=None)
+    assert len(flat.columns) == 42 + 2_001 and flat.select("key_2000").first()[0] == "2000"
+    assert len(write_flat(events, store, ["key 7"]).columns) == 42 + 1
+
+
+def test_parameters_named_by_hand_all_reach_the_flat_table(spark, shop_dir, tmp_path):
+    events = spark.read.parquet(table_path(shop_dir, "raw_events_custom"))
+    flat = write_flat(events, TableStore(spark, tmp_path), param_keys=None).toArrow()
+    assert flat.num_columns == 42 + len(set(map(flatten.column_name, flatten.find_param_keys(events))))
+
+
+def test_a_new_day_flattens_only_itself_and_days_whose_copy_it_beats(spark, tmp_path):
+    def deliver(*events):
+        names = ["event_date", "user_pseudo_id", "event_bundle_sequence_id"]
+        rows = [dict(zip(names, event)) | {"event_name": "purchase", "event_timestamp": 1} for event in events]
+        export_shards(frame(spark, rows, RAW_EVENT), tmp_path / "shards")
+        return update_flat(tmp_path / "shards", TableStore(spark, tmp_path))
+
+    assert deliver(("1", "ana", 5), ("2/x", "bo", 5), ("", "cy", 5)) == {"1", "2/x", ""}
+    assert deliver(("4", "ana", 5)) == {"4"}
+    assert deliver(("4", "bo", 3)) == {"2/x", "4"}
+    assert deliver() == set()
+    kept, surplus = (TableStore(spark, tmp_path).read(table) for table in (FLAT, repeats.SET_ASIDE))
+    assert_same_rows(kept.select("event_date", "user_pseudo_id"), [("1", "ana"), ("4", "bo"), ("", "cy")])
+    assert_same_rows(surplus.select("event_date", "user_pseudo_id"), [("4", "ana"), ("2/x", "bo")])
 
 
 def test_a_parameter_that_differs_only_in_case_gets_a_column_of_its_own(spark):

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from starcart.analytics.queries import country_month_conversion
 from starcart.catalog import queries
 from starcart.functions.clock import WEEK
-from starcart.plans import end_to_end, reports, warehouse_jobs
+from starcart.ingest import flatten
+from starcart.plans import reports, warehouse_jobs
 from starcart.plans.queries import build_warehouse, export_to_warehouse, publish_analysis_reports
 from starcart.quality import checks, listings
-from starcart.schemas import STAR
+from starcart.schemas import FLAT_EVENT, STAR
 from starcart.sources.datasets import Warehouse, flat_events, open_warehouse
 from starcart.sources.store import TableStore
 from starcart.warehouse import loading, price_history
 from starcart.warehouse.facts import Matching
 from starcart.warehouse.queries import stg_items
 from tests import awkward
-from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, stop, write_tables
+from tests.support import Stopped, assert_matches_definition, assert_same_rows, bag, frame, stop, write_tables
 
 
 def test_a_failed_build_leaves_the_earlier_one_and_a_good_one_replaces_it(
@@ -72,6 +73,17 @@ def test_a_load_keeps_stored_facts_and_takes_the_highest_valid_version(spark, aw
     assert set(added) == set(expected) and added >= Counter(expected)
 
 
+def test_a_batch_with_the_same_keys_but_other_items_is_loaded_into_its_month(spark, tmp_path):
+    purchase = {"event_date": "20210301", "event_timestamp": 1, "event_name": "purchase", "user_pseudo_id": "ana"}
+    first, second = (
+        frame(spark, [purchase | {"transaction_id": "7", "items": items}], FLAT_EVENT)
+        for items in ('[{"item_id": "A"}]', '[{"item_id": "B"}, {"item_id": "C"}]')
+    )
+    store = TableStore(spark, tmp_path)
+    assert [warehouse_jobs.load_batch(batch, store) for batch in (first, second, second)] == [True, True, False]
+    assert store.read("fact_ventas", [202103]).count() == store.read("fact_eventos", [202103]).count() == 3
+
+
 def test_loading_in_order_of_time_gives_the_dimensions_of_one_build(spark, awkward_dir, built_warehouse, tmp_path):
     flat, early = flat_events(spark, awkward_dir), F.col("event_timestamp") < awkward.START + WEEK
     for batch in (flat.where(early), flat.where(~early)):
@@ -100,7 +112,7 @@ def test_the_whole_chain_resumes_without_redoing_finished_stages(spark, awkward_
         patch.setattr(loading, "add_sales", stop)
         export_to_warehouse(spark, awkward_dir, tmp_path)
 
-    monkeypatch.setattr(end_to_end, "write_flat", stop)
+    monkeypatch.setattr(flatten, "flatten", stop)
     resumed = export_to_warehouse(spark, awkward_dir, tmp_path).toArrow()
     assert_matches_definition(resumed, "export_to_warehouse", awkward_dir)
     monkeypatch.setattr(warehouse_jobs, "build", stop)
@@ -114,6 +126,13 @@ def test_the_whole_chain_picks_up_new_events(spark, awkward_rows, awkward_dir, t
     assert_matches_definition(counts.toArrow(), "export_to_warehouse", awkward_dir)
 
 
+def test_the_whole_chain_takes_a_delivery_of_only_late_rows(spark, tmp_path):
+    events = [{"event_date": "20210301", "event_timestamp": moment, "event_name": "purchase"} for moment in range(7)]
+    for name, delivery in (("first", events[:5]), ("late", events[5:])):
+        counts = export_to_warehouse(spark, write_tables(tmp_path / name, {"raw_events": delivery}), tmp_path / "shop")
+    assert {("shards", 7), ("events_flat", 7)} <= set(bag(counts))
+
+
 def test_publishing_again_replaces_every_report(spark, awkward_dir, shop_dir, tmp_path):
     publish_analysis_reports(spark, shop_dir, tmp_path)
     publish_analysis_reports(spark, awkward_dir, tmp_path)
