@@ -1,4 +1,4 @@
-"""Changing some rows of a stored table by rewriting only the files that hold them."""
+"""Finding and changing some rows of a stored table without reading or rewriting the rest."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starcart.functions.clock import WEEK, period_number
 from starcart.operators.frames import distinct_values
@@ -14,15 +15,26 @@ from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
 
+_BUCKETS = "buckets"
+
 
 def week_of(micros: Column | str) -> Column:
     """The partition for an instant. Late events and purchase links reach about a week back."""
     return period_number(F.col(micros) if isinstance(micros, str) else micros, WEEK)
 
 
-def weeks_since(store: TableStore, table: str, instant: int | None) -> list[str]:
-    """The partitions of a table divided by `week_of` from the given instant on; none without one."""
-    return [week for week in store.partitions(table) if instant is not None and int(week) >= instant // WEEK]
+def bucket_of(store: TableStore, *key: str) -> Column:
+    """The partition for a key of a table that is looked up by key rather than by time.
+
+    A store keeps the number of buckets that `spark.starcart.stream.buckets` named when it first needed one.
+    """
+    buckets = store.notes.setdefault(_BUCKETS, int(store.spark.conf.get("spark.starcart.stream.buckets", "16")))
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
+def read_touched(store: TableStore, table: str, by: DataFrame, partition: Column, default: T.StructType) -> DataFrame:
+    """The partitions of a table that the rows of `by` fall into; the others are not opened."""
+    return store.read(table, distinct_values(by, partition) if store.partitions(table) else None, default)
 
 
 def change_rows(

@@ -1,12 +1,12 @@
 """Dimensions that later events can correct: page titles, users' first places and price histories.
 
 A row keeps its id through every correction. The tables carry a few columns beyond the star schema's
-that say what the current values rest on.
+that say what the current values rest on, and are divided into buckets by their natural keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +18,7 @@ from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
-from starcart.streaming.changes import change_rows, week_of, weeks_since
+from starcart.streaming.changes import bucket_of, change_rows, read_touched, week_of
 from starcart.streaming.runner import into_store
 from starcart.warehouse import dimensions, loading, price_history
 from starcart.warehouse.price_history import valid_from, valid_until
@@ -30,8 +30,12 @@ _EVIDENCE = {
     "dim_producto": record(categoria_nombre=STRING),
 }
 
+_NATURAL_KEY = {"dim_pagina": "url", "dim_usuario": "user_key", "dim_producto": "sku"}
+
 _TITLE_COUNTS = "page_title_counts"
 _SIGHTINGS = "price_sightings"
+# In which weeks each SKU has sightings.
+_SIGHTING_WEEKS = "price_sighting_weeks"
 
 
 def read_dimension(store: TableStore, table: str) -> DataFrame:
@@ -39,12 +43,17 @@ def read_dimension(store: TableStore, table: str) -> DataFrame:
     return store.read(table, default=_layout(table))
 
 
+def read_members(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """The buckets of such a dimension that hold the natural keys in the column `key` of `rows`."""
+    return read_touched(store, table, rows, bucket_of(store, key), _layout(table))
+
+
 def pages_writer(flat: DataFrame, root: str, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a copy of the warehouse's page dimension up to date with the most frequent title so far."""
     store = TableStore(flat.sparkSession, root)
     if "dim_pagina" not in store:
         unseen = conform(warehouse.pagina.withColumn("event_count", F.lit(0)), _layout("dim_pagina"))
-        store.replace("dim_pagina", unseen)
+        store.replace("dim_pagina", unseen, bucket_of(store, "url"))
         store.commit()
     return into_store(stage_events(flat).select("url", "page_title"), root, update_pages)
 
@@ -60,26 +69,27 @@ def price_history_writer(raw: DataFrame, root: str) -> DataStreamWriter:
 def update_pages(store: TableStore, events: DataFrame) -> None:
     """Count the events' titles, and give each of their pages the most frequent one of all batches."""
     arrived = materialize(dimensions.title_counts(events))
-    urls = arrived.select("url").distinct()
-    counted = store.read(_TITLE_COUNTS, default=arrived.schema)
+    urls, bucket = arrived.select("url").distinct(), bucket_of(store, "url")
+    counted = read_touched(store, _TITLE_COUNTS, arrived, bucket, arrived.schema)
     counts = (
         arrived.unionByName(lookup(counted, urls, ["url"], "left_semi"))
         .groupBy("url", "page_title")
         .agg(F.sum("event_count").alias("event_count"))
     )
-    stored = read_dimension(store, "dim_pagina").drop("event_count").withColumnRenamed("nombre", "stored_title")
+    stored = read_members(store, "dim_pagina", arrived, "url")
+    stored = stored.drop("event_count").withColumnRenamed("nombre", "stored_title")
     pages = dimensions.most_frequent_titles(counts).join(stored, "url", "left")
     pages = pages.withColumn("nombre", F.coalesce("nombre", "stored_title"))
     concurrently(
         store.spark,
         lambda: _save(store, "dim_pagina", materialize(pages)),
-        lambda: change_rows(store, _TITLE_COUNTS, ["url"], urls, counts),
+        lambda: change_rows(store, _TITLE_COUNTS, ["url"], urls, counts, bucket),
     )
 
 
 def update_users(store: TableStore, events: DataFrame) -> None:
     """Add new users, and correct the place of those for whom an even earlier event turned up."""
-    stored = read_dimension(store, "dim_usuario")
+    stored = read_members(store, "dim_usuario", events, "user_pseudo_id")
     as_events = stored.withColumnsRenamed({"user_key": "user_pseudo_id", "first_seen": "event_timestamp"})
     returning = lookup(as_events, events.select("user_pseudo_id").distinct(), ["user_pseudo_id"], "left_semi")
     users = dimensions.users(union_all([events, returning]))
@@ -91,9 +101,9 @@ def update_users(store: TableStore, events: DataFrame) -> None:
 def update_products(store: TableStore, events: DataFrame) -> DataFrame:
     """Work the events' prices into the history, where a late one may split a version or move its start.
 
-    Returns the `item_id` of every new or changed version with the time that it gained, `since` and `until`.
+    Returns `item_id` and `is_current` of every new or changed version, and the time it gained, `since` and `until`.
     """
-    stored = read_dimension(store, "dim_producto")
+    stored = read_members(store, "dim_producto", explode_items(events), "item_id")
     (before, after), _ = concurrently(
         store.spark, lambda: _replay_history(store, stored, events), lambda: loading.add_categories(store, events)
     )
@@ -113,6 +123,7 @@ def update_products(store: TableStore, events: DataFrame) -> DataFrame:
     is_new_start = F.isnull("kept")
     return changed.select(
         F.col("sku").alias("item_id"),
+        "is_current",
         F.when(is_new_start, valid_from()).otherwise(F.col("kept.end")).alias("since"),
         F.coalesce(F.when(is_new_start, F.col("moved.start")), valid_until()).alias("until"),
     )
@@ -121,26 +132,38 @@ def update_products(store: TableStore, events: DataFrame) -> DataFrame:
 def _replay_history(store: TableStore, stored: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the events' sightings; returns the versions of the SKUs seen as they were and should be.
 
-    Before a SKU's earliest new sighting its versions stand in for all the sightings behind them, so
-    only sightings from that time on are read again.
+    A new sighting can only start a version itself, or change whether the next stored one does. So the
+    versions stand in for all stored sightings but those of the weeks in which that next one may lie.
     """
     seen = materialize(price_history.sightings(explode_items(events)))
-    since = seen.groupBy("item_id").agg(F.min("event_timestamp").alias("since"))
-    before = lookup(stored, since.toDF("sku", "since"), ["sku"], "inner", nulls_match=True)
+    week, bucket = week_of("event_timestamp").alias("week"), bucket_of(store, "item_id")
+    weeks = seen.select("item_id", week).distinct()
+    before = lookup(stored, seen.select("item_id").distinct().toDF("sku"), ["sku"], "left_semi", nulls_match=True)
     relevant = seen
     if _SIGHTINGS in store:
-        weeks = weeks_since(store, _SIGHTINGS, seen.agg(F.min("event_timestamp")).first()[0])
-        recent = lookup(store.read(_SIGHTINGS, weeks), since, ["item_id"], "inner", nulls_match=True)
-        settled = price_history.as_sightings(before.where(valid_from() < F.col("since")))
-        relevant = price_history.sightings(union_all([seen, recent.where("event_timestamp >= since"), settled]))
-    after, _ = concurrently(
+        known = read_touched(store, _SIGHTING_WEEKS, seen, bucket, weeks.schema)
+        needed = materialize(_same_and_next(weeks, known))
+        nearby = read_touched(store, _SIGHTINGS, needed, F.col("week"), seen.schema).select("*", week)
+        nearby = lookup(nearby, needed, weeks.columns, "left_semi", nulls_match=True)
+        relevant = price_history.sightings(union_all([seen, nearby, price_history.as_sightings(before)]))
+        weeks = weeks.subtract(known)
+    after, *_ = concurrently(
         store.spark,
         lambda: price_history.versions(relevant),
-        lambda: store.append(_SIGHTINGS, seen, week_of("event_timestamp")),
+        lambda: store.append(_SIGHTINGS, seen, week),
+        lambda: store.append(_SIGHTING_WEEKS, weeks, bucket),
     )
     return before, after
 
 
+def _same_and_next(weeks: DataFrame, known: DataFrame) -> DataFrame:
+    """The `known` weeks of each SKU that are one of its `weeks` or the first after one."""
+    both = union_all([weeks.withColumn("is_new", F.lit(True)), known.withColumn("is_known", F.lit(True))])
+    both = both.groupBy("item_id", "week").agg(F.max("is_new").alias("is_new"), F.max("is_known").alias("is_known"))
+    both = both.withColumn("follows_new", F.lag("is_new").over(Window.partitionBy("item_id").orderBy("week")))
+    return both.where("is_known AND (is_new OR follows_new)").select("item_id", "week")
+
+
 def _layout(table: str) -> T.StructType:
     return T.StructType([*STAR[table], *_EVIDENCE[table]])
 
@@ -149,5 +172,6 @@ def _save(store: TableStore, table: str, rows: DataFrame, retired: DataFrame | N
     """Upsert dimension rows by id, giving a new one to those that have none, and remove the `retired`."""
     added = loading.as_new_rows(store, table, rows.where("id IS NULL"), *_EVIDENCE[table].names)
     changed = conform(rows.where("id IS NOT NULL"), _layout(table))
-    removed = changed if retired is None else changed.select("id").union(retired.select("id"))
-    change_rows(store, table, ["id"], removed, changed.unionByName(added))
+    key = _NATURAL_KEY[table]
+    removed = changed if retired is None else changed.select("id", key).union(retired.select("id", key))
+    change_rows(store, table, ["id"], removed, changed.unionByName(added), bucket_of(store, key))

@@ -6,6 +6,9 @@ batch affects can be found and linked again:
 
 * a new or moved price version changes the product of the SKU's sales and of its events in that time;
 * a new sale becomes the sale of its buyer's events in the week before, and of those naming its order.
+
+Events are divided by week, sales by week and bucket of their SKU, and the rest by bucket of its key.
+A micro-batch opens only the partitions that its rows lead to.
 """
 
 from __future__ import annotations
@@ -18,13 +21,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starcart.operators.frames import conform, distinct_values, union_all
 from starcart.operators.joins import lookup, without_nulls
-from starcart.schemas import STAR
+from starcart.schemas import LONG, STAR, STRING, record
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
-from starcart.streaming.changes import change_rows, week_of
-from starcart.streaming.dimensions import update_pages, update_products, update_users
+from starcart.streaming.changes import bucket_of, change_rows, read_touched, week_of
+from starcart.streaming.dimensions import read_members, update_pages, update_products, update_users
 from starcart.streaming.runner import into_store
 from starcart.warehouse import facts, loading, price_history
 from starcart.warehouse.facts import ORDER_LINE, TOUCH, USER_AND_SKU
@@ -35,6 +38,7 @@ _FIXED_IDS = ["dispositivo_id", "fecha_id", "pagina_id", "usuario_id"]
 
 # In which weeks each order line was named by an event, since that may be any time before its sale arrives.
 _ORDER_MENTIONS = "order_mentions"
+_MENTION = record(orden_id=STRING, item_id=STRING, week=LONG)
 
 
 def warehouse_writer(flat: DataFrame, root: str) -> DataStreamWriter:
@@ -48,7 +52,12 @@ def refresh(store: TableStore, staged: DataFrame) -> None:
     steps = (update_products, update_users, update_pages, loading.add_devices, loading.add_dates)
     repriced, *_ = concurrently(store.spark, *(partial(step, store, events) for step in steps))
 
-    warehouse = Warehouse.in_store(store)
+    whole = Warehouse.in_store(store)
+    members = {
+        "dim_usuario": read_members(store, "dim_usuario", events, "user_pseudo_id"),
+        "dim_pagina": read_members(store, "dim_pagina", events, "url"),
+    }
+    warehouse = Warehouse(lambda table: members[table] if table in members else whole[table])
     items = facts.with_page_ids(facts.with_dimension_ids(explode_items(events), warehouse), warehouse)
     measures = ["event_name", "price", "quantity", "item_revenue"]
     items = loading.with_next_ids(store, "items", items.select(*_ORIGIN, *_FIXED_IDS, *measures), "item_key")
@@ -56,9 +65,8 @@ def refresh(store: TableStore, staged: DataFrame) -> None:
     linkable = _refresh_sales(store, items, repriced)
     outdated = _outdated_rows(store, repriced, linkable) if "fact_eventos" in store else None
     mentions = without_nulls(items, ORDER_LINE).select(*ORDER_LINE, week_of("event_timestamp").alias("week")).distinct()
-    concurrently(
-        store.spark, lambda: _link_events(store, items, outdated), lambda: store.append(_ORDER_MENTIONS, mentions)
-    )
+    store.append(_ORDER_MENTIONS, mentions, bucket_of(store, *ORDER_LINE))
+    _link_events(store, items, outdated)
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
@@ -81,19 +89,42 @@ def _refresh_sales(store: TableStore, items: DataFrame, repriced: DataFrame) ->
 
     Returns the sales that events can link to for the first time: those that now have a product.
     """
-    history = Warehouse.in_store(store).producto
+    history = read_members(store, "dim_producto", items, "item_id")
     added = facts.sales(items, history).withColumn("venta_id", F.col("item_key"))
     added = conform(added, STAR["fact_ventas"], *TOUCH)
-    stored = store.read("fact_ventas", default=added.schema)
-    stored = lookup(stored, repriced.select("item_id").distinct(), ["item_id"], "left_semi")
+    skus = repriced.where("is_current").select("item_id").distinct()
+    buckets = tuple(f"_{bucket}" for bucket in distinct_values(skus, bucket_of(store, "item_id")))
+    partitions = [value for value in store.partitions("fact_ventas") if value.endswith(buckets)]
+    stored = lookup(store.read("fact_ventas", partitions, added.schema), skus, ["item_id"], "left_semi")
     moved = facts.with_current_product(stored.withColumnRenamed("producto_id", "old_product"), history)
     moved = moved.where("NOT producto_id <=> old_product").withColumn("moved", F.lit(True))
     changed = materialize(union_all([added, moved]))
-    rows = changed.select(*added.columns)
-    change_rows(store, "fact_ventas", ["venta_id"], changed.where("moved"), rows, week_of("event_timestamp"))
+    rows, partition = changed.select(*added.columns), _sales_partition(store, week_of("event_timestamp"))
+    change_rows(store, "fact_ventas", ["venta_id"], changed.where("moved"), rows, partition)
     return changed.where("producto_id IS NOT NULL AND old_product IS NULL")
 
 
+def _sales_partition(store: TableStore, week: Column) -> Column:
+    return F.concat_ws("_", week, bucket_of(store, "item_id"))
+
+
+def _mentions_of(store: TableStore, rows: DataFrame) -> DataFrame:
+    """The weeks in which any event named the order lines of these rows."""
+    lines = without_nulls(rows, ORDER_LINE).select(*ORDER_LINE).distinct()
+    mentions = read_touched(store, _ORDER_MENTIONS, lines, bucket_of(store, *ORDER_LINE), _MENTION)
+    return lookup(mentions, lines, ORDER_LINE, "left_semi")
+
+
+def _sales_for(store: TableStore, items: DataFrame) -> DataFrame:
+    """The sales that the items may link to: of their order lines, or by their users within the link window."""
+    moment = F.col("event_timestamp")
+    soon = F.explode(F.sequence(week_of(moment), week_of(moment + facts.STANDARD.link_window))).alias("week")
+    places = items.select("item_id", soon).union(_mentions_of(store, items).select("item_id", "week"))
+    sales = store.read("fact_ventas", distinct_values(places, _sales_partition(store, F.col("week"))))
+    relevant = {"same_buyer": items.select(*USER_AND_SKU), "same_order": items.select(*ORDER_LINE)}
+    return materialize(_matching_any(sales.select("venta_id", "producto_id", *_ORIGIN), relevant))
+
+
 def _outdated_rows(store: TableStore, repriced: DataFrame, linkable: DataFrame) -> DataFrame:
     """The stored event rows whose product version or sale may have changed, found week by week."""
     stored_weeks = F.lit(store.partitions("fact_eventos")).cast("array<bigint>")
@@ -107,7 +138,7 @@ def _outdated_rows(store: TableStore, repriced: DataFrame, linkable: DataFrame)
     reasons = {
         "repriced": repriced.select("item_id", weeks_between(F.col("since"), F.col("until"))),
         "bought": linkable.select(*USER_AND_SKU, weeks_between(sold_at - facts.STANDARD.link_window, sold_at)),
-        "ordered": lookup(store.read(_ORDER_MENTIONS), linkable.select(*ORDER_LINE).distinct(), ORDER_LINE, "inner"),
+        "ordered": _mentions_of(store, linkable),
     }
     weeks = distinct_values(union_all(reasons.values()), F.col("week"))
     rows = store.read("fact_eventos", weeks).withColumn("week", week_of("event_timestamp"))
@@ -121,9 +152,8 @@ def _link_events(store: TableStore, new_items: DataFrame, outdated: DataFrame |
         relinked = outdated.withColumnRenamed("tipo", "event_name").select(*items.columns)
         items = materialize(items.union(relinked.distinct()))
 
-    relevant = {"same_buyer": items.select(*USER_AND_SKU), "same_order": items.select(*ORDER_LINE)}
-    sold = materialize(_matching_any(store.read("fact_ventas").select("venta_id", "producto_id", *_ORIGIN), relevant))
-    spans = price_history.periods(Warehouse.in_store(store).producto, "id")
+    sold = _sales_for(store, items)
+    spans = price_history.periods(read_members(store, "dim_producto", items, "item_id"), "id")
     spans = lookup(spans, items.select("item_id").distinct(), ["item_id"], "left_semi")
     rows = facts.events(facts.with_exact_sales(items, sold), items, spans, sold)
 

@@ -13,7 +13,7 @@ from starcart.operators.joins import lookup
 from starcart.schemas import LONG, STRING, record
 from starcart.sources.scratch import materialize
 from starcart.sources.store import TableStore
-from starcart.streaming.changes import change_rows, week_of, weeks_since
+from starcart.streaming.changes import change_rows, read_touched, week_of
 from starcart.streaming.runner import into_store
 
 GAP = 30 * MINUTE
@@ -21,6 +21,8 @@ GAP = 30 * MINUTE
 SESSIONS = "sessions"
 SCHEMA = record(user_pseudo_id=STRING, first_timestamp=LONG, last_timestamp=LONG, event_count=LONG, purchases=LONG)
 
+_LONG_SESSIONS = "long"
+
 
 def sessions_writer(raw: DataFrame, root: str, gap: int = GAP) -> DataStreamWriter:
     """Keep the table of sessions, open ones included, up to date. A late event may join two of them."""
@@ -41,15 +43,22 @@ def _extend_sessions(store: TableStore, instants: DataFrame, gap: int) -> None:
     reach = fragments.groupBy("user_pseudo_id").agg(
         (F.min("first_timestamp") - gap).alias("since"), (F.max("last_timestamp") + gap).alias("until")
     )
-    earliest = fragments.agg(F.min("first_timestamp") - gap).first()[0]
-    stored = store.read(SESSIONS, weeks_since(store, SESSIONS, earliest), default=SCHEMA)
+    weeks = F.sequence(week_of(F.col("first_timestamp") - gap), week_of(F.col("last_timestamp") + gap) + 1)
+    partitions = F.explode(F.array_append(weeks.cast("array<string>"), _LONG_SESSIONS))
+    stored = read_touched(store, SESSIONS, fragments, partitions, SCHEMA)
     nearby = (
         lookup(stored, reach, ["user_pseudo_id"], "inner")
         .where("last_timestamp >= since AND first_timestamp <= until")
         .select(*SCHEMA.names)
     )
     merged = _join_adjacent(fragments.unionByName(nearby), gap)
-    change_rows(store, SESSIONS, ["user_pseudo_id", "first_timestamp"], nearby, merged, week_of("last_timestamp"))
+    change_rows(store, SESSIONS, ["user_pseudo_id", "first_timestamp"], nearby, merged, _partition())
+
+
+def _partition() -> Column:
+    """The week in which a session ends. The few that began before the previous week are kept together."""
+    first, last = week_of("first_timestamp"), week_of("last_timestamp")
+    return F.when(last - first > 1, _LONG_SESSIONS).otherwise(last.cast("string"))
 
 
 def _join_adjacent(spans: DataFrame, gap: int) -> DataFrame:

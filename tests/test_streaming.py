@@ -1,10 +1,15 @@
 """Streams give the batch result although rows arrive in random order and the job is stopped on the way."""
 
+import json
+import threading
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starcart.catalog import queries
 from starcart.functions.clock import MINUTE, WEEK
+from starcart.plans.queries import build_warehouse
 from starcart.sources.datasets import open_warehouse, table_path
 from starcart.sources.store import TableStore
 from starcart.streaming import sessions
@@ -39,6 +44,21 @@ class Feed:
         return self.query(self.spark, str(self.data), self.output)
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The partitions of each table that micro-batches have read, since the last `clear`."""
+    partitions, read = defaultdict(set), TableStore.read
+
+    def recording(store, table, wanted=None, default=None):
+        if threading.current_thread() is not threading.main_thread():
+            stored = set(store.partitions(table))
+            partitions[table] |= stored if wanted is None else stored & set(map(str, wanted))
+        return read(store, table, wanted, default)
+
+    monkeypatch.setattr(TableStore, "read", recording)
+    return partitions
+
+
 def thirds(rows):
     return rows[::3], rows[1::3], rows[2::3]
 
@@ -127,3 +147,53 @@ def test_late_prices_move_the_start_of_a_version_and_split_it(spark, tmp_path):
     history = feed.deliver([event("x", WEEK, price="6")])
     starts = history.selectExpr("int(precio)", "unix_micros(producto_activo_desde)", "is_current")
     assert_same_rows(starts, [(5, 2, False), (6, WEEK, False), (5, 3 * WEEK, True)])
+
+
+def test_an_old_event_opens_only_its_own_weeks_and_finds_a_long_session(spark, tmp_path, opened):
+    feed = Feed(spark, tmp_path, stream_sessions, "raw_events")
+    restless = [event("x", moment, "restless") for moment in range(0, 5 * WEEK, 30 * MINUTE)]
+    feed.deliver(restless + [event("x", week * WEEK + 60 * MINUTE) for week in range(12)])
+    table = feed.deliver([event("purchase", WEEK + 60 * MINUTE, "restless"), event("x", 11 * WEEK + 70 * MINUTE)])
+
+    assert opened[sessions.SESSIONS] == {"1", "2", "11", "long"}
+    assert bag(table.select("event_count", "purchases")) == {(len(restless) + 1, 1): 1, (2, 0): 1, (1, 0): 11}
+
+
+def test_an_old_price_opens_only_the_weeks_up_to_the_next_sighting(spark, tmp_path, opened):
+    feed = Feed(spark, tmp_path, stream_price_history, "raw_events")
+    other_sku = [event("x", week * WEEK, item_id="B", price="1") for week in range(12)]
+    feed.deliver(other_sku + [event("x", week * WEEK, price="5") for week in (0, 1, 4, 5, 11)])
+    history = feed.deliver([event("x", WEEK + 1, price="6"), event("x", 11 * WEEK + 1, price="7")]).where("sku = 'A'")
+
+    assert opened["price_sightings"] == {"1", "4", "11"}
+    starts = history.selectExpr("int(precio)", "unix_micros(producto_activo_desde)")
+    assert_same_rows(starts, [(5, 0), (6, WEEK + 1), (5, 4 * WEEK), (7, 11 * WEEK + 1)])
+
+
+def test_a_small_batch_opens_and_rewrites_little_of_the_warehouse(spark, tmp_path, opened):
+    def flat(name, week, user, sku, price=5, order=None):
+        head = {"event_date": "20210301", "event_timestamp": week * WEEK + price, "event_name": name}
+        details = {"items": json.dumps([{"item_id": sku, "price": price}]), "page_location": f"shop.example/{sku}"}
+        return head | details | {"user_pseudo_id": user, "transaction_id": order}
+
+    def files(table):
+        return set(TableStore(spark, feed.output).read(table).inputFiles())
+
+    feed = Feed(spark, tmp_path, queries()["stream_warehouse_refresh"], "events_flat")
+    weekly = [(week, sku) for week in range(10) for sku in "ABCDEF"]
+    feed.deliver([flat("purchase", week, f"{sku}{week}", sku, order=f"{sku}-{week}") for week, sku in weekly])
+    before = {table: files(table) for table in ("fact_ventas", "fact_eventos")}
+
+    opened.clear()
+    feed.deliver([flat("view_item", 9, "A9", "A", order="A-2"), flat("purchase", 9, "A9", "A", order="new")])
+    assert {partition.split("_")[0] for partition in opened["fact_ventas"]} == {"2", "9"}
+    assert len(opened["fact_ventas"]) == 2 and opened["fact_eventos"] == {"8", "9"}
+    assert all(len(opened[table]) == 1 for table in ("dim_usuario", "dim_producto", "dim_pagina", "page_title_counts"))
+    # The batch names two orders, and the stored purchase that is linked again a third.
+    assert len(opened["order_mentions"]) <= 3
+    assert all(before[table] < files(table) for table in before)
+
+    feed.deliver([flat("view_item", 9, "A9", "A", price=6)])
+    assert len(before["fact_ventas"] - files("fact_ventas")) == 10 <= len(before["fact_ventas"]) / 4
+    build_warehouse(spark, str(feed.data), tmp_path / "whole")
+    assert star.content(open_warehouse(spark, feed.output)) == star.content(open_warehouse(spark, tmp_path / "whole"))
