@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.clock import HOUR
@@ -15,23 +15,35 @@ from starcart.warehouse import facts, staging
 def time_to_purchase(flat: DataFrame, hours: tuple[int, ...] = (1, 24, 72, 168, 720)) -> DataFrame:
     """Per kind of event and number of `hours`: the share of its items that their user bought within them.
 
-    Purchases themselves, and items without a user or a SKU, are left out.
+    Purchases themselves, and items without a user or a SKU, are left out. For a recent item the time may
+    not be up yet, which lowers the longer limits most. The `mature` columns therefore count only the items
+    that are at least that many hours older than the table's last event.
     """
     items = staging.explode_items(staging.stage_events(flat))
     items = materialize(without_nulls(items, facts.TOUCH).select(*facts.TOUCH, "event_name", "orden_id"))
     interest = items.where(F.col("event_name") != "purchase")
     links = facts.next_sales(interest, items.where(staging.is_sale()), matching=facts.Matching(max(hours) * HOUR))
-
+    age = F.lit(flat.agg(F.max("event_timestamp")).first()[0]).cast("long") - F.col("event_timestamp")
     delay = F.col("next_sale.event_timestamp") - F.col("event_timestamp")
-    limits = [
-        F.struct(F.lit(limit).alias("within_hours"), F.count_if(delay <= limit * HOUR).alias("bought"))
-        for limit in hours
-    ]
+
+    def counts(limit: int) -> Column:
+        bought, mature = delay <= limit * HOUR, age >= limit * HOUR
+        cases = {"bought": bought, "mature_items": mature, "mature_bought": mature & bought}
+        return F.struct(F.lit(limit).alias("within_hours"), *(F.count_if(cases[name]).alias(name) for name in cases))
+
     return (
         lookup(interest, links, facts.TOUCH)
         .groupBy("event_name")
-        .agg(F.count("*").alias("items"), F.array(*limits).alias("limits"))
+        .agg(F.count("*").alias("items"), F.array(*map(counts, hours)).alias("limits"))
         .select("event_name", "items", F.inline("limits"))
-        .select("event_name", "within_hours", "items", "bought")
-        .withColumn("bought_pct", percent(F.col("bought"), F.col("items")))
+        .select(
+            "event_name",
+            "within_hours",
+            "items",
+            "bought",
+            percent(F.col("bought"), F.col("items")).alias("bought_pct"),
+            "mature_items",
+            "mature_bought",
+            percent(F.col("mature_bought"), F.col("mature_items")).alias("mature_bought_pct"),
+        )
     )
