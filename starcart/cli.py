@@ -18,15 +18,16 @@ from starcart.analytics.views import register_views
 from starcart.functions.clock import DAY
 from starcart.ingest import flat_table, flatten, json_lines, late_events
 from starcart.operators.frames import row_counts
-from starcart.plans import end_to_end, reports, warehouse_jobs
+from starcart.plans import end_to_end, erasure, handover, repair, reports, warehouse_jobs
 from starcart.quality import checks, listings
+from starcart.schemas import PARAM_KEYS
 from starcart.session import get_session
 from starcart.sources import dump, shards
 from starcart.sources.datasets import open_warehouse, read_flat, read_table
 from starcart.sources.store import TableStore
 from starcart.streaming import jobs as streams
 from starcart.warehouse.facts import STANDARD, Matching
-from starcart.warehouse.loading import copy_tables
+from starcart.warehouse.loading import LOADED_BATCHES, copy_tables
 
 
 def export_command(spark: SparkSession, raw: str, folder: str) -> DataFrame:
@@ -41,16 +42,18 @@ def flatten_command(
     store: str,
     first_day: str | None = None,
     last_day: str | None = None,
+    params: str | None = None,
     all_params: bool = False,
 ) -> DataFrame:
-    """Write `<store>/events_flat` from a table of raw events, or from days of a folder of shards."""
+    """Write `<store>/events_flat` from raw events or days of a folder of shards. --params is a list like a,b,c."""
     if shards.list_shards(spark, raw):
         events = shards.read_days(spark, raw, first_day, last_day)
     elif first_day or last_day:
         raise ValueError(f"days can only be chosen from a folder of shards, and {raw} has none")
     else:
         events = read_table(spark, raw)
-    return flatten.table_report(flat_table.write_flat(events, TableStore(spark, store), all_params))
+    keys = params.split(",") if params else PARAM_KEYS
+    return flatten.table_report(flat_table.write_flat(events, TableStore(spark, store), None if all_params else keys))
 
 
 def ingest_command(spark: SparkSession, lines: str, store: str) -> DataFrame:
@@ -117,6 +120,29 @@ def check_command(spark: SparkSession, warehouse: str) -> None:
     checks.validate(open_warehouse(spark, warehouse))
 
 
+def dump_warehouse_command(spark: SparkSession, warehouse: str, folder: str) -> None:
+    """Write one state of all eight tables to a new folder as compressed text."""
+    store = TableStore(spark, warehouse)
+    source = Warehouse.in_store(store) if store.version else open_warehouse(spark, warehouse)
+    handover.dump_warehouse(source, folder, store.notes.get(LOADED_BATCHES, []))
+
+
+def restore_warehouse_command(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Make a dump the star schema at WAREHOUSE, all at once and provided that it is intact."""
+    return row_counts(handover.restore_warehouse(folder, TableStore(spark, warehouse)).tables())
+
+
+def repair_command(spark: SparkSession, warehouse: str, store: str) -> DataFrame:
+    """Write a copy of the warehouse without doubled dimension rows and references that point nowhere."""
+    return repair.mend_references(open_warehouse(spark, warehouse), TableStore(spark, store))
+
+
+def erase_command(spark: SparkSession, raw: str, flat: str, warehouse: str, store: str) -> DataFrame:
+    """Write copies of the event tables, users and facts without the users who opted out of tracking."""
+    tables = (read_table(spark, raw), read_table(spark, flat), open_warehouse(spark, warehouse))
+    return erasure.erase_opted_out(*tables, TableStore(spark, store))
+
+
 def inspect_command(spark: SparkSession, warehouse: str, store: str, user: int = listings.DEFAULT_USER) -> DataFrame:
     """Write sorted listings of the warehouse and show one user's events."""
     tables = TableStore(spark, store)
@@ -175,6 +201,10 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "load": load_command,
     "run-all": run_all_command,
     "check": check_command,
+    "dump-warehouse": dump_warehouse_command,
+    "restore-warehouse": restore_warehouse_command,
+    "repair": repair_command,
+    "erase": erase_command,
     "inspect": inspect_command,
     "publish": publish_command,
     "stream": stream_command,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.plans import end_to_end, reports, warehouse_jobs
-from starcart.sources.datasets import flat_events, open_warehouse, raw_events
+from starcart.plans import end_to_end, erasure, handover, repair, reports, warehouse_jobs
+from starcart.sources.datasets import flat_events, open_warehouse, raw_events, read_table, table_path
+from starcart.sources.dump import current_dump
 from starcart.sources.scratch import new_output
 from starcart.sources.store import TableStore
 from starcart.warehouse.loading import copy_tables
@@ -39,3 +42,26 @@ def publish_analysis_reports(spark: SparkSession, data_dir: str, output: str | N
     """Write the 22 standard reports; returns the rows of each."""
     store = TableStore(spark, output or new_output(spark, "reports"))
     return reports.publish(open_warehouse(spark, data_dir), flat_events(spark, data_dir), store)
+
+
+def dump_and_restore_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Dump the whole star schema as compressed text, restore it from there and profile the restored columns.
+
+    A dump that an earlier run left in `output` is used again only if no table has changed since.
+    """
+    output, source = output or new_output(spark, "handover"), open_warehouse(spark, data_dir)
+    folder = current_dump(source.tables(), f"{output}/dumps", partial(handover.dump_warehouse, source))
+    return handover.profile(handover.restore_warehouse(folder, TableStore(spark, output)))
+
+
+def erase_opted_out_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy the event tables, users and facts without those who opted out of tracking; returns what each lost."""
+    store = TableStore(spark, output or new_output(spark, "erased"))
+    flat = read_table(spark, table_path(data_dir, "events_flat"))
+    return erasure.erase_opted_out(raw_events(spark, data_dir), flat, open_warehouse(spark, data_dir), store)
+
+
+def repair_warehouse_references(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a copy of the stored warehouse that keeps its keys and references; returns what each needed."""
+    store = TableStore(spark, output or new_output(spark, "mended"))
+    return repair.mend_references(open_warehouse(spark, data_dir), store)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.aggregates import sum_or_zero
@@ -120,10 +120,10 @@ def required_columns(warehouse: Warehouse, only_required: bool = False) -> DataF
     return union_all(map(nulls, STAR)).withColumn("passed", ~F.col("required") | (F.col("null_count") == 0))
 
 
-def foreign_keys(warehouse: Warehouse, only: Warehouse | None = None) -> DataFrame:
-    """Per foreign key: the rows where it is null, which is allowed, and those where it points nowhere.
+def referenced_ids(warehouse: Warehouse, only: Warehouse | None = None) -> DataFrame:
+    """Per `rule`, a place in FOREIGN_KEYS: each `id` in use, its `count` of rows, and `found` if it exists.
 
-    `only` narrows the check down to some of the rows, such as those a load added. Each table is read
+    `only` narrows the referring rows down to some, such as those a load added. Each table is read
     once for all its foreign keys and reduced to their distinct values before anything is joined.
     """
     pointers, targets = [], []
@@ -140,24 +140,36 @@ def foreign_keys(warehouse: Warehouse, only: Warehouse | None = None) -> DataFra
             targets.append(warehouse[table].select(F.explode(F.lit(incoming)).alias("rule"), ids))
 
     known = union_all(targets).withColumn("found", F.lit(True))
-    values = union_all(pointers).groupBy("rule", "id").count().join(known, ["rule", "id"], "left")
-    every_rule = known.sparkSession.range(len(FOREIGN_KEYS), numPartitions=1).selectExpr("int(id) AS rule")
-    orphan = F.isnotnull("id") & F.isnull("found")
+    return union_all(pointers).groupBy("rule", "id").count().join(known, ["rule", "id"], "left")
+
+
+def per_foreign_key(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregate rows by their `rule` into one row of `tabla`, `columna` and `measures` for every foreign key."""
+    every_rule = rows.sparkSession.range(len(FOREIGN_KEYS), numPartitions=1).selectExpr("int(id) AS rule")
     return (
-        union_all([values, every_rule])
+        union_all([rows, every_rule])
         .groupBy("rule")
         .agg(
             F.get(F.lit([exported_name(key.table) for key in FOREIGN_KEYS]), "rule").alias("tabla"),
             F.get(F.lit([key.column for key in FOREIGN_KEYS]), "rule").alias("columna"),
-            sum_or_zero(F.when(F.isnull("id"), F.col("count"))).alias("null_rows"),
-            sum_or_zero(F.when(orphan, F.col("count"))).alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_values"),
-            (F.count_if(orphan) == 0).alias("passed"),
+            *measures,
         )
         .drop("rule")
     )
 
 
+def foreign_keys(warehouse: Warehouse, only: Warehouse | None = None) -> DataFrame:
+    """Per foreign key: the rows where it is null, which is allowed, and those where it points nowhere."""
+    orphan = F.isnotnull("id") & F.isnull("found")
+    return per_foreign_key(
+        referenced_ids(warehouse, only),
+        sum_or_zero(F.when(F.isnull("id"), F.col("count"))).alias("null_rows"),
+        sum_or_zero(F.when(orphan, F.col("count"))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_values"),
+        (F.count_if(orphan) == 0).alias("passed"),
+    )
+
+
 def broken_histories(history: DataFrame) -> DataFrame:
     """The SKUs with several open versions, equal starts, overlaps, gaps or a wrong current flag."""
     until, next_start = price_history.valid_until(), F.col("next_start")

@@ -39,6 +39,19 @@ def test_deliveries_and_streams(run, spark, awkward_dir, tmp_path):
     assert_matches_definition(totals.toArrow(), "stream_category_sales", awkward_dir)
 
 
+def test_looking_after_a_stored_warehouse(run, awkward_dir, tmp_path):
+    run("dump-warehouse", awkward_dir, tmp_path / "dump")
+    assert "fact_eventos" in run("restore-warehouse", tmp_path / "dump", tmp_path / "restored")
+    assert "cleared_rows" in run("repair", tmp_path / "restored", tmp_path / "mended")
+    events = (table_path(awkward_dir, name) for name in ("raw_events", "events_flat"))
+    assert "rows_erased" in run("erase", *events, tmp_path / "mended", tmp_path / "erased")
+
+
+def test_parameters_can_be_chosen(run, awkward_dir, tmp_path):
+    report = run("flatten", table_path(awkward_dir, "raw_events"), tmp_path, "--params", "size (eu),source")
+    assert "size__eu_" in report and "page_title" not in report
+
+
 def test_questions_in_sql(run, awkward_dir):
     statement = """
         SELECT count(DISTINCT user_pseudo_id) AS known_users
