@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -26,8 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcart-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_output(spark: SparkSession, label: str) -> str:
@@ -74,6 +74,11 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
+@functools.cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='starcart-')}"
+
+
 def _application_folder(spark: SparkSession) -> str:
     owner = (spark.sparkContext.applicationId, shared_folder(spark))
     if owner not in _application_folders:
