@@ -33,7 +33,11 @@ _SURROUNDING_WORDS = frozenset(
     replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget widgets""".split()
 )
-_LAYOUT_WORDS = frozenset("content has layout main no page with without".split())
+# Words that may also name a wrapper of the article, words that name the article, and the beginnings of
+# class names that describe an element without saying what it is.
+_LAYOUT_WORDS = frozenset("content layout main page".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MODIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
 _TAG = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -154,13 +158,13 @@ class Outline:
         if tag == "main":
             return _CONTENT
         names = " ".join(settings.get(name, "") for name in ("class", "id", "role")).split()
-        words = set(_name_words(" ".join(name for name in names if not name.startswith(("tag-", "category-")))))
+        words = set(_name_words(" ".join(name for name in names if not name.startswith(_MODIFIERS))))
         is_page_header = (tag == "header" or "header" in words) and not (self._open["article"] or self._open["main"])
         own = _DOUBTFUL if tag == "form" else _CONTENT
-        if words & _SURROUNDING_WORDS or (is_page_header and not words & {"article", "entry", "post"}):
+        if words & _SURROUNDING_WORDS or (is_page_header and not words & _ARTICLE_WORDS):
             own = _DOUBTFUL if words & _LAYOUT_WORDS else _SURROUNDING
-        zone = max(own, outer)
-        return _CONTENT if tag == "article" and zone == _DOUBTFUL else zone
+        zone, is_article = max(own, outer), tag == "article" or (own == _CONTENT and words & _ARTICLE_WORDS)
+        return _CONTENT if is_article and zone == _DOUBTFUL else zone
 
 
 def _name_words(names: str) -> list[str]:

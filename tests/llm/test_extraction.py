@@ -60,6 +60,8 @@ def test_layouts_and_broken_markup(spark):
         "<P title='a>b'> a &lt;b&gt; &amp;amp;\n&#233;<B>t</b>&eacute;<br>1 < 2</span></i>": "a <b> &amp; été 1 < 2",
         "<table><tr><td class=menu>Links<td>First cell<td>Second</table>": "First cell\n\nSecond",
         "<div><p><b>Open<p>Next</b> one</div><a href='cut": "Open\n\nNext one",
+        '<div class="wide with-sidebar"><div><p>Beside</div><div class=sidebar>No</div></div>': "Beside",
+        "<div class=content-sidebar-wrap><div class=post-text>Inside</div>No</div>": "Inside",
         "plain text": "plain text",
         CLUTTER: "",
     }
