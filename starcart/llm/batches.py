@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,6 +14,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from starcart.operators.frames import with_costly_column
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 3 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to BATCH_BYTES, unless it has a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and a task holds each batch several times outside the JVM's heap,
+    which takes more than the memory overhead that executors usually have.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def with_computed(
@@ -28,6 +41,7 @@ def with_computed(
     `compute` gets one Arrow array per input and returns one array or list per new column. Only the
     inputs leave the JVM, and they are computed on once even if a filter on the result follows.
     """
+    use_small_batches(rows.sparkSession)
     result = T.StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -37,6 +51,8 @@ def with_computed(
             for part in slices(batch, slice_bytes):
                 columns = [_typed(values, field.type) for values, field in zip(compute(*part.flatten()), fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        # The worker outlives the task, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     name = free_name(rows, "computed")
     arguments = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcart.llm.batches import lists, pack, slices, to_offsets, unpack, with_computed
+from starcart.llm.batches import lists, pack, slices, to_offsets, unpack, use_small_batches, with_computed
 from starcart.llm.words import Words, ngram_hashes
 
 _BUCKET_SHINGLES = 1 << 20
@@ -53,6 +53,7 @@ def unique_shingle_counts(texts: DataFrame, width: int, total_shingles: int) ->
     Shingles that agree in these bits pass for shared, so a count may be a little low but never too high.
     A shingle that several texts of a slice have is sent once, which keeps the buckets even.
     """
+    use_small_batches(texts.sparkSession)
     buckets = max(math.ceil(total_shingles / _BUCKET_SHINGLES), _MIN_BUCKETS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
