@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from starcart.llm import queries
@@ -21,7 +20,8 @@ def brute_force(asked, codes, k):
 
 
 def search(spark, asked, codes, **options):
-    return sorted(map(tuple, nearest_codes(frame(spark, asked, CODES), frame(spark, codes, CODES), **options).collect()))
+    found = nearest_codes(frame(spark, asked, CODES), frame(spark, codes, CODES), **options)
+    return sorted(map(tuple, found.collect()))
 
 
 def test_recall_on_the_embeddings_is_complete(spark, corpus_dir):

@@ -54,7 +54,8 @@ def test_the_corpus_has_the_groups_of_its_definition(spark, corpus_dir):
 def test_components_match_brute_force(spark, join):
     texts = drifting_texts(join.width)
     sets = [shingles(text, join.width) for text in texts]
-    expected = list(zip(range(len(texts)), map(len, sets), lowest_reachable(len(sets), all_links(sets, join.threshold))))
+    lowest = lowest_reachable(len(sets), all_links(sets, join.threshold))
+    expected = list(zip(range(len(texts)), map(len, sets), lowest))
     assert list(map(tuple, in_order(join.components(texts_frame(spark, texts))))) == expected
 
 

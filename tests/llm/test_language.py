@@ -48,9 +48,8 @@ def test_backpropagation_matches_finite_differences():
 
 def test_a_position_sees_both_sides_but_not_the_padding():
     network = small_network()
-    plain, padded, other_end, other_start = (
-        network.probabilities(np.array(window)[:, None]) for window in ([1, 2, 3], [1, 2, 3, PADDING], [1, 2, 4], [4, 2, 3])
-    )
+    windows = ([1, 2, 3], [1, 2, 3, PADDING], [1, 2, 4], [4, 2, 3])
+    plain, padded, other_end, other_start = (network.probabilities(np.array(window)[:, None]) for window in windows)
     assert np.allclose(padded[:3], plain) and not padded[3].any()
     assert not np.allclose(other_end[0], plain[0]) and not np.allclose(other_start[2], plain[2])
 

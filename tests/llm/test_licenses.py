@@ -72,8 +72,7 @@ def test_the_automaton_accepts_what_the_same_regular_expression_accepts():
 
 
 @pytest.mark.parametrize(
-    "markup",
-    ["", "a <<beginOptional>> b", "a <<endOptional>>", '<<var;name="x";words="1,2">> a', 'a <<var;name="x";match=".+">>'],
+    "markup", ["", "a <<beginOptional>> b", "a <<endOptional>>", '<<var;words="1,2">> a', 'a <<var;match=".+">>']
 )
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):

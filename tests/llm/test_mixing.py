@@ -49,7 +49,8 @@ def decided(skewed):
 
 
 def test_the_corpus_is_mixed_to_its_targets(spark, corpus_dir):
-    sizes = {row["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", row["text"])) for row in stored(corpus_dir, "documents")}
+    documents = stored(corpus_dir, "documents")
+    sizes = {row["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", row["text"])) for row in documents}
     mixed = queries.source_mix(spark, corpus_dir)
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
     sources = by_source(mixed.collect())

@@ -29,13 +29,9 @@ def model_file(model_type, scored_pieces, squeeze_spaces=True, kind=NORMAL):
         return bytes([number << 3 | 2, len(content)]) + content
 
     entries = [("<unk>", 0, UNKNOWN), *((piece, score, kind) for piece, score in scored_pieces)]
-    return b"".join(
-        [
-            *(field(1, field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, of)) for text, score, of in entries),
-            field(2, bytes([24, model_type])),
-            field(3, bytes([32, squeeze_spaces])),
-        ]
-    )
+    written = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, of) for text, score, of in entries)
+    settings = field(2, bytes([24, model_type])) + field(3, bytes([32, squeeze_spaces]))
+    return b"".join(field(1, piece) for piece in written) + settings
 
 
 def test_the_corpus_gets_the_ids_of_the_library(spark, corpus_dir, library):

@@ -21,7 +21,8 @@ def folder(spark, tmp_path_factory):
     texts = {key: prose(chance, chance.randint(50, 90), language) for key, language in languages.items()}
     texts |= {key: texts[key].replace(" ", "### ") for key in JUNK}
     texts |= dict(zip((*COPIES, *LETTERLESS), (texts[0], texts[1] + " more", None, "", "123")))
-    rows = [(key, text, languages.get(key), ("web", "web", "web", "books", None)[key % 5]) for key, text in texts.items()]
+    sources = ("web", "web", "web", "books", None)
+    rows = [(key, text, languages.get(key), sources[key % 5]) for key, text in texts.items()]
     clashing = dict.fromkeys(["score", "row", "size", "copies", "id"], F.lit("mine"))
     frame(spark, [*rows, rows[5]], DOCUMENTS).withColumns(clashing).write.parquet(f"{folder}/documents.parquet")
     labels = [(key, int(key in CLEAN)) for key in languages if key % 4]
