@@ -23,7 +23,7 @@ from starcart.quality import checks, listings
 from starcart.schemas import PARAM_KEYS
 from starcart.session import get_session
 from starcart.sources import dump, shards
-from starcart.sources.datasets import open_warehouse, read_flat, read_table
+from starcart.sources.datasets import Warehouse, open_warehouse, read_flat, read_table
 from starcart.sources.store import TableStore
 from starcart.streaming import jobs as streams
 from starcart.warehouse.facts import STANDARD, Matching

@@ -46,8 +46,8 @@ def settings(spark):
 @pytest.fixture
 def every_key_busy(monkeypatch):
     """Cuts all timelines into slices, as happens to the popular keys of large tables."""
-    busy_keys = timeline._busy_keys
-    monkeypatch.setattr(timeline, "_busy_keys", lambda rows, keys, how: busy_keys(rows, keys, how._replace(busy_rows=0)))
+    find = timeline._busy_keys
+    monkeypatch.setattr(timeline, "_busy_keys", lambda rows, keys, how: find(rows, keys, how._replace(busy_rows=0)))
 
 
 def sample_folder(name):

@@ -33,9 +33,10 @@ STORY = [
 @pytest.fixture(scope="module")
 def story_dir(tmp_path_factory):
     def row(minute, name, user, price, label):
-        head = {"event_date": "19700101", "event_timestamp": minute * MINUTE, "event_name": name, "user_pseudo_id": user}
+        head = {"event_date": "19700101", "event_timestamp": minute * MINUTE, "event_name": name}
         item = {"items": json.dumps([{"item_id": "A", "price": price}]), "ecommerce_purchase_revenue": price}
-        return head | ({"source": label} if name == "session_start" else item | {"transaction_id": label})
+        details = {"source": label} if name == "session_start" else item | {"transaction_id": label}
+        return head | details | {"user_pseudo_id": user}
 
     return write_tables(tmp_path_factory.mktemp("story"), {"events_flat": [row(*step) for step in STORY]})
 

@@ -43,6 +43,7 @@ def test_looking_after_a_stored_warehouse(run, awkward_dir, tmp_path):
     run("dump-warehouse", awkward_dir, tmp_path / "dump")
     assert "fact_eventos" in run("restore-warehouse", tmp_path / "dump", tmp_path / "restored")
     assert "cleared_rows" in run("repair", tmp_path / "restored", tmp_path / "mended")
+    run("dump-warehouse", tmp_path / "mended", tmp_path / "dump-of-store")
     events = (table_path(awkward_dir, name) for name in ("raw_events", "events_flat"))
     assert "rows_erased" in run("erase", *events, tmp_path / "mended", tmp_path / "erased")
 
