@@ -17,12 +17,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: T.StructType, *extra: str) -> DataFrame:
     """The schema's columns in its order and types, null where absent, followed by `extra` columns."""
-    present = set(rows.columns)
+    present = {name: quoted(name) for name in rows.columns}
     columns = [
-        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
+        f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for field in schema
     ]
-    return rows.select(*columns, *extra)
+    return rows.selectExpr(*columns, *map(quoted, extra))
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -55,11 +55,12 @@ def row_digest(rows: DataFrame) -> Column:
     """A 64-bit hash of each whole row, as a decimal so that any number of them add up exactly."""
     nested = (T.StructType, T.ArrayType, T.MapType)
     values = [
-        F.to_json(column(field.name)) if isinstance(field.dataType, nested) else column(field.name)
+        f"to_json({quoted(field.name)})" if isinstance(field.dataType, nested) else quoted(field.name)
         for field in sorted(rows.schema, key=lambda field: field.name)
     ]
     # Hash functions skip nulls, so (null, "a") and ("a", null) need the flags to tell them apart.
-    return F.xxhash64(*values, F.array(*map(F.isnull, values))).cast("decimal(38,0)")
+    flags = ", ".join(f"{value} IS NULL" for value in values)
+    return F.expr(f"CAST(xxhash64({', '.join(values)}, array({flags})) AS decimal(38,0))")
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -71,6 +72,6 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}:{total or 0}"
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, whatever dots or backticks it has."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, whatever dots or backticks it has."""
+    return "`" + name.replace("`", "``") + "`"

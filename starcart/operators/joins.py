@@ -25,7 +25,7 @@ def lookup(
     if not nulls_match:
         table = without_nulls(table, keys)
     theirs = {key: f"_their_{key}" for key in keys}
-    same_key = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in theirs.items()]
+    same_key = F.expr(" AND ".join(f"`{mine}` <=> `{other}`" for mine, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 

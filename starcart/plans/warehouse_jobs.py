@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcart.operators.frames import fingerprint, row_counts
 from starcart.operators.joins import lookup
-from starcart.quality.checks import validate
+from starcart.quality.checks import validate, validate_keys, validate_members
 from starcart.schemas import DIMENSIONS, FACTS, STAR, primary_key
 from starcart.session import concurrently
 from starcart.sources.datasets import Warehouse
@@ -25,12 +25,16 @@ def build(flat: DataFrame, store: TableStore, batch_id: str | None = None, match
     """Build the star schema from flat events, in place of any that the store has."""
     spark, warehouse = store.spark, Warehouse.in_store(store)
     loading.start_afresh(store)
+
+    def add_facts(events: DataFrame) -> None:
+        sold = loading.new_sales(store, events, matching)
+        _add_facts(store, events, sold, price_history.periods(warehouse.producto, "id"), matching)
+
     with scratch_scope(spark):
-        events, batch_id = concurrently(spark, lambda: loading.stage(flat), lambda: batch_id or fingerprint(flat))
-        loading.load_dimensions(store, events)
-        sold = loading.add_sales(store, events, matching)
-        loading.add_events(store, events, sold, price_history.periods(warehouse.producto, "id"), matching=matching)
-        validate(warehouse)
+        staged, batch_id = concurrently(spark, lambda: loading.stage(flat), lambda: batch_id or fingerprint(flat))
+        loading.load_dimensions(store, staged)
+        concurrently(spark, lambda: validate_members(warehouse), lambda: add_facts(staged))
+        validate_keys(warehouse)
     store.notes[loading.LOADED_BATCHES] = [batch_id]
     store.commit()
 
@@ -55,10 +59,10 @@ def load_batch(flat: DataFrame, store: TableStore, batch_id: str | None = None,
         skus = events.select(F.explode("j_items.item_id").alias("sku")).distinct()
         sold, spans = concurrently(
             spark,
-            lambda: loading.add_sales(store, events, matching),
+            lambda: loading.new_sales(store, events, matching),
             lambda: price_history.disjoint_periods(lookup(warehouse.producto, skus, ["sku"], "left_semi")),
         )
-        loading.add_events(store, events, sold, spans, matching=matching)
+        _add_facts(store, events, sold, spans, matching)
         _validate_additions(warehouse, dimensions_before, first_fact_ids)
     store.notes[loading.LOADED_BATCHES] = [*loaded, batch_id]
     store.commit()
@@ -71,6 +75,14 @@ def table_counts(store: TableStore) -> DataFrame:
     return row_counts({table: warehouse[table] for table in STAR})
 
 
+def _add_facts(store: TableStore, events: DataFrame, sold: DataFrame, spans: DataFrame, matching: Matching) -> None:
+    concurrently(
+        store.spark,
+        lambda: loading.add_sales(store, sold),
+        lambda: loading.add_events(store, events, sold, spans, matching=matching),
+    )
+
+
 def _validate_additions(warehouse: Warehouse, before: dict[str, DataFrame], first_ids: dict[str, int]) -> None:
     """Check what a load wrote. The filter on the ids lets Parquet skip the facts of all earlier loads."""
     facts = {table: warehouse[table].where(F.col(primary_key(table)) >= first_ids[table]) for table in FACTS}

@@ -212,14 +212,28 @@ def validate(warehouse: Warehouse, added: Warehouse | None = None) -> None:
     After an incremental load pass the rows that it `added`. Faults that earlier loads left behind are
     then not held against it: ids must be unique throughout, but the other rules apply to the new rows.
     """
-    checked = added or warehouse
+    spark = warehouse.fecha.sparkSession
+    concurrently(spark, lambda: validate_keys(warehouse, added), lambda: validate_members(added or warehouse))
+
+
+def validate_members(warehouse: Warehouse) -> None:
+    """The part of `validate` that needs only the dimensions: natural keys and price histories."""
+    history = warehouse.producto
+    concurrently(
+        history.sparkSession,
+        lambda: require_passed("repeated natural keys", natural_keys(warehouse)),
+        lambda: require_none("broken price histories", broken_histories(history)),
+    )
+
+
+def validate_keys(warehouse: Warehouse, added: Warehouse | None = None) -> None:
+    """The rest of `validate`: ids, required columns and foreign keys."""
+    warehouse = Warehouse(warehouse.tables().get)
     concurrently(
         warehouse.fecha.sparkSession,
         lambda: require_none("repeated ids", repeated_ids(warehouse)),
-        lambda: require_passed("nulls in required columns", required_columns(checked, only_required=True)),
-        lambda: require_passed("foreign keys that point nowhere", foreign_keys(warehouse, checked)),
-        lambda: require_passed("repeated natural keys", natural_keys(checked)),
-        lambda: require_none("broken price histories", broken_histories(checked.producto)),
+        lambda: require_passed("nulls in required columns", required_columns(added or warehouse, only_required=True)),
+        lambda: require_passed("foreign keys that point nowhere", foreign_keys(warehouse, added)),
     )
 
 

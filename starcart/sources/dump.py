@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starcart.functions.aggregates import sum_or_zero
-from starcart.operators.frames import column, fingerprint
+from starcart.operators.frames import fingerprint, quoted
 from starcart.schemas import STRING
 from starcart.session import concurrently
 from starcart.sources.files import Location
@@ -114,11 +114,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, from one scan: the numbers of rows, nulls, empty texts and characters."""
 
     def profile(field: T.StructField) -> Column:
-        text = column(field.name) if field.dataType == STRING else F.lit(None).cast(STRING)
+        text = F.col(quoted(field.name)) if field.dataType == STRING else F.lit(None).cast(STRING)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column(field.name))).alias("null_count"),
+            (F.count("*") - F.count(quoted(field.name))).alias("null_count"),
             F.count_if(text == "").alias("empty_count"),
             sum_or_zero(F.length(text)).alias("char_count"),
         )

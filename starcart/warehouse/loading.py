@@ -143,13 +143,16 @@ def load_dimensions(store: TableStore, events: DataFrame) -> None:
     concurrently(store.spark, *(partial(step, store, events) for step in steps))
 
 
-def add_sales(store: TableStore, events: DataFrame, matching: Matching = STANDARD) -> DataFrame:
-    """Append the batch's sales and return them, each followed by the `TOUCH` that it came from."""
+def new_sales(store: TableStore, events: DataFrame, matching: Matching = STANDARD) -> DataFrame:
+    """The batch's sales with their ids, each followed by the `TOUCH` that it came from."""
     warehouse = Warehouse.in_store(store)
     rows = facts.with_dimension_ids(facts.sales(explode_items(events), warehouse.producto), warehouse, matching)
-    sold = as_new_rows(store, "fact_ventas", rows, *facts.TOUCH)
+    return as_new_rows(store, "fact_ventas", rows, *facts.TOUCH)
+
+
+def add_sales(store: TableStore, sold: DataFrame) -> None:
+    """Append `new_sales` to the sales fact."""
     store.append("fact_ventas", sold.drop(*facts.TOUCH), date_partition("fact_ventas"))
-    return sold
 
 
 def add_events(

@@ -98,7 +98,8 @@ def next_purchase_link(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_ventas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the dimensions and the sales fact; returns the sales with what their ids point to."""
     store, events = _with_dimensions(spark, data_dir, output)
-    sold = loading.add_sales(store, events)
+    sold = loading.new_sales(store, events)
+    loading.add_sales(store, sold)
     store.commit()
 
     warehouse = Warehouse.in_store(store)
@@ -124,7 +125,8 @@ def fact_eventos(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the dimensions and both facts; returns the event fact with what its ids point to."""
     store, events = _with_dimensions(spark, data_dir, output)
     warehouse = Warehouse.in_store(store)
-    sold = loading.add_sales(store, events)
+    sold = loading.new_sales(store, events)
+    loading.add_sales(store, sold)
     spans = price_history.periods(warehouse.producto, "id")
     rows = loading.add_events(store, events, sold, spans, "event_timestamp", "item_id", "link_kind")
     store.commit()
