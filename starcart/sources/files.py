@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writer options for folders whose completeness is known without a _SUCCESS file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A file or folder, addressed as Spark's readers and writers address it."""

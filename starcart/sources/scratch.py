@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.sources.files import Location
+from starcart.sources.files import WITHOUT_MARKER, Location
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

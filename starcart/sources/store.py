@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starcart.operators.frames import no_rows
-from starcart.sources.files import Location
+from starcart.sources.files import WITHOUT_MARKER, Location
 
 log = logging.getLogger(__name__)
 
@@ -149,7 +149,8 @@ class TableStore:
             return [] if entry in used else [f"{self.root.path}/{entry}"]
 
         folders = [f"{table}/{name}" for table in self.tables() for name in (self.root / table).names()]
-        return [path for folder in folders if _WRITE_FOLDER.fullmatch(folder) for path in unused(folder)]
+        written = [folder for folder in folders if _WRITE_FOLDER.fullmatch(folder) and (self.root / folder).names()]
+        return [path for folder in written for path in unused(folder)]
 
     def _schema(self, table: str) -> T.StructType:
         return T.StructType.fromJson(self._tables[table]["schema"])
@@ -184,7 +185,7 @@ class TableStore:
             rows, levels = rows.withColumn(_PART, partition), [*levels, _PART]
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", _PART) if rebalance else rows
-        rows.write.partitionBy(*levels).parquet((self.root / folder).path)
+        rows.write.options(**WITHOUT_MARKER).partitionBy(*levels).parquet((self.root / folder).path)
         log.info("wrote %s/%s", self.root.path, folder)
         entries = [folder]
         for level in levels:
