@@ -9,6 +9,7 @@ depends on the number of distinct steps, and not on how long walks are.
 from __future__ import annotations
 
 import heapq
+import logging
 import math
 import sys
 from collections import defaultdict
@@ -19,11 +20,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Tasks carry this module's code, so the executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Taking a state out costs its predecessors times its successors; beyond this the linear system is cheaper.
 _MAX_BYPASSES = 1_000
+_MANY_STEPS = 2_000_000
 _WON, _LOST = True, False
 
 
@@ -32,9 +36,12 @@ def success_without_return(steps: DataFrame, block_states: int = 1_000) -> DataF
 
     `steps` has a `weight` for each `state` and `next` state, both text. Where `next` is null the walk ends,
     with `success` or without. Every state must lead to an end, as it does in counted finite paths.
-    Each task holds the distinct steps, about 300 bytes for each, and answers for about `block_states` states.
+    Each task holds all distinct steps and answers for about `block_states` states.
     """
-    blocks = max(math.ceil(steps.select("state").distinct().count() / block_states), 1)
+    step_count, state_count = steps.agg(F.count("*"), F.count_distinct("state")).first()
+    if step_count > _MANY_STEPS:
+        log.warning("each task holds all %d distinct steps; executors may need more memory overhead", step_count)
+    blocks = max(math.ceil(state_count / block_states), 1)
     dealt = steps.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     dealt = dealt.withColumn("is_own", F.pmod(F.xxhash64("state"), F.lit(blocks)) == F.col("block"))
     return dealt.repartition(blocks, "block").groupBy("block").applyInArrow(_solve_block, "state string, chance double")

@@ -4,7 +4,7 @@ Overwriting a Parquet folder destroys the old rows before the new ones are safe,
 is retried doubles them. Jobs therefore write every change to a new folder and then publish a small
 JSON file that lists the folders, or single files, of each table:
 
-    <root>/<table>/<write id>/[store_part=<value>/]*.parquet
+    <root>/<table>/<write id>/[store_side=<flag>/][store_part=<value>/]*.parquet
     <root>/_commits/0000000007.json
 
 Readers follow the highest commit. A job that stops halfway leaves only folders that no commit
