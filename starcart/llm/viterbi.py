@@ -41,7 +41,7 @@ class Viterbi:
         self._scores = np.array(model.scores)
         self._unknown_gain = 0.0 if model.is_bpe else self._scores[list(ids.values())].min() - _UNKNOWN_PENALTY
         self._merges = _MergeHistories(model) if model.is_bpe else None
-        self._verdicts: np.ndarray | None = None
+        self._answers: np.ndarray | None = None
 
     def segment(self, characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For the code points of consecutive words: the piece that ends at each, or NO_PIECE."""
@@ -94,15 +94,15 @@ class Viterbi:
         """What each piece adds to a path that ends in `previous`."""
         if self._merges is None:
             return self._scores[pieces]
-        if self._verdicts is None:
-            self._verdicts = np.full(_REMEMBERED_PAIRS, -1, np.int64)
-        # Pairs recur, so each slot of a fixed table keeps its latest pair with the verdict as last bit.
+        if self._answers is None:
+            self._answers = np.full(_REMEMBERED_PAIRS, -1, np.int64)
+        # Pairs recur, so each slot of a fixed table keeps its latest pair with the answer as last bit.
         pairs = previous.astype(np.int64) * len(self._scores) + pieces
         slots = pairs % _REMEMBERED_PAIRS
-        verdicts = self._verdicts[slots]
-        if len(new := np.flatnonzero(verdicts >> 1 != pairs)):
-            self._verdicts[slots[new]] = verdicts[new] = pairs[new] << 1 | self._stay_apart(previous[new], pieces[new])
-        return np.where(verdicts & 1, 0.0, -np.inf)
+        answers = self._answers[slots]
+        if len(new := np.flatnonzero(answers >> 1 != pairs)):
+            self._answers[slots[new]] = answers[new] = pairs[new] << 1 | self._stay_apart(previous[new], pieces[new])
+        return np.where(answers & 1, 0.0, -np.inf)
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging, run on two pieces side by side, builds both without ever joining across them.

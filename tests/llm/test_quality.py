@@ -35,8 +35,8 @@ def test_held_out_documents_are_classified_well(spark, corpus_dir):
     scored = queries.quality_scores(spark, corpus_dir).collect()
     assert len(scored) == len(stored(corpus_dir, "documents"))
     for label, least in ((0, 0.8), (1, 0.98)):
-        verdicts = [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
-        assert np.mean(verdicts) >= least
+        is_right = [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(is_right) >= least
 
 
 def test_updates_follow_the_published_rule():
