@@ -5,6 +5,9 @@ Each distinct paragraph is added to one cell in every row of a small table. Subt
 versions cancels what they have in common, however long they are. A cell that is left with one paragraph
 gives away its digest, and taking that out of its other cells uncovers the next.
 
+With its digest each paragraph stores a few marks, the min-hashes of its runs of three words. They are
+peeled along with it, and tell a paragraph that was revised from one that was replaced.
+
 A paragraph is a line that has words, and only its words count, not the white space between them.
 """
 
@@ -21,25 +24,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.llm.batches import lists, to_offsets, utf8, with_computed
-from starcart.llm.words import GOLDEN, scramble
+from starcart.llm.words import GOLDEN, Words, ngram_hashes, scramble
 
 CELLS = 32
 
 _ROWS = 4
 _SALTS = GOLDEN * np.arange(1, _ROWS + 2, dtype=np.uint64)
-_DIFFERENCE = "struct<fingerprint: string, likeness: double, removed: array<long>, added: array<long>, cells: int>"
+_MARKS, _RUN_WORDS = 4, 3
+_MARK_ORDERS = scramble(np.arange(1, _MARKS + 1, dtype=np.uint64)) | 1
+# A cell is made of wrapping 64-bit sums: of digests, of check values above a count, and of pairs of marks.
+_CELL_SUMS = 2 + _MARKS // 2
+_FIELDS = {
+    "fingerprint": "string",
+    "likeness": "double",
+    "resemblance": "double",
+    "removed": "array<long>",
+    "added": "array<long>",
+    "revised": "int",
+    "cells": "int",
+}
+_DIFFERENCE = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in _FIELDS.items()) + ">"
 
 
 def with_fingerprint(documents: DataFrame, text_col: str = "text", cells: int = CELLS) -> DataFrame:
     """Add the `fingerprint` of the whole text, replacing a column of that name.
 
-    It is the Base64 text of `cells` cells of 16 bytes and can tell about half as many differing paragraphs.
+    It is the Base64 text of `cells` cells of 32 bytes and can tell about half as many differing paragraphs.
     Texts with the same set of paragraphs have the same fingerprint, and null is the empty text.
     """
     _check_size(cells)
 
     def fingerprints(texts: pa.Array) -> list[list[str]]:
-        return [_to_text(_sketch(_paragraph_digests(texts), len(texts), cells))]
+        return [_to_text(_sketch(_paragraphs(texts), len(texts), cells))]
 
     return with_computed(documents, [utf8(text_col)], fingerprints, "fingerprint string")
 
@@ -47,8 +63,8 @@ def with_fingerprint(documents: DataFrame, text_col: str = "text", cells: int =
 def compare_fingerprints(rows: DataFrame, old_col: str, new_col: str) -> DataFrame:
     """Add the `difference` between two stored fingerprints, as in `compare_versions`, without their texts.
 
-    Its `likeness` is null, and its lists are empty, if too much differs for their size, or if they are null,
-    damaged or of unequal sizes.
+    Its `likeness` and `resemblance` are null, and its lists are empty, if too much differs for their size, or
+    if they are null, damaged or of unequal sizes.
     """
 
     def differences(olds: pa.Array, news: pa.Array) -> list[pa.Array]:
@@ -68,15 +84,18 @@ def compare_versions(rows: DataFrame, text_col: str, versions: Mapping[str, str]
     """Add the text's `fingerprint` and, under each name of `versions`, its difference to that column's text.
 
     A difference has the version's own `fingerprint`, the sorted digests of the paragraphs `removed` and
-    `added`, and `likeness`: the paragraphs in both over those in either, or 1 if there are none. Tables that
-    cannot be peeled are built again twice as large until they can, and `cells` is the size that sufficed.
+    `added`, and `likeness`: the paragraphs in both over those in either, or 1 if there are none. `revised`
+    counts the removed paragraphs that share a mark with an added one. `resemblance` is the likeness when each
+    of these counts once, as the estimated part that was kept of it; it is 1 only if nothing differs.
+
+    Tables that cannot be peeled are built again twice as large, and `cells` is the size that sufficed.
     Null texts are empty, columns of these names are replaced, and nothing is shuffled.
     """
     _check_size(cells)
 
     def differences(texts: pa.Array, *others: pa.Array) -> list:
-        old = _paragraph_digests(texts)
-        reconciled = [_reconcile(old, _paragraph_digests(other), len(texts), cells) for other in others]
+        old = _paragraphs(texts)
+        reconciled = [_reconcile(old, _paragraphs(other), len(texts), cells) for other in others]
         return [_to_text(_sketch(old, len(texts), cells)), *reconciled]
 
     schema = ", ".join(["fingerprint string", *(f"`{name}` {_DIFFERENCE}" for name in versions)])
@@ -88,35 +107,40 @@ def paragraph_digest(paragraph: bytes) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(b" ".join(paragraph.split())), signed=True)
 
 
-class _Digests(NamedTuple):
-    """Paragraph digests, each with the number of its text."""
+class _Paragraphs(NamedTuple):
+    """What each paragraph adds to its cells, and the number of its text."""
 
     owners: np.ndarray
-    values: np.ndarray
+    entries: np.ndarray
 
-    def of_texts(self, chosen: np.ndarray) -> _Digests:
+    def of_texts(self, chosen: np.ndarray) -> _Paragraphs:
         """Those of the chosen texts, numbered by their place among them."""
         kept = np.isin(self.owners, chosen)
-        return _Digests(chosen.searchsorted(self.owners[kept]), self.values[kept])
+        return _Paragraphs(chosen.searchsorted(self.owners[kept]), self.entries[kept])
 
 
 class _Differences:
     """What peeling has found out so far about a batch of pairs."""
 
     def __init__(self, pairs: int):
-        self._likeness, self._cells = np.full(pairs, np.nan), np.zeros(pairs, np.int32)
+        self._likeness, self._resemblance = np.full((2, pairs), np.nan)
+        self._revised, self._cells = np.zeros((2, pairs), np.int32)
         self._changes = [np.empty((3, 0), np.int64)]
 
     def attempt(self, pairs: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
         """Subtract and peel the tables of these pairs, and return the pairs for which that fails."""
         tables = old - new
-        owners, signs, digests = _peel(tables)
+        peeled = _peel(tables)
         solved = ~tables.any(axis=(1, 2))
-        paragraphs = (_counts(old) + _counts(new)).sum(axis=1) // _ROWS
+        peeled, done = peeled[:, solved[peeled[0]]], pairs[solved]
+        owners, signs, digests = peeled[:3]
         changed = np.bincount(owners, minlength=len(pairs))
-        likeness = 1 - 2 * changed / np.maximum(paragraphs + changed, 1)
-        self._likeness[pairs[solved]], self._cells[pairs[solved]] = likeness[solved], tables.shape[1]
-        self._changes.append(np.stack([pairs[owners], signs, digests])[:, solved[owners]])
+        either = ((_counts(old) + _counts(new)).sum(axis=1) // _ROWS + changed) // 2
+        revised, kept = _revisions(peeled, len(pairs))
+        self._likeness[done] = (1 - changed / np.maximum(either, 1))[solved]
+        self._resemblance[done] = (1 - (changed - revised - kept) / np.maximum(either - revised, 1))[solved]
+        self._revised[done], self._cells[done] = revised[solved], tables.shape[1]
+        self._changes.append(np.stack([pairs[owners], signs, digests]))
         return pairs[~solved]
 
     def to_arrow(self, fingerprints: pa.Array) -> pa.Array:
@@ -126,11 +150,25 @@ class _Differences:
             lists(digests[side], to_offsets(np.bincount(owners[side], minlength=len(fingerprints))))
             for side in (signs > 0, signs < 0)
         )
-        fields = [fingerprints, pa.array(self._likeness, from_pandas=True), removed, added, pa.array(self._cells)]
-        return pa.StructArray.from_arrays(fields, ["fingerprint", "likeness", "removed", "added", "cells"])
+        scores = (pa.array(values, from_pandas=True) for values in (self._likeness, self._resemblance))
+        fields = [fingerprints, *scores, removed, added, pa.array(self._revised), pa.array(self._cells)]
+        return pa.StructArray.from_arrays(fields, list(_FIELDS))
+
+
+def _revisions(peeled: np.ndarray, pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair: the number of revised paragraphs, and the parts that were kept of them, added up."""
+    owners, was_removed, marks = peeled[0], peeled[1] > 0, peeled[4:].T.copy().view(np.uint32)
+    is_revised, shared = np.zeros(len(owners), bool), np.zeros(pairs)
+    for keys in owners << 32 | marks.T:
+        on_both_sides = np.intersect1d(keys[was_removed], keys[~was_removed])
+        is_revised |= np.isin(keys, on_both_sides)
+        shared += np.bincount(on_both_sides >> 32, minlength=pairs)
+    sides = (np.bincount(owners[is_revised & side], minlength=pairs) for side in (was_removed, ~was_removed))
+    # The digest counts as one more mark, and that one is known to differ.
+    return np.minimum(*sides), shared / (_MARKS + 1)
 
 
-def _reconcile(old: _Digests, new: _Digests, texts: int, cells: int) -> pa.Array:
+def _reconcile(old: _Paragraphs, new: _Paragraphs, texts: int, cells: int) -> pa.Array:
     found, unsolved, size = _Differences(texts), np.arange(texts), cells
     while len(unsolved):
         tables = (_sketch(side.of_texts(unsolved), len(unsolved), size) for side in (old, new))
@@ -138,27 +176,38 @@ def _reconcile(old: _Digests, new: _Digests, texts: int, cells: int) -> pa.Array
     return found.to_arrow(pa.array(_to_text(_sketch(new, texts, cells))))
 
 
-def _paragraph_digests(texts: pa.Array) -> _Digests:
-    sets = [{paragraph_digest(line) for line in text.splitlines() if line.strip()} for text in texts.to_pylist()]
-    values = np.fromiter((digest for digests in sets for digest in digests), np.int64)
-    return _Digests(np.repeat(np.arange(len(sets)), list(map(len, sets))), values.view(np.uint64))
+def _paragraphs(texts: pa.Array) -> _Paragraphs:
+    sets = [{paragraph_digest(line): line for line in text.splitlines() if line.strip()} for text in texts.to_pylist()]
+    digests = np.fromiter((digest for lines in sets for digest in lines), np.int64).view(np.uint64)
+    marks = _marks(pa.array([line for lines in sets for line in lines.values()], pa.large_binary())).view(np.uint64)
+    entries = np.column_stack([digests, _seals(digests, marks), marks])
+    return _Paragraphs(np.repeat(np.arange(len(sets)), list(map(len, sets))), entries)
 
 
-def _sketch(digests: _Digests, texts: int, cells: int) -> np.ndarray:
-    """One table per text. A cell is two wrapping sums: of digests, and of check value above count."""
-    tables = np.zeros((texts, cells, 2), np.uint64)
-    np.add.at(tables, (digests.owners, _places(digests.values, cells)), _entries(digests.values)[None])
-    return tables
+def _marks(paragraphs: pa.Array) -> np.ndarray:
+    """For each paragraph, 32 bits of the run of words that comes first in each of a few random orders."""
+    words = Words.of(paragraphs)
+    runs, owners = ngram_hashes(words.hashes(), words.counts(), _RUN_WORDS)
+    firsts = to_offsets(np.bincount(owners))[:-1]
+    return np.column_stack([np.minimum.reduceat(runs * order, firsts) for order in _MARK_ORDERS]).astype(np.uint32)
+
 
+def _seals(digests: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """A check value above a count of one, by which a cell shows that it holds a single paragraph."""
+    return scramble(digests ^ marks.sum(axis=1) ^ _SALTS[-1]) << 32 | 1
 
-def _entries(digests: np.ndarray) -> np.ndarray:
-    return np.stack([digests, scramble(digests ^ _SALTS[-1]) << 32 | 1], axis=-1)
+
+def _sketch(paragraphs: _Paragraphs, texts: int, cells: int) -> np.ndarray:
+    """One table per text."""
+    tables = np.zeros((texts, cells, _CELL_SUMS), np.uint64)
+    np.add.at(tables, (paragraphs.owners, _places(paragraphs.entries, cells)), paragraphs.entries[None])
+    return tables
 
 
-def _places(digests: np.ndarray, cells: int) -> np.ndarray:
-    """Each digest's cell in each row."""
-    width = cells // _ROWS
-    return (scramble(digests ^ _SALTS[:_ROWS, None]) % width).astype(np.int64) + np.arange(0, cells, width)[:, None]
+def _places(entries: np.ndarray, cells: int) -> np.ndarray:
+    """Each entry's cell in each row."""
+    keys, width = entries.sum(axis=1), cells // _ROWS
+    return (scramble(keys ^ _SALTS[:_ROWS, None]) % width).astype(np.int64) + np.arange(0, cells, width)[:, None]
 
 
 def _counts(tables: np.ndarray) -> np.ndarray:
@@ -166,22 +215,21 @@ def _counts(tables: np.ndarray) -> np.ndarray:
 
 
 def _peel(tables: np.ndarray) -> np.ndarray:
-    """Empty the tables as far as possible, and return rows of table, sign and digest of what came out."""
-    peeled = [np.empty((3, 0), np.int64)]
+    """Empty the tables as far as possible, and return rows of table, sign and entry of what came out."""
+    peeled = [np.empty((2 + _CELL_SUMS, 0), np.int64)]
     # Every pass frees a cell for good, unless the table is damaged.
     for _ in range(tables.shape[1]):
         owners, cells = np.nonzero(np.abs(_counts(tables)) == 1)
         signs = _counts(tables[owners, cells]).astype(np.int64)
         contents = tables[owners, cells] * signs.view(np.uint64)[:, None]
-        is_pure = (contents == _entries(contents[:, 0])).all(axis=1)
+        is_pure = contents[:, 1] == _seals(contents[:, 0], contents[:, 2:])
         if not is_pure.any():
             break
-        found = np.stack([owners, signs, contents[:, 0].view(np.int64)])[:, is_pure]
-        found = found[:, np.lexsort(found)]
+        found = np.vstack([owners, signs, contents.view(np.int64).T])[:, is_pure]
+        found = found[:, np.lexsort(found[:4])]
         found = found[:, np.diff(found, prepend=-1).any(axis=0)]
-        signs, digests = found[1:].view(np.uint64)
-        entries = _entries(digests) * signs[:, None]
-        np.subtract.at(tables, (found[0], _places(digests, tables.shape[1])), entries[None])
+        signs, entries = found[1].view(np.uint64), found[2:].view(np.uint64).T
+        np.subtract.at(tables, (found[0], _places(entries, tables.shape[1])), (entries * signs[:, None])[None])
         peeled.append(found)
     return np.concatenate(peeled, axis=1)
 
@@ -194,9 +242,9 @@ def _from_text(fingerprint: str) -> np.ndarray:
     """The table that a fingerprint spells, or one without cells."""
     try:
         words = np.frombuffer(base64.b64decode(fingerprint, validate=True), "<u8")
-        return words.reshape(-1, 2 * _ROWS).reshape(-1, 2)
+        return words.reshape(-1, _CELL_SUMS * _ROWS).reshape(-1, _CELL_SUMS)
     except ValueError:
-        return np.empty((0, 2), np.uint64)
+        return np.empty((0, _CELL_SUMS), np.uint64)
 
 
 def _check_size(cells: int) -> None:

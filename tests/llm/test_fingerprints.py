@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcart.llm.fingerprints import CELLS, compare_fingerprints, compare_versions, paragraph_digest, with_fingerprint
-from tests.llm.support import frame, in_order, texts_frame
+from tests.llm.support import frame, in_order, prose, texts_frame
 
 VERSIONS = "doc_id long, old string, new string"
 
@@ -45,6 +45,31 @@ def test_stored_fingerprints_reveal_small_edits_of_long_texts(spark):
     assert not any(difference.removed or difference.added for difference in found[1:])
 
 
+def test_a_revised_paragraph_is_told_from_a_replaced_one(spark):
+    chance = random.Random(11)
+    parts = [[prose(chance, words) for words in (40, 40, 40, 120)] for _ in range(200)]
+    # Each text is one paragraph, whose middle third is rewritten.
+    rows = [(key, f"{a} {b} {c}", f"{a} {prose(chance, 40)} {c}", other) for key, (a, b, c, other) in enumerate(parts)]
+    versions = frame(spark, rows, f"{VERSIONS}, other string")
+    found = compare_versions(versions, "old", {"edit": "new", "swap": "other"}).collect()
+    assert all(row.edit.likeness == 0 and 0 <= row.edit.resemblance < 1 for row in found)
+    assert sum(row.edit.revised for row in found) >= 170
+    assert sum(row.edit.resemblance for row in found) / 200 == pytest.approx(0.8 * 76 / 160, abs=0.05)
+    assert all(row.swap.revised == row.swap.resemblance == 0 for row in found)
+
+
+def test_stored_fingerprints_show_the_same_revisions_as_the_texts(spark):
+    chance = random.Random(12)
+    lines = [prose(chance, 200) for _ in range(4)]
+    texts = ("\n".join(lines[:3]), "\n".join([lines[0], f"new {lines[1]}", lines[3]]))
+    versions = frame(spark, [(1, *texts), (2, None, " ")], VERSIONS)
+    compared = compare_versions(versions, "old", {"change": "new"}).withColumn("other", F.col("change.fingerprint"))
+    edited, blank = in_order(compare_fingerprints(compared, "fingerprint", "other"))
+    assert edited.difference == edited.change and blank.difference == blank.change
+    assert (edited.change.revised, blank.change.revised, blank.change.resemblance) == (1, 0, 1)
+    assert (edited.change.likeness, edited.change.resemblance) == pytest.approx((1 / 5, 1.8 / 4))
+
+
 def test_only_the_words_of_the_paragraphs_count(spark):
     texts = ["one two\nthree", " one \t two\r\n\r\nthree\n", "three\none two", "one\ntwo three", "One two\nthree"]
     prints = [row.fingerprint for row in in_order(with_fingerprint(texts_frame(spark, texts)))]
