@@ -1,6 +1,9 @@
 """A bidirectional gated recurrent network that gives every byte of a window a class probability.
 
-The cell is that of Cho et al., "Learning Phrase Representations using RNN Encoder-Decoder" (2014).
+The cell is that of Cho et al., "Learning Phrase Representations using RNN Encoder-Decoder" (2014). Its gates
+and proposal are squashed by the softsign, x / (1 + |x|): on processors without wide vector units, tanh or exp
+would take longer than all the rest of the network.
+
 Windows are the columns of a matrix of bytes, so one step of the recurrence advances all of them.
 """
 
@@ -36,9 +39,10 @@ class ByteNetwork(NamedTuple):
     @classmethod
     def untrained(cls, classes: int, hidden: int, random: np.random.Generator) -> ByteNetwork:
         inputs = random.normal(0, 0.3, (2, 3, PADDING + 1, hidden))
-        inputs[:, 0] += np.linspace(-1, 3, hidden)
+        # The units start out remembering from one byte to about twenty.
+        inputs[:, 0] += np.geomspace(0.5, 10, hidden) - 1
         # Padding saturates the keep gate, so states and gradients pass through it unchanged.
-        inputs[:, 0, PADDING] = 1e4
+        inputs[:, 0, PADDING] = 1e20
         recurrent = random.normal(0, hidden**-0.5, (2, 3, hidden, hidden))
         outputs = random.normal(0, hidden**-0.5, (2, classes, hidden))
         return cls(*(part.astype(np.float32) for part in (inputs, recurrent, outputs, np.zeros((classes, 1)))))
@@ -64,9 +68,9 @@ class ByteNetwork(NamedTuple):
             sums, carried = inputs.take(symbols, axis=1), state @ recurrent
             gates, proposal = sums[:2], sums[2]
             gates += carried[:2]
-            keep, reset = _sigmoid_in_place(gates)
+            keep, reset = _gate_in_place(gates)
             proposal += reset * carried[2]
-            np.tanh(proposal, out=proposal)
+            _softsign_in_place(proposal)
             before, state = state, state - proposal
             state *= keep
             state += proposal
@@ -86,8 +90,8 @@ class ByteNetwork(NamedTuple):
         """The gradients of one direction's input, recurrent and output weights."""
         before, keep, reset, recalled, proposal, states = map(np.stack, zip(*run))
         # How a state changes with the three input sums, and with the three products of the state before it.
-        by_proposal = (1 - keep) * (1 - proposal**2)
-        by_gates = [(before - proposal) * keep * (1 - keep), by_proposal * recalled * reset * (1 - reset)]
+        by_proposal = (1 - keep) * (1 - np.abs(proposal)) ** 2
+        by_gates = [(before - proposal) * _gate_slope(keep), by_proposal * recalled * _gate_slope(reset)]
         to_inputs, to_carried = np.stack([*by_gates, by_proposal], 1), np.stack([*by_gates, by_proposal * reset], 1)
 
         from_outputs, backwards = errors.mT @ self.outputs[side], self.recurrent[side].mT.copy()
@@ -123,9 +127,19 @@ def train_network(
     return network
 
 
-def _sigmoid_in_place(values: np.ndarray) -> np.ndarray:
-    values *= 0.5
-    np.tanh(values, out=values)
+def _softsign_in_place(values: np.ndarray) -> None:
+    scale = np.abs(values)
+    scale += 1
+    values /= scale
+
+
+def _gate_in_place(values: np.ndarray) -> np.ndarray:
+    """The softsign, moved to lie between 0 and 1."""
+    _softsign_in_place(values)
     values *= 0.5
     values += 0.5
     return values
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return 2 * np.minimum(gate, 1 - gate) ** 2
