@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
 # With this many windows side by side, the network's working arrays stay in the processor's cache.
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 1536
 
 
 def has_letter(text_col: str = "text") -> Column:

@@ -9,6 +9,7 @@ Windows are the columns of a matrix of bytes, so one step of the recurrence adva
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ import numpy as np
 PADDING = 256
 
 _DIRECTIONS = (slice(None), slice(None, None, -1))
+_CACHE_LINE = 64
+# NumPy would convert a Python number anew in every step.
+_ONE, _HALF = np.array(1, np.float32), np.array(0.5, np.float32)
 
 
 class _Step(NamedTuple):
@@ -53,7 +57,7 @@ class ByteNetwork(NamedTuple):
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> ByteNetwork:
         """The gradient of the mean cross-entropy of all bytes, by backpropagation through time."""
-        runs = [list(self._run(side, windows)) for side in range(2)]
+        runs = [[_Step(*map(np.copy, step)) for step in self._run(side, windows)] for side in range(2)]
         is_byte = windows != PADDING
         errors = self._classify(windows, runs)
         errors[:, labels, np.arange(len(labels))] -= is_byte
@@ -62,25 +66,31 @@ class ByteNetwork(NamedTuple):
         return ByteNetwork(*map(np.stack, zip(*sides)), errors.sum(axis=(0, 2))[:, None])
 
     def _run(self, side: int, windows: np.ndarray) -> Iterator[_Step]:
+        """The steps of one direction. All use the same few arrays, so a step is valid only until the next."""
         inputs, recurrent = self.inputs[side], self.recurrent[side]
-        state = np.zeros((windows.shape[1], recurrent.shape[-1]), recurrent.dtype)
-        for symbols in windows[_DIRECTIONS[side]]:
-            sums, carried = inputs.take(symbols, axis=1), state @ recurrent
-            gates, proposal = sums[:2], sums[2]
+        work = _aligned_zeros((8, windows.shape[1], recurrent.shape[-1]), recurrent.dtype)
+        sums, gates, carried, spare = work[:3], work[:2], work[3:6], work[3:5]
+        keep, reset, proposal, _, _, recalled, before, state = work
+        for symbols in windows[_DIRECTIONS[side]].astype(np.intp):
+            before, state = state, before
+            inputs.take(symbols, axis=1, out=sums, mode="clip")
+            np.matmul(before, recurrent, out=carried)
             gates += carried[:2]
-            keep, reset = _gate_in_place(gates)
-            proposal += reset * carried[2]
-            _softsign_in_place(proposal)
-            before, state = state, state - proposal
+            _gate_in_place(gates, spare)
+            proposal += np.multiply(reset, recalled, out=state)
+            _softsign_in_place(proposal, state)
+            np.subtract(before, proposal, out=state)
             state *= keep
             state += proposal
-            yield _Step(before, keep, reset, carried[2], proposal, state)
+            yield _Step(before, keep, reset, recalled, proposal, state)
 
     def _classify(self, windows: np.ndarray, runs: list) -> np.ndarray:
-        scores = np.tile(self.bias, (len(windows), 1, windows.shape[1]))
-        for outputs, way, run in zip(self.outputs, _DIRECTIONS, runs):
-            for position, step in zip(scores[way], run):
-                position += outputs @ step.state.T
+        by_side = np.empty((2, *windows.shape, len(self.bias)), self.bias.dtype)
+        for outputs, positions, way, run in zip(self.outputs.mT.copy(), by_side, _DIRECTIONS, runs):
+            for position, step in zip(positions[way], run):
+                np.matmul(step.state, outputs, out=position)
+        scores = np.add(*by_side, out=by_side[0]).mT.copy()
+        scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
         np.exp(scores, out=scores)
         scores *= (windows != PADDING)[:, None] / scores.sum(axis=1, keepdims=True)
@@ -127,18 +137,24 @@ def train_network(
     return network
 
 
-def _softsign_in_place(values: np.ndarray) -> None:
-    scale = np.abs(values)
-    scale += 1
-    values /= scale
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that begin on a cache line, so that no vector load or store has to touch two."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
 
 
-def _gate_in_place(values: np.ndarray) -> np.ndarray:
+def _softsign_in_place(values: np.ndarray, spare: np.ndarray) -> None:
+    np.abs(values, out=spare)
+    spare += _ONE
+    values /= spare
+
+
+def _gate_in_place(values: np.ndarray, spare: np.ndarray) -> None:
     """The softsign, moved to lie between 0 and 1."""
-    _softsign_in_place(values)
-    values *= 0.5
-    values += 0.5
-    return values
+    _softsign_in_place(values, spare)
+    values *= _HALF
+    values += _HALF
 
 
 def _gate_slope(gate: np.ndarray) -> np.ndarray:

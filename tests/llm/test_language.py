@@ -31,6 +31,28 @@ def small_network():
     return ByteNetwork(*(part.astype(np.float64) for part in untrained))
 
 
+def byte_by_byte(network, window):
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    def scores(side, symbols):
+        state = np.zeros(network.recurrent.shape[-1])
+        for symbol in symbols:
+            given, carried = network.inputs[side, :, symbol], state @ network.recurrent[side]
+            keep, reset = (1 + softsign(given[:2] + carried[:2])) / 2
+            state = keep * state + (1 - keep) * softsign(given[2] + reset * carried[2])
+            yield network.outputs[side] @ state
+
+    odds = np.exp(np.add(list(scores(0, window)), list(scores(1, window[::-1]))[::-1]) + network.bias.T)
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def test_windows_side_by_side_match_a_pass_over_single_bytes():
+    network, windows = small_network(), np.random.default_rng(1).integers(0, 256, (9, 5))
+    expected = np.stack([byte_by_byte(network, window) for window in windows.T], axis=2)
+    assert np.allclose(network.probabilities(windows), expected)
+
+
 def test_backpropagation_matches_finite_differences():
     network, labels = small_network(), np.array([2, 0])
     windows = np.array([[1, 2], [2, 0], [1, PADDING], [0, PADDING]])
