@@ -40,30 +40,35 @@ class LanguageModel:
     network: ByteNetwork | None = None
 
     def identify(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add the likeliest language `lang_pred` and its probability `score`, replacing columns so named.
+        """Add the likeliest language `lang_pred`, its probability `score`, and `fit`, replacing columns so named.
 
-        They depend on every byte of the text and on nothing else, and need no shuffle. A text that is
-        null or has no letter is `und` with score 0, and so is every text for a model without languages.
+        `fit` is the score when each window may have a language of its own. It stays high for a text that
+        mixes learned languages, whose `score` is low.
+
+        They depend on every byte of the text and on nothing else, and need no shuffle. A text that is null
+        or has no letter is `und` with score and fit 0, and so is every text for a model without languages.
         Of equally likely languages the first by name wins.
         """
         inputs, predict = [utf8(text_col), has_letter(text_col)], partial(_predict, self.languages, self.network)
-        return with_computed(documents, inputs, predict, "lang_pred string, score double")
+        return with_computed(documents, inputs, predict, "lang_pred string, score double, fit double")
 
 
 def _predict(languages: tuple[str, ...], network: ByteNetwork | None, texts: pa.Array, lettered: pa.Array) -> tuple:
     if network is None:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), *np.zeros((2, len(texts)))
     data, offsets = unpack(texts)
     owners, place = expand(-(-np.diff(offsets) // WINDOW_BYTES))
     starts, ends = offsets[owners] + place * WINDOW_BYTES, offsets[owners + 1]
-    pooled = np.zeros((len(texts), len(languages)))
+    pooled, fitting = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
     for first in range(0, len(owners), _WINDOWS_AT_ONCE):
         part = slice(first, first + _WINDOWS_AT_ONCE)
         by_position = network.probabilities(_windows(data, starts[part], ends[part]))
-        np.add.at(pooled, owners[part], by_position.sum(axis=0, dtype=np.float64).T)
-    scores = pooled.max(axis=1) / np.maximum(pooled.sum(axis=1), 1e-9)
+        by_window = by_position.sum(axis=0, dtype=np.float64)
+        np.add.at(pooled, owners[part], by_window.T)
+        np.add.at(fitting, owners[part], by_window.max(axis=0))
+    means = (np.stack([pooled.max(axis=1), fitting]) / np.maximum(pooled.sum(axis=1), 1e-9)).round(5)
     likeliest = pa.array(languages).take(pooled.argmax(axis=1))
-    return pc.if_else(lettered, likeliest, UNDETERMINED), pc.if_else(lettered, scores.round(5), 0.0)
+    return pc.if_else(lettered, likeliest, UNDETERMINED), *(pc.if_else(lettered, mean, 0.0) for mean in means)
 
 
 def train_language_model(

@@ -96,7 +96,8 @@ def test_odd_texts_are_judged_by_all_their_bytes(spark, model):
     rows = in_order(model.identify(texts))
     assert [row.lang_pred for row in rows] == ["bb", "bb", "cc", "und", "und", "und"]
     assert rows[0].score == rows[1].score > 0.9 and 0.7 < rows[2].score < 0.9
-    assert {row.score for row in rows[3:]} == {0.0}
+    assert rows[0].fit >= rows[0].score and rows[2].fit > 0.9
+    assert {(row.score, row.fit) for row in rows[3:]} == {(0.0, 0.0)}
 
 
 def test_without_examples_every_text_is_undetermined(labelled):
