@@ -5,7 +5,7 @@ Every stage takes the session, the documents that the stage before it kept, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.llm import language, mixing, pieces, quality
@@ -14,21 +14,24 @@ from starcart.llm.jaccard import JaccardJoin
 from starcart.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, default_piece_model
 from starcart.sources.scratch import materialize
 
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_FIT = 0.4
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that fit none of the languages that the corpus is labelled with."""
+    """Drop texts without a letter, and those that fit none of the languages that the corpus is labelled with.
+
+    A text that changes between these languages stays.
+    """
     model = language.train_language_model(docs)
     if not model.languages:
         return docs.where(language.has_letter())
-    return _scoring_at_least(MIN_LANGUAGE_SCORE, model.identify(_beside_text(docs)))
+    return _rows_where(model.identify(_beside_text(docs)), F.col("fit") >= MIN_LANGUAGE_FIT)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that score low with a classifier trained on the folder's `labels`."""
     model = quality.train_quality_model(docs, table(spark, sf_dir, "labels"))
-    return _scoring_at_least(MIN_QUALITY, model.score(_beside_text(docs)))
+    return _rows_where(model.score(_beside_text(docs)), F.col("score") >= MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +71,5 @@ def _beside_text(docs: DataFrame) -> DataFrame:
     return on_all_cores(docs).select("text", F.struct("*").alias("row"))
 
 
-def _scoring_at_least(least: float, scored: DataFrame) -> DataFrame:
-    return scored.where(F.col("score") >= least).select("row.*")
+def _rows_where(scored: DataFrame, is_kept: Column) -> DataFrame:
+    return scored.where(is_kept).select("row.*")
