@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starcart.llm import pieces
 from starcart.sources.scratch import materialize
-from tests.llm.support import frame, prose
+from tests.llm.support import SYLLABLES, frame, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 CLEAN, JUNK, COPIES, LETTERLESS = range(60), range(100, 120), range(200, 202), range(300, 303)
@@ -44,6 +44,15 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, folder, piece_mode
     assert sorted(decoded.collect()) == sorted(results[4].collect())
 
 
+def test_a_text_in_equal_parts_of_three_languages_stays(spark, folder):
+    chance = random.Random(13)
+    rows = [(key, prose(chance, 30, language), language, "web") for key, language in enumerate([*SYLLABLES] * 5)]
+    thirds = [prose(chance, 300, language).encode()[:900].decode(errors="ignore") for language in SYLLABLES]
+    documents = frame(spark, [*rows, (-1, " ".join(thirds), None, "web")], DOCUMENTS)
+    kept = corpus_pipeline.keep_identified_languages(spark, documents, folder)
+    assert {row.doc_id for row in kept.collect()} == set(range(-1, len(rows)))
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
