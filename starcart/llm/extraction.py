@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcart.llm.batches import free_name, utf8, with_computed
 from starcart.llm.html_outline import Outline
+from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
 
 # How much of a container's score reaches its parent, and how much more than its text a container counts.
@@ -21,43 +22,56 @@ _USUALLY_PASSED_ON = 0.5
 _PREFERENCE = {"article": 4.5, "main": 1.5}
 
 
-def extract_articles(
-    pages: DataFrame, url_col: str = "url", html_col: str = "html", min_votes: int = 2, max_paths: int = 16
-) -> DataFrame:
+def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html", min_votes: int = 2) -> DataFrame:
     """Add the main `text` of each page, replacing a column of that name.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
     out. Character references are decoded, white space within a block becomes one space, and the blocks are
     joined in page order by two line feeds. A null page, or one without an article, gives the empty text.
 
-    A page follows the first of its host's `winning_paths` under which it has text. Without one, as with a
-    null URL or a template of its own, it follows its own best container, of equal ones the first.
+    A page follows the most reliable of its host's `winning_paths` under which it has text. Without one, as with
+    a null URL or a template of its own, it follows its own best container, of equal ones the first.
     """
-    winners = free_name(pages, "winners")
-    by_host = materialize(winning_paths(pages, url_col, html_col, min_votes, max_paths))
-    pages = pages.join(by_host.select(F.struct("*").alias(winners)), host(url_col) == F.col(winners)["host"], "left")
-    inputs = [utf8(html_col), F.coalesce(F.col(winners)["paths"], F.array())]
-    return with_computed(pages, inputs, _extract, "text string").drop(winners)
+    site, digest = host(url_col), F.unhex(F.sha2(utf8(html_col), 256))
+    voters = pages.select(site.alias("host"), digest.alias("digest"), utf8(html_col).alias("html"))
+    ballots = with_computed(voters.where("host IS NOT NULL"), [F.col("html")], _ballots, "paths array<long>, best long")
+    ballots = materialize(ballots.drop("html"))
+    outvoted = materialize(_outvoted_pages(ballots, winning_paths(ballots, min_votes)))
 
+    name = free_name(pages, "outvoted")
+    is_same_page = (site == F.col(name)["host"]) & (digest == F.col(name)["digest"])
+    pages = pages.join(outvoted.select(F.struct("*").alias(name)), is_same_page, "left")
+    return with_computed(pages, [utf8(html_col), F.col(name)["path"]], _extract, "text string").drop(name)
 
-def winning_paths(pages: DataFrame, url_col: str, html_col: str, min_votes: int, max_paths: int) -> DataFrame:
-    """Per `host`, the `paths` that are the best on most pages that have them, the most reliable first.
 
-    A path needs `min_votes`, and a host keeps the `max_paths` with the most. Every row votes, repeated ones
-    too. Votes are added up before the shuffle, so a large host costs no more there than a small one.
+def winning_paths(ballots: DataFrame, min_votes: int) -> DataFrame:
+    """Every `path` that is the best on most pages of a `host` that have it, with its `votes` and their `share`.
+
+    `ballots` has each page's `host`, its `paths` and the `best` of them. A path needs `min_votes`. Every row votes,
+    repeated ones too. Votes are added up before the shuffle, so a large host costs no more there than a small one.
     """
-    pages = pages.select(host(url_col).alias("host"), utf8(html_col).alias("html")).where("host IS NOT NULL")
-    ballots = with_computed(pages, [F.col("html")], _ballots, "paths array<long>, best long")
-    tally = (
+    return (
         ballots.select("host", "best", F.explode("paths").alias("path"))
         .groupBy("host", "path")
         .agg(F.count_if(F.col("path") == F.col("best")).alias("votes"), F.count("*").alias("pages"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
+        .select("host", "path", (F.col("votes") / (F.col("pages") + 1)).alias("share"), "votes")
+    )
+
+
+def _outvoted_pages(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """By `host` and `digest`, the `path` to follow where that is not the page's own best.
+
+    Most pages agree with their host and need no row, so Spark can usually join these without shuffling pages.
+    """
+    offered = ballots.select("host", "digest", "best", F.explode("paths").alias("path"))
+    return (
+        lookup(offered, winners, ["host", "path"], "inner")
+        .groupBy("host", "digest", "best")
+        .agg(F.max(F.struct("share", "votes", "path"))["path"].alias("path"))
+        .where(F.col("path") != F.col("best"))
+        .drop("best")
     )
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    standing = F.struct((F.col("votes") / (F.col("pages") + 1)).alias("share"), "votes", "path")
-    leaders = tally.withColumn("place", place).where(F.col("place") <= max_paths)
-    return leaders.groupBy("host").agg(F.sort_array(F.collect_list(standing), asc=False)["path"].alias("paths"))
 
 
 def host(url_col: str) -> Column:
@@ -76,13 +90,14 @@ def _ballots(pages: pa.Array) -> tuple[list, list]:
     return offered, best
 
 
-def _extract(pages: pa.Array, winners: pa.Array) -> list[list[str]]:
+def _extract(pages: pa.Array, paths: pa.Array) -> list[list[str]]:
     texts = []
-    for page, paths in zip(pages.to_pylist(), winners.to_pylist()):
+    for page, path in zip(pages.to_pylist(), paths.to_pylist()):
         outline = Outline(page.decode(errors="replace"))
-        scores = _path_scores(outline)
-        own_best = max(scores, key=scores.get, default=None)
-        texts.append(_text_under(outline, next((path for path in paths if path in scores), own_best)))
+        if path is None:
+            scores = _path_scores(outline)
+            path = max(scores, key=scores.get, default=None)
+        texts.append(_text_under(outline, path))
     return [texts]
 
 

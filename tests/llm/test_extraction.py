@@ -21,7 +21,7 @@ CLUTTER = """
 
 def extract(spark, pages):
     rows = frame(spark, [(key, *page) for key, page in enumerate(pages)], PAGES)
-    clashing = rows.withColumns(dict.fromkeys(["text", "host", "paths", "winners"], F.lit(1)))
+    clashing = rows.withColumns(dict.fromkeys(["text", "host", "paths", "winners", "digest", "outvoted"], F.lit(1)))
     return [row.text for row in in_order(extract_articles(clashing), "page_id")]
 
 
@@ -50,6 +50,16 @@ def test_the_host_outvotes_a_page_whose_thread_is_longer_than_its_story(spark):
     assert texts == ["A long enough story"] * 4 + ["Brief", *["Much unmarked chatter"] * 2, "About us"]
 
 
+def test_every_template_of_a_host_keeps_its_consensus(spark):
+    pages, expected = [], []
+    for template in range(40):
+        posts = [("A long enough story", "Hi")] * (2 + template % 3) + [(f"Brief {template}", "Much unmarked chatter")]
+        wrapper = f'<div class="{"x" * (template + 1)}">'
+        pages += [(f"https://large.test/{template}", f"{wrapper}{post(1, *parts)}</div>") for parts in posts]
+        expected += [story for story, _ in posts]
+    assert extract(spark, pages) == expected
+
+
 def test_layouts_and_broken_markup(spark):
     expected = {
         f"<title>T</title>{CLUTTER}<div><h1>Head</h1><p>Body</p></div>{CLUTTER}": "Head\n\nBody",
