@@ -24,6 +24,8 @@ class Template(NamedTuple):
     - `<<beginOptional>>...<<endOptional>>` may be left out as a whole, and can be nested.
     - `<<var;name="x";match="one|or two">>` is one of the given wordings.
     - `<<var;name="x";words="1,8">>` is any one to eight words.
+    - `<<var;name="x";words="1,">>` is one word or any number more, up to the first place where the rest of the
+      template follows. Wording must come next.
     """
 
     label: str
@@ -36,10 +38,15 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 class TemplateAutomaton:
-    """A nondeterministic automaton with one state for each word of each template, and no cycles."""
+    """A nondeterministic automaton with one state for each word of each template.
+
+    A region of any length is a loop on any word. It is not walked, which would take every run through the rest of
+    its text: a run stops in the loop's entry state and is joined to the next that sets out from its exit state.
+    """
 
     def __init__(self, templates: Sequence[Template]):
         self._vocabulary: dict[bytes, int] = {}
+        self._loops: dict[int, int] = {}
         self._symbols, self._edges, accepting = [_ANY_WORD], [], {}
         for number, template in enumerate(templates):
             accepting |= dict.fromkeys(self._compile(template), number)
@@ -48,34 +55,56 @@ class TemplateAutomaton:
         moves = sorted((source * self._alphabet + self._symbols[target], target) for source, target in self._edges)
         self._move_keys, self._targets = np.array(moves, np.int64).reshape(-1, 2).T.copy()
         self._is_fixed = np.array(self._symbols) != _ANY_WORD
-        self._can_begin = np.isin(np.arange(self._alphabet), self._move_keys)
+        self._origins = np.array([_START, *self._loops.values()])
+        self._can_begin = np.isin(self._origins * self._alphabet + np.arange(self._alphabet)[:, None], self._move_keys)
+        self._ends_leg = (self._accepts >= 0) | np.isin(np.arange(len(self._symbols)), list(self._loops))
 
     def matches(self, words: Words) -> np.ndarray:
         """Rows of first word, template, last word and number of fixed words, in that order, for every match.
 
-        A run begins at each word that a template can begin with, and all runs advance together. Matches may
-        overlap, but one that lies within another of the same template is left out.
+        Matches may overlap, but one that lies within another of the same template is left out. Of several openings
+        that reach the same end through a region of any length, the nearest has it.
+        """
+        legs = self._legs(words)
+        for entry, way_out in reversed(self._loops.items()):
+            legs = _join_over_loop(legs, entry, way_out, words.offsets)
+        _, first, opening_end, state, last, fixed = legs
+        template, word_count = self._accepts[state], words.offsets[-1]
+        ending = np.unique(template * word_count + last, return_inverse=True)[1]
+        nearest = np.zeros_like(opening_end)
+        np.maximum.at(nearest, ending, opening_end)
+        return _outermost(np.stack([first, template, last, fixed])[:, opening_end == nearest[ending]], word_count)
+
+    def _legs(self, words: Words) -> np.ndarray:
+        """The runs from the start or a loop's exit to a template's end or a loop's entry.
+
+        The rows are the first state, first word, last word before any joining, last state, last word and number of
+        fixed words. A run begins at each word that can follow such a first state, and all runs advance together.
         """
         known = pc.index_in(words.spellings(), pa.array(self._vocabulary, pa.large_binary()))
         symbols = known.fill_null(_OTHER_WORD - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        first = np.flatnonzero(self._can_begin[symbols])
-        state, fixed = np.zeros((2, len(first)), np.int64)
-        found, length = [np.empty((4, 0), np.int64)], 0
-        while len(first):
-            keys = (state * self._alphabet + [symbols[first + length], np.full(len(first), _ANY_WORD)]).ravel()
+        starts = np.flatnonzero(self._can_begin.any(axis=1)[symbols])
+        start, origin = np.nonzero(self._can_begin[symbols[starts]])
+        starts, origins = starts[start], self._origins[origin]
+        text_ends = words.offsets[words.offsets.searchsorted(starts, "right")]
+        run, state, fixed = np.arange(len(starts)), origins, np.zeros(len(starts), np.int64)
+        found, length = [np.empty((6, 0), np.int64)], 0
+        while len(run):
+            keys = (state * self._alphabet + [symbols[starts[run] + length], np.full(len(run), _ANY_WORD)]).ravel()
             lows = self._move_keys.searchsorted(keys)
             move, place = expand(self._move_keys.searchsorted(keys, "right") - lows)
-            run, state = move % len(first), self._targets[lows[move] + place]
-            first, fixed = first[run], fixed[run] + self._is_fixed[state]
+            moved, state = move % len(run), self._targets[lows[move] + place]
+            run, fixed = run[moved], fixed[moved] + self._is_fixed[state]
             # Runs that meet in a state go on as the one that has seen the most fixed words.
             order = np.argsort(-fixed, kind="stable")
-            distinct = order[np.unique((first * len(self._accepts) + state)[order], return_index=True)[1]]
-            first, state, fixed = first[distinct], state[distinct], fixed[distinct]
-            found.append(np.stack([first, self._accepts[state], first + length, fixed])[:, self._accepts[state] >= 0])
+            distinct = order[np.unique((run * len(self._accepts) + state)[order], return_index=True)[1]]
+            run, state, fixed = run[distinct], state[distinct], fixed[distinct]
+            last = starts[run] + length
+            found.append(np.stack([origins[run], starts[run], last, state, last, fixed])[:, self._ends_leg[state]])
             length += 1
-            goes_on = first + length < words.offsets[words.offsets.searchsorted(first, "right")]
-            first, state, fixed = first[goes_on], state[goes_on], fixed[goes_on]
-        return _outermost(np.concatenate(found, axis=1), len(symbols))
+            goes_on = last + 1 < text_ends[run]
+            run, state, fixed = run[goes_on], state[goes_on], fixed[goes_on]
+        return np.concatenate(found, axis=1)
 
     def _compile(self, template: Template) -> set[int]:
         """Add the template's states and return those in which it may end."""
@@ -88,16 +117,20 @@ class TemplateAutomaton:
                 before_optionals.append(ends)
             elif part == "endOptional" and before_optionals:
                 ends = ends | before_optionals.pop()
-            elif part.startswith("var;") and "words" in settings and _START not in ends:
-                ends = self._add_gap(ends, *map(int, settings["words"].split(",")))
+            elif part.startswith("var;") and "words" in settings and self._follow_words(ends):
+                fewest, most = settings["words"].split(",")
+                ends = self._add_gap(ends, int(fewest), int(most)) if most else self._add_loop(ends, int(fewest))
             elif part.startswith("var;") and re.fullmatch(r"[^*+?{}()\[\]\\]+", settings.get("match", "")):
                 ends = set().union(*(self._add_wording(ends, wording) for wording in settings["match"].split("|")))
             else:
                 raise ValueError(f"template {template.label}: <<{part}>> is not understood in this place")
-        if before_optionals or _START in ends:
-            raise ValueError(f"template {template.label} has an unclosed optional region or no mandatory word")
+        if before_optionals or not self._follow_words(ends):
+            raise ValueError(f"template {template.label} has a region without an end or no mandatory word")
         return ends
 
+    def _follow_words(self, states: set[int]) -> bool:
+        return states.isdisjoint([_START, *self._loops.values()])
+
     def _add_wording(self, ends: set[int], wording: str) -> set[int]:
         for word in plain_words(pa.array([wording])).spellings().to_pylist():
             ends = self._add_state(ends, self._vocabulary.setdefault(word, _FIRST_WORD + len(self._vocabulary)))
@@ -109,6 +142,13 @@ class TemplateAutomaton:
             after.append(self._add_state(after[-1], _ANY_WORD))
         return set().union(*after[fewest:])
 
+    def _add_loop(self, ends: set[int], fewest: int) -> set[int]:
+        """The entry only looks at the next word, with which the run from the exit may already begin."""
+        (entry,) = self._add_state(self._add_gap(ends, fewest, fewest), _ANY_WORD)
+        (way_out,) = self._add_state(set(), _ANY_WORD)
+        self._loops[entry] = way_out
+        return {way_out}
+
     def _add_state(self, sources: set[int], symbol: int) -> set[int]:
         state = len(self._symbols)
         self._symbols.append(symbol)
@@ -116,6 +156,18 @@ class TemplateAutomaton:
         return {state}
 
 
+def _join_over_loop(legs: np.ndarray, entry: int, way_out: int, offsets: np.ndarray) -> np.ndarray:
+    """Continue each leg into the loop with the next leg out of it in the same text, the longest if several begin."""
+    origin, first, _, state, last, fixed = legs
+    heads, tails = np.flatnonzero(state == entry), np.flatnonzero(origin == way_out)
+    tails = tails[np.lexsort([-fixed[tails], -last[tails], first[tails]])]
+    following = first[tails].searchsorted(last[heads])
+    in_text = following < first[tails].searchsorted(offsets[offsets.searchsorted(first[heads], "right")])
+    heads, tails = heads[in_text], tails[following[in_text]]
+    joined = np.vstack([legs[:3, heads], state[tails], last[tails], fixed[heads] + fixed[tails]])
+    return np.hstack([legs[:, (state != entry) & (origin != way_out)], joined])
+
+
 def _outermost(found: np.ndarray, word_count: int) -> np.ndarray:
     first, template, last, _ = found
     found = found[:, np.lexsort([-last, first, template])]

@@ -16,8 +16,8 @@ def _optional(wording: str) -> str:
     return f"<<beginOptional>>{wording}<<endOptional>>"
 
 
-def _anything(name: str, most: int, fewest: int = 1) -> str:
-    return f'<<var;name="{name}";words="{fewest},{most}">>'
+def _anything(name: str) -> str:
+    return f'<<var;name="{name}";words="1,">>'
 
 
 def _either(name: str, *wordings: str) -> str:
@@ -31,7 +31,7 @@ _GRANT = (
 _LICENSE = _either("license", "license", "licence")
 
 _MIT = f"""
-    Permission is hereby granted, free of charge, to any person obtaining a copy of {_anything("work", 10)} to deal
+    Permission is hereby granted, free of charge, to any person obtaining a copy of {_anything("work")} to deal
     in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
     publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
     is furnished to do so, subject to the following conditions: The above copyright notice and this permission
@@ -42,7 +42,8 @@ _ISC = f"""
     Permission to use, copy, modify, and{_optional("/or")} distribute this software for any purpose with or without
     fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
-_BULLET = _anything("bullet", 1, fewest=0)
+# A list marker is one word at most; more would be a further clause, and so another license.
+_BULLET = '<<var;name="bullet";words="0,1">>'
 _BSD_CLAUSES = f"""
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that
     the following conditions are met: {_BULLET} Redistributions of source code must retain the above copyright
@@ -51,10 +52,10 @@ _BSD_CLAUSES = f"""
     and/or other materials provided with the distribution.
 """
 _BSD_ENDORSEMENT = f"""
-    {_BULLET} Neither the name of {_anything("holder", 12)} nor the names of its contributors may be used to endorse
+    {_BULLET} Neither the name of {_anything("holder")} nor the names of its contributors may be used to endorse
     or promote products derived from this software without specific prior written permission.
 """
-_BSD_DISCLAIMER = f'THIS SOFTWARE IS PROVIDED BY {_anything("holder", 12)} "AS IS"'
+_BSD_DISCLAIMER = f'THIS SOFTWARE IS PROVIDED BY {_anything("holder")} "AS IS"'
 
 # The conditions of Creative Commons licenses by their codes, and the GNU licenses by their short names.
 _CREATIVE_COMMONS = {

@@ -25,6 +25,11 @@ BSD = """
 """
 THIRD_CLAUSE = """3. Neither the name of Example Ltd. nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of {} to deal in the Software
+without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions: The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
 
 
 def test_base_phrases_in_the_corpus_are_those_of_a_plain_search(spark, corpus_dir):
@@ -55,6 +60,36 @@ def test_wording_decides_the_label(spark):
     assert [row.labels for row in in_order(scan_licenses(texts_frame(spark, expected)))] == list(expected.values())
 
 
+@pytest.mark.parametrize("length", [13, 100_000])
+def test_holders_and_works_may_have_names_of_any_length(spark, length):
+    name = " ".join(random.Random(length).choices(["Example", "nor", "as", "to"], k=length))
+    two, three = (BSD.format(clause).replace("EXAMPLE LTD.", name) for clause in ("", THIRD_CLAUSE))
+    texts = [two, three.replace("Example Ltd.", name), MIT.format(name), two.replace('"AS IS"', ""), "as is"]
+    labels = [row.labels for row in in_order(scan_licenses(texts_frame(spark, texts)))]
+    assert labels == ["bsd-2-clause", "bsd-3-clause", "mit", "", ""]
+
+
+def test_a_name_does_not_swallow_the_next_license(spark):
+    whole = MIT.format("this software")
+    texts = [whole, whole * 2, whole[: whole.index("to deal")] + whole]
+    once, twice, after_cut = in_order(scan_licenses(texts_frame(spark, texts)))
+    assert [match.first_word for match in twice.matches] == [0, once.n_words]
+    assert [match.first_word for match in after_cut.matches] == [after_cut.n_words - once.n_words]
+
+
+def test_regions_of_any_length_accept_what_the_same_regular_expression_accepts():
+    markup = 'a <<var;words="1,">> b <<beginOptional>>a <<var;words="2,">> a<<endOptional>> c <<var;words="0,">> b'
+    pattern, chance = re.compile("a.+b(a.{2,}a)?c.*b"), random.Random(14)
+    texts = ["".join(chance.choices("abcx", k=chance.randrange(30))) for _ in range(2_000)]
+    words = plain_words(pa.array([" ".join(text) for text in texts]))
+    first, _, last, _ = TemplateAutomaton([Template("test", markup)]).matches(words)
+    expected = {place for place, text in enumerate(texts) if pattern.search(text)}
+    assert set(words.offsets.searchsorted(first, "right") - 1) == expected
+    assert all(pattern.fullmatch("".join(texts), start, end + 1) for start, end in zip(first, last))
+    with pytest.raises(ValueError):
+        TemplateAutomaton([Template("test", 'a <<var;words="1,">>')])
+
+
 def test_the_automaton_accepts_what_the_same_regular_expression_accepts():
     markup = (
         '<<beginOptional>>c<<endOptional>> a <<var;name="gap";words="0,3">> b '
