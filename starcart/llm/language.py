@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starcart.llm.batches import expand, unpack, utf8, with_computed
 from starcart.llm.recurrent import PADDING, ByteNetwork, train_network
+from starcart.llm.spelling import Spelling, is_letter, plain_letters
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
 
@@ -34,43 +35,57 @@ def has_letter(text_col: str = "text") -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages and their network, which is absent if there was nothing to learn from."""
+    """The learned languages, their spellings and their network, which is absent if there was nothing to learn from."""
 
     languages: tuple[str, ...] = ()
     network: ByteNetwork | None = None
+    spellings: tuple[Spelling, ...] = ()
 
     def identify(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """Add the likeliest language `lang_pred`, its probability `score`, and `fit`, replacing columns so named.
 
-        `fit` is the score when each window may have a language of its own. It stays high for a text that
-        mixes learned languages, whose `score` is low.
+        `fit` is the share of the letters, by bytes, in windows that are spelled like one of the learned languages.
+        It stays high for a text that mixes learned languages, whose `score` is low, and is low for a text in
+        another language, whose `score` may be high.
 
         They depend on every byte of the text and on nothing else, and need no shuffle. A text that is null
         or has no letter is `und` with score and fit 0, and so is every text for a model without languages.
         Of equally likely languages the first by name wins.
         """
-        inputs, predict = [utf8(text_col), has_letter(text_col)], partial(_predict, self.languages, self.network)
+        inputs, predict = [utf8(text_col), has_letter(text_col)], partial(_predict, self)
         return with_computed(documents, inputs, predict, "lang_pred string, score double, fit double")
 
 
-def _predict(languages: tuple[str, ...], network: ByteNetwork | None, texts: pa.Array, lettered: pa.Array) -> tuple:
+def _predict(model: LanguageModel, texts: pa.Array, lettered: pa.Array) -> tuple:
+    languages, network = model.languages, model.network
     if network is None:
         return [UNDETERMINED] * len(texts), *np.zeros((2, len(texts)))
     data, offsets = unpack(texts)
     owners, place = expand(-(-np.diff(offsets) // WINDOW_BYTES))
     starts, ends = offsets[owners] + place * WINDOW_BYTES, offsets[owners + 1]
-    pooled, fitting = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
+    pooled, (fitting, all_letters) = np.zeros((len(texts), len(languages))), np.zeros((2, len(texts)))
+    letters = plain_letters(data, offsets)
     for first in range(0, len(owners), _WINDOWS_AT_ONCE):
         part = slice(first, first + _WINDOWS_AT_ONCE)
         by_position = network.probabilities(_windows(data, starts[part], ends[part]))
         by_window = by_position.sum(axis=0, dtype=np.float64)
         np.add.at(pooled, owners[part], by_window.T)
-        np.add.at(fitting, owners[part], by_window.max(axis=0))
-    means = (np.stack([pooled.max(axis=1), fitting]) / np.maximum(pooled.sum(axis=1), 1e-9)).round(5)
+        spelled = _windows(letters, starts[part], ends[part])
+        counts = is_letter(spelled).sum(axis=0, dtype=np.float64)
+        np.add.at(all_letters, owners[part], counts)
+        np.add.at(fitting, owners[part], counts * _admitted(model.spellings, spelled))
+    means = (np.stack([pooled.max(axis=1), fitting]) / np.maximum([pooled.sum(axis=1), all_letters], 1e-9)).round(5)
     likeliest = pa.array(languages).take(pooled.argmax(axis=1))
     return pc.if_else(lettered, likeliest, UNDETERMINED), *(pc.if_else(lettered, mean, 0.0) for mean in means)
 
 
+def _admitted(spellings: tuple[Spelling, ...], windows: np.ndarray) -> np.ndarray:
+    admitted = np.zeros(windows.shape[1], bool)
+    for spelling in spellings:
+        admitted[~admitted] = spelling.admits(windows.compress(~admitted, axis=1))
+    return admitted
+
+
 def train_language_model(
     documents: DataFrame,
     text_col: str = "text",
@@ -96,7 +111,11 @@ def train_language_model(
     data, offsets = unpack(windows.flatten())
     labels = np.repeat(labels, windows.value_lengths())
     network = train_network(_windows(data, offsets[:-1], offsets[1:]), labels, hidden, updates)
-    return LanguageModel(tuple(languages), network)
+    spelled = _windows(plain_letters(data, offsets), offsets[:-1], offsets[1:])
+    texts = np.repeat(np.arange(len(windows)), windows.value_lengths())
+    by_language = (labels == language for language in range(len(languages)))
+    spellings = (Spelling.learned_from(spelled[:, own], texts[own]) for own in by_language)
+    return LanguageModel(tuple(languages), network, tuple(spellings))
 
 
 def _sample_windows(documents: DataFrame, text_col: str, label_col: str, limit: int, per_text: int) -> pa.Table:

@@ -53,6 +53,21 @@ def test_a_text_in_equal_parts_of_three_languages_stays(spark, folder):
     assert {row.doc_id for row in kept.collect()} == set(range(-1, len(rows)))
 
 
+@pytest.mark.parametrize("learned", [("aa",), ("aa", "bb"), ("bb", "cc"), ("aa", "bb", "cc")], ids="+".join)
+def test_unlearned_languages_go_while_short_and_mixed_texts_stay(spark, folder, learned):
+    chance = random.Random(14)
+    examples = [(prose(chance, 30, language), language) for language in learned * 20]
+    short = [prose(chance, words, language) for language in learned for words in (1, 2, 5)]
+    mixed = " ".join(prose(chance, 40, language) for language in learned)
+    clean = [*short, *(f"“{text.upper()}” — 2024 🙂" for text in short), mixed]
+    foreign = [prose(chance, 40, language) for language in SYLLABLES if language not in learned]
+    foreign += ["This is how people would write about the weather today." + figures for figures in ("", " 12" * 200)]
+    texts = [*examples, *((text, None) for text in clean + foreign)]
+    documents = frame(spark, [(key, *text, "web") for key, text in enumerate(texts)], DOCUMENTS)
+    kept = corpus_pipeline.keep_identified_languages(spark, documents, folder)
+    assert {row.text for row in kept.collect()} == {*dict(examples), *clean}
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
