@@ -1,34 +1,39 @@
 """Absorption probabilities of a Markov chain that is given as counted steps.
 
-The states are divided into blocks, one per task. A task first takes the thinly connected states of other
-blocks out of the chain by joining the steps into them to the steps out of them, which changes no chance
-for the states that stay. What is left, its block and the hubs, is solved as one linear system. The work
-depends on the number of distinct steps, and not on how long walks are.
+The chances come from the inverse of the chain's linear system. Thinly connected states are taken out, pass by pass,
+by joining the steps into them to the steps out of them, which changes no entry for the states that stay. The system
+of the remaining hubs is inverted in tiles. The passes are then undone in reverse, which needs only the entries that
+lie along steps (Erisman and Tinney, "On Computing Certain Elements of the Inverse of a Sparse Matrix", 1975).
+The work depends on the distinct steps, and not on how long walks are.
+
+An entry of the inverse is the `value` for a `start` and a `goal`: the expected visits to the goal per unit of its
+weight. For a null goal it is the chance of success.
 """
 
 from __future__ import annotations
 
-import heapq
-import logging
 import math
 import sys
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from starcart.operators.frames import union_all
+from starcart.operators.joins import lookup
+from starcart.sources.scratch import materialize
 
 # Tasks carry this module's code, so the executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Taking a state out costs its predecessors times its successors; beyond this the linear system is cheaper.
 _MAX_BYPASSES = 1_000
-_MANY_STEPS = 2_000_000
-_WON, _LOST = True, False
+# A pass rewrites all steps, which does not pay for a smaller share of the states.
+_WORTHWHILE_SHARE = 0.02
+_TILE_LINES = "row int, column int, line int, values array<double>"
 
 
 def success_without_return(steps: DataFrame, block_states: int = 1_000) -> DataFrame:
@@ -36,62 +41,144 @@ def success_without_return(steps: DataFrame, block_states: int = 1_000) -> DataF
 
     `steps` has a `weight` for each `state` and `next` state, both text. Where `next` is null the walk ends,
     with `success` or without. Every state must lead to an end, as it does in counted finite paths.
-    Each task holds all distinct steps and answers for about `block_states` states.
+    Whatever the size of the chain, a task holds at most four square tiles of about `block_states` states a side.
     """
-    step_count, state_count = steps.agg(F.count("*"), F.count_distinct("state")).first()
-    if step_count > _MANY_STEPS:
-        log.warning("each task holds all %d distinct steps; executors may need more memory overhead", step_count)
-    blocks = max(math.ceil(state_count / block_states), 1)
-    dealt = steps.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    dealt = dealt.withColumn("is_own", F.pmod(F.xxhash64("state"), F.lit(blocks)) == F.col("block"))
-    return dealt.repartition(blocks, "block").groupBy("block").applyInArrow(_solve_block, "state string, chance double")
-
-
-def _solve_block(steps: pa.Table) -> pa.Table:
-    """From the fundamental matrix: the chance of success over the expected visits to the start."""
-    onward = defaultdict(lambda: defaultdict(float))
-    columns = (steps[name].to_pylist() for name in ("state", "next", "success", "weight"))
-    for state, target, success, weight in zip(*columns):
-        onward[state][bool(success) if target is None else target] += weight
-    own = steps.filter(steps["is_own"])["state"].unique().to_pylist()
-    totals = np.array([sum(onward[state].values()) for state in own])
-    _bypass_states(onward, keep=set(own))
-
-    place = {state: number for number, state in enumerate(dict.fromkeys([*own, *onward]))}
-    system, sides = np.zeros((len(place), len(place))), np.eye(len(place), len(own) + 1)
-    for state, row in place.items():
-        # Summing what leaves a state, rather than subtracting what stays, keeps long loops exact.
-        leaving = {target: weight for target, weight in onward[state].items() if target != state}
-        system[row, row], sides[row, -1] = sum(leaving.values()), leaving.get(_WON, 0.0)
-        for target in leaving.keys() - {_WON, _LOST}:
-            system[row, place[target]] = -leaving[target]
-    solved = np.linalg.solve(system, sides)[: len(own)]
-    chances = solved[:, -1] / (solved.diagonal() * totals)
-    return pa.table({"state": pa.array(own, pa.string()), "chance": chances.clip(0, 1)})
-
-
-def _bypass_states(onward: dict[str, dict], keep: set[str]) -> None:
-    """Take states that need not be kept out of the chain, the cheapest first, as long as that is cheap."""
-    sources = defaultdict(set)
-    for state, targets in onward.items():
-        for target in targets:
-            sources[target].add(state)
-
-    def cost(state: str) -> int:
-        return len(sources[state]) * len(onward[state])
-
-    queue = sorted((cost(state), state) for state in onward.keys() - keep)
-    while queue and queue[0][0] <= _MAX_BYPASSES:
-        queued_cost, state = heapq.heappop(queue)
-        if cost(state) > queued_cost:
-            heapq.heappush(queue, (cost(state), state))
-            continue
-        leaving = {target: weight for target, weight in onward.pop(state).items() if target != state}
-        total, entering = sum(leaving.values()), sources.pop(state) - {state}
-        for source in entering:
-            share = onward[source].pop(state) / total
-            for target, weight in leaving.items():
-                onward[source][target] += share * weight
-        for target in leaving:
-            sources[target] |= entering
-            sources[target].discard(state)
+    totals = steps.groupBy("state").agg(F.sum("weight").alias("total"))
+    chain, state_count, passes = _merged(steps), totals.count(), []
+    while state_count > block_states:
+        thin = materialize(_unconnected_thin_states(chain))
+        thin_count = thin.count()
+        if thin_count < _WORTHWHILE_SHARE * state_count:
+            break
+        chain, detours = _bypass(chain, thin)
+        passes.append(detours)
+        state_count -= thin_count
+    inverse = _hub_entries(chain, blocks=max(math.ceil(state_count / block_states), 1))
+    for detours in reversed(passes):
+        inverse = inverse.unionByName(_bypassed_entries(detours, inverse))
+
+    goal, value = F.col("goal"), F.col("value")
+    solved = inverse.groupBy(F.col("start").alias("state")).agg(
+        F.max(F.when(goal.isNull(), value)).alias("won"), F.max(F.when(goal == F.col("start"), value)).alias("visits")
+    )
+    chance = F.col("won") / (F.col("visits") * F.col("total"))
+    return totals.join(solved, "state").select("state", F.greatest(F.least(chance, F.lit(1)), F.lit(0)).alias("chance"))
+
+
+def _merged(steps: DataFrame) -> DataFrame:
+    """One row per step to elsewhere. Summing what leaves a state, not subtracting what stays, keeps loops exact."""
+    is_won = (F.isnull("next") & F.col("success").eqNullSafe(True)).alias("success")
+    leaving = steps.where("NOT state <=> next").groupBy("state", "next", is_won)
+    return materialize(leaving.agg(F.sum("weight").cast("double").alias("weight")))
+
+
+def _unconnected_thin_states(chain: DataFrame) -> DataFrame:
+    """Each thin state `via` that is cheaper than all its neighbours, with the weight `leaving` it."""
+    ends = [chain.selectExpr("state AS via", "weight"), chain.where("next IS NOT NULL").selectExpr("next AS via")]
+    cost = F.count("weight") * F.count_if(F.isnull("weight"))
+    states = union_all(ends).groupBy("via").agg(cost.alias("cost"), F.sum("weight").alias("leaving"))
+    thin = materialize(states.where(F.col("cost") <= _MAX_BYPASSES))
+    for end in ("state", "next"):
+        rank = F.struct("cost", F.xxhash64("via"), "via").alias(f"{end}_rank")
+        chain = lookup(chain, thin.select(F.col("via").alias(end), rank), [end], "inner")
+    dearer = chain.select(F.greatest("state_rank", "next_rank")["via"].alias("via"))
+    return thin.join(dearer, "via", "left_anti").drop("cost")
+
+
+def _bypass(chain: DataFrame, thin: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chain without the thin states, and the detours from a `state` over one of them, `via`, to the `next`.
+
+    Each also gets an empty step from the null state, along which its chance of success is found later.
+    """
+    into = lookup(chain.selectExpr("state", "next AS via", "weight"), thin, ["via"], "left_semi")
+    out_of = lookup(chain.withColumnRenamed("state", "via"), thin, ["via"], "inner")
+    out_of = out_of.withColumn("share", F.col("weight") / F.col("leaving")).drop("weight")
+    detours = materialize(union_all([into, thin.selectExpr("via", "0D AS weight")]).join(out_of, "via"))
+    for end in ("state", "next"):
+        chain = lookup(chain, thin.select(F.col("via").alias(end)), [end], "left_anti")
+    shortcuts = detours.where("state IS NOT NULL").selectExpr("state", "next", "success", "weight * share AS weight")
+    return _merged(chain.unionByName(shortcuts)), detours
+
+
+def _bypassed_entries(detours: DataFrame, inverse: DataFrame) -> DataFrame:
+    """The entries of bypassed states, from those for the way back from each detour's end to its beginning."""
+    ways_back = inverse.where("start IS NOT NULL").selectExpr("start AS next", "goal AS state", "value")
+    at_end = F.expr("CAST(success AND state IS NULL AS double)")
+    closed = lookup(detours, ways_back, ["next", "state"], nulls_match=True)
+    terms = closed.withColumn("back", F.coalesce("value", at_end)).selectExpr(
+        """stack(3,
+            via, state, share * back,
+            next, via, back * weight / leaving,
+            via, via, share * IF(state IS NULL, 1D, back * weight) / leaving
+        ) AS (start, goal, value)"""
+    )
+    return materialize(terms.where("start IS NOT NULL").groupBy("start", "goal").agg(F.sum("value").alias("value")))
+
+
+def _hub_entries(chain: DataFrame, blocks: int) -> DataFrame:
+    """The entries from each state to itself, to success and to its predecessors. Success is the null state."""
+    success = chain.sparkSession.range(1, numPartitions=1).selectExpr("1D AS value")
+    states = union_all([chain.groupBy("state").agg(F.sum("weight").alias("value")), success])
+    states = states.withColumn("block", F.pmod(F.xxhash64("state"), F.lit(blocks)).cast("int"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("state")) - 1
+    states = materialize(states.withColumn("place", place))
+
+    def located(pairs: DataFrame) -> DataFrame:
+        for names in (("start", "row", "line"), ("goal", "column", "place")):
+            pairs = lookup(pairs, states.select("state", "block", "place").toDF(*names), names[:1], nulls_match=True)
+        return pairs
+
+    diagonal = states.selectExpr("state AS start", "state AS goal", "value")
+    moves = chain.where("next IS NOT NULL OR success").selectExpr("state AS start", "next AS goal", "-weight AS value")
+    tiles = _tiles(located(diagonal.unionByName(moves)), blocks, side=states.agg(F.max("place")).first()[0] + 1)
+    for pivot in range(blocks):
+        tiles = materialize(_pivoted(tiles, blocks, pivot))
+    ways_back = chain.where("next IS NOT NULL").selectExpr("next AS start", "state AS goal")
+    wanted = located(union_all([ways_back, diagonal.drop("value"), diagonal.select("start")]))
+    return materialize(wanted.join(tiles, ["row", "column", "line"]).selectExpr("start", "goal", "values[place] value"))
+
+
+def _tiles(cells: DataFrame, blocks: int, side: int) -> DataFrame:
+    """The matrix as dense tiles, one row per line of a tile. Unused places have a one on the diagonal."""
+
+    def fill(key: tuple, given: pa.Table) -> pa.Table:
+        row, column, given = key[0].as_py(), key[1].as_py(), given.drop_null()
+        tile = np.eye(side) * (row == column)
+        tile[given["line"].to_numpy(), given["place"].to_numpy()] = given["value"].to_numpy()
+        return _lines(row, column, tile)
+
+    corners = (f"int(id DIV {blocks}) AS row", f"int(id % {blocks}) AS column")
+    every_tile = cells.sparkSession.range(blocks**2, numPartitions=blocks).selectExpr(*corners)
+    return _by_tile(union_all([cells.drop("start", "goal"), every_tile]), blocks).applyInArrow(fill, _TILE_LINES)
+
+
+def _pivoted(tiles: DataFrame, blocks: int, pivot: int) -> DataFrame:
+    """One step of Gauss-Jordan inversion in place, with a whole tile as the pivot."""
+
+    def update(key: tuple, lines: pa.Table) -> pa.Table:
+        def tile(row: int, column: int) -> np.ndarray:
+            own = lines.filter((pc.field("from_row") == row) & (pc.field("from_column") == column)).sort_by("line")
+            return pc.list_flatten(own["values"]).to_numpy().reshape(len(own), -1)
+
+        row, column, divisor = key[0].as_py(), key[1].as_py(), tile(pivot, pivot)
+        result = np.linalg.solve(divisor, np.eye(len(divisor)) if column == pivot else tile(pivot, column))
+        if row != pivot:
+            result = (0 if column == pivot else tile(row, column)) - tile(row, pivot) @ result
+        return _lines(row, column, result)
+
+    def receivers(own: Column) -> Column:
+        return F.explode(F.when(own == pivot, F.sequence(F.lit(0), F.lit(blocks - 1))).otherwise(F.array(own)))
+
+    for axis in ("row", "column"):
+        tiles = tiles.withColumnRenamed(axis, f"from_{axis}").withColumn(axis, receivers(F.col(f"from_{axis}")))
+    return _by_tile(tiles, blocks).applyInArrow(update, _TILE_LINES)
+
+
+def _by_tile(rows: DataFrame, blocks: int) -> GroupedData:
+    return rows.repartition(blocks**2, "row", "column").groupBy("row", "column")
+
+
+def _lines(row: int, column: int, tile: np.ndarray) -> pa.Table:
+    line = np.arange(len(tile), dtype=np.int32)
+    places = {"row": np.full_like(line, row), "column": np.full_like(line, column), "line": line}
+    return pa.table({**places, "values": pa.array(list(tile), pa.list_(pa.float64()))})

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from starcart.operators.frames import fingerprint
@@ -185,6 +186,33 @@ def test_a_large_chain_with_long_loops_is_solved_exactly(spark):
     assert {int(state): chance for state, chance in solved.collect()} == pytest.approx(dict(enumerate(expected)))
 
 
+def test_no_task_holds_a_whole_chain_or_all_its_hubs(spark, monkeypatch):
+    rng, hubs, count = np.random.default_rng(8), 60, 200
+    onward, endings = np.zeros((count, count)), rng.integers(1, 4, (count, 2))
+    onward[:hubs, :hubs] = rng.integers(1, 9, (hubs, hubs))
+    for state in range(hubs, count, 2):
+        onward[rng.integers(hubs), state] = onward[state, state + 1] = onward[state + 1, rng.integers(hubs)] = 5
+    totals = onward.sum(axis=1) + endings.sum(axis=1)
+    visits = np.linalg.inv(np.eye(count) - onward / totals[:, None])
+    expected = visits @ (endings[:, 1] / totals) / visits.diagonal()
+    apply = GroupedData.applyInArrow
+
+    def apply_to_small_groups(groups, function, schema):
+        def checked(key, rows):
+            if len(rows) > hubs**2 / 2:
+                raise MemoryError(f"a task holds {len(rows)} rows")
+            return function(key, rows)
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_to_small_groups)
+    steps = [(str(state), str(target), False, int(onward[state, target])) for state, target in np.argwhere(onward)]
+    steps += [(str(state), None, bool(won), int(endings[state, won])) for state, won in np.argwhere(endings)]
+    steps = frame(spark, steps, "state string, next string, success boolean, weight bigint")
+    solved = success_without_return(steps, block_states=20)
+    assert {int(state): chance for state, chance in solved.collect()} == pytest.approx(dict(enumerate(expected)))
+
+
 def test_fingerprint_ignores_order_but_not_content(spark):
     def digest(rows):
         return fingerprint(frame(spark, rows, "a string, b string"))
