@@ -29,6 +29,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def join_optional(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A left join on a `key` that many rows lack, such as the sale of an event.
+
+    A shuffle sends all null keys to one task, which adaptive execution only splits once it is huge. Here
+    such a row goes where its `row_id`, a unique column of the key's type, sends it, and matches nothing.
+    """
+    theirs = f"_their_{key}"
+    same_key = (F.coalesce(key, row_id) == F.col(theirs)) & F.isnotnull(key)
+    return rows.join(table.withColumnRenamed(key, theirs), same_key, "left").drop(theirs)
+
+
 def join_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", lane_rows: int = LANE_ROWS
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.operators.joins import lookup
+from starcart.operators.joins import join_optional, lookup
 from starcart.operators.numbering import with_row_numbers
 from starcart.schemas import EVENT_KEY, GEOGRAPHY
 from starcart.sources.datasets import Warehouse, flat_events, open_warehouse, spread
@@ -103,9 +103,9 @@ def fact_ventas(spark: SparkSession, data_dir: str, output: str | None = None) -
     store.commit()
 
     warehouse = Warehouse.in_store(store)
-    sold = _follow(sold, "usuario_id", warehouse.usuario, "user_key")
-    sold = _follow(sold, "producto_id", warehouse.producto, "sku", "precio AS precio_vigente")
-    sold = _follow(sold, "dispositivo_id", warehouse.dispositivo, "tipo AS dispositivo_tipo")
+    sold = _follow(sold, "venta_id", "usuario_id", warehouse.usuario, "user_key")
+    sold = _follow(sold, "venta_id", "producto_id", warehouse.producto, "sku", "precio AS precio_vigente")
+    sold = _follow(sold, "venta_id", "dispositivo_id", warehouse.dispositivo, "tipo AS dispositivo_tipo")
     return sold.select(
         "venta_id",
         "orden_id",
@@ -132,11 +132,11 @@ def fact_eventos(spark: SparkSession, data_dir: str, output: str | None = None)
     store.commit()
 
     sold = sold.withColumnRenamed("venta_id", "id")
-    rows = _follow(rows, "usuario_id", warehouse.usuario, "user_key")
-    rows = _follow(rows, "dispositivo_id", warehouse.dispositivo, "tipo AS dispositivo_tipo")
-    rows = _follow(rows, "pagina_id", warehouse.pagina, "url AS pagina_url")
-    rows = _follow(rows, "producto_id", warehouse.producto, "producto_activo_desde")
-    rows = _follow(rows, "venta_id", sold, "orden_id", "event_timestamp AS venta_timestamp")
+    rows = _follow(rows, "evento_id", "usuario_id", warehouse.usuario, "user_key")
+    rows = _follow(rows, "evento_id", "dispositivo_id", warehouse.dispositivo, "tipo AS dispositivo_tipo")
+    rows = _follow(rows, "evento_id", "pagina_id", warehouse.pagina, "url AS pagina_url")
+    rows = _follow(rows, "evento_id", "producto_id", warehouse.producto, "producto_activo_desde")
+    rows = _follow(rows, "evento_id", "venta_id", sold, "orden_id", "event_timestamp AS venta_timestamp")
     return rows.select(
         "evento_id",
         "event_timestamp",
@@ -225,8 +225,8 @@ def _with_dimensions(spark: SparkSession, data_dir: str, output: str | None) ->
     return store, events
 
 
-def _follow(rows: DataFrame, foreign_key: str, target: DataFrame, *shown: str) -> DataFrame:
-    return rows.join(target.selectExpr(f"id AS {foreign_key}", *shown), foreign_key, "left")
+def _follow(rows: DataFrame, row_id: str, foreign_key: str, target: DataFrame, *shown: str) -> DataFrame:
+    return join_optional(rows, target.selectExpr(f"id AS {foreign_key}", *shown), foreign_key, row_id)
 
 
 def _merge(

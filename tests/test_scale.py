@@ -1,6 +1,7 @@
 """Properties of the plans that matter on large data and that small results do not show."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from starcart.functions.clock import DAY
 from starcart.operators.timeline import nearest, with_neighbour, with_sorted_neighbour
 from starcart.sources.scratch import materialize
 from starcart.warehouse import loading
+from tests.support import write_tables
 
 
 def plan_of(rows):
@@ -86,3 +88,24 @@ def test_one_key_with_all_rows_is_spread_over_all_tasks(spark, settings, search)
     rows = spark.range(1_000_000).selectExpr("id", "'hot' AS key", f"id * {DAY // 100_000} AS time")
     per_task = search(rows).selectExpr("spark_partition_id() AS task", "hash(*) AS content").groupBy("task")
     assert max(row[1] for row in per_task.agg({"content": "approx_count_distinct"}).collect()) < 300_000
+
+
+@pytest.mark.parametrize(
+    ("name", "shown", "expected"),
+    [
+        ("fact_eventos", "venta_timestamp", [time if time < 400 else None for time in range(2000)]),
+        ("fact_ventas", "dispositivo_tipo", [None] * 400),
+    ],
+    ids=["events without a sale", "sales without a device"],
+)
+def test_facts_that_lack_a_reference_are_spread_over_all_tasks(spark, settings, tmp_path, name, shown, expected):
+    def event(time):
+        head = {"event_date": "19700101", "event_timestamp": time, "user_pseudo_id": f"u{time}"}
+        kind = {"event_name": "purchase", "transaction_id": f"o{time}"} if time < 400 else {"event_name": "view_item"}
+        return head | kind | {"items": '[{"item_id": "A", "price": 5}]'}
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    data_dir = write_tables(tmp_path, {"events_flat": [event(time) for time in range(2000)]})
+    rows = queries()[name](spark, data_dir).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[shown] for row in rows) == Counter(expected)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
