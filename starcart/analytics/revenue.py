@@ -16,6 +16,8 @@ from starcart.sources.scratch import materialize
 from starcart.warehouse import staging
 
 CUBE_ATTRIBUTES = ("month_start", "categoria", "pais", "dispositivo")
+# Rolled up, these are a million rows, which a task holds in memory to find the distinct ones.
+_CUBE_SALES_PER_TASK = 62_500
 
 
 def avg_ticket(warehouse: Warehouse) -> DataFrame:
@@ -97,6 +99,7 @@ def sales_cube(warehouse: Warehouse) -> DataFrame:
     Sums are rolled up from the finest cells. Orders and buyers do not add up across cells, and a plain
     cube would shuffle every sale 48 times to count them. Instead the distinct cells of each order and
     buyer, which are at most as many as the cube has, are brought together and rolled up in place.
+    Spark would size these tasks by their rows before the roll-up, so their number follows the sales.
     """
     months = warehouse.fecha.selectExpr("id AS fecha_id", "trunc(fecha, 'month') AS month_start")
     members = ["orden_id", "usuario_id"]
@@ -109,8 +112,10 @@ def sales_cube(warehouse: Warehouse) -> DataFrame:
     )
     additive = ["line_count", "units", "revenue"]
     sums = sales.groupBy(*CUBE_ATTRIBUTES).agg(*(F.sum(name).alias(name) for name in additive))
+    tasks = sales.count() // _CUBE_SALES_PER_TASK + 1
     memberships = [
-        _roll_up(sales.select(*CUBE_ATTRIBUTES, member).distinct().repartition(member)).distinct() for member in members
+        _roll_up(sales.select(*CUBE_ATTRIBUTES, member).distinct().repartition(tasks, member)).distinct()
+        for member in members
     ]
     return (
         union_all([_roll_up(sums), *memberships])

@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starcart.analytics import revenue
 from starcart.catalog import queries
 from starcart.functions.clock import DAY
+from starcart.operators.frames import conform
 from starcart.operators.timeline import nearest, with_neighbour, with_sorted_neighbour
+from starcart.schemas import STAR
+from starcart.sources.datasets import Warehouse
 from starcart.sources.scratch import materialize
 from starcart.warehouse import loading
-from tests.support import write_tables
+from tests.support import assert_same_rows, warehouse_of, write_tables
 
 
 def plan_of(rows):
@@ -109,3 +113,23 @@ def test_facts_that_lack_a_reference_are_spread_over_all_tasks(spark, settings,
     rows = queries()[name](spark, data_dir).withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[shown] for row in rows) == Counter(expected)
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
+def test_more_sales_give_the_cube_more_tasks_instead_of_larger_ones(spark, settings, monkeypatch):
+    rolled, roll_up = [], revenue._roll_up
+
+    def record_and_roll_up(cells):
+        rolled.append(roll_up(cells))
+        return rolled[-1]
+
+    def largest_task(count):
+        rolled.clear()
+        sold = spark.range(count).selectExpr("id DIV 2 AS orden_id", "id DIV 4 AS usuario_id", "3 AS monto")
+        tables = warehouse_of(spark).tables() | {"fact_ventas": conform(sold, STAR["fact_ventas"])}
+        totals = revenue.sales_cube(Warehouse(tables.get)).drop(*revenue.CUBE_ATTRIBUTES)
+        assert_same_rows(totals, [(level, count, count // 2, count // 4, 0, 3 * count) for level in range(16)])
+        return max(task[1] for rows in rolled for task in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(revenue, "_roll_up", record_and_roll_up)
+    assert largest_task(480_000) < 1.25 * largest_task(120_000)
